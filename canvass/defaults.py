@@ -20,3 +20,6 @@ INACTIVE_MONTHS = 9
 
 # The payment account whose monthly profiles count as recurring giving.
 RECURRING_ACCOUNT = "primary"
+
+# The start of the period that the export of changed rows covers.
+CHANGES_SINCE = datetime(2020, 10, 15, 12)

@@ -5,8 +5,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONGEST_CHARACTER_BYTES = 4
-
 
 def null_if_empty(text: str | Column) -> Column:
     """Empty text as null."""
@@ -18,6 +16,11 @@ def normalized(text: str | Column) -> Column:
     return null_if_empty(F.lower(F.trim(text)))
 
 
+def utf8_text(content: str) -> Column:
+    """The text that a binary column holds, unchanged; null if it is not valid UTF-8."""
+    return F.try_validate_utf8(F.col(content).cast("string"))
+
+
 def whole_number(text: Column, max_digits: int) -> Column:
     """The value of 1 to `max_digits` ASCII digits; null for signs, separators and all else."""
     return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast("bigint"))
@@ -25,12 +28,10 @@ def whole_number(text: Column, max_digits: int) -> Column:
 
 def truncate_bytes(text: Column, width: int) -> Column:
     """The whole characters of a text that fit in a column of `width` UTF-8 bytes."""
-    encoded = text.cast("binary")
-    cuts = [
-        F.try_validate_utf8(F.substring(encoded, 1, length).cast("string"))
-        for length in range(width, width - _LONGEST_CHARACTER_BYTES, -1)
-    ]
-    return F.when(F.octet_length(text) <= width, text).otherwise(F.coalesce(*cuts))
+    # One byte more than fits ends in the first character that does not, whole or broken.
+    overfull = F.make_valid_utf8(F.substring(text.cast("binary"), 1, width + 1).cast("string"))
+    cut = F.left(text, F.length(overfull) - 1)
+    return F.when(F.octet_length(text) > width, cut).otherwise(text)
 
 
 def tag_text(text: str | Column, tag: str) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from canvass.functions.text import utf8_text
+
 # Tasks carry these few functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -73,7 +75,7 @@ def unpack(archives: DataFrame, max_bytes: int = MAX_UNPACKED_BYTES) -> DataFram
     return (
         archives.select("path", "content")
         .mapInArrow(expand, _ENTRY_SCHEMA)
-        .withColumn("body", F.try_validate_utf8(F.col("content").cast("string")))
+        .withColumn("body", utf8_text("content"))
         .withColumn("status", status)
     )
 

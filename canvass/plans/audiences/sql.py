@@ -1,6 +1,6 @@
 """The audience jobs with their default parameters, restated as plain DuckDB SQL."""
 
-_ACTIVITY = """
+ACTIVITY = """
 activity AS (
     SELECT * FROM (
         SELECT user_id, 'action' AS kind, updated_at AS active_at FROM core_action
@@ -11,7 +11,7 @@ activity AS (
 )"""
 
 INACTIVE_SINCE = f"""
-WITH {_ACTIVITY},
+WITH {ACTIVITY},
 silent AS (
     (SELECT id AS user_id FROM {{users}}
      INTERSECT SELECT user_id FROM core_subscription
@@ -41,7 +41,7 @@ WHERE updated_at > TIMESTAMP '2020-10-15 12:00:00' AND mailing_id IS NOT NULL
 """
 
 MAILABLE_AUDIENCE_EXPORT = f"""
-WITH {_ACTIVITY}
+WITH {ACTIVITY}
 SELECT lower(trim(email, ' ')) AS email, id AS user_id,
        coalesce(first_name, '') AS first_name, coalesce(last_name, '') AS last_name
 FROM core_user u
@@ -53,7 +53,7 @@ QUALIFY row_number() OVER (PARTITION BY lower(trim(u.email, ' ')) ORDER BY id) =
 """
 
 SUBSCRIBER_LAST_ACTIVITY = f"""
-WITH {_ACTIVITY}
+WITH {ACTIVITY}
 SELECT u.id AS user_id,
        max(active_at) FILTER (kind = 'action') AS last_action_at,
        max(active_at) FILTER (kind = 'open') AS last_open_at,
@@ -69,7 +69,7 @@ GROUP BY u.id
 """
 
 INACTIVE_SUBSCRIBERS_BY_MONTH = f"""
-WITH {_ACTIVITY},
+WITH {ACTIVITY},
 month_ends AS (
     SELECT last_day(make_date(2020, month_no, 1)) AS as_of_day,
            (as_of_day - INTERVAL 9 MONTH)::DATE AS cutoff
@@ -89,7 +89,7 @@ GROUP BY ALL
 """
 
 REACTIVATED_USERS = f"""
-WITH {_ACTIVITY}
+WITH {ACTIVITY}
 SELECT user_id, active_at AS returned_at,
        lag(active_at) OVER (PARTITION BY user_id ORDER BY active_at) AS last_active_at,
        min(kind) AS returned_by

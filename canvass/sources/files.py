@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from canvass.functions.text import utf8_text
 from canvass.functions.times import from_epoch_seconds
 from canvass.session import shuffle_partitions
 from canvass.sources import filesystem
 
+# By default a file stream skips files that arrive with a time more than a week behind the others.
+ANY_FILE_AGE = "36500d"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # RFC 4180 quoting, with nothing trimmed, so that any text survives a write and a read.
@@ -35,26 +39,22 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
     return files.unionByName(empty, allowMissingColumns=True)
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, name_pattern: str = "*", files_per_batch: int = 100_000
-) -> DataFrame:
-    """The non-empty files of `read_folder` as a stream, however old their times are on arrival."""
+def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The non-empty files of `read_folder` as a stream."""
     scan = spark.readStream.load(
         folder,
         "binaryFile",
         _BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
-        pathGlobFilter=name_pattern,
         maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
     return _as_files(scan, folder)
 
 
 def as_documents(files: DataFrame) -> DataFrame:
     """Replace `content` by its text, `body`, which is null if the bytes are not valid UTF-8."""
-    body = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.withColumn("body", body).drop("content")
+    return files.withColumn("body", utf8_text("content")).drop("content")
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:

@@ -21,11 +21,30 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+class OwnFolders:
+    """The folders that this process has written, which are the only ones it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        """Note a folder that was just written."""
+        self._written.add(folder)
+
+    def discard(self, folder: str) -> None:
+        """Remove the folder if this process wrote it; leave any other alone."""
+        if folder in self._written:
+            system, location = _locate(self._spark, folder)
+            system.delete(location, True)
+            self._written.remove(folder)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `uri` of every file that Spark listed when it planned a scan, empty files included."""
     spark = scan.sparkSession
     jvm = spark._jvm
-    uris = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listing.toDF(), spark).toDF("uri")
 

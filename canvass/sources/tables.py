@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.sources import filesystem
+from canvass.sources.files import ANY_FILE_AGE
 from canvass.sources.stores import Source
 
 _USER_COLUMNS = (
@@ -63,15 +64,15 @@ class ParquetFolder(Source):
 
 
 def stream_table(
-    spark: SparkSession, table: str, landing_folder: str, files_per_batch: int = 1_000
+    spark: SparkSession, landing_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
+    """The Parquet files that arrive in `<landing_dir>/<table>`, with the table's declared schema."""
     return spark.readStream.load(
-        landing_folder,
+        f"{landing_dir}/{table}",
         "parquet",
         SCHEMAS[table],
         maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
 
 
@@ -103,6 +104,8 @@ class Crm:
     transactions = _table("core_transaction", "One row per attempt to move money for an order.")
     recurring_profiles = _table("core_orderrecurring", "One row per monthly giving profile.")
     user_feed = _table("user_feed", "Versions of user rows; rows that share a `seq` are copies.")
+    report_files = _table("dmarc_files", "One row per DMARC report file, with its whole text.")
+    attachments = _table("dmarc_archives", "One row per e-mail attachment, with its bytes.")
 
     @property
     def user_snapshot(self) -> DataFrame:

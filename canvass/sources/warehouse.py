@@ -29,6 +29,9 @@ from canvass.sources.stores import (
 # Table property that holds, while an append is under way, the key above which it adds rows.
 _APPENDING_ABOVE = "canvass.appendingAbove"
 
+# Spark reads a VARCHAR column as a string, and keeps its declared type under this metadata key.
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -87,16 +90,15 @@ class Warehouse(Store):
 
     def definition(self, table: str) -> Definition:
         """How an existing table is declared."""
-        described = self.spark.sql(f"DESCRIBE {self.full_name(table)}").collect()
+        stored, details = self.read(table), self._details(table)
         widths = {
-            row.col_name: int(match[1])
-            for row in described
-            if (match := re.fullmatch(r"varchar\((\d+)\)", row.data_type))
+            field.name: int(match[1])
+            for field in stored.schema
+            if (match := re.fullmatch(r"varchar\((\d+)\)", field.metadata.get(_DECLARED_TYPE, "")))
         }
-        details = self._details(table)
-        layout = Layout(*details.get("bucket_columns", [])[:1], *details.get("sort_columns", [])[:1])
+        keys = details.get("bucket_columns", [])[:1] + details.get("sort_columns", [])[:1]
         buckets = details.get("num_buckets", shuffle_partitions(self.spark))
-        return Definition(tuple(self.read(table).dtypes), widths, layout, buckets)
+        return Definition(tuple(stored.dtypes), widths, Layout(*keys), buckets)
 
     def save(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Replace a table with the rows, and return it as stored."""
@@ -226,7 +228,8 @@ def _arranged(rows: DataFrame, layout: Layout, buckets: int) -> DataFrame:
     """Give each bucket one task and so one file. Rows without a key are dealt out evenly."""
     if layout.distkey:
         key = F.col(quoted(layout.distkey))
-        spread = F.when(key.isNull(), F.hash(F.to_json(F.struct("*")))).otherwise(F.hash(key))
+        whole_row = F.struct(*map(quoted, rows.columns)).cast("string")
+        spread = F.when(key.isNull(), F.hash(whole_row)).otherwise(F.hash(key))
         return rows.repartitionById(buckets, F.pmod(spread, F.lit(buckets)))
     if layout.sortkey:
         return rows.sortWithinPartitions(quoted(layout.sortkey))

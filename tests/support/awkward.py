@@ -7,6 +7,8 @@ null, times sit on and just beside the jobs' cutoffs, and one key holds a third
 import random
 from datetime import datetime, timedelta
 
+from tests.support.reports import awkward_archives, awkward_files
+
 _EDGES = [
     "1969-12-31 23:59:30",
     "2005-01-01",
@@ -96,6 +98,8 @@ def tables(seed=7):
     ]
     opens = [event(number, mailing_id=link(40)) for number in range(1, 501)]
     return {
+        "dmarc_files": awkward_files(),
+        "dmarc_archives": awkward_archives(),
         "core_user": users,
         "user_feed": feed + chance.sample(feed, 40),
         "core_open": opens + chance.sample(opens, 40) + [opens[0]] * 60,
