@@ -23,4 +23,5 @@ def ratio(part: str | Column, whole: str | Column) -> Column:
 
 def percent_change(current: Column, previous: Column) -> Column:
     """The change between two counts in whole percent, truncated toward zero; null after 0."""
-    return F.when(previous != 0, F.call_function("div", (current - previous) * 100, previous))
+    hundredfold = (current - previous).cast("decimal(20,0)") * 100
+    return F.when(previous != 0, F.call_function("div", hundredfold, previous))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def midnight(day: date) -> datetime:
@@ -76,17 +76,17 @@ def plus_months(column: str | Column, months: int) -> Column:
 
 def seconds_between(earlier: str | Column, later: str | Column) -> Column:
     """The whole seconds from one time to a later one."""
-    return F.call_function("div", _column(later) - _column(earlier), F.expr("INTERVAL 1 SECOND"))
+    return _whole_units("SECOND", earlier, later)
 
 
 def days_between(earlier: str | Column, later: str | Column) -> Column:
     """The days from one time to a later one, with their fraction."""
-    return seconds_between(earlier, later) / SECONDS_PER_DAY
+    return _whole_units("MICROSECOND", earlier, later) / MICROS_PER_DAY
 
 
 def epoch_micros(column: str | Column) -> Column:
     """Microseconds since 1970."""
-    return F.call_function("div", _column(column) - moment(EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
+    return _whole_units("MICROSECOND", moment(EPOCH), column)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -94,5 +94,9 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return moment(EPOCH) + F.expr("INTERVAL 1 SECOND") * seconds
 
 
+def _whole_units(unit: str, earlier: str | Column, later: str | Column) -> Column:
+    return F.call_function("div", _column(later) - _column(earlier), F.expr(f"INTERVAL 1 {unit}"))
+
+
 def _column(column: str | Column) -> Column:
     return F.col(column) if isinstance(column, str) else column

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators.skew import crowded_keys, salted_join
-from canvass.session import materialize, shuffle_partitions
+from canvass.session import materialize
 
 MAX_EDITS = 2
 
@@ -20,31 +20,46 @@ SMALL_BLOCK = 32
 # Deletion variants grow with the square of the length; longer texts are matched on thirds.
 LONG_TEXT = 96
 
+# Roughly the deletion variants of an e-mail address, for judging which blocks to spread out.
+_SIGNATURES_PER_TEXT = 500
+
 
 def near_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """The pairs of distinct texts in the same block that are one or two edits apart.
 
     Gives the block columns, `text`, the greater `other_text`, and `edits`.
     """
-    texts = materialize(rows.select(*block, F.col(text).alias("text")).dropna().distinct())
-    sizes = texts.groupBy(*block).agg(F.count("*").alias("size")).where("size > 1")
-    sized = salted_join(texts, sizes, block, crowded_keys(texts, block))
-    # Spread by text before the signatures multiply the rows.
-    signed = sized.repartition(shuffle_partitions(rows.sparkSession), "text", *block).select(
-        *block, "text", F.explode(_signatures(F.col("text"), F.col("size"))).alias("signature")
-    )
-    others = signed.withColumnRenamed("text", "other_text")
-    # The estimated size is that of the texts, not of their signatures: rule out a broadcast.
+    distinct = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
+    texts = materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
+    others = texts.toDF(*block, "other_text", "other_number")
     return (
-        signed.join(others.hint("merge"), [*block, "signature"])
-        .where("text < other_text")
-        .select(*block, "text", "other_text")
-        .withColumn("edits", F.levenshtein("text", "other_text", MAX_EDITS))
+        _candidates(texts, block)
+        .join(texts, "number")
+        .join(others, ["other_number", *block])
+        .select(
+            *block,
+            F.least("text", "other_text").alias("text"),
+            F.greatest("text", "other_text").alias("other_text"),
+            F.levenshtein("text", "other_text", MAX_EDITS).alias("edits"),
+        )
         .where("edits > 0")
-        .distinct()
     )
 
 
+def _candidates(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The numbers of the texts that share a signature. Only numbers and hashes are multiplied."""
+    sizes = texts.groupBy(*block).agg(F.count("*").alias("size")).where("size > 1")
+    signed = (
+        salted_join(texts, sizes, block, crowded_keys(texts, block, _SIGNATURES_PER_TEXT))
+        .withColumn("block_hash", F.xxhash64(*block))
+        .withColumn("signature", F.explode(_signatures(F.col("text"), F.col("size"))))
+        .select(F.xxhash64("block_hash", "signature").alias("signature"), "number")
+    )
+    # The estimated size is that of the texts, not of their signatures: rule out a broadcast.
+    matches = signed.join(signed.toDF("signature", "other_number").hint("merge"), "signature")
+    return matches.where("number < other_number").drop("signature").distinct()
+
+
 def _signatures(text: Column, block_size: Column) -> Column:
     """Texts just under the long size get both kinds, as their partners may lie on either side."""
     none = F.array().cast("array<bigint>")

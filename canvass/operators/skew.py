@@ -10,12 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.session import shuffle_partitions
+from canvass.session import materialize, shuffle_partitions
 
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_CROWD_SETTING = "spark.canvass.skew.minRows"
 DEFAULT_MIN_CROWD = 5_000
 
+# So many keys of a few numbers each make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Column | None:
     """A test for the keys that hold more than one task's fair share of `rows`; None without any.
@@ -55,6 +58,18 @@ def salted_join(
     return salted.repartition(tasks, *on).join(repeated, on, how).drop("_salt")
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose fixed-width keys are in `wanted`, for a large table and usually few keys.
+
+    The keys are counted first. If they are few they are broadcast and `rows` is not shuffled;
+    otherwise the join is salted.
+    """
+    wanted = materialize(wanted.select(*keys).distinct())
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return salted_join(rows, wanted, keys, crowded_keys(rows, keys))
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key; null for a null key."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))

@@ -9,6 +9,7 @@ from canvass.functions.text import normalized
 from canvass.functions.times import day_of
 from canvass.operators.grouping import last_per_key
 from canvass.operators.ordering import Ordering
+from canvass.session import materialize
 
 TRACKED_COLUMNS = ("email", "city", "state", "subscription_status")
 
@@ -17,6 +18,9 @@ def versions(feed: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataF
     """One row per stretch of time in which a user's tracked columns stayed the same."""
     timeline = Ordering.fit(feed, ["id"], ["updated_at"])
     starts = _changes(feed, tracked, timeline).drop("before")
+    if timeline.slice is not None:
+        # Each step over a sliced timeline reads its input twice.
+        starts = materialize(starts)
     counted = timeline.with_total_before(starts, F.lit(1), "earlier_versions")
     return timeline.with_next(counted, "updated_at", "valid_to").select(
         "id",

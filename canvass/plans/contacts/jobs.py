@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.defaults import AS_OF, FIRST_SIGNUP, LAST_RUN
 from canvass.plans.contacts import acquisition, duplicates, history, validity
-from canvass.plans.fundraising.payments import donor_totals, successful_payments
+from canvass.plans.fundraising.payments import donor_totals
 from canvass.sources.tables import Crm
 from canvass.sources.warehouse import Warehouse
 
@@ -79,7 +79,7 @@ def subscription_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def signup_source_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the ways people first arrive by how many of them go on to give, and how much."""
     crm = Crm.in_folder(spark, data_dir)
-    donors = donor_totals(successful_payments(crm.orders, crm.transactions))
+    donors = donor_totals(crm.orders, crm.transactions)
     return acquisition.value_by_source(crm.users, crm.actions, donors)
 
 

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from canvass.functions.times import epoch_micros, in_year, moment
 from canvass.operators.ordering import Ordering
-from canvass.plans.fundraising.payments import donor_totals, with_donor_and_time
+from canvass.plans.fundraising.payments import dated, donor_totals
 from canvass.session import materialize
 
 SCORE_LEVELS = 5
 
 
-def rfm_scores(payments: DataFrame) -> DataFrame:
+def rfm_scores(orders: DataFrame, transactions: DataFrame) -> DataFrame:
     """Score each donor from 1 to 5 by the share of donors with a strictly smaller value.
 
     A score only rises with its value, so it is fixed by the lowest value that reaches each level.
     Those exact thresholds come from a running count over the distinct values; the donors are never
     sorted, and the many who share a value are never joined on it.
     """
-    donors = materialize(donor_totals(with_donor_and_time(payments)))
+    donors = materialize(donor_totals(orders, dated(transactions)))
     measures = {
         "recency_score": epoch_micros("last_paid_at"),
         "frequency_score": F.col("payments"),
@@ -49,12 +49,14 @@ def rfm_scores(payments: DataFrame) -> DataFrame:
     return donors.withColumns({measure: score(measure) for measure in measures})
 
 
-def last_gave_in(payments: DataFrame, opens: DataFrame, year: int) -> DataFrame:
+def last_gave_in(
+    orders: DataFrame, transactions: DataFrame, opens: DataFrame, year: int
+) -> DataFrame:
     """The donors whose last payment was in `year`, with that year's revenue and their last open."""
-    since = payments.where(F.col("paid_at") >= moment(datetime(year, 1, 1)))
+    since = transactions.where(F.col("created_at") >= moment(datetime(year, 1, 1)))
     last_opens = opens.groupBy("user_id").agg(F.max("created_at").alias("last_open_at"))
     return (
-        donor_totals(since)
+        donor_totals(orders, since)
         .where(in_year("last_paid_at", year))
         .join(last_opens, "user_id", "left")
         .selectExpr("user_id", f"revenue AS revenue_{year}", "last_paid_at", "last_open_at")

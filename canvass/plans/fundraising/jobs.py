@@ -72,23 +72,25 @@ def weekly_fundraising(
 ) -> DataFrame:
     """Total the payments by the week of their order, with week-on-week donor growth."""
     crm = Crm.in_folder(spark, data_dir)
-    orders = trends.in_weeks(crm.orders, start, end)
-    return trends.weekly_totals(payments.successful_payments(orders, crm.transactions))
+    return trends.weekly_totals(crm.orders, crm.transactions, start, end)
 
 
 def first_time_donors_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's donors and revenue into first-time and returning."""
-    return trends.new_and_returning(_payments(Crm.in_folder(spark, data_dir)))
+    crm = Crm.in_folder(spark, data_dir)
+    return trends.new_and_returning(crm.orders, crm.transactions)
 
 
 def donor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each month's first-time donors give again in each later month."""
-    return trends.cohort_retention(_payments(Crm.in_folder(spark, data_dir)))
+    crm = Crm.in_folder(spark, data_dir)
+    return trends.cohort_retention(crm.orders, crm.transactions)
 
 
 def approx_gift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's median and upper gift sizes, which huge gifts cannot distort."""
-    return trends.gift_quantiles(_payments(Crm.in_folder(spark, data_dir)))
+    crm = Crm.in_folder(spark, data_dir)
+    return trends.gift_quantiles(crm.orders, crm.transactions)
 
 
 def recurring_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,8 @@ def recurring_missed_payments(
 
 def donor_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every donor from 1 to 5 on recency, frequency and amount."""
-    return donors.rfm_scores(_payments(Crm.in_folder(spark, data_dir)))
+    crm = Crm.in_folder(spark, data_dir)
+    return donors.rfm_scores(crm.orders, crm.transactions)
 
 
 def lapsed_donors(
@@ -116,13 +119,13 @@ def lapsed_donors(
 ) -> DataFrame:
     """List people who gave in a year and not since, with when they last opened a mailing."""
     crm = Crm.in_folder(spark, data_dir)
-    return donors.last_gave_in(_payments(crm), crm.opens, last_gave_in)
+    return donors.last_gave_in(crm.orders, crm.transactions, crm.opens, last_gave_in)
 
 
 def donations_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll revenue and donors up by city, by state and overall."""
     crm = Crm.in_folder(spark, data_dir)
-    return places.rollup_by_place(payments.donor_totals(_payments(crm)), crm.users)
+    return places.rollup_by_place(payments.donor_totals(crm.orders, crm.transactions), crm.users)
 
 
 def top_donors_by_state(
@@ -130,15 +133,12 @@ def top_donors_by_state(
 ) -> DataFrame:
     """List each state's largest donors of a year."""
     crm = Crm.in_folder(spark, data_dir)
-    totals = payments.donor_totals(_payments(crm).where(in_year("paid_at", year)))
+    totals = payments.donor_totals(crm.orders, crm.transactions.where(in_year("created_at", year)))
     return places.top_in_each_state(totals, crm.users, top)
 
 
 def donor_map_cells(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 2) -> DataFrame:
     """Bin supporters, donors and revenue into grid cells for a map."""
     crm = Crm.in_folder(spark, data_dir)
-    return places.map_cells(payments.donor_totals(_payments(crm)), crm.users, cells_per_degree)
-
-
-def _payments(crm: Crm) -> DataFrame:
-    return payments.successful_payments(crm.orders, crm.transactions)
+    totals = payments.donor_totals(crm.orders, crm.transactions)
+    return places.map_cells(totals, crm.users, cells_per_degree)

@@ -1,9 +1,12 @@
 """The one definition of a payment that all revenue figures share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.numbers import MONEY_TOTAL, money_total
+from canvass.operators.skew import crowded_keys, salted_join
 
 _SETTLED = "status = 'completed' AND success = 1"
 _INCOMING = "type IN ('sale', 'credit') AND amount > 0"
@@ -21,14 +24,34 @@ def charges(transactions: DataFrame) -> DataFrame:
     )
 
 
+def dated(transactions: DataFrame) -> DataFrame:
+    """The transactions that can be placed in time."""
+    return transactions.where("created_at IS NOT NULL")
+
+
 def successful_payments(orders: DataFrame, transactions: DataFrame) -> DataFrame:
-    """One row per charge of a completed order, with the order's columns and its `ordered_at`.
+    """One row per payment, which is a charge of a completed order, with that order's columns."""
+    paid = charges(transactions)
+    return salted_join(paid, _pledges(orders), ["order_id"], crowded_keys(paid, ["order_id"]))
+
 
-    Anything else about an order is best joined to `orders` beforehand. This join then stays the
-    last on the order id, and adaptive execution can split an order with very many charges.
+def paid_orders(orders: DataFrame, transactions: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """Each order that has payments, with their totals, optionally split `by` the charges' columns.
+
+    The charges are summed before the join, so an order with very many of them is still one row.
     """
-    pledges = completed(orders).withColumnsRenamed({"id": "order_id", "created_at": "ordered_at"})
-    return charges(transactions).join(pledges.drop("status"), "order_id")
+    totals = (
+        charges(transactions)
+        .groupBy("order_id", *by)
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("amount").alias("revenue"),
+            F.max("amount").alias("highest"),
+            F.min("amount").alias("lowest"),
+            F.max("paid_at").alias("last_paid_at"),
+        )
+    )
+    return totals.join(_pledges(orders), "order_id")
 
 
 def with_mailing(orders: DataFrame, actions: DataFrame) -> DataFrame:
@@ -37,20 +60,15 @@ def with_mailing(orders: DataFrame, actions: DataFrame) -> DataFrame:
     return orders.join(prompted, "action_id", "left")
 
 
-def with_donor_and_time(payments: DataFrame) -> DataFrame:
-    """The payments that can be placed in a donor's history."""
-    return payments.where("user_id IS NOT NULL AND paid_at IS NOT NULL")
-
-
-def donor_totals(payments: DataFrame) -> DataFrame:
+def donor_totals(orders: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per donor: `last_paid_at`, the number of `payments` and their `revenue`."""
     return (
-        payments.where("user_id IS NOT NULL")
+        paid_orders(orders.where("user_id IS NOT NULL"), transactions)
         .groupBy("user_id")
         .agg(
-            F.max("paid_at").alias("last_paid_at"),
-            F.count("*").alias("payments"),
-            money_total("amount").alias("revenue"),
+            F.max("last_paid_at").alias("last_paid_at"),
+            F.sum("payments").alias("payments"),
+            money_total("revenue").alias("revenue"),
         )
     )
 
@@ -99,3 +117,7 @@ def mismatches(orders: DataFrame, transactions: DataFrame, profiles: DataFrame)
         .withColumn("difference", F.expr("paid - refunded - total").cast(MONEY_TOTAL))
         .where("difference IS DISTINCT FROM 0")
     )
+
+
+def _pledges(orders: DataFrame) -> DataFrame:
+    return completed(orders).withColumnRenamed("id", "order_id").drop("status")

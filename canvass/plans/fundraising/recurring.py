@@ -9,7 +9,7 @@ from canvass.functions.numbers import money_total
 from canvass.functions.times import moment, month_start
 from canvass.operators.grouping import last_per_key
 from canvass.operators.skew import crowded_keys, salted_join
-from canvass.plans.fundraising.payments import charges, completed
+from canvass.plans.fundraising.payments import charges, dated, paid_orders
 
 
 def monthly_revenue(orders: DataFrame, transactions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -22,16 +22,12 @@ def monthly_revenue(orders: DataFrame, transactions: DataFrame, profiles: DataFr
     paid_before = F.lag("month_start").over(months).eqNullSafe(F.add_months("month_start", -1))
     paid_after = F.lead("month_start").over(months).eqNullSafe(F.add_months("month_start", 1))
     return (
-        charges(transactions)
-        .where("paid_at IS NOT NULL")
-        .groupBy("order_id", month_start("paid_at").alias("month_start"))
-        .agg(F.sum("amount").alias("amount"))
+        paid_orders(orders, dated(transactions), by=[month_start("paid_at").alias("month_start")])
         .join(accounts, "order_id")
-        .join(completed(orders).selectExpr("id AS order_id"), "order_id")
         .withColumns({"starts": ~paid_before, "stops": ~paid_after})
         .groupBy("month_start", "account")
         .agg(
-            money_total("amount").alias("revenue"),
+            money_total("revenue").alias("revenue"),
             F.count("*").alias("paying_orders"),
             F.count_if("starts").alias("started"),
             F.count_if("stops").alias("not_renewed"),

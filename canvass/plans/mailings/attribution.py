@@ -3,101 +3,69 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.functions.numbers import MONEY_TOTAL, money_total, total
+from canvass.functions.numbers import total
 from canvass.functions.times import day_of, days_between, seconds_between
+from canvass.operators.as_of import as_of_join
 from canvass.operators.grouping import stack
-from canvass.operators.ordering import Ordering
-from canvass.operators.skew import crowded_keys, salted_join
-from canvass.plans.fundraising.payments import charges, completed
-from canvass.plans.mailings.sends import MAILINGS_PER_BUSY_DONOR
+from canvass.plans.fundraising.payments import completed, paid_orders
 from canvass.session import materialize
 
 # A mailing's effect is estimated as if this many more people had opened it, with average results.
 PRIOR_OPENERS = 50
 
+# Opens that have faded further than e**-600 count as equally faded, which keeps weights above 0.
+_DEEPEST_FADE = 600
 
-def last_open(orders: DataFrame, opens: DataFrame, days: int) -> DataFrame:
-    """Each completed order with its user's latest open of a mailing in the `days` before it.
 
-    Orders and opens are merged into one timeline per user, rather than paired, so the work is
-    linear even for a user with very many of both.
-    """
+def last_open(orders: DataFrame, opens: DataFrame, days: int) -> DataFrame:
+    """Each completed order with its user's latest open of a mailing in the `days` before it."""
     orders = completed(orders).selectExpr("id AS order_id", "total", "user_id", "created_at")
-    placed = orders.where("user_id IS NOT NULL AND created_at IS NOT NULL")
-    moments = materialize(
-        stack(placed, _opens_shortly_before(placed, opens, days))
-        .groupBy("user_id", "created_at")
-        .agg(F.max("open").alias("open"), (F.count("order_id") > 0).alias("has_order"))
-    )
-    timeline = Ordering.fit(moments, ["user_id"], ["created_at"])
-    latest = (
-        timeline.with_previous(moments, "open", "earlier_open")
-        .where("has_order")
-        .select("user_id", "created_at", F.coalesce("open", "earlier_open").alias("open"))
-        .where(F.col("open.created_at") >= F.col("created_at") - F.make_dt_interval(F.lit(days)))
-    )
-    return orders.join(latest, ["user_id", "created_at"], "left").select(
-        "order_id",
-        "total",
-        F.col("open.id").alias("open_id"),
-        "open.mailing_id",
-        seconds_between("open.created_at", "created_at").alias("seconds_before"),
+    candidates = _opens_shortly_before(orders, opens, days)
+    in_time = F.col("open.created_at") >= F.col("created_at") - F.make_dt_interval(F.lit(days))
+    return (
+        as_of_join(orders, candidates, "user_id", "created_at", "open")
+        .withColumn("open", F.when(in_time, F.col("open")))
+        .select(
+            "order_id",
+            "total",
+            F.col("open.id").alias("open_id"),
+            "open.mailing_id",
+            seconds_between("open.created_at", "created_at").alias("seconds_before"),
+        )
     )
 
 
-def donation_shares(
-    orders: DataFrame, transactions: DataFrame, opens: DataFrame, passes: int = 3
+def multi_touch_credit(
+    orders: DataFrame, transactions: DataFrame, opens: DataFrame, fade_days: float, passes: int
 ) -> DataFrame:
-    """Split each paid order among all mailings that its donor had opened by then.
+    """Split each paid order among all mailings its donor had opened by then, and add up by mailing.
 
-    The model: after someone first opens a mailing, it prompts gifts at a rate of its `effect` times
-    1 / (1 + days since)², a curve of area 1. So the effect is the gifts that a mailing brings per
-    opener. Each pass shares out the gifts by the current effects, and then re-estimates every
-    effect from its shares (expectation-maximisation).
+    The model: once someone has opened a mailing, it prompts gifts at a rate that fades over
+    `fade_days`, and that adds up to the mailing's effect, `gifts_per_opener`. A gift is shared in
+    proportion to those rates. Each pass shares out the gifts by the current effects, and then
+    re-estimates every effect from its shares (expectation-maximisation).
 
-    Gives `order_id`, `mailing_id`, `effect`, `share` and `credit`. An order's credits add up to its
-    payments to the cent; an order with no open before it goes whole to a null mailing.
+    The credit adds up to all revenue. Gifts with no open before them go to a null mailing.
     """
     first_opens = materialize(
-        opens.where("user_id IS NOT NULL AND mailing_id IS NOT NULL AND created_at IS NOT NULL")
+        opens.dropna(subset=["user_id", "mailing_id", "created_at"])
         .groupBy("user_id", "mailing_id")
-        .agg(F.min("created_at").alias("opened_at"))
+        .agg(F.min("created_at").alias("created_at"))
     )
-    paid = charges(transactions).groupBy("order_id").agg(F.sum("amount").alias("paid"))
-    pledges = completed(orders).selectExpr("id AS order_id", "user_id", "created_at")
-    gifts = pledges.join(paid, "order_id")
-    busy_donors = crowded_keys(pledges, ["user_id"], MAILINGS_PER_BUSY_DONOR)
-    recency = F.pow(days_between("opened_at", "created_at") + 1, -2)
-    touches = materialize(
-        salted_join(gifts, first_opens, ["user_id"], busy_donors)
-        .where("opened_at <= created_at")
-        .select("order_id", "mailing_id", "paid", recency.alias("recency"))
-    )
-
+    touches = _touches(paid_orders(orders, transactions), first_opens)
     audiences = first_opens.groupBy("mailing_id").agg(F.count("*").alias("openers"))
-    effects = audiences.withColumn("effect", F.lit(1.0))
-    for _ in range(passes):
-        effects = _reestimated(effects, _shared_out(touches, effects))
-
-    unprompted = gifts.join(touches, "order_id", "left_anti").selectExpr(
-        "order_id", "1D AS share", "paid AS credit"
-    )
-    return stack(_in_whole_cents(_shared_out(touches, effects)), unprompted)
-
-
-def credit_by_mailing(shares: DataFrame, mailings: DataFrame) -> DataFrame:
-    """Add up `donation_shares` per mailing. The null mailing holds what no open preceded."""
-    subjects = mailings.selectExpr("id AS mailing_id", "subject")
-    return (
-        shares.groupBy("mailing_id")
+    results = audiences.withColumn("gifts_per_opener", F.lit(1.0))
+    for _ in range(max(passes, 1)):
+        results = _reestimated(results, _shared_out(touches, results, fade_days))
+    unprompted = (
+        touches.where("mailing_id IS NULL")
+        .groupBy("mailing_id")
         .agg(
-            F.max("effect").alias("gifts_per_opener"),
-            F.count("*").alias("donations_touched"),
-            F.sum("share").alias("credited_donations"),
-            money_total("credit").alias("credited_revenue"),
+            F.sum("gifts").cast("double").alias("credited_donations"),
+            F.sum("revenue").alias("credited_revenue"),
         )
-        .join(subjects, "mailing_id", "left")
     )
+    return stack(results, unprompted)
 
 
 def _opens_shortly_before(orders: DataFrame, opens: DataFrame, days: int) -> DataFrame:
@@ -113,29 +81,56 @@ def _opens_shortly_before(orders: DataFrame, opens: DataFrame, days: int) -> Dat
     )
 
 
-def _shared_out(touches: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add each touch's `share` of its order, which has at most one touch per mailing."""
-    pull = F.col("effect") * F.col("recency")
-    share = pull / F.sum(pull).over(Window.partitionBy("order_id"))
-    return touches.join(effects, "mailing_id").withColumn("share", share)
+def _touches(gifts: DataFrame, first_opens: DataFrame) -> DataFrame:
+    """Each donor's first open of each mailing, with the gifts made before their next new one."""
+    donors_opens = first_opens.join(gifts.select("user_id").distinct(), "user_id")
+    placed = as_of_join(gifts, donors_opens, "user_id", "created_at", "mailing_id")
+    return materialize(
+        stack(donors_opens, placed.select("user_id", "mailing_id", "revenue"))
+        .groupBy("user_id", "mailing_id")
+        .agg(
+            F.min("created_at").alias("opened_at"),
+            F.count("revenue").alias("gifts"),
+            total("revenue").cast("double").alias("revenue"),
+        )
+    )
+
+
+def _shared_out(touches: DataFrame, effects: DataFrame, fade_days: float) -> DataFrame:
+    """Each touch's credit from all later gifts of its donor.
+
+    All opens fade at the same pace, so their proportions change only when another is added. Two
+    running sums over a donor's mailings therefore do the work of pairing each gift with each open.
+    """
+    donor = Window.partitionBy("user_id")
+    up_to_here = donor.orderBy("opened_at", "mailing_id")
+    from_here_on = donor.orderBy(F.desc("opened_at"), F.desc("mailing_id"))
+    fade = days_between("opened_at", F.max("opened_at").over(donor)) / fade_days
+    pull = F.col("gifts_per_opener") * F.exp(-F.least(fade, F.lit(_DEEPEST_FADE)))
+    credits = [
+        (F.col("pull") * F.sum(F.col(amount) / F.col("all_pull")).over(from_here_on)).alias(amount)
+        for amount in ("gifts", "revenue")
+    ]
+    return (
+        touches.join(effects, "mailing_id")
+        .withColumn("pull", pull)
+        .withColumn("all_pull", F.sum("pull").over(up_to_here))
+        .select("mailing_id", *credits)
+    )
 
 
-def _reestimated(effects: DataFrame, shares: DataFrame) -> DataFrame:
+def _reestimated(effects: DataFrame, credits: DataFrame) -> DataFrame:
     results = materialize(
-        stack(effects.select("mailing_id", "openers"), shares.select("mailing_id", "share"))
+        stack(effects.select("mailing_id", "openers"), credits)
         .groupBy("mailing_id")
-        .agg(F.sum("openers").alias("openers"), total("share").alias("gifts"))
-    )
-    average = results.agg(F.sum("gifts") / F.sum("openers")).scalar()
-    effect = (F.col("gifts") + average * PRIOR_OPENERS) / (F.col("openers") + PRIOR_OPENERS)
-    return results.select("mailing_id", "openers", effect.alias("effect"))
-
-
-def _in_whole_cents(shares: DataFrame) -> DataFrame:
-    """Take differences of the rounded running total, so that no cent is lost or made up."""
-    in_turn = Window.partitionBy("order_id").orderBy("mailing_id")
-    so_far = (F.sum("share").over(in_turn) * F.col("paid")).cast(MONEY_TOTAL)
-    credit = F.col("so_far") - F.lag("so_far", default=0).over(in_turn)
-    return shares.withColumn("so_far", so_far).select(
-        "order_id", "mailing_id", "effect", "share", credit.cast(MONEY_TOTAL).alias("credit")
+        .agg(
+            F.sum("openers").alias("openers"),
+            total("gifts").alias("credited_donations"),
+            total("revenue").alias("credited_revenue"),
+        )
     )
+    gifts, openers = F.col("credited_donations"), F.col("openers")
+    average = results.agg(F.sum(gifts) / F.sum(openers)).scalar()
+    effect = (gifts + average * PRIOR_OPENERS) / (openers + PRIOR_OPENERS)
+    # Where no gift followed any open, all effects would be 0 and shares undefined.
+    return results.withColumn("gifts_per_opener", F.greatest(effect, F.lit(1e-12)))

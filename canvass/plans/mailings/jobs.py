@@ -48,11 +48,15 @@ def last_open_attribution(spark: SparkSession, data_dir: str, *, days: int = 7)
     return attribution.last_open(crm.orders, crm.opens, days)
 
 
-def mailing_multi_touch_credit(spark: SparkSession, data_dir: str, *, passes: int = 3) -> DataFrame:
+def mailing_multi_touch_credit(
+    spark: SparkSession, data_dir: str, *, fade_days: float = 7.0, passes: int = 3
+) -> DataFrame:
     """Share each donation among all mailings opened before it, by their estimated effect."""
     crm = Crm.in_folder(spark, data_dir)
-    shares = attribution.donation_shares(crm.orders, crm.transactions, crm.opens, passes)
-    return attribution.credit_by_mailing(shares, crm.mailings)
+    credit = attribution.multi_touch_credit(
+        crm.orders, crm.transactions, crm.opens, fade_days, passes
+    )
+    return credit.join(crm.mailings.selectExpr("id AS mailing_id", "subject"), "mailing_id", "left")
 
 
 def machine_open_bursts(

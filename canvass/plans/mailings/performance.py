@@ -11,7 +11,7 @@ from canvass.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from canvass.functions.text import normalized
 from canvass.functions.times import day_of
 from canvass.plans.audiences.activity import real_actions
-from canvass.plans.fundraising.payments import successful_payments, with_mailing
+from canvass.plans.fundraising.payments import paid_orders, with_mailing
 from canvass.plans.mailings.sends import FULL_SEND, deployment_type, opens_per_mailing
 from canvass.sources.tables import Crm
 
@@ -65,9 +65,9 @@ def _results(crm: Crm) -> DataFrame:
     actions = real_actions(crm.actions).groupBy("mailing_id").agg(F.count("*").alias("actions"))
     prompted_orders = with_mailing(crm.orders, crm.actions).where("mailing_id IS NOT NULL")
     money = (
-        successful_payments(prompted_orders, crm.transactions)
+        paid_orders(prompted_orders, crm.transactions)
         .groupBy("mailing_id")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("revenue"))
+        .agg(F.sum("payments").alias("payments"), F.sum("revenue").alias("revenue"))
     )
     return (
         crm.mailings.select(

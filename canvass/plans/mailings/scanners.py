@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.times import MICROS_PER_SECOND, epoch_micros
+from canvass.operators.skew import semi_join
 
 # A user's timeline is swept in stretches this many times as long as a burst.
 _BURSTS_PER_STRETCH = 10
@@ -12,20 +13,35 @@ _BURSTS_PER_STRETCH = 10
 def open_bursts(opens: DataFrame, seconds: int, min_opens: int) -> DataFrame:
     """The users with at least `min_opens` opens within `seconds`, and their largest burst.
 
-    Sweeping backwards in time, an open enters the count at its own time and leaves it `seconds`
-    earlier, so a running sum gives every burst in one pass. Each stretch of a user's timeline is
-    swept on its own; an open near the start of a stretch also enters the one before.
+    A user's timeline is worked on in stretches, and an open near the start of one also counts in
+    the one before. A plain count per stretch first clears nearly everyone. For the others, sweeping
+    backwards in time, an open enters the count at its own time and leaves it `seconds` earlier, so
+    a running sum gives every burst in one pass.
     """
     span = seconds * MICROS_PER_SECOND
     stretch = span * _BURSTS_PER_STRETCH
-    instants = (
-        opens.where("user_id IS NOT NULL AND created_at IS NOT NULL")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("enters", epoch_micros("created_at"))
+            .withColumn("leaves", F.col("enters") - span)
+            .withColumn("home", F.expr(f"enters - pmod(enters, {stretch})"))
+            .withColumn("reached", F.expr(f"leaves - pmod(leaves, {stretch})"))
+        )
+
+    timed = opens.where("user_id IS NOT NULL AND created_at IS NOT NULL")
+    suspects = (
+        placed(timed)
+        .selectExpr("user_id", "stack(2, home, nullif(reached, home)) AS stretch")
+        .where("stretch IS NOT NULL")
+        .groupBy("user_id", "stretch")
+        .count()
+        .where(F.col("count") >= min_opens)
+    )
+    instants = placed(
+        semi_join(timed, suspects, ["user_id"])
         .groupBy("user_id", "created_at")
         .agg(F.count_distinct("id").alias("opens"))
-        .withColumn("enters", epoch_micros("created_at"))
-        .withColumn("leaves", F.col("enters") - span)
-        .withColumn("home", F.expr(f"enters - pmod(enters, {stretch})"))
-        .withColumn("reached", F.expr(f"leaves - pmod(leaves, {stretch})"))
     )
     steps = instants.selectExpr(
         "user_id",

@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from canvass.plans.audiences.activity import real_actions
 from canvass.plans.mailings.sends import opens_per_mailing
 from canvass.session import materialize
 
-# A word, or a single sign such as '?' or an emoji.
-_TOKEN = r"(?U)\w+|[^\w\s]"
-_WORD_BUCKETS = 1 << 14
+# A word, a single sign such as '?' or an emoji, or the end, so that no subject is without tokens.
+_TOKEN = r"(?U)\w+|[^\w\s]|\z"
+_VOCABULARY = 2_000
 _WORD_RIDGE = 0.005
 
 # A mailing with this many opens counts half as much as one whose rate is known exactly.
@@ -49,17 +50,17 @@ def subject_open_rates(mailings: DataFrame, opens: DataFrame, cutoff: datetime)
             F.regexp_extract_all(F.lower("subject"), F.lit(_TOKEN), 0).alias("words"),
         )
     )
-    hashing = HashingTF(numFeatures=_WORD_BUCKETS, binary=True, inputCol="words")
-    worded = hashing.setOutputCol("features").transform(rated)
-    earlier = worded.where(F.col("created_at") < moment(cutoff))
-    later = worded.where(F.col("created_at") >= moment(cutoff))
+    earlier = rated.where(F.col("created_at") < moment(cutoff))
+    later = rated.where(F.col("created_at") >= moment(cutoff))
     if earlier.isEmpty():
         predicted = later.withColumn("prediction", F.ln(F.lit(_UNINFORMED_RATE)))
     else:
-        learner = LinearRegression(
-            weightCol="trust", regParam=_WORD_RIDGE, standardization=False, tol=1e-4
+        words = CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=_VOCABULARY, binary=True
         )
-        predicted = learner.fit(earlier.withColumn("label", F.ln("open_rate"))).transform(later)
+        ridge = LinearRegression(weightCol="trust", regParam=_WORD_RIDGE, standardization=False)
+        model = Pipeline(stages=[words, ridge]).fit(earlier.withColumn("label", F.ln("open_rate")))
+        predicted = model.transform(later)
     return predicted.select("mailing_id", "open_rate", F.exp("prediction").alias("predicted_rate"))
 
 

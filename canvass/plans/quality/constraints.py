@@ -75,34 +75,29 @@ def orphans(source: Source, links: Sequence[Link]) -> DataFrame:
 
     All links are checked in one join, after each is reduced to its distinct values.
     """
-    name = ["table_name", "column_name"]
+    targets = sorted({link.target for link in links})
     pointers = [
-        source.read(link.table).select(
-            F.lit(link.table).alias("table_name"),
-            F.lit(link.column).alias("column_name"),
-            F.lit(link.target).alias("target"),
-            F.col(link.column).alias("id"),
+        source.read(link.table).selectExpr(
+            f"{number} AS link", f"{targets.index(link.target)} AS target", f"{link.column} AS id"
         )
-        for link in links
+        for number, link in enumerate(links)
     ]
-    targets = [
-        source.read(target).select(F.lit(target).alias("target"), "id", F.lit(True).alias("found"))
-        for target in sorted({link.target for link in links})
+    ids = [
+        source.read(target).selectExpr(f"{number} AS target", "id", "true AS found")
+        for number, target in enumerate(targets)
     ]
-    values = stack(*pointers).groupBy(*name, "target", "id").agg(F.count("*").alias("uses"))
-    checked = values.join(stack(*targets).distinct(), ["target", "id"], "left")
-    # Keeps a line for a link whose table is empty.
-    every_link = small_table(
-        checked.sparkSession, [link[:2] for link in links], "table_name string, column_name string"
-    )
+    values = stack(*pointers).groupBy("link", "target", "id").agg(F.count("*").alias("uses"))
+    checked = values.join(stack(*ids).dropDuplicates(["target", "id"]), ["target", "id"], "left")
     dangling = F.isnotnull("id") & F.isnull("found")
-    return (
-        stack(checked, every_link)
-        .groupBy(name)
-        .agg(
-            total("uses").alias("row_count"),
-            total(F.when(F.isnull("id"), F.col("uses"))).alias("null_rows"),
-            total(F.when(dangling, F.col("uses"))).alias("orphan_rows"),
-            F.count_if(dangling).alias("orphan_values"),
-        )
+    counts = checked.groupBy("link").agg(
+        F.sum("uses").alias("row_count"),
+        F.sum(F.when(F.isnull("id"), F.col("uses"))).alias("null_rows"),
+        F.sum(F.when(dangling, F.col("uses"))).alias("orphan_rows"),
+        F.count_if(dangling).alias("orphan_values"),
+    )
+    names = small_table(
+        counts.sparkSession,
+        [(number, link.table, link.column) for number, link in enumerate(links)],
+        "link int, table_name string, column_name string",
     )
+    return names.join(counts, "link", "left").drop("link").fillna(0)

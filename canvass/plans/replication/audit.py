@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from canvass.functions.numbers import total
 from canvass.functions.times import day_of
 from canvass.operators.grouping import stack
+from canvass.operators.skew import crowded_keys, salted_join
 from canvass.sources.stores import quoted, small_table
 
 
@@ -34,40 +35,41 @@ def counts_by_month(source: DataFrame, replica: DataFrame, created_at: str) -> D
 def lasting_drift(source: DataFrame, replica: DataFrame, key: str, updated_at: str) -> DataFrame:
     """The keys on which the replica is wrong and that the next incremental sync will not touch.
 
-    `problem` is 'deleted', 'missed', 'stale' or 'repeated'. The replica's rows of a key are reduced
-    to each column's lowest and highest value: they all equal the source's value exactly if those
-    two do. So the join is one to one, however often a key repeats.
+    `problem` is 'deleted' (only in the replica), 'missed' (only in the source), 'stale' (with the
+    `changed_columns`) or 'repeated'. Source keys are unique; the replica's need not be.
     """
-    compared = [name for name in source.columns if name != key]
-    summary = [F.count("*").alias("destination_rows")]
-    differing = []
-    for index, name in enumerate(compared):
-        # In a struct, null is a value like any other for min, max and equality.
-        value = F.struct(F.col(quoted(name)).alias("value"))
-        summary += [F.min(value).alias(f"_low{index}"), F.max(value).alias(f"_high{index}")]
-        differs = (value != F.col(f"_low{index}")) | (value != F.col(f"_high{index}"))
-        differing.append(F.when(differs, name))
-
-    newest = replica.agg(F.max(updated_at)).scalar()
-    problem = (
-        F.when(F.isnull("_in_source"), "deleted")
-        .when(F.col(updated_at) >= newest, None)
-        .when(F.isnull("destination_rows"), "missed")
-        .when(F.col("_changed") != "", "stale")
-        .when(F.col("destination_rows") > 1, "repeated")
+    compared = source.drop(key).columns
+    values = F.struct(*map(quoted, compared))
+    copies = replica.select(key, values.alias("copy"))
+    originals = source.select(key, values.alias("original"))
+    differs = {f"differs_{number}": name for number, name in enumerate(compared)}
+    checked = salted_join(copies, originals, [key], crowded_keys(copies, [key]), "left").selectExpr(
+        key,
+        "true AS is_copy",
+        *(
+            f"copy.{quoted(name)} IS DISTINCT FROM original.{quoted(name)} AS {flag}"
+            for flag, name in differs.items()
+        ),
     )
+    due = F.col(updated_at) >= replica.agg(F.max(updated_at)).scalar()
+    changed = F.concat_ws(",", *(F.when(F.max(flag), name) for flag, name in differs.items()))
+    problem = """
+        CASE WHEN in_source IS NULL THEN 'deleted' WHEN destination_rows = 0 THEN 'missed'
+             WHEN changed <> '' THEN 'stale' WHEN destination_rows > 1 THEN 'repeated' END
+    """
     return (
-        source.withColumn("_in_source", F.lit(True))
-        .join(replica.groupBy(key).agg(*summary), key, "full")
-        .withColumn("_changed", F.concat_ws(",", *differing))
-        .withColumn("problem", problem)
-        .where("problem IS NOT NULL")
-        .select(
-            key,
-            "problem",
-            F.zeroifnull("destination_rows").alias("destination_rows"),
-            F.when(F.col("problem") == "stale", F.col("_changed")).alias("changed_columns"),
+        stack(checked, source.select(key, F.lit(True).alias("in_source"), due.alias("due")))
+        .groupBy(key)
+        .agg(
+            F.max("in_source").alias("in_source"),
+            F.max("due").alias("due"),
+            F.count("is_copy").alias("destination_rows"),
+            changed.alias("changed"),
         )
+        .withColumn("problem", F.expr(problem))
+        .where("problem IS NOT NULL AND due IS NOT TRUE")
+        .withColumn("changed_columns", F.expr("IF(problem = 'stale', changed, NULL)"))
+        .select(key, "problem", "destination_rows", "changed_columns")
     )
 
 

@@ -88,11 +88,14 @@ def write_by_day(rows: DataFrame, day_column: str, folder: str) -> DataFrame:
 
 
 def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    return scan.select(
-        _relative_path(scan.sparkSession, "_metadata.file_path", folder),
+    """Spark gives every few dozen small files a task, and so an output file; use fewer, longer."""
+    spark = scan.sparkSession
+    files = scan.select(
+        _relative_path(spark, "_metadata.file_path", folder),
         from_epoch_seconds(F.unix_seconds("modificationTime")).alias("modified_at"),
         "content",
     )
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def _relative_path(spark: SparkSession, uri: str, folder: str) -> Column:

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
@@ -15,10 +15,14 @@ from pyspark.sql.types import StringType, StructType
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored: rows of one `distkey` value together, ordered by `sortkey`."""
+    """How a table is stored: rows of one `distkey` value together, ordered by `sortkey`.
+
+    A crowded value is written by several tasks, to several files, unless `one_file_per_key` is set.
+    """
 
     distkey: str | None = None
     sortkey: str | None = None
+    one_file_per_key: bool = field(default=False, compare=False)
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ def rows_above(rows: DataFrame, column: str, floor: Any) -> DataFrame:
 
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of the string columns."""
-    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    return [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
 
 
 def text_widths(rows: DataFrame, columns: Iterable[str]) -> dict[str, int]:

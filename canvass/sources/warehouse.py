@@ -225,15 +225,18 @@ def _retired(table: str) -> str:
 
 
 def _arranged(rows: DataFrame, layout: Layout, buckets: int) -> DataFrame:
-    """Give each bucket one task and so one file. Rows without a key are dealt out evenly."""
+    """Bring each bucket's rows together, so that a task does not write a file for every bucket."""
     if layout.distkey:
         key = F.col(quoted(layout.distkey))
-        whole_row = F.struct(*map(quoted, rows.columns)).cast("string")
-        spread = F.when(key.isNull(), F.hash(whole_row)).otherwise(F.hash(key))
-        return rows.repartitionById(buckets, F.pmod(spread, F.lit(buckets)))
-    if layout.sortkey:
-        return rows.sortWithinPartitions(quoted(layout.sortkey))
-    return rows
+        if layout.one_file_per_key:
+            # Rows without a key have no place to keep to, and are dealt out evenly.
+            whole_row = F.struct(*map(quoted, rows.columns)).cast("string")
+            spread = F.when(key.isNull(), F.hash(whole_row)).otherwise(F.hash(key))
+            rows = rows.repartitionById(buckets, F.pmod(spread, F.lit(buckets)))
+        else:
+            bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+            rows = bucketed.hint("rebalance", "_bucket").drop("_bucket")
+    return rows.sortWithinPartitions(quoted(layout.sortkey)) if layout.sortkey else rows
 
 
 def _grown(widths: Mapping[str, int], rows: DataFrame) -> dict[str, int]:

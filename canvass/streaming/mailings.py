@@ -52,6 +52,7 @@ class OpenToAction(StreamJob):
     A pair is appended by the batch that brings the later of its two events, whichever that is.
     """
 
+    _COLUMNS = ("id", "user_id", "mailing_id", "created_at")
     _EVENTS = f"kind string, {SCHEMAS['core_open']}"
     _SCHEMA = (
         "open_id bigint, action_id bigint, user_id bigint, mailing_id bigint, "
@@ -64,16 +65,16 @@ class OpenToAction(StreamJob):
         self._pairs = BatchFolders(spark, f"{folder}/pairs", self._SCHEMA)
 
     def prepare(self, opens: DataFrame, actions: DataFrame) -> DataFrame:
-        columns = ["id", "user_id", "mailing_id", "created_at"]
         return stack(
-            opens.selectExpr("'open' AS kind", *columns),
-            actions.where("status = 'complete'").selectExpr("'action' AS kind", *columns),
+            opens.selectExpr("'open' AS kind", *self._COLUMNS),
+            actions.where("status = 'complete'").selectExpr("'action' AS kind", *self._COLUMNS),
         ).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = self._events.add(batch, batch_id)
         nearby = self._events.on_days(day + timedelta(step) for day in days for step in (-1, 0, 1))
-        new_pairs = _within_an_hour(nearby).where(F.col("completed_in") == batch_id)
+        first_copies = nearby.groupBy("kind", *self._COLUMNS).agg(F.min("batch").alias("batch"))
+        new_pairs = _within_an_hour(first_copies).where(F.col("completed_in") == batch_id)
         self._pairs.write(new_pairs.drop("completed_in"), batch_id)
 
     def result(self) -> DataFrame:
@@ -118,7 +119,7 @@ class MailingRevenue(StreamJob):
 
 
 def _within_an_hour(events: DataFrame) -> DataFrame:
-    """Each pair once, with the first batch by which both of its events had arrived.
+    """Each pair, with the batch by which both of its events had arrived.
 
     The clock hour is part of the join key, so a busy reader's opens meet only the actions of the
     same hour and the next, not all of them.
@@ -137,12 +138,12 @@ def _within_an_hour(events: DataFrame) -> DataFrame:
     return (
         opens.join(actions, ["user_id", "mailing_id", "hour"])
         .where(acted_at.between(opened_at, opened_at + hour))
-        .groupBy(
+        .select(
             F.col("open.id").alias("open_id"),
             F.col("action.id").alias("action_id"),
             "user_id",
             "mailing_id",
             seconds_between(opened_at, acted_at).alias("seconds_between"),
+            F.greatest("open.batch", "action.batch").alias("completed_in"),
         )
-        .agg(F.min(F.greatest("open.batch", "action.batch")).alias("completed_in"))
     )

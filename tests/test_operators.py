@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from canvass.operators import numbering, similarity
+from canvass.operators import numbering, similarity, skew
 from canvass.operators.graphs import connected_components, trace_roots
 from canvass.operators.grouping import keys_in, top_per_key
 from canvass.operators.ordering import Ordering
@@ -71,6 +71,14 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, how):
     assert largest_share(salted, F.spark_partition_id()) < 0.25
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(5, True), (4, False)])
+def test_a_semi_join_broadcasts_only_few_keys(spark, skewed, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    kept = skew.semi_join(skewed, spark.range(50).selectExpr("id % 5 AS key"), ["key"])
+    assert_same_rows(kept, skewed.where("key < 5"))
+    assert ("BroadcastExchange" in executed_plan(kept)) == broadcast
+
+
 def test_evenly_spread_keys_are_not_crowded(skewed):
     assert crowded_keys(skewed, ["position"]) is None
 
