@@ -19,7 +19,7 @@ from canvass.plans.replication import jobs as replication
 from canvass.session import build_session
 from canvass.streaming import jobs as streams
 
-_MODULES = (fundraising, mailings, audiences, contacts, replication, quality, dmarc, streams, models)
+_MODULES = fundraising, mailings, audiences, contacts, replication, quality, dmarc, streams, models
 
 JOBS: dict[str, Callable] = {
     name: job

@@ -56,7 +56,9 @@ def element_counts(text: str | Column) -> Column:
     return _per_document(_count_paths, DataType.fromDDL("map<string, bigint>"), text)
 
 
-def _per_document(read: Callable[[Element], object], result: DataType, text: str | Column) -> Column:
+def _per_document(
+    read: Callable[[Element], object], result: DataType, text: str | Column
+) -> Column:
     arrow_type = to_arrow_type(result)
 
     def read_xml(documents: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ SMALL_BLOCK = 32
 # Deletion variants grow with the square of the length; longer texts are matched on thirds.
 LONG_TEXT = 96
 
-# Roughly the deletion variants of an e-mail address, for judging which blocks to spread out.
+# Roughly the deletion variants of an e-mail address, for deciding which blocks to spread out.
 _SIGNATURES_PER_TEXT = 500
 
 

@@ -16,8 +16,8 @@ from canvass.session import materialize, shuffle_partitions
 MIN_CROWD_SETTING = "spark.canvass.skew.minRows"
 DEFAULT_MIN_CROWD = 5_000
 
-# So many keys of a few numbers each make a hash table of some tens of megabytes.
-MAX_BROADCAST_KEYS = 1_000_000
+# So many narrow rows make a hash table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 250_000
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Column | None:
@@ -27,11 +27,13 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Colu
     the fair share, which bounds the list. `fan_out` is the number of rows that each row may become.
     """
     spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
     smallest = int(spark.conf.get(MIN_CROWD_SETTING, str(DEFAULT_MIN_CROWD))) / fan_out
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
-    fair_share = sizes.agg(F.sum("size") / shuffle_partitions(spark)).scalar()
-    crowded = sizes.where(F.col("size") > F.greatest(F.lit(smallest), fair_share)).collect()
-    return F.xxhash64(*keys).isin([row.key_hash for row in crowded]) if crowded else None
+    sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
+    largest = sizes.where(F.col("size") > smallest).orderBy(F.desc("size")).take(tasks)
+    fair_share = rows.count() / tasks if largest else 0
+    crowded = [key_hash for key_hash, size in largest if size > fair_share]
+    return F.xxhash64(*keys).isin(crowded) if crowded else None
 
 
 def salted_join(
@@ -43,8 +45,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left equi-join that spreads the `crowded` keys of `rows` over all tasks.
 
-    Only the `lookup` rows of those keys are repeated. The salt is a hash of the row, so a retried
-    task sends every row where it went before.
+    Only the `lookup` rows of those keys are repeated. The salt is a hash of the row and its
+    partition: that also spreads equal rows, and a retried task sends each where it went before.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
@@ -52,22 +54,29 @@ def salted_join(
         return rows.join(lookup, list(keys), how)
     tasks = shuffle_partitions(rows.sparkSession)
     salts = F.when(crowded, 4 * tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     on = [*keys, "_salt"]
     return salted.repartition(tasks, *on).join(repeated, on, how).drop("_salt")
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose fixed-width keys are in `wanted`, for a large table and usually few keys.
+def is_small(stored: DataFrame) -> bool:
+    """Count a stored, narrow frame, and say whether it may be broadcast."""
+    return stored.count() <= MAX_BROADCAST_ROWS
 
-    The keys are counted first. If they are few they are broadcast and `rows` is not shuffled;
-    otherwise the join is salted.
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a large table to a narrow, computed one that is usually small.
+
+    Spark learns the size of a computed side only after it has shuffled both. Here the lookup is
+    stored and counted first: if it is small it is broadcast, and otherwise the join is salted.
     """
-    wanted = materialize(wanted.select(*keys).distinct())
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
-    return salted_join(rows, wanted, keys, crowded_keys(rows, keys))
+    lookup = materialize(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, crowded_keys(rows, keys), how)
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -75,3 +75,8 @@ def reactivated_users(
     crm = Crm.in_folder(spark, data_dir)
     signs_of_life = activity.activities(crm.actions, crm.opens, crm.orders)
     return activity.returns_after_silence(signs_of_life, months)
+
+
+def list_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each mailing list grew, counting a person once however often they joined it."""
+    return segments.list_growth(Crm.in_folder(spark, data_dir))

@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.text import normalized
-from canvass.functions.times import between, moment, shift_months
+from canvass.functions.times import between, moment, month_start, shift_months
 from canvass.operators.grouping import first_per_key, keys_in, stack
 from canvass.plans.audiences.activity import activities, real_actions
 from canvass.plans.contacts.validity import has_valid_email
@@ -92,5 +92,19 @@ def inactive_at_month_ends(crm: Crm, year: int, months: int) -> DataFrame:
     return subscribers.agg(F.array(*month_rows).alias("months")).select(F.inline("months"))
 
 
+def list_growth(crm: Crm) -> DataFrame:
+    """Per list and month, the existing accounts that first joined it then, and all so far."""
+    so_far = F.sum("new_members").over(Window.partitionBy("list_id").orderBy("month_start"))
+    return (
+        crm.subscriptions.dropna(subset=["list_id", "created_at"])
+        .groupBy("user_id", "list_id")
+        .agg(month_start(F.min("created_at")).alias("month_start"))
+        .join(_accounts(crm), "user_id", "left_semi")
+        .groupBy("list_id", "month_start")
+        .agg(F.count("*").alias("new_members"))
+        .withColumn("members", so_far)
+    )
+
+
 def _accounts(crm: Crm) -> DataFrame:
     return crm.users.selectExpr("id AS user_id")

@@ -97,3 +97,14 @@ FROM activity
 GROUP BY user_id, active_at
 QUALIFY returned_at > last_active_at + INTERVAL 9 MONTH
 """
+
+LIST_GROWTH_MONTHLY = """
+WITH first_joins AS (
+    SELECT list_id, date_trunc('month', created_at)::DATE AS month_start FROM core_subscription
+    WHERE list_id IS NOT NULL AND created_at IS NOT NULL AND user_id IN (SELECT id FROM core_user)
+    QUALIFY row_number() OVER (PARTITION BY list_id, user_id ORDER BY created_at) = 1
+)
+SELECT DISTINCT *, count(*) OVER (PARTITION BY list_id, month_start) AS new_members,
+       count(*) OVER (PARTITION BY list_id ORDER BY month_start) AS members
+FROM first_joins
+"""

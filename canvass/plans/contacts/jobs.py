@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.defaults import AS_OF, FIRST_SIGNUP, LAST_RUN
-from canvass.plans.contacts import acquisition, duplicates, history, validity
+from canvass.plans.contacts import acquisition, duplicates, history, repairs, validity
 from canvass.plans.fundraising.payments import donor_totals
 from canvass.sources.tables import Crm
 from canvass.sources.warehouse import Warehouse
@@ -45,6 +45,11 @@ def contact_rule_failures(
     return validity.rule_failures(Crm.in_folder(spark, data_dir).users, first_signup, as_of)
 
 
+def email_domain_repairs(spark: SparkSession, data_dir: str, *, times_rarer: int = 10) -> DataFrame:
+    """Suggest the domain that was meant for addresses that end in a typo such as '.con'."""
+    return repairs.mistyped_domains(Crm.in_folder(spark, data_dir).users, times_rarer)
+
+
 def duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that share an e-mail address, and choose the one to keep."""
     return duplicates.sharing_an_address(Crm.in_folder(spark, data_dir).users)

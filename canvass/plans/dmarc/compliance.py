@@ -3,11 +3,13 @@
 All functions take the rows of `reports.counted_records`.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.numbers import ratio, total
-from canvass.functions.times import day_of
+from canvass.functions.times import day_of, during
 from canvass.operators.grouping import top_per_key
 from canvass.plans.dmarc.reports import other_passing_domains
 
@@ -64,6 +66,26 @@ def unaligned_senders(records: DataFrame) -> DataFrame:
     )
 
 
+def enforcement_readiness(records: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """Per domain, what a policy of 'reject' would have stopped in a period.
+
+    Failing mail that authenticates under another domain is probably the organisation's own, sent by
+    a service, and is `at_risk`. `loss_rate` is its share of all such wanted mail.
+    """
+    at_risk = F.col("at_risk")
+    return (
+        records.where(F.isnotnull("domain") & during("period_begin", since, until))
+        .withColumn("vouched", F.coalesce(F.size(other_passing_domains()) > 0, F.lit(False)))
+        .groupBy("domain")
+        .agg(
+            messages_where("NOT failed").alias("passed"),
+            messages_where("failed AND vouched").alias("at_risk"),
+            messages_where("failed AND NOT vouched").alias("unauthenticated"),
+        )
+        .withColumn("loss_rate", ratio(at_risk, at_risk + F.col("passed")))
+    )
+
+
 def volume_beside_mailings(records: DataFrame, mailings: DataFrame) -> DataFrame:
     """Each reported day's messages beside the mailings that were created on that day."""
     reported = (

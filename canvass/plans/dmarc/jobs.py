@@ -1,7 +1,10 @@
 """DMARC jobs. The first three read a folder of raw files, the others a folder of tables."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from canvass.defaults import AS_OF
 from canvass.operators.archives import has_suffix, unpack
 from canvass.operators.skew import use_all_cores
 from canvass.plans.dmarc import attachments, compliance, documents, flat, reporting, reports
@@ -124,6 +127,14 @@ def dmarc_unaligned_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.unaligned_senders(records)
 
 
+def dmarc_enforcement_readiness(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 30
+) -> DataFrame:
+    """Show per domain how much wanted and forged mail a 'reject' policy would lately have cost."""
+    records = reports.counted_records(_files(spark, data_dir), reports.WITH_CHECKS)
+    return compliance.enforcement_readiness(records, as_of - timedelta(days=days), as_of)
+
+
 def dmarc_volume_vs_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each day's reported mail beside that day's mailings, to spot traffic nobody sent."""
     records = reports.counted_records(_files(spark, data_dir))

@@ -63,6 +63,12 @@ def order_payment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.mismatches(crm.orders, crm.transactions, crm.recurring_profiles)
 
 
+def payment_failures_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the money lost to declined charges and refunds, for one-off and monthly giving."""
+    crm = Crm.in_folder(spark, data_dir)
+    return payments.monthly_losses(crm.transactions, crm.recurring_profiles)
+
+
 def weekly_fundraising(
     spark: SparkSession,
     data_dir: str,

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.numbers import MONEY_TOTAL, money_total
+from canvass.functions.numbers import MONEY_TOTAL, money_total, ratio
+from canvass.functions.times import month_start
 from canvass.operators.skew import crowded_keys, salted_join
 
 _SETTLED = "status = 'completed' AND success = 1"
 _INCOMING = "type IN ('sale', 'credit') AND amount > 0"
+_REFUND = "type = 'refund'"
 
 
 def completed(orders: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def mismatches(orders: DataFrame, transactions: DataFrame, profiles: DataFrame)
         .groupBy("order_id")
         .agg(
             F.sum(F.when(F.expr(_INCOMING), F.col("amount"))).alias("paid"),
-            F.sum(F.when(F.col("type") == "refund", F.abs("amount"))).alias("refunded"),
+            F.sum(F.when(F.expr(_REFUND), F.abs("amount"))).alias("refunded"),
         )
     )
     return (
@@ -119,5 +121,30 @@ def mismatches(orders: DataFrame, transactions: DataFrame, profiles: DataFrame)
     )
 
 
+def monthly_losses(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per month, for one-off and recurring orders: charges tried, those declined, and refunds."""
+    declined = F.expr(f"{_INCOMING} AND status = 'failed'")
+    per_order = (
+        dated(transactions)
+        .groupBy("order_id", month_start("created_at").alias("month_start"))
+        .agg(
+            F.count_if(F.expr(_INCOMING)).alias("attempts"),
+            F.count_if(declined).alias("declined"),
+            F.sum(F.when(declined, F.col("amount"))).alias("declined_amount"),
+            F.sum(F.when(F.expr(f"{_SETTLED} AND {_REFUND}"), F.abs("amount"))).alias("refunded"),
+        )
+    )
+    monthly_orders = profiles.selectExpr("order_id", "true AS has_profile").distinct()
+    return (
+        per_order.join(monthly_orders, "order_id", "left")
+        .groupBy("month_start", F.isnotnull("has_profile").alias("recurring"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("attempts", "declined")),
+            *(money_total(name).alias(name) for name in ("declined_amount", "refunded")),
+        )
+        .withColumn("decline_rate", ratio("declined", "attempts"))
+    )
+
+
 def _pledges(orders: DataFrame) -> DataFrame:
     return completed(orders).withColumnRenamed("id", "order_id").drop("status")

@@ -44,9 +44,9 @@ credited AS (
 ordered AS (
     SELECT *, coalesce(status = 'active' AND account = 'primary', false) AS recurs,
            lag(joined_rows) OVER (
-               ORDER BY fundraiser_week, user_id, mailing_id NULLS FIRST, first_name NULLS FIRST,
-                        last_name NULLS FIRST, team NULLS FIRST, amount, status NULLS FIRST,
-                        account NULLS FIRST
+               ORDER BY fundraiser_week, user_id, amount, status NULLS FIRST, account NULLS FIRST,
+                        mailing_id NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST,
+                        team NULLS FIRST
            ) AS previous
     FROM credited WHERE user_id IN (SELECT id FROM core_user)
 )
@@ -99,6 +99,22 @@ GROUP BY o.id, total
 HAVING difference IS DISTINCT FROM 0
 """
 
+PAYMENT_FAILURES_MONTHLY = """
+WITH marked AS (
+    SELECT *, type IN ('sale', 'credit') AND amount > 0 AS tried,
+           type = 'refund' AND status = 'completed' AND success = 1 AS returned,
+           EXISTS (FROM core_orderrecurring r WHERE r.order_id = t.order_id) AS recurring
+    FROM core_transaction t WHERE created_at IS NOT NULL
+)
+SELECT date_trunc('month', created_at)::DATE AS month_start, recurring,
+       count(*) FILTER (tried) AS attempts,
+       count(*) FILTER (tried AND status = 'failed') AS declined,
+       sum(if(tried AND status = 'failed', amount, 0))::DECIMAL(22,2) AS declined_amount,
+       coalesce(sum(abs(amount)) FILTER (returned), 0)::DECIMAL(22,2) AS refunded,
+       declined / nullif(attempts, 0) AS decline_rate
+FROM marked GROUP BY month_start, recurring
+"""
+
 WEEKLY_FUNDRAISING = f"""
 WITH {PAYMENTS},
 totals AS (

@@ -66,6 +66,15 @@ def machine_open_bursts(
     return scanners.open_bursts(Crm.in_folder(spark, data_dir).opens, seconds, min_opens)
 
 
+def human_open_rates(
+    spark: SparkSession, data_dir: str, *, seconds: int = 60, min_opens: int = 8
+) -> DataFrame:
+    """Give each mailing's open rate with and without the accounts that open in machine bursts."""
+    crm = Crm.in_folder(spark, data_dir)
+    machines = scanners.open_bursts(crm.opens, seconds, min_opens)
+    return scanners.rates_without(machines, crm.mailings, crm.opens)
+
+
 def approx_heavy_openers(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:
     """Find the few accounts, such as mail scanners, that make a noticeable share of all opens."""
     return scanners.heavy_openers(Crm.in_folder(spark, data_dir).opens, share)

@@ -11,8 +11,8 @@ from canvass.functions.times import month_start, week_start
 from canvass.plans.mailings.sends import FULL_SEND
 from canvass.session import shuffle_partitions
 
-# Sketches hold 2**14 entries, for a standard error of about 0.8%.
-SKETCH_BITS = 14
+# HyperLogLog sketches with 2**15 registers take 32 KB, and have a standard error of about 0.6%.
+SKETCH_BITS = 15
 
 
 def weekly_reach(opens: DataFrame, trailing_weeks: int) -> DataFrame:
@@ -45,18 +45,19 @@ def same_month_overlap(mailings: DataFrame, opens: DataFrame) -> DataFrame:
     sketches = (
         opens.where("user_id IS NOT NULL")
         .groupBy("mailing_id")
-        .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("readers"))
+        .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("readers"))
     )
     pairs = full_sends.join(full_sends.toDF("other_id", "month"), "month")
-    either = F.theta_sketch_estimate(F.theta_union("readers", "other_readers", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("readers", "other_readers"))
+    either = F.col("either_openers")
+    both = F.hll_sketch_estimate("readers") + F.hll_sketch_estimate("other_readers") - either
     # Ids are paired first and spread out, so that no task merges all sketches of a busy month.
     return (
         pairs.where("mailing_id < other_id")
         .repartition(shuffle_partitions(opens.sparkSession), "mailing_id")
         .join(sketches, "mailing_id")
         .join(sketches.toDF("other_id", "other_readers"), "other_id")
-        .withColumn("either_openers", either)
-        .withColumn("both_openers", F.least(both, "either_openers"))
+        .withColumn("merged", F.hll_union("readers", "other_readers"))
+        .withColumn("either_openers", F.hll_sketch_estimate("merged"))
+        .withColumn("both_openers", F.least(F.greatest(both, F.lit(0)), either))
         .select("mailing_id", "other_id", "either_openers", "both_openers")
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.functions.numbers import ratio
 from canvass.functions.times import MICROS_PER_SECOND, epoch_micros
-from canvass.operators.skew import semi_join
+from canvass.operators.skew import lookup_join
 
 # A user's timeline is swept in stretches this many times as long as a burst.
 _BURSTS_PER_STRETCH = 10
@@ -39,7 +40,7 @@ def open_bursts(opens: DataFrame, seconds: int, min_opens: int) -> DataFrame:
         .where(F.col("count") >= min_opens)
     )
     instants = placed(
-        semi_join(timed, suspects, ["user_id"])
+        lookup_join(timed, suspects.select("user_id").distinct(), ["user_id"])
         .groupBy("user_id", "created_at")
         .agg(F.count_distinct("id").alias("opens"))
     )
@@ -65,6 +66,28 @@ def open_bursts(opens: DataFrame, seconds: int, min_opens: int) -> DataFrame:
     )
 
 
+def rates_without(machines: DataFrame, mailings: DataFrame, opens: DataFrame) -> DataFrame:
+    """Each mailing's opens split into those by the `machines` users and the rest, with rates."""
+    flagged = machines.selectExpr("user_id", "true AS machine")
+    split = (
+        lookup_join(opens, flagged, ["user_id"], "left")
+        .select("mailing_id", "id", "machine")
+        .distinct()
+        .groupBy("mailing_id")
+        .agg(F.count("*").alias("opens"), F.count("machine").alias("machine_opens"))
+    )
+    return (
+        mailings.withColumnRenamed("id", "mailing_id")
+        .join(split, "mailing_id", "left")
+        .fillna(0, ["opens", "machine_opens"])
+        .select(
+            *split.columns,
+            ratio("opens", "expected_send_count").alias("open_rate"),
+            ratio(F.expr("opens - machine_opens"), "expected_send_count").alias("human_open_rate"),
+        )
+    )
+
+
 def heavy_openers(opens: DataFrame, share: float) -> DataFrame:
     """The users who hold at least `share` of all open rows, with their number of rows.
 

@@ -85,3 +85,18 @@ SELECT user_id, count(*) AS opens, max(burst) AS peak_opens,
        first(created_at ORDER BY burst DESC, created_at) AS peak_start
 FROM bursts GROUP BY user_id HAVING peak_opens >= 8
 """
+
+HUMAN_OPEN_RATES = f"""
+WITH counted AS (
+    SELECT m.id AS mailing_id, nullif(expected_send_count, 0) AS sent,
+           count(DISTINCT o.id) AS opens,
+           count(DISTINCT o.id) FILTER (peak_opens IS NOT NULL) AS machine_opens
+    FROM core_mailing m
+    LEFT JOIN core_open o ON o.mailing_id = m.id
+    LEFT JOIN ({MACHINE_OPEN_BURSTS}) USING (user_id)
+    GROUP BY m.id, sent
+)
+SELECT * EXCLUDE (sent), opens / sent AS open_rate,
+       (opens - machine_opens) / sent AS human_open_rate
+FROM counted
+"""

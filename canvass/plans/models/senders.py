@@ -78,7 +78,9 @@ def _fit_mixture(senders: DataFrame, passes: int) -> tuple[np.ndarray, np.ndarra
     return kind_shares, sign_shares
 
 
-def _with_chances(senders: DataFrame, kind_shares: np.ndarray, sign_shares: np.ndarray) -> DataFrame:
+def _with_chances(
+    senders: DataFrame, kind_shares: np.ndarray, sign_shares: np.ndarray
+) -> DataFrame:
     """Add a column per kind with the chance that the sender is of it."""
     log_chances = [
         f"{np.log(share)}D + {_weighted_signs(np.log(signs))} AS {kind}"

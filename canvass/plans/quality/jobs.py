@@ -81,5 +81,5 @@ def create_table_and_load(
 
 
 def _by_table(findings: dict[str, DataFrame]) -> DataFrame:
-    labelled = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in findings.items())
-    return stack(*labelled)
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in findings.items())
+    return stack(*named)

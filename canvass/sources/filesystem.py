@@ -15,6 +15,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def size_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _locate(spark, pattern)

@@ -66,7 +66,7 @@ class ParquetFolder(Source):
 def stream_table(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
-    """The Parquet files that arrive in `<landing_dir>/<table>`, with the table's declared schema."""
+    """The Parquet files that arrive in `<landing_dir>/<table>`, with the declared schema."""
     return spark.readStream.load(
         f"{landing_dir}/{table}",
         "parquet",

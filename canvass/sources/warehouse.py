@@ -54,6 +54,29 @@ class Definition:
             sql += f" INTO {self.buckets} BUCKETS"
         return sql
 
+    def widened_for(self, rows: DataFrame) -> Definition:
+        """The same definition with its text widths raised to fit the rows."""
+        needed = text_widths(rows, self.widths)
+        return replace(self, widths={name: max(self.widths[name], needed[name]) for name in needed})
+
+    def arrange(self, rows: DataFrame, fallback: Layout = Layout()) -> DataFrame:
+        """Put rows in the table's layout, or in `fallback` if it declares none.
+
+        Each bucket's rows are brought together, so that no task writes a file for every bucket.
+        """
+        layout = fallback if self.layout == Layout() else self.layout
+        if layout.distkey:
+            key = F.col(quoted(layout.distkey))
+            if layout.one_file_per_key:
+                # Rows without a key have no place to keep to, and are dealt out evenly.
+                whole_row = F.struct(*map(quoted, rows.columns)).cast("string")
+                spread = F.when(key.isNull(), F.hash(whole_row)).otherwise(F.hash(key))
+                rows = rows.repartitionById(self.buckets, F.pmod(spread, self.buckets))
+            else:
+                bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), self.buckets))
+                rows = bucketed.hint("rebalance", "_bucket").drop("_bucket")
+        return rows.sortWithinPartitions(quoted(layout.sortkey)) if layout.sortkey else rows
+
 
 class Warehouse(Store):
     """The tables of a schema, which is created if it is missing.
@@ -113,21 +136,21 @@ class Warehouse(Store):
         widths: Mapping[str, int] | None = None,
     ) -> None:
         """Create the table anew from the rows, with the text columns in `widths` bounded."""
-        buckets = shuffle_partitions(self.spark)
-        self._load(table, rows, Definition(tuple(rows.dtypes), widths or {}, layout, buckets))
+        new = Definition(tuple(rows.dtypes), widths or {}, layout, shuffle_partitions(self.spark))
+        self._load(table, new.arrange(rows), new)
         self._swap_in(table)
 
     def append(self, table: str, rows: DataFrame, widths: Mapping[str, int] | None = None) -> None:
         """Add rows to a table, creating it with the given text widths if it is missing."""
         if self.exists(table):
-            self._insert(table, rows, self.definition(table))
+            self._insert(table, self.definition(table).arrange(self._lined_up(table, rows)))
         else:
             self.replace(table, rows, widths=widths)
 
     def refill(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
-        old = self.definition(table)
-        new = replace(old, widths=_grown(old.widths, rows))
-        self._publish(table, self._load(table, rows, new, layout), redefined=new != old)
+        old, rows = self.definition(table), self._lined_up(table, rows)
+        new = old.widened_for(rows)
+        self._publish(table, self._load(table, new.arrange(rows, layout), new), new != old)
 
     def append_new(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
         """Add the rows above the largest key as new files.
@@ -137,7 +160,7 @@ class Warehouse(Store):
         run starts there again and adds whatever is still missing.
         """
         name, details, stored = self.full_name(table), self._details(table), self.read(table)
-        rows = in_column_order(rows, stored.columns, table)
+        rows = self._lined_up(table, rows)
         note = details.get("table_properties", {}).get(_APPENDING_ABOVE)
         if note is None:
             floor = stored.agg(F.max(quoted(key)).cast("string")).first()[0]
@@ -148,51 +171,55 @@ class Warehouse(Store):
 
         noted = f"TBLPROPERTIES ({_text(_APPENDING_ABOVE)} = {_text(json.dumps(floor))})"
         old = self.definition(table)
-        new = replace(old, widths=_grown(old.widths, new_rows))
+        new = old.widened_for(new_rows)
         if new == old:
             self.spark.sql(f"ALTER TABLE {name} SET {noted}")
         else:
             self._declare_successor(table, f"{new.as_sql()} {noted}", details["location"])
             self._swap_in(table)
-        self._insert(table, new_rows, new, layout)
+        self._insert(table, new.arrange(new_rows, layout))
         self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ({_text(_APPENDING_ABOVE)})")
 
     def upsert(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
-        """Write the merged table to a new folder, widening numbers and text where needed."""
-        old, stored = self.definition(table), self.read(table)
-        rows = in_column_order(rows, stored.columns, table)
-        merged = rows.unionByName(stored.join(rows, key, "left_anti"))
-        new = replace(old, columns=tuple(merged.dtypes), widths=_grown(old.widths, rows))
+        """Write the merged table to a new folder, widening numbers and text where needed.
+
+        A table that is already distributed by the key is merged bucket by bucket, and only the new
+        rows are shuffled.
+        """
+        old, rows = self.definition(table), self._lined_up(table, rows)
+        stored = self.read(table)
+        new = replace(old.widened_for(rows), columns=tuple(stored.union(rows).dtypes))
         if layout.distkey:
             new = replace(new, layout=layout)
-        self._publish(table, self._load(table, merged, new, layout), redefined=new != old)
+        if (new.columns, new.layout) == (old.columns, old.layout) and old.layout.distkey == key:
+            kept = stored.join(rows.hint("merge"), key, "left_anti")
+            merged = new.arrange(rows).unionByName(kept)
+        else:
+            merged = new.arrange(rows.unionByName(stored.join(rows, key, "left_anti")), layout)
+        self._publish(table, self._load(table, merged, new), new != old)
+
+    def _lined_up(self, table: str, rows: DataFrame) -> DataFrame:
+        return in_column_order(rows, self.read(table).columns, table)
 
     def _details(self, table: str) -> dict:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON")
         return json.loads(described.first()[0])
 
     def _declare_successor(self, table: str, definition_sql: str, folder: str) -> None:
-        """Tables here are external: dropping a successor that a stopped run left keeps its files."""
+        """Tables are external: dropping a successor that a stopped run left keeps its files."""
         successor = self.full_name(_successor(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
         self.spark.sql(f"CREATE TABLE {successor} {definition_sql} LOCATION {_text(folder)}")
 
-    def _load(
-        self, table: str, rows: DataFrame, definition: Definition, layout: Layout = Layout()
-    ) -> str:
+    def _load(self, table: str, rows: DataFrame, definition: Definition) -> str:
         """Fill the table's successor in a fresh folder, and return the folder."""
         folder = f"{self._folder}/{table}.versions/{uuid.uuid4().hex}"
         self._declare_successor(table, definition.as_sql(), folder)
-        self._insert(_successor(table), rows, definition, layout)
+        self._insert(_successor(table), rows)
         return folder
 
-    def _insert(
-        self, table: str, rows: DataFrame, definition: Definition, layout: Layout = Layout()
-    ) -> None:
-        """Write rows in the table's own layout, or in `layout` if it declares none."""
-        rows = in_column_order(rows, [name for name, _ in definition.columns], table)
-        layout = layout if definition.layout == Layout() else definition.layout
-        _arranged(rows, layout, definition.buckets).write.insertInto(self.full_name(table))
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        rows.write.insertInto(self.full_name(table))
 
     def _publish(self, table: str, folder: str, redefined: bool) -> None:
         if redefined:
@@ -224,26 +251,6 @@ def _retired(table: str) -> str:
     return f"{table}__retired"
 
 
-def _arranged(rows: DataFrame, layout: Layout, buckets: int) -> DataFrame:
-    """Bring each bucket's rows together, so that a task does not write a file for every bucket."""
-    if layout.distkey:
-        key = F.col(quoted(layout.distkey))
-        if layout.one_file_per_key:
-            # Rows without a key have no place to keep to, and are dealt out evenly.
-            whole_row = F.struct(*map(quoted, rows.columns)).cast("string")
-            spread = F.when(key.isNull(), F.hash(whole_row)).otherwise(F.hash(key))
-            rows = rows.repartitionById(buckets, F.pmod(spread, F.lit(buckets)))
-        else:
-            bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
-            rows = bucketed.hint("rebalance", "_bucket").drop("_bucket")
-    return rows.sortWithinPartitions(quoted(layout.sortkey)) if layout.sortkey else rows
-
-
-def _grown(widths: Mapping[str, int], rows: DataFrame) -> dict[str, int]:
-    """The declared widths, raised to fit the rows."""
-    return {name: max(widths[name], needed) for name, needed in text_widths(rows, widths).items()}
-
-
 def _text(value: str) -> str:
     """A SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -84,11 +84,15 @@ class FailureAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int):
         super().__init__(spark, folder)
-        self._threshold = threshold
         self._copies = KeyedTable(
             spark, f"{folder}/reports", self._COPIES, ["report_key"], reports.COPY_ORDER
         )
-        self._totals = KeyedTable(spark, f"{folder}/alerts", self._TOTALS, self._KEYS)
+        sums = [
+            F.sum("failed_messages").alias("failed_messages"),
+            F.sum("reports").alias("reports"),
+            (F.sum("failed_messages") >= threshold).alias("alert"),
+        ]
+        self._totals = KeyedTable(spark, f"{folder}/alerts", self._TOTALS, self._KEYS, totals=sums)
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return reports.read_reports(files, reports.WITH_RECORDS).select(
@@ -104,16 +108,9 @@ class FailureAlerts(StreamJob):
         replaced = self._copies.look_up(arrived, before=batch_id)
         current = last_per_key(stack(replaced, arrived), ["report_key"], reports.COPY_ORDER)
         signed = stack(current.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
-        change = materialize(self._failures(signed))
-        totals = (
-            stack(self._totals.look_up(change, before=batch_id), change)
-            .groupBy(self._KEYS)
-            .agg(*(F.sum(name).alias(name) for name in ("failed_messages", "reports")))
-            .withColumn("alert", F.col("failed_messages") >= self._threshold)
-        )
         writes = [
             partial(self._copies.merge, arrived, batch_id),
-            partial(self._totals.merge, totals, batch_id),
+            partial(self._totals.merge, self._failures(signed), batch_id),
         ]
         in_parallel(self.spark, writes)
 

@@ -134,7 +134,7 @@ def stream_mailing_revenue(
     data_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Add new transactions to each mailing's daily revenue; run it after their orders are synced."""
+    """Add new transactions to each mailing's daily revenue, once their orders are synced."""
     transactions = stream_table(spark, landing_dir, "core_transaction", files_per_batch)
     crm = Crm.in_folder(spark, data_dir)
     return MailingRevenue(spark, state_dir).run(transactions, crm.orders, crm.actions)

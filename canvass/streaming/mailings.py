@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from canvass.functions.numbers import money_total
 from canvass.functions.times import day_of, hour_start, seconds_between
 from canvass.operators.grouping import stack
-from canvass.plans.fundraising.payments import charges, completed, with_mailing
+from canvass.plans.fundraising.payments import completed, dated, paid_orders, with_mailing
+from canvass.plans.mailings.sends import open_counts
 from canvass.session import materialize
 from canvass.sources.tables import SCHEMAS
 from canvass.streaming.base import StreamJob
@@ -38,7 +39,7 @@ class HourlyOpens(StreamJob):
         counts = (
             self._opens.on_days(days)
             .groupBy("mailing_id", hour_start("created_at").alias("hour_start"))
-            .agg(F.count_distinct("id").alias("opens"), F.count_distinct("user_id").alias("openers"))
+            .agg(*open_counts())
         )
         self._table.merge(counts, batch_id)
 
@@ -82,9 +83,11 @@ class OpenToAction(StreamJob):
 
 
 class MailingRevenue(StreamJob):
-    """Payments per mailing and day, from streamed transactions and orders and actions at rest."""
+    """Payments per mailing and day, from streamed transactions and orders and actions at rest.
+
+    Each batch is summed per order before the join, and then added to the stored totals.
+    """
 
-    output_mode = "update"
     _SCHEMA = (
         "mailing_id bigint, paid_day date, payments bigint, revenue decimal(22,2), "
         "highest_donation decimal(12,2)"
@@ -92,27 +95,24 @@ class MailingRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/days", self._SCHEMA, ["mailing_id", "paid_day"])
+        totals = [
+            F.sum("payments").alias("payments"),
+            money_total("revenue").alias("revenue"),
+            F.max("highest_donation").alias("highest_donation"),
+        ]
+        keys = ["mailing_id", "paid_day"]
+        self._table = KeyedTable(spark, f"{folder}/days", self._SCHEMA, keys, totals=totals)
+        self._orders: DataFrame | None = None
 
     def prepare(self, transactions: DataFrame, orders: DataFrame, actions: DataFrame) -> DataFrame:
         # Stored once per start, or every batch would join orders and actions again.
-        mailings = materialize(
-            with_mailing(completed(orders), actions).selectExpr("id AS order_id", "mailing_id")
-        )
-        return (
-            charges(transactions)
-            .where("paid_at IS NOT NULL")
-            .join(mailings, "order_id")
-            .groupBy("mailing_id", day_of("paid_at").alias("paid_day"))
-            .agg(
-                F.count("*").alias("payments"),
-                money_total("amount").alias("revenue"),
-                F.max("amount").alias("highest_donation"),
-            )
-        )
+        prompted = with_mailing(completed(orders), actions)
+        self._orders = materialize(prompted.select("id", "status", "mailing_id"))
+        return dated(transactions)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, batch_id)
+        paid = paid_orders(self._orders, batch, by=[day_of("paid_at").alias("paid_day")])
+        self._table.merge(paid.withColumnRenamed("highest", "highest_donation"), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -124,10 +124,11 @@ def _within_an_hour(events: DataFrame) -> DataFrame:
     The clock hour is part of the join key, so a busy reader's opens meet only the actions of the
     same hour and the next, not all of them.
     """
+    keys = ["user_id", "mailing_id", "hour"]
     hour = F.expr("INTERVAL 1 HOUR")
     event = F.struct("id", "created_at", "batch")
     timed = events.withColumn("hour", hour_start("created_at"))
-    opens = timed.where("kind = 'open'").select("user_id", "mailing_id", "hour", event.alias("open"))
+    opens = timed.where("kind = 'open'").select(*keys, event.alias("open"))
     actions = timed.where("kind = 'action'").select(
         "user_id",
         "mailing_id",
@@ -136,7 +137,7 @@ def _within_an_hour(events: DataFrame) -> DataFrame:
     )
     opened_at, acted_at = F.col("open.created_at"), F.col("action.created_at")
     return (
-        opens.join(actions, ["user_id", "mailing_id", "hour"])
+        opens.join(actions, keys)
         .where(acted_at.between(opened_at, opened_at + hour))
         .select(
             F.col("open.id").alias("open_id"),

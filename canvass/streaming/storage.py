@@ -7,14 +7,19 @@ id with the same rows, so a replay overwrites its own half-written output and no
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.times import day_of, month_start
-from canvass.operators.grouping import last_per_key
+from canvass.operators.grouping import last_per_key, stack
+from canvass.operators.skew import is_small
 from canvass.sources import filesystem
 from canvass.sources.stores import small_table
 
+# A keyed table above this size is rewritten only once so many batches of changes have gathered.
+SMALL_TABLE_BYTES = 256 << 20
+MAX_PENDING_CHANGES = 20
+
 
 class BatchFolders:
     """A table that grows by one sub-folder per batch."""
@@ -48,6 +53,10 @@ class BatchFolders:
         """The rows of all complete batches."""
         return self.read_batches(self.batch_ids()).drop("batch")
 
+    def size_bytes(self, batch_ids: Sequence[int]) -> int:
+        """The stored size of some batches."""
+        return sum(filesystem.size_bytes(self._spark, self._path(number)) for number in batch_ids)
+
     def discard_own(self, before: int) -> None:
         """Remove the earlier batches that this process wrote."""
         for batch_id in self.batch_ids(before):
@@ -60,9 +69,11 @@ class BatchFolders:
 class KeyedTable:
     """A table with one row per key, into which each batch is merged.
 
-    The row with the greatest `version` columns wins, and then the one from the latest batch. So
-    that a small batch does not rewrite a large table, its rows are stored as changes that reads
-    apply; every `fold_every`-th batch folds them all into a new full copy.
+    Of two rows with the same key, that with the greater `version` columns wins, and then that of
+    the later batch. With `totals`, they are instead added up by those aggregates.
+
+    A small table is rewritten by every batch. So that a small batch does not rewrite a large table,
+    its rows are stored as changes that reads apply, until enough have gathered to fold them in.
     """
 
     def __init__(
@@ -72,22 +83,22 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        fold_every: int = 10,
+        totals: Sequence[Column] = (),
     ):
         self._full = BatchFolders(spark, f"{folder}/full", schema)
         self._changes = BatchFolders(spark, f"{folder}/changes", schema)
         self._keys = list(keys)
-        self._order = [*version, "batch"]
-        self._fold_every = fold_every
+        self._version = version
+        self._totals = totals
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch that has one row per key."""
+        """Merge a batch, in which keys may repeat."""
+        new = rows.withColumn("batch", F.lit(batch_id))
         full, changes = self._parts(before=batch_id)
-        if len(changes) + 1 < self._fold_every:
-            self._changes.write(rows, batch_id)
+        if self._full.size_bytes(full) > SMALL_TABLE_BYTES and len(changes) < MAX_PENDING_CHANGES:
+            self._changes.write(self._one_per_key(new), batch_id)
             return
-        new = rows.withColumn("batch", F.lit(batch_id))
-        self._full.write(self._newest(self._versions(full, changes).unionByName(new)), batch_id)
+        self._full.write(self._one_per_key(stack(self._stored(full, changes), new)), batch_id)
         # The previous copy and its changes stay, for a replay of this batch and for open reads.
         for previous in full:
             self._full.discard_own(before=previous)
@@ -96,13 +107,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         full, changes = self._parts()
-        versions = self._versions(full, changes)
-        return self._newest(versions) if changes else versions.drop("batch")
+        stored = self._stored(full, changes)
+        return self._one_per_key(stored) if changes else stored.drop("batch")
 
-    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows of some non-null keys as they were before a batch, even if that is a replay."""
-        versions = self._versions(*self._parts(before))
-        return self._newest(versions.join(keys, self._keys, "left_semi"))
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows of a stored frame's keys as they were before a batch, even a replayed one."""
+        keys = wanted.select(self._keys)
+        keys = F.broadcast(keys) if is_small(keys) else keys
+        stored = self._stored(*self._parts(before))
+        return self._one_per_key(stored.join(keys, self._keys, "left_semi"))
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The batch of the latest full copy, if there is one, and the batches of changes since."""
@@ -110,11 +123,14 @@ class KeyedTable:
         folded = max(full, default=-1)
         return full, [number for number in self._changes.batch_ids(before) if number > folded]
 
-    def _versions(self, full: Sequence[int], changes: Sequence[int]) -> DataFrame:
-        return self._full.read_batches(full).unionByName(self._changes.read_batches(changes))
+    def _stored(self, full: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        copy = self._full.read_batches(full)
+        return stack(copy, self._changes.read_batches(changes)) if changes else copy
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self._keys, self._order).drop("batch")
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        if self._totals:
+            return rows.groupBy(self._keys).agg(*self._totals)
+        return last_per_key(rows, self._keys, [*self._version, "batch"]).drop("batch")
 
 
 class EventHistory:

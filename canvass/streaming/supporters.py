@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canvass.functions.times import moment
-from canvass.operators.grouping import last_per_key
 from canvass.plans.audiences.activity import activities, kind_at, time_per_kind
 from canvass.plans.replication.reserved import RESERVED_WORDS, rename_reserved, safe_name
 from canvass.sources.stores import quoted
@@ -33,19 +32,17 @@ class Replica(StreamJob):
     ):
         super().__init__(spark, folder)
         self._reserved_words = reserved_words
-        self._keys = [safe_name(key, reserved_words)]
-        self._version = [safe_name(name, reserved_words) for name in version]
-        columns = ", ".join(
-            f"{quoted(safe_name(field.name, reserved_words))} {field.dataType.simpleString()}"
-            for field in schema
+        safe = {name: safe_name(name, reserved_words) for name in schema.names}
+        columns = ", ".join(f"{quoted(safe[f.name])} {f.dataType.simpleString()}" for f in schema)
+        self._table = KeyedTable(
+            spark, f"{folder}/replica", columns, [safe[key]], [safe[name] for name in version]
         )
-        self._table = KeyedTable(spark, f"{folder}/replica", columns, self._keys, self._version)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return rename_reserved(feed, self._reserved_words)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(last_per_key(batch, self._keys, self._version), batch_id)
+        self._table.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -43,7 +43,14 @@ def record(ip="192.0.2.1", count=1, dkim="fail", spf="fail", disposition="none",
 
 
 def report(
-    *records, org="Mail", number="007", begin=FIRST_DAY, end=None, domain="a.example", p="none", pct=None
+    *records,
+    org="Mail",
+    number="007",
+    begin=FIRST_DAY,
+    end=None,
+    domain="a.example",
+    p="none",
+    pct=None,
 ):
     """A report with the given records."""
     period = tag("date_range", tag("begin", begin), tag("end", end))
@@ -78,7 +85,7 @@ ODD_BODIES = [
     report(org="a" + "é" * 1100, domain="📣" * 300, number="x" * 2048),
     report(record(), org="First</org_name><org_name lang='en'>Last"),
     f'{BOM}\n <?xml version="1.0" encoding="ISO-8859-1"?><!-- <x> -->' + report(org="Réseau"),
-    re.sub("<(/?)", r"<\1d:", report(record(), org="Prefixed")).replace(">", " xmlns:d='urn:d'>", 1),
+    re.sub("<(/?)", r"<\1d:", report(record(), org="Named")).replace(">", " xmlns:d='urn:d'>", 1),
     report(record(), org="Spaced").replace(">", " xmlns='urn:d'>", 1),
     "<p>first</p><p>second</p>\n<p>unclosed<p>\n</p>\n<sp></sp>\r<pct>1\r0</pct>",
 ]
@@ -130,7 +137,7 @@ def awkward_archives():
         "good.zip": good,
         "in box/LOUD.ZIP": zipped(*((f"{n}.xml", body) for n, body in enumerate(ODD_BODIES))),
         "mixed.zip": zipped(
-            ("folder/", ""), ("folder/latin.xml", b"<a>\xe9</a>"), ("inner.zip", good), ("é", "<a/>")
+            ("old/", ""), ("old/latin.xml", b"<a>\xe9</a>"), ("inner.zip", good), ("é", "<a/>")
         ),
         "none.zip": zipped(),
         "cut.zip": good[:-30],
@@ -159,7 +166,7 @@ def children(element, path):
     """The elements at a path such as 'row/count', whatever their namespace."""
     found = [] if element is None else [element]
     for name in path.split("/"):
-        found = [child for parent in found for child in parent.childNodes if child.localName == name]
+        found = [node for parent in found for node in parent.childNodes if node.localName == name]
     return found
 
 

@@ -19,6 +19,7 @@ OLD_ACTION = {"status": "complete", "source": "website", "updated_at": "2019-01-
         (jobs.subscriber_last_activity, sql.SUBSCRIBER_LAST_ACTIVITY),
         (jobs.inactive_subscribers_by_month, sql.INACTIVE_SUBSCRIBERS_BY_MONTH),
         (jobs.reactivated_users, sql.REACTIVATED_USERS),
+        (jobs.list_growth_monthly, sql.LIST_GROWTH_MONTHLY),
     ],
     ids=job_name,
 )

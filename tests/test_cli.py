@@ -16,8 +16,8 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, awkward_dir, t
 
 
 def test_options_are_typed_and_times_are_taken_to_utc():
-    arguments = ["inactive_subscribers", "data", "--as-of", "2022-03-01T01:00+02:00", "--months", "6"]
-    options = cli.build_parser().parse_args(arguments)
+    command = "inactive_subscribers data --as-of 2022-03-01T01:00+02:00 --months 6"
+    options = cli.build_parser().parse_args(command.split())
     assert (options.as_of, options.months) == (datetime(2022, 2, 28, 23), 6)
 
 

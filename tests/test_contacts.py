@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -44,6 +44,23 @@ def test_similar_contacts_match_a_comparison_of_all_pairs(spark, data_dir):
     assert_same_rows(jobs.similar_contacts(spark, data_dir), expected)
 
 
+def test_domain_repairs_match_a_comparison_of_all_domains(spark, data_dir):
+    addresses = [
+        (user["id"], user["email"], user["email"].rpartition("@")[2].strip(" ").lower())
+        for user in read_rows(data_dir, "core_user")
+        if "@" in (user["email"] or "")
+    ]
+    users = Counter(domain for *_, domain in addresses if domain)
+    expected = []
+    for user_id, email, domain in addresses:
+        common = (other for other in users if domain and users[other] >= 10 * users[domain])
+        options = [(edit_distance(domain, other), -users[other], other) for other in common]
+        edits, _, meant = min(options, default=(3, 0, None))
+        if edits <= 2:
+            expected.append((user_id, email, meant, edits))
+    assert_same_rows(jobs.email_domain_repairs(spark, data_dir), expected)
+
+
 def test_each_validity_rule_on_its_own(spark, tmp_path):
     # All names and addresses are made up for the test.
     valid = {

@@ -1,6 +1,7 @@
 """The DMARC analyses, compared with plain Python over a DOM reading of the same files."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -96,6 +97,21 @@ def test_unaligned_senders(spark, data_dir, counted):
     assert_same_rows(jobs.dmarc_unaligned_senders(spark, data_dir), expected)
 
 
+def test_enforcement_readiness(spark, data_dir, counted):
+    since, until = datetime(2020, 10, 3), datetime(2020, 12, 2)
+    recent = [row for row in counted if since <= (row["period_begin"] or until) < until]
+    for row in recent:
+        passing = {name for *_, name, result in row["checks"] if result == "pass"}
+        row["vouched"] = bool(passing - {row["domain"], None})
+    expected = []
+    for (domain,), rows in grouped(recent, "domain"):
+        passed, at_risk = messages(rows, failed=False), messages(rows, failed=True, vouched=True)
+        loss_rate = at_risk / (passed + at_risk) if passed + at_risk else None
+        expected.append((domain, passed, at_risk, messages(rows) - passed - at_risk, loss_rate))
+    result = jobs.dmarc_enforcement_readiness(spark, data_dir, as_of=until, days=60)
+    assert_same_rows(result, expected)
+
+
 def test_volume_beside_mailings(spark, data_dir, counted):
     mailings = [row for row in read_rows(data_dir, "core_mailing") if row["created_at"]]
     expected = []

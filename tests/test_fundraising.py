@@ -17,6 +17,7 @@ CHARGE = {"type": "sale", "status": "completed", "success": 1, "amount": "10.00"
         (jobs.dollars_per_email, sql.DOLLARS_PER_EMAIL),
         (jobs.payment_ledger, sql.PAYMENT_LEDGER),
         (jobs.order_payment_mismatches, sql.ORDER_PAYMENT_MISMATCHES),
+        (jobs.payment_failures_monthly, sql.PAYMENT_FAILURES_MONTHLY),
         (jobs.weekly_fundraising, sql.WEEKLY_FUNDRAISING),
         (jobs.first_time_donors_monthly, sql.FIRST_TIME_DONORS_MONTHLY),
         (jobs.donor_cohort_retention, sql.DONOR_COHORT_RETENTION),

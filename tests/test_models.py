@@ -6,43 +6,12 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from canvass.plans.models import jobs
+from canvass.plans.models import jobs, sql
 from canvass.sources.tables import SCHEMAS
 from tests.support.compare import assert_matches_sql, job_name, run_sql, tuples
 from tests.support.folders import read_rows, write_tables
 from tests.support.reports import record, report
 
-READERS = """
-SELECT user_id, count(DISTINCT id) FILTER (created_at < '2020-04-15') AS prior_opens,
-       (max(created_at) < '2020-04-15')::INT AS went_quiet
-FROM core_open WHERE user_id NOT NULL AND created_at >= '2019-10-18' AND created_at < '2021-01-15'
-GROUP BY user_id HAVING prior_opens > 0
-"""
-PROSPECTS = """
-SELECT u.id AS user_id, count(*) FILTER (o.created_at < '2020-11-01') AS prior_orders,
-       sign(count(*) FILTER (o.created_at >= '2020-11-01' AND year(o.created_at) = 2020))::INT
-           AS donated
-FROM core_user u LEFT JOIN core_order o ON o.user_id = u.id AND status = 'completed'
-WHERE u.created_at < '2020-11-01' GROUP BY u.id
-"""
-GIFTS = """
-SELECT user_id, last(total ORDER BY created_at, id) FILTER (created_at < '2020-08-01') AS last_gift,
-       first(total ORDER BY created_at, id) FILTER (created_at >= '2020-08-01') AS next_gift
-FROM core_order WHERE status = 'completed' AND total > 0 AND user_id NOT NULL
-GROUP BY user_id HAVING last_gift NOT NULL
-"""
-COUNTS = """
-SELECT id AS user_id, (SELECT count(DISTINCT id) FROM core_open WHERE user_id = u.id) AS opens,
-       (SELECT count(*) FROM core_action WHERE user_id = u.id AND status = 'complete') AS actions,
-       (SELECT count(*) FROM core_order WHERE user_id = u.id AND status = 'completed') AS orders
-FROM core_user u
-"""
-RATES = """
-SELECT mailing_id, count(DISTINCT o.id) / expected_send_count AS open_rate
-FROM core_mailing m JOIN core_open o ON mailing_id = m.id
-WHERE subject NOT NULL AND expected_send_count > 0 AND m.created_at >= '2020-09-01'
-GROUP BY mailing_id, expected_send_count
-"""
 CHOSEN_PAGES = """
 SELECT DISTINCT user_id, page_id, created_at < '2020-07-01' FROM core_action
 WHERE status = 'complete' AND source <> 'import' AND mailing_id IS NULL
@@ -73,11 +42,11 @@ def recommendations(spark, data_dir):
 @pytest.mark.parametrize(
     ("job", "facts", "in_range"),
     [
-        (jobs.learn_inactivity_risk, READERS, "risk BETWEEN 0 AND 1"),
-        (jobs.learn_donation_propensity, PROSPECTS, "score BETWEEN 0 AND 1"),
-        (jobs.learn_next_gift_amount, GIFTS, "predicted_gift BETWEEN 1e-300 AND 1e300"),
-        (jobs.learn_supporter_segments, COUNTS, "segment BETWEEN 0 AND 4"),
-        (jobs.learn_subject_open_rate, RATES, "predicted_rate BETWEEN 1e-300 AND 1e300"),
+        (jobs.learn_inactivity_risk, sql.READER_OUTCOMES, "risk BETWEEN 0 AND 1"),
+        (jobs.learn_donation_propensity, sql.APPEAL_OUTCOMES, "score BETWEEN 0 AND 1"),
+        (jobs.learn_next_gift_amount, sql.LAST_AND_NEXT_GIFTS, "abs(ln(predicted_gift)) < 99"),
+        (jobs.learn_supporter_segments, sql.ENGAGEMENT_COUNTS, "segment BETWEEN 0 AND 4"),
+        (jobs.learn_subject_open_rate, sql.LATER_OPEN_RATES, "abs(ln(predicted_rate)) < 99"),
     ],
     ids=job_name,
 )
@@ -101,7 +70,7 @@ def test_predictions_do_not_change_when_the_future_is_erased(
     spark, sample_dir, tmp_path, job, cutoff
 ):
     past = {
-        table: [row for row in read_rows(sample_dir, table) if (row["created_at"] or cutoff) < cutoff]
+        table: [r for r in read_rows(sample_dir, table) if (r["created_at"] or cutoff) < cutoff]
         for table in SCHEMAS
         if table.startswith("core_")
     }

@@ -38,10 +38,14 @@ def largest_share(rows, part):
     return max(sizes) / sum(sizes)
 
 
-def test_a_sliced_ordering_equals_plain_windows(skewed):
+def test_crowded_keys_are_cut_into_small_slices(skewed):
     ordering = Ordering.fit(skewed, ["key"], ["position"])
     assert largest_share(skewed, F.struct("key", ordering.slice)) < 0.03
 
+
+@pytest.mark.parametrize("fitted_on", ["true", "position < 0", "false"])
+def test_an_ordering_equals_plain_windows_wherever_it_is_cut(skewed, fitted_on):
+    ordering = Ordering.fit(skewed.where(fitted_on), ["key"], ["position"])
     sliced = ordering.with_previous(skewed, "value", "previous")
     sliced = ordering.with_next(sliced, "value", "next")
     sliced = ordering.with_total_before(sliced, "value", "total")
@@ -72,9 +76,9 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, how):
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(5, True), (4, False)])
-def test_a_semi_join_broadcasts_only_few_keys(spark, skewed, monkeypatch, limit, broadcast):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
-    kept = skew.semi_join(skewed, spark.range(50).selectExpr("id % 5 AS key"), ["key"])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    kept = skew.lookup_join(skewed, spark.range(5).toDF("key"), ["key"])
     assert_same_rows(kept, skewed.where("key < 5"))
     assert ("BroadcastExchange" in executed_plan(kept)) == broadcast
 

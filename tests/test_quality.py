@@ -28,9 +28,10 @@ def test_the_roster_holds_the_fitting_rows_under_unique_keys(spark, data_dir):
 
 
 def test_refused_rows_are_quarantined_uncut_with_every_reason(spark, warehouse):
-    rows = [(1, "éé"), (2, None), (3, "ééa"), (None, "ééa")]
+    values = [(1, "éé"), (2, None), (3, "ééa"), (None, "ééa")]
+    rows = small_table(spark, values, "quantity int, label string")
     rules = Constraints("id", not_null=["quantity"], max_width={"label": 4})
-    table = load_checked(warehouse, "t", small_table(spark, rows, "quantity int, label string"), rules)
+    table = load_checked(warehouse, "t", rows, rules)
     assert tuples(table.drop("id")) == [(1, "éé"), (2, None)]
     assert warehouse.definition("t").widths == {"label": 4}
     assert tuples(warehouse.read("t_quarantine")) == [

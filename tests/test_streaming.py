@@ -1,26 +1,29 @@
 """Each stream must end up like its batch form, however its input is cut, ordered and stopped."""
 
 import random
-from datetime import date
+from collections import defaultdict
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from canvass.plans.fundraising.jobs import payment_ledger
 from canvass.sources.stores import small_table
-from canvass.streaming import jobs, sql
+from canvass.streaming import jobs, storage
 from canvass.streaming.dmarc import ArchiveConversion, FailureAlerts, ReportIngest
 from canvass.streaming.mailings import HourlyOpens, MailingRevenue, OpenToAction
 from canvass.streaming.storage import EventHistory, KeyedTable
 from canvass.streaming.supporters import LastActivity, Replica
 from tests.support import reports
-from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.folders import arrow_table, read_rows, write_files
 
 
 @pytest.fixture
 def stream(spark, awkward_dir, tmp_path, monkeypatch):
-    """Run a job over shuffled deliveries, stopping it once between storing a batch and noting so."""
+    """Run a job over shuffled deliveries, stopping it once just after it stored a batch."""
 
     def run(job, job_class, *tables, **options):
         for table in tables:
@@ -51,31 +54,65 @@ def stream(spark, awkward_dir, tmp_path, monkeypatch):
 
 
 def test_user_replica(stream, awkward_dir):
+    feed = read_rows(awkward_dir, "user_feed")
+    oldest_first = sorted(feed, key=lambda row: (row["updated_at"] or datetime.min, row["seq"]))
+    newest = {row["id"]: list(row.values())[3:] for row in oldest_first}
     result = stream(jobs.stream_user_upsert, Replica, "user_feed")
-    assert_matches_sql(result, awkward_dir, sql.NEWEST_USER_VERSIONS)
+    assert "tag_col" in result.columns
+    assert_same_rows(result, newest.values())
 
 
 def test_last_activity(stream, awkward_dir):
+    seen = defaultdict(list)
+    for kind, time in [("action", "updated_at"), ("open", "created_at"), ("order", "created_at")]:
+        for row in read_rows(awkward_dir, f"core_{kind}"):
+            real = row.get("status") == "complete" and row["source"] not in (None, "import")
+            if row["user_id"] and row[time] and (real or kind != "action"):
+                seen[row["user_id"]].append((row[time], kind))
+    expected = []
+    for user, events in seen.items():
+        first, last = min(events)[0], max(events)[0]
+        kind = min(kind for time, kind in events if time == last)
+        expected.append((user, first, last, kind, last < datetime(2020, 4, 15)))
     tables = "core_action", "core_open", "core_order"
-    result = stream(jobs.stream_last_activity, LastActivity, *tables)
-    assert_matches_sql(result, awkward_dir, sql.LAST_ACTIVITY)
+    assert_same_rows(stream(jobs.stream_last_activity, LastActivity, *tables), expected)
 
 
 def test_hourly_opens(stream, awkward_dir):
-    result = stream(jobs.stream_hourly_opens, HourlyOpens, "core_open")
-    assert_matches_sql(result, awkward_dir, sql.HOURLY_OPENS)
+    hours = defaultdict(dict)
+    for row in read_rows(awkward_dir, "core_open"):
+        if row["created_at"]:
+            hour = row["created_at"].replace(minute=0, second=0, microsecond=0)
+            hours[row["mailing_id"], hour][row["id"]] = row["user_id"]
+    expected = [(*key, len(opens), len({*opens.values()} - {None})) for key, opens in hours.items()]
+    assert_same_rows(stream(jobs.stream_hourly_opens, HourlyOpens, "core_open"), expected)
 
 
 def test_open_to_action(stream, awkward_dir):
+    def events(rows):
+        fields = ("id", "user_id", "mailing_id", "created_at")
+        return list(filter(all, ([row[field] for field in fields] for row in rows)))
+
+    complete = events(a for a in read_rows(awkward_dir, "core_action") if a["status"] == "complete")
+    expected = {
+        (open_id, action_id, *reader, (acted_at - opened_at).seconds)
+        for open_id, *reader, opened_at in events(read_rows(awkward_dir, "core_open"))
+        for action_id, *actor, acted_at in complete
+        if reader == actor and opened_at <= acted_at <= opened_at + timedelta(hours=1)
+    }
+    assert expected
     result = stream(jobs.stream_open_to_action, OpenToAction, "core_open", "core_action")
-    assert not result.isEmpty()
-    assert_matches_sql(result, awkward_dir, sql.OPENS_FOLLOWED_BY_ACTION)
+    assert_same_rows(result, expected)
 
 
-def test_mailing_revenue(stream, awkward_dir):
+def test_mailing_revenue(spark, stream, awkward_dir):
+    days = defaultdict(list)
+    for payment in payment_ledger(spark, awkward_dir).where("paid_at IS NOT NULL").collect():
+        days[payment.mailing_id, payment.paid_at.date()].append(payment.amount)
+    expected = [(*key, len(paid), sum(paid), max(paid)) for key, paid in days.items()]
     job = jobs.stream_mailing_revenue
     result = stream(job, MailingRevenue, "core_transaction", data_dir=awkward_dir)
-    assert_matches_sql(result, awkward_dir, sql.DAILY_MAILING_REVENUE)
+    assert_same_rows(result, expected)
 
 
 def test_report_ingest(spark, stream, awkward_dir, tmp_path):
@@ -94,7 +131,8 @@ def test_archive_conversion(spark, stream, awkward_dir, tmp_path):
             entries = reports.entries_of(archive)
             sizes = [len(content) for _, content, _ in entries or []]
             converted = sum(reports.parse(body) is not None for *_, body in entries or [])
-            expected.append((archive["path"], entries is not None, len(sizes), converted, sum(sizes)))
+            readable = entries is not None
+            expected.append((archive["path"], readable, len(sizes), converted, sum(sizes)))
     assert_same_rows(result, expected)
     assert spark.read.parquet(f"{tmp_path}/state/entries").count() == sum(r[2] for r in expected)
     assert spark.read.text(f"{tmp_path}/state/json").count() == sum(r[3] for r in expected)
@@ -127,9 +165,26 @@ def test_a_revised_report_file_lifts_the_alert_of_its_first_copy(spark, tmp_path
     assert alerts_after({"day 3/c.xml": "no report"}) == [(date(2020, 10, 2), 150)]
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Treat every keyed table as large, and fold its changes every second batch."""
+    monkeypatch.setattr(storage, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(storage, "MAX_PENDING_CHANGES", 1)
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_totals_count_a_replayed_batch_once(spark, tmp_path):
+    schema = "id int, clicks bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], totals=[F.expr("sum(clicks) clicks")])
+    for batch_id in (0, 0, 1, 1, 2, 2):
+        table.merge(small_table(spark, [(None, 1), (None, 9)], schema), batch_id)
+        assert tuples(table.read()) == [(None, 10 * (batch_id + 1))]
+
+
+@pytest.mark.usefixtures("large_tables")
 def test_a_keyed_table_stays_right_across_folds_and_replays(spark, tmp_path):
     schema = "id int, version int, value string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], ["version"], fold_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], ["version"])
     chance, expected = random.Random(1), {}
     for batch_id in range(7):
         rows = [(key, chance.randrange(4), str(batch_id)) for key in chance.sample([1, 2, None], 2)]
@@ -143,7 +198,7 @@ def test_a_keyed_table_stays_right_across_folds_and_replays(spark, tmp_path):
 
 def test_a_keyed_table_never_removes_what_an_earlier_run_wrote(spark, tmp_path):
     for batch_id in range(4):
-        table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], fold_every=1)
+        table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"])
         table.merge(small_table(spark, [(1, batch_id)], "id int, value int"), batch_id)
     assert len(list(tmp_path.glob("full/*"))) == 4
     assert tuples(table.read()) == [(1, 3)]

@@ -155,6 +155,24 @@ def test_an_upsert_widens_numbers_and_lays_the_table_out(spark, warehouse):
     assert warehouse.definition("gifts").layout == Layout("id", "amount")
 
 
+def test_an_upsert_reads_a_distributed_table_bucket_by_bucket(warehouse, monkeypatch):
+    rows = [(number, "a", 1) for number in range(200)]
+    sync(warehouse, rows, UPSERT)
+    insert, plans = Warehouse._insert, []
+
+    def note_plan(self, table, merged):
+        plans.append(executed_plan(merged))
+        insert(self, table, merged)
+
+    monkeypatch.setattr(Warehouse, "_insert", note_plan)
+    for day in (2, 3, 4):
+        rows = [(number, "b", day if number % 5 == day else last) for number, _, last in rows]
+        sync(warehouse, rows, UPSERT)
+    assert_holds(warehouse, rows)
+    assert all("Bucketed: true" in plan for plan in plans)
+    assert len(warehouse.read("people").inputFiles()) <= 2 * warehouse.definition("people").buckets
+
+
 def test_rows_with_other_columns_are_refused(store):
     seed(store, [(1, "old", 1)])
     with pytest.raises(ValueError, match="tag"):
@@ -166,8 +184,8 @@ def test_an_append_that_stopped_with_only_some_files_in_place_is_completed(wareh
     rows = [(1, "a", 1), (2, "b", 1), (3, "c", 1), (3, "c", 1)]
     insert = Warehouse._insert
 
-    def insert_only_the_last_row(self, table, new_rows, *rest):
-        insert(self, table, new_rows.where("id = 3").distinct(), *rest)
+    def insert_only_the_last_row(self, table, new_rows):
+        insert(self, table, new_rows.where("id = 3").distinct())
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
