@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.times import moment, month_start, plus_months, shift_months
 from canvass.operators.grouping import stack
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 
 # In the order in which they are credited when several happen at the same time.
 KINDS = ("action", "open", "order")

@@ -1,4 +1,4 @@
-"""Audience jobs over a folder of CRM tables."""
+"""Audience jobs. `source` is the address of the CRM tables."""
 
 from datetime import datetime
 
@@ -8,36 +8,36 @@ from canvass.defaults import AS_OF, INACTIVE_MONTHS, REPORT_YEAR
 from canvass.functions.times import midnight, shift_months
 from canvass.plans.audiences import activity, segments
 from canvass.session import new_folder
+from canvass.sources.crm import Crm
 from canvass.sources.files import write_csv
-from canvass.sources.tables import Crm
 
 
 def inactive_subscribers(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, months: int = INACTIVE_MONTHS
+    spark: SparkSession, source: str, *, as_of: datetime = AS_OF, months: int = INACTIVE_MONTHS
 ) -> DataFrame:
     """List subscribers silent for some months, counted back from the midnight before the run."""
     cutoff = shift_months(midnight(as_of), -months)
-    return segments.inactive_since(Crm.in_folder(spark, data_dir), cutoff)
+    return segments.inactive_since(Crm.at(spark, source), cutoff)
 
 
 def inactive_subscribers_instant(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, months: int = INACTIVE_MONTHS
+    spark: SparkSession, source: str, *, as_of: datetime = AS_OF, months: int = INACTIVE_MONTHS
 ) -> DataFrame:
     """List subscribers silent for some months, counted back from the moment of the run."""
-    return segments.inactive_since(Crm.in_folder(spark, data_dir), shift_months(as_of, -months))
+    return segments.inactive_since(Crm.at(spark, source), shift_months(as_of, -months))
 
 
 def recent_mailing_actors(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, months: int = 3
+    spark: SparkSession, source: str, *, as_of: datetime = AS_OF, months: int = 3
 ) -> DataFrame:
     """List subscribers who lately answered a mailing with an action."""
     cutoff = shift_months(as_of, -months)
-    return segments.acted_on_mailing_after(Crm.in_folder(spark, data_dir), cutoff)
+    return segments.acted_on_mailing_after(Crm.at(spark, source), cutoff)
 
 
 def mailable_audience_export(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     as_of: datetime = AS_OF,
     months: int = INACTIVE_MONTHS,
@@ -45,38 +45,38 @@ def mailable_audience_export(
 ) -> DataFrame:
     """Export the send list as CSV: subscribed, recently active people, each valid address once."""
     cutoff = shift_months(midnight(as_of), -months)
-    recipients = segments.send_list(Crm.in_folder(spark, data_dir), cutoff)
+    recipients = segments.send_list(Crm.at(spark, source), cutoff)
     return write_csv(recipients, export_dir or new_folder(spark, "send-list"))
 
 
 def subscriber_last_activity(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     as_of: datetime = AS_OF,
     months: int = INACTIVE_MONTHS,
     warning_months: int = 2,
 ) -> DataFrame:
     """Give each subscriber's last action, open and order, and the moment they turn inactive."""
-    return activity.last_activity(Crm.in_folder(spark, data_dir), as_of, months, warning_months)
+    return activity.last_activity(Crm.at(spark, source), as_of, months, warning_months)
 
 
 def inactive_subscribers_by_month(
-    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, months: int = INACTIVE_MONTHS
+    spark: SparkSession, source: str, *, year: int = REPORT_YEAR, months: int = INACTIVE_MONTHS
 ) -> DataFrame:
     """Backfill the size of the inactive segment at each month end of a year."""
-    return segments.inactive_at_month_ends(Crm.in_folder(spark, data_dir), year, months)
+    return segments.inactive_at_month_ends(Crm.at(spark, source), year, months)
 
 
 def reactivated_users(
-    spark: SparkSession, data_dir: str, *, months: int = INACTIVE_MONTHS
+    spark: SparkSession, source: str, *, months: int = INACTIVE_MONTHS
 ) -> DataFrame:
     """Find people who came back after a long silence, and what brought them back."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     signs_of_life = activity.activities(crm.actions, crm.opens, crm.orders)
     return activity.returns_after_silence(signs_of_life, months)
 
 
-def list_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_growth_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Show how each mailing list grew, counting a person once however often they joined it."""
-    return segments.list_growth(Crm.in_folder(spark, data_dir))
+    return segments.list_growth(Crm.at(spark, source))

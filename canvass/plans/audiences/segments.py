@@ -10,7 +10,7 @@ from canvass.functions.times import between, moment, month_start, shift_months
 from canvass.operators.grouping import first_per_key, keys_in, stack
 from canvass.plans.audiences.activity import activities, real_actions
 from canvass.plans.contacts.validity import has_valid_email
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 
 
 def inactive_since(crm: Crm, cutoff: datetime) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs on the supporter records in a folder of CRM tables."""
+"""Jobs on the supporter records. `source` is the address of the CRM tables."""
 
 from datetime import datetime
 
@@ -7,88 +7,88 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.defaults import AS_OF, FIRST_SIGNUP, LAST_RUN
 from canvass.plans.contacts import acquisition, duplicates, history, repairs, validity
 from canvass.plans.fundraising.payments import donor_totals
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 from canvass.sources.warehouse import Warehouse
 
 
 def valid_user_count(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     as_of: datetime = AS_OF,
     first_signup: datetime = FIRST_SIGNUP,
 ) -> DataFrame:
     """Count the reachable supporters with a plausible address and name."""
-    return validity.count_valid(Crm.in_folder(spark, data_dir).users, first_signup, as_of)
+    return validity.count_valid(Crm.at(spark, source).users, first_signup, as_of)
 
 
 def valid_user_count_partial(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     as_of: datetime = AS_OF,
     first_signup: datetime = FIRST_SIGNUP,
     last_run: datetime | None = LAST_RUN,
 ) -> DataFrame:
     """Count the valid supporters whose record changed since the last run, or all without one."""
-    return validity.count_valid(Crm.in_folder(spark, data_dir).users, first_signup, as_of, last_run)
+    return validity.count_valid(Crm.at(spark, source).users, first_signup, as_of, last_run)
 
 
 def contact_rule_failures(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     as_of: datetime = AS_OF,
     first_signup: datetime = FIRST_SIGNUP,
 ) -> DataFrame:
     """Show which validity rules each rejected supporter breaks, so that staff can repair them."""
-    return validity.rule_failures(Crm.in_folder(spark, data_dir).users, first_signup, as_of)
+    return validity.rule_failures(Crm.at(spark, source).users, first_signup, as_of)
 
 
-def email_domain_repairs(spark: SparkSession, data_dir: str, *, times_rarer: int = 10) -> DataFrame:
+def email_domain_repairs(spark: SparkSession, source: str, *, times_rarer: int = 10) -> DataFrame:
     """Suggest the domain that was meant for addresses that end in a typo such as '.con'."""
-    return repairs.mistyped_domains(Crm.in_folder(spark, data_dir).users, times_rarer)
+    return repairs.mistyped_domains(Crm.at(spark, source).users, times_rarer)
 
 
-def duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_contacts(spark: SparkSession, source: str) -> DataFrame:
     """Find accounts that share an e-mail address, and choose the one to keep."""
-    return duplicates.sharing_an_address(Crm.in_folder(spark, data_dir).users)
+    return duplicates.sharing_an_address(Crm.at(spark, source).users)
 
 
-def similar_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_contacts(spark: SparkSession, source: str) -> DataFrame:
     """Find likely double sign-ups: the same name and city, with addresses a typo apart."""
-    return duplicates.a_typo_apart(Crm.in_folder(spark, data_dir).users)
+    return duplicates.a_typo_apart(Crm.at(spark, source).users)
 
 
 def supporter_identity_clusters(
-    spark: SparkSession, data_dir: str, *, most_holders: int = 20
+    spark: SparkSession, source: str, *, most_holders: int = 20
 ) -> DataFrame:
     """Group the accounts of one person by following every address they ever shared."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return duplicates.identity_clusters(crm.users, crm.user_feed, most_holders)
 
 
 def user_history_table(
-    spark: SparkSession, data_dir: str, *, schema: str | None = None
+    spark: SparkSession, source: str, *, schema: str | None = None
 ) -> DataFrame:
     """Rebuild the table of when each address, place and subscription status held."""
-    feed = Crm.in_folder(spark, data_dir).user_feed
+    feed = Crm.at(spark, source).user_feed
     return Warehouse(spark, schema).save("user_history", history.versions(feed))
 
 
-def subscription_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_changes_daily(spark: SparkSession, source: str) -> DataFrame:
     """Count each day's unsubscribes, bounces and re-subscribes."""
-    return history.daily_status_changes(Crm.in_folder(spark, data_dir).user_feed)
+    return history.daily_status_changes(Crm.at(spark, source).user_feed)
 
 
-def signup_source_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def signup_source_value(spark: SparkSession, source: str) -> DataFrame:
     """Compare the ways people first arrive by how many of them go on to give, and how much."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     donors = donor_totals(crm.orders, crm.transactions)
     return acquisition.value_by_source(crm.users, crm.actions, donors)
 
 
-def referral_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_chains(spark: SparkSession, source: str) -> DataFrame:
     """Trace every supporter back through their recruiters to whoever started the chain."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return acquisition.referral_trees(crm.users, crm.actions)

@@ -1,4 +1,4 @@
-"""DMARC jobs. The first three read a folder of raw files, the others a folder of tables."""
+"""DMARC jobs. The first three read a folder of raw files, the others the tables at `source`."""
 
 from datetime import datetime, timedelta
 
@@ -9,8 +9,8 @@ from canvass.operators.archives import has_suffix, unpack
 from canvass.operators.skew import use_all_cores
 from canvass.plans.dmarc import attachments, compliance, documents, flat, reporting, reports
 from canvass.session import materialize, new_folder
+from canvass.sources.crm import Crm
 from canvass.sources.files import as_documents, read_folder
-from canvass.sources.tables import Crm
 from canvass.sources.warehouse import Warehouse
 
 
@@ -39,111 +39,111 @@ def archive_to_json(
 
 def attachments_to_dmarc_table(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     schema: str | None = None,
     table: str = "dmarc_attachment_reports",
 ) -> DataFrame:
     """Go from zipped attachments straight to flat report rows, each with its archive and entry."""
-    entries = unpack(attachments.zip_files(_attachments(spark, data_dir)))
+    entries = unpack(attachments.zip_files(_attachments(spark, source)))
     return flat.load(entries, Warehouse(spark, schema), table, ["path", "entry"], keep_labels=True)
 
 
 def unpack_attachments(
-    spark: SparkSession, data_dir: str, *, schema: str | None = None
+    spark: SparkSession, source: str, *, schema: str | None = None
 ) -> DataFrame:
     """Rebuild the table of the text documents inside all ZIP and gzip attachments."""
-    archives = _attachments(spark, data_dir).where(has_suffix(".zip") | has_suffix(".gz"))
+    archives = _attachments(spark, source).where(has_suffix(".zip") | has_suffix(".gz"))
     entries = unpack(archives).select("path", "entry_no", "entry", "status", "body")
     return Warehouse(spark, schema).save("dmarc_documents", entries)
 
 
 def dmarc_rejected_files(
-    spark: SparkSession, data_dir: str, *, schema: str | None = None
+    spark: SparkSession, source: str, *, schema: str | None = None
 ) -> DataFrame:
     """Rebuild the quarantine of the files that a load drops, and list them with their reasons."""
-    rejects = flat.rejected_files(_files(spark, data_dir))
+    rejects = flat.rejected_files(_files(spark, source))
     return Warehouse(spark, schema).save("dmarc_quarantine", rejects).drop("body")
 
 
-def dmarc_tag_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def dmarc_tag_scan(spark: SparkSession, source: str) -> DataFrame:
     """Pull the report fields out of every file by a line scan that also works on broken XML."""
-    return flat.scan_tags(_files(spark, data_dir))
+    return flat.scan_tags(_files(spark, source))
 
 
-def dmarc_records(spark: SparkSession, data_dir: str, *, schema: str | None = None) -> DataFrame:
+def dmarc_records(spark: SparkSession, source: str, *, schema: str | None = None) -> DataFrame:
     """Rebuild the typed table of every record of every report."""
-    records = reports.all_records(_files(spark, data_dir))
+    records = reports.all_records(_files(spark, source))
     return Warehouse(spark, schema).save("dmarc_records", records)
 
 
-def dmarc_auth_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def dmarc_auth_results(spark: SparkSession, source: str) -> DataFrame:
     """List every DKIM and SPF check in the reports, with its domain and result."""
-    return reports.auth_checks(_files(spark, data_dir))
+    return reports.auth_checks(_files(spark, source))
 
 
 def xml_json_roundtrip(
-    spark: SparkSession, data_dir: str, *, export_dir: str | None = None
+    spark: SparkSession, source: str, *, export_dir: str | None = None
 ) -> DataFrame:
     """Export all reports as JSON Lines, and summarise each from the stored JSON."""
     folder = export_dir or new_folder(spark, "reports-json")
-    documents.export_json(_files(spark, data_dir), folder)
+    documents.export_json(_files(spark, source), folder)
     return documents.summarise_json(spark, folder)
 
 
-def xml_element_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_element_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the elements that the reports really hold, to spot fields that the load misses."""
-    return documents.element_profile(_files(spark, data_dir))
+    return documents.element_profile(_files(spark, source))
 
 
-def dmarc_resent_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def dmarc_resent_reports(spark: SparkSession, source: str) -> DataFrame:
     """Find the reports that arrived more than once, and the copy to keep."""
-    return reporting.resent_reports(_files(spark, data_dir))
+    return reporting.resent_reports(_files(spark, source))
 
 
-def dmarc_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dmarc_policy_changes(spark: SparkSession, source: str) -> DataFrame:
     """Reconstruct when each domain's published policy changed, as most reporters saw it."""
-    return reporting.policy_changes(_files(spark, data_dir))
+    return reporting.policy_changes(_files(spark, source))
 
 
-def dmarc_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def dmarc_coverage_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the stretches of time for which a provider's reports on a domain are missing."""
-    return reporting.coverage_gaps(_files(spark, data_dir))
+    return reporting.coverage_gaps(_files(spark, source))
 
 
-def dmarc_daily_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def dmarc_daily_compliance(spark: SparkSession, source: str) -> DataFrame:
     """Show per domain and day how much mail passed, and what receivers did with the rest."""
-    return compliance.daily_compliance(reports.counted_records(_files(spark, data_dir)))
+    return compliance.daily_compliance(reports.counted_records(_files(spark, source)))
 
 
-def dmarc_top_failing_sources(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
+def dmarc_top_failing_sources(spark: SparkSession, source: str, *, top: int = 20) -> DataFrame:
     """Rank the addresses that send the most unauthenticated mail in each domain's name."""
-    return compliance.top_failing_sources(reports.counted_records(_files(spark, data_dir)), top)
+    return compliance.top_failing_sources(reports.counted_records(_files(spark, source)), top)
 
 
-def dmarc_unaligned_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def dmarc_unaligned_senders(spark: SparkSession, source: str) -> DataFrame:
     """Find services that pass a check under another domain, and that a strict policy would stop."""
-    records = reports.counted_records(_files(spark, data_dir), reports.WITH_CHECKS)
+    records = reports.counted_records(_files(spark, source), reports.WITH_CHECKS)
     return compliance.unaligned_senders(records)
 
 
 def dmarc_enforcement_readiness(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 30
+    spark: SparkSession, source: str, *, as_of: datetime = AS_OF, days: int = 30
 ) -> DataFrame:
     """Show per domain how much wanted and forged mail a 'reject' policy would lately have cost."""
-    records = reports.counted_records(_files(spark, data_dir), reports.WITH_CHECKS)
+    records = reports.counted_records(_files(spark, source), reports.WITH_CHECKS)
     return compliance.enforcement_readiness(records, as_of - timedelta(days=days), as_of)
 
 
-def dmarc_volume_vs_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
+def dmarc_volume_vs_mailings(spark: SparkSession, source: str) -> DataFrame:
     """Set each day's reported mail beside that day's mailings, to spot traffic nobody sent."""
-    records = reports.counted_records(_files(spark, data_dir))
-    return compliance.volume_beside_mailings(records, Crm.in_folder(spark, data_dir).mailings)
+    records = reports.counted_records(_files(spark, source))
+    return compliance.volume_beside_mailings(records, Crm.at(spark, source).mailings)
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(Crm.in_folder(spark, data_dir).report_files, "path")
+def _files(spark: SparkSession, source: str) -> DataFrame:
+    return use_all_cores(Crm.at(spark, source).report_files, "path")
 
 
-def _attachments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(Crm.in_folder(spark, data_dir).attachments, "path")
+def _attachments(spark: SparkSession, source: str) -> DataFrame:
+    return use_all_cores(Crm.at(spark, source).attachments, "path")

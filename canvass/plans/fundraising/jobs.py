@@ -1,4 +1,4 @@
-"""Fundraising jobs over a folder of CRM tables."""
+"""Fundraising jobs. `source` is the address of the CRM tables."""
 
 from datetime import datetime, timedelta
 
@@ -8,13 +8,13 @@ from canvass.defaults import AS_OF, RECURRING_ACCOUNT, REPORT_END, REPORT_START,
 from canvass.functions.times import in_year
 from canvass.plans.fundraising import donors, payments, places, recurring, summary, trends
 from canvass.plans.mailings.sends import total_sent
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 from canvass.sources.warehouse import Warehouse
 
 
 def donor_summary_table(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     start: datetime = REPORT_START,
     end: datetime = REPORT_END,
@@ -23,128 +23,128 @@ def donor_summary_table(
     schema: str | None = None,
 ) -> DataFrame:
     """Rebuild the weekly summary that credits a payment to every mailing its donor acted on."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     rows = summary.donor_summary(crm, start, end, as_of, recurring_account)
     return Warehouse(spark, schema).save("donor_summary", rows)
 
 
 def dollars_per_email(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     start: datetime = REPORT_START,
     end: datetime = REPORT_END,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Relate each row of the donor summary to all e-mails sent in the period."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     rows = summary.credited_payments(crm, start, end, as_of)
     return summary.per_email(rows, total_sent(crm.mailings, start, end))
 
 
 def payment_ledger(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     recurring_account: str = RECURRING_ACCOUNT,
     schema: str | None = None,
 ) -> DataFrame:
     """Rebuild the table of payments, each once, with donor, mailing and whether it recurs."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     rows = payments.ledger(
         crm.orders, crm.transactions, crm.actions, crm.recurring_profiles, recurring_account
     )
     return Warehouse(spark, schema).save("payment_ledger", rows)
 
 
-def order_payment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_payment_mismatches(spark: SparkSession, source: str) -> DataFrame:
     """Find completed one-off orders that are unpaid, charged twice or refunded."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return payments.mismatches(crm.orders, crm.transactions, crm.recurring_profiles)
 
 
-def payment_failures_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_failures_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Track the money lost to declined charges and refunds, for one-off and monthly giving."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return payments.monthly_losses(crm.transactions, crm.recurring_profiles)
 
 
 def weekly_fundraising(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     start: datetime = REPORT_START,
     end: datetime = REPORT_END,
 ) -> DataFrame:
     """Total the payments by the week of their order, with week-on-week donor growth."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return trends.weekly_totals(crm.orders, crm.transactions, start, end)
 
 
-def first_time_donors_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_time_donors_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Split each month's donors and revenue into first-time and returning."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return trends.new_and_returning(crm.orders, crm.transactions)
 
 
-def donor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def donor_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Show how many of each month's first-time donors give again in each later month."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return trends.cohort_retention(crm.orders, crm.transactions)
 
 
-def approx_gift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_gift_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each month's median and upper gift sizes, which huge gifts cannot distort."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return trends.gift_quantiles(crm.orders, crm.transactions)
 
 
-def recurring_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_revenue_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Track monthly giving by payment account: revenue, starts and stops."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return recurring.monthly_revenue(crm.orders, crm.transactions, crm.recurring_profiles)
 
 
 def recurring_missed_payments(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 45
+    spark: SparkSession, source: str, *, as_of: datetime = AS_OF, days: int = 45
 ) -> DataFrame:
     """List monthly giving profiles that are marked active but have stopped paying."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     cutoff = as_of - timedelta(days=days)
     return recurring.unpaid_since(crm.orders, crm.transactions, crm.recurring_profiles, cutoff)
 
 
-def donor_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def donor_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every donor from 1 to 5 on recency, frequency and amount."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return donors.rfm_scores(crm.orders, crm.transactions)
 
 
 def lapsed_donors(
-    spark: SparkSession, data_dir: str, *, last_gave_in: int = REPORT_YEAR - 1
+    spark: SparkSession, source: str, *, last_gave_in: int = REPORT_YEAR - 1
 ) -> DataFrame:
     """List people who gave in a year and not since, with when they last opened a mailing."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return donors.last_gave_in(crm.orders, crm.transactions, crm.opens, last_gave_in)
 
 
-def donations_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def donations_by_place(spark: SparkSession, source: str) -> DataFrame:
     """Roll revenue and donors up by city, by state and overall."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return places.rollup_by_place(payments.donor_totals(crm.orders, crm.transactions), crm.users)
 
 
 def top_donors_by_state(
-    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR, top: int = 10
+    spark: SparkSession, source: str, *, year: int = REPORT_YEAR, top: int = 10
 ) -> DataFrame:
     """List each state's largest donors of a year."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     totals = payments.donor_totals(crm.orders, crm.transactions.where(in_year("created_at", year)))
     return places.top_in_each_state(totals, crm.users, top)
 
 
-def donor_map_cells(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 2) -> DataFrame:
+def donor_map_cells(spark: SparkSession, source: str, *, cells_per_degree: int = 2) -> DataFrame:
     """Bin supporters, donors and revenue into grid cells for a map."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     totals = payments.donor_totals(crm.orders, crm.transactions)
     return places.map_cells(totals, crm.users, cells_per_degree)

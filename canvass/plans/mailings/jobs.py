@@ -1,4 +1,4 @@
-"""Mailing jobs over a folder of CRM tables."""
+"""Mailing jobs. `source` is the address of the CRM tables."""
 
 from datetime import datetime
 
@@ -6,53 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.defaults import REPORT_END, REPORT_START
 from canvass.plans.mailings import attribution, performance, reach, scanners, sends
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 
 
 def emails_sent_total(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     start: datetime = REPORT_START,
     end: datetime = REPORT_END,
 ) -> DataFrame:
     """Total the planned sends of the mailings created in the period."""
-    return sends.total_sent(Crm.in_folder(spark, data_dir).mailings, start, end)
+    return sends.total_sent(Crm.at(spark, source).mailings, start, end)
 
 
-def overall_open_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_open_rate(spark: SparkSession, source: str) -> DataFrame:
     """Give one open rate over all mailings."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return sends.pooled_open_rate(crm.mailings, crm.opens)
 
 
-def mailing_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def mailing_performance(spark: SparkSession, source: str) -> DataFrame:
     """Report each mailing's opens, actions and the revenue of its own orders."""
-    return performance.by_mailing(Crm.in_folder(spark, data_dir))
+    return performance.by_mailing(Crm.at(spark, source))
 
 
-def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_results(spark: SparkSession, source: str) -> DataFrame:
     """Compare campaign teams on sends, opens and revenue, for tests and full sends."""
-    return performance.by_team(Crm.in_folder(spark, data_dir))
+    return performance.by_team(Crm.at(spark, source))
 
 
-def subject_test_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_test_winners(spark: SparkSession, source: str) -> DataFrame:
     """Pick the winning subject line among each day's tests."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return performance.subject_tests(crm.mailings, crm.opens)
 
 
-def last_open_attribution(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
+def last_open_attribution(spark: SparkSession, source: str, *, days: int = 7) -> DataFrame:
     """Credit each donation to the last mailing that its donor opened shortly before."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return attribution.last_open(crm.orders, crm.opens, days)
 
 
 def mailing_multi_touch_credit(
-    spark: SparkSession, data_dir: str, *, fade_days: float = 7.0, passes: int = 3
+    spark: SparkSession, source: str, *, fade_days: float = 7.0, passes: int = 3
 ) -> DataFrame:
     """Share each donation among all mailings opened before it, by their estimated effect."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     credit = attribution.multi_touch_credit(
         crm.orders, crm.transactions, crm.opens, fade_days, passes
     )
@@ -60,34 +60,34 @@ def mailing_multi_touch_credit(
 
 
 def machine_open_bursts(
-    spark: SparkSession, data_dir: str, *, seconds: int = 60, min_opens: int = 8
+    spark: SparkSession, source: str, *, seconds: int = 60, min_opens: int = 8
 ) -> DataFrame:
     """Flag accounts whose opens come in bursts too fast for a person."""
-    return scanners.open_bursts(Crm.in_folder(spark, data_dir).opens, seconds, min_opens)
+    return scanners.open_bursts(Crm.at(spark, source).opens, seconds, min_opens)
 
 
 def human_open_rates(
-    spark: SparkSession, data_dir: str, *, seconds: int = 60, min_opens: int = 8
+    spark: SparkSession, source: str, *, seconds: int = 60, min_opens: int = 8
 ) -> DataFrame:
     """Give each mailing's open rate with and without the accounts that open in machine bursts."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     machines = scanners.open_bursts(crm.opens, seconds, min_opens)
     return scanners.rates_without(machines, crm.mailings, crm.opens)
 
 
-def approx_heavy_openers(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:
+def approx_heavy_openers(spark: SparkSession, source: str, *, share: float = 0.001) -> DataFrame:
     """Find the few accounts, such as mail scanners, that make a noticeable share of all opens."""
-    return scanners.heavy_openers(Crm.in_folder(spark, data_dir).opens, share)
+    return scanners.heavy_openers(Crm.at(spark, source).opens, share)
 
 
 def approx_weekly_reach(
-    spark: SparkSession, data_dir: str, *, trailing_weeks: int = 39
+    spark: SparkSession, source: str, *, trailing_weeks: int = 39
 ) -> DataFrame:
     """Estimate how many people opened mail in each week and in the weeks leading up to it."""
-    return reach.weekly_reach(Crm.in_folder(spark, data_dir).opens, trailing_weeks)
+    return reach.weekly_reach(Crm.at(spark, source).opens, trailing_weeks)
 
 
-def approx_mailing_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_mailing_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the readers that two full sends of a month share, to spot over-mailing."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return reach.same_month_overlap(crm.mailings, crm.opens)

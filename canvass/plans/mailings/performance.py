@@ -13,7 +13,7 @@ from canvass.functions.times import day_of
 from canvass.plans.audiences.activity import real_actions
 from canvass.plans.fundraising.payments import paid_orders, with_mailing
 from canvass.plans.mailings.sends import FULL_SEND, deployment_type, opens_per_mailing
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 
 
 def by_mailing(crm: Crm) -> DataFrame:

@@ -11,7 +11,7 @@ from canvass.operators.grouping import stack
 from canvass.plans.fundraising.payments import completed
 from canvass.plans.models.training import fit_probability, with_vector
 from canvass.session import materialize
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 
 # A current reader has opened something in this many days.
 READER_DAYS = 180
@@ -55,7 +55,9 @@ def supporter_segments(crm: Crm, segments: int) -> DataFrame:
         .where("known")
         .drop("known")
     )
-    points = materialize(users.groupBy(*_COUNTS).agg(F.count("*").alias("users")))
+    weighted = users.groupBy(*_COUNTS).agg(F.count("*").alias("users"))
+    # In a fixed order, so that the seed picks the same starting centres on every run.
+    points = materialize(weighted.sortWithinPartitions(*_COUNTS))
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
     learner = KMeans(k=segments, weightCol="users", maxIter=100, tol=1e-3, seed=1)

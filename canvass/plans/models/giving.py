@@ -11,7 +11,7 @@ from canvass.operators.grouping import stack
 from canvass.plans.fundraising.payments import completed
 from canvass.plans.models.training import fit_correction, fit_probability
 from canvass.session import materialize
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 
 # Each feature is a count of earlier events in which an event fades over so many days.
 _FADING_COUNTS = {

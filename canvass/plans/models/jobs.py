@@ -1,4 +1,4 @@
-"""Model jobs over a folder of CRM tables. The default cutoffs leave time to see the outcome."""
+"""Model jobs on the CRM tables at `source`. The default cutoffs leave time to see the outcome."""
 
 from datetime import datetime
 
@@ -8,63 +8,63 @@ from canvass.defaults import INACTIVE_MONTHS, REPORT_YEAR
 from canvass.operators.skew import use_all_cores
 from canvass.plans.dmarc.reports import WITH_CHECKS, counted_records
 from canvass.plans.models import content, engagement, giving, senders
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 
 
 def learn_inactivity_risk(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     cutoff: datetime = datetime(REPORT_YEAR, 4, 15),
     months: int = INACTIVE_MONTHS,
 ) -> DataFrame:
     """Predict which current readers will stop opening, early enough to win them back."""
-    return engagement.inactivity_risk(Crm.in_folder(spark, data_dir).opens, cutoff, months)
+    return engagement.inactivity_risk(Crm.at(spark, source).opens, cutoff, months)
 
 
-def learn_supporter_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
+def learn_supporter_segments(spark: SparkSession, source: str, *, segments: int = 5) -> DataFrame:
     """Group all supporters by how much they read, act and give."""
-    return engagement.supporter_segments(Crm.in_folder(spark, data_dir), segments)
+    return engagement.supporter_segments(Crm.at(spark, source), segments)
 
 
 def learn_donation_propensity(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     cutoff: datetime = datetime(REPORT_YEAR, 11, 1),
     months: int = 2,
 ) -> DataFrame:
     """Predict who will give during an appeal, to choose its audience."""
-    return giving.donation_propensity(Crm.in_folder(spark, data_dir), cutoff, months)
+    return giving.donation_propensity(Crm.at(spark, source), cutoff, months)
 
 
 def learn_next_gift_amount(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(REPORT_YEAR, 8, 1)
+    spark: SparkSession, source: str, *, cutoff: datetime = datetime(REPORT_YEAR, 8, 1)
 ) -> DataFrame:
     """Predict the size of each donor's next gift, to set the amount that an appeal asks for."""
-    return giving.next_gift(Crm.in_folder(spark, data_dir).orders, cutoff)
+    return giving.next_gift(Crm.at(spark, source).orders, cutoff)
 
 
 def learn_subject_open_rate(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(REPORT_YEAR, 9, 1)
+    spark: SparkSession, source: str, *, cutoff: datetime = datetime(REPORT_YEAR, 9, 1)
 ) -> DataFrame:
     """Predict a mailing's open rate from the words of its subject line."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return content.subject_open_rates(crm.mailings, crm.opens, cutoff)
 
 
 def learn_page_recommendations(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     *,
     cutoff: datetime = datetime(REPORT_YEAR, 7, 1),
     top: int = 5,
 ) -> DataFrame:
     """Recommend campaign pages to each supporter, from what people with the same pages did."""
-    return content.page_recommendations(Crm.in_folder(spark, data_dir).actions, cutoff, top)
+    return content.page_recommendations(Crm.at(spark, source).actions, cutoff, top)
 
 
-def learn_suspicious_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_suspicious_senders(spark: SparkSession, source: str) -> DataFrame:
     """Score the addresses in DMARC reports, to tell forgers from forwarders and bad set-ups."""
-    files = use_all_cores(Crm.in_folder(spark, data_dir).report_files, "path")
+    files = use_all_cores(Crm.at(spark, source).report_files, "path")
     return senders.classify_senders(counted_records(files, WITH_CHECKS))

@@ -1,4 +1,4 @@
-"""Data-quality jobs over a folder of CRM tables, and the rules that they check."""
+"""Data-quality jobs and the rules that they check. `source` is the address of the CRM tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from canvass.operators.grouping import stack
 from canvass.plans.quality import constraints
 from canvass.plans.quality.constraints import Constraints, Link
 from canvass.plans.quality.loading import load_checked
-from canvass.sources.tables import Crm, ParquetFolder
+from canvass.sources.addresses import open_source
+from canvass.sources.crm import Crm
 from canvass.sources.warehouse import Warehouse
 
 # The width in bytes of an ordinary text column.
@@ -40,9 +41,9 @@ CRM_LINKS = (
 ROSTER_CONSTRAINTS = Constraints("id", not_null=["list_id"], max_width={"last_name": TEXT_WIDTH})
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find the repeated keys that would stop a sync or break a primary key."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     keyed = {
         table: (crm.source.read(table), rules.primary_key)
         for table, rules in CRM_CONSTRAINTS.items()
@@ -52,9 +53,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_table({table: constraints.repeated_keys(*keyed[table]) for table in keyed})
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that break each primary-key, not-null and width rule."""
-    tables = ParquetFolder(spark, data_dir)
+    tables = open_source(spark, source)
     return _by_table(
         {
             table: constraints.violations(tables.read(table), rules)
@@ -63,16 +64,16 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that point to nothing, for every link that the reports join on."""
-    return constraints.orphans(ParquetFolder(spark, data_dir), CRM_LINKS)
+    return constraints.orphans(open_source(spark, source), CRM_LINKS)
 
 
 def create_table_and_load(
-    spark: SparkSession, data_dir: str, *, schema: str | None = None
+    spark: SparkSession, source: str, *, schema: str | None = None
 ) -> DataFrame:
     """Load the list roster under generated keys, setting aside the rows that do not fit it."""
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     names = crm.users.selectExpr("id AS user_id", "last_name")
     members = crm.subscriptions.join(names, "user_id", "left").selectExpr(
         "id AS subscription_id", "list_id", "last_name"

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import SparkSession
 
 from canvass.sources.database import Database
-from canvass.sources.stores import Source, Store
+from canvass.sources.stores import Source, Store, quoted
 from canvass.sources.tables import ParquetFolder
 from canvass.sources.warehouse import Warehouse
 
@@ -42,6 +42,11 @@ def open_store(spark: SparkSession, address: str) -> Store:
 
 def open_source(spark: SparkSession, address: str) -> Source:
     """The database, warehouse schema or Parquet folder at an address."""
-    if address.startswith((DATABASE_PREFIX, WAREHOUSE_PREFIX)):
-        return open_store(spark, address)
+    if address.startswith(DATABASE_PREFIX):
+        return open_database(spark, address)
+    if address.startswith(WAREHOUSE_PREFIX):
+        schema = address.removeprefix(WAREHOUSE_PREFIX)
+        if not spark.catalog.databaseExists(quoted(schema)):
+            raise ValueError(f"There is no schema {schema!r} to read from")
+        return Warehouse(spark, schema)
     return ParquetFolder(spark, address)

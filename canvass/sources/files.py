@@ -8,6 +8,7 @@ from canvass.functions.text import utf8_text
 from canvass.functions.times import from_epoch_seconds
 from canvass.session import shuffle_partitions
 from canvass.sources import filesystem
+from canvass.sources.stores import quoted
 
 # By default a file stream skips files that arrive with a time more than a week behind the others.
 ANY_FILE_AGE = "36500d"
@@ -80,9 +81,10 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str | StructType)
 def write_by_day(rows: DataFrame, day_column: str, folder: str) -> DataFrame:
     """Replace a Parquet export with one sub-folder per day, and return it as read back.
 
-    Rebalancing gives a quiet day one file, and splits a day of bulk edits over many tasks.
+    Equal ranges of rows give a quiet day one file, and split a day of bulk edits over many tasks.
     """
-    balanced = rows.hint("rebalance", shuffle_partitions(rows.sparkSession), day_column)
+    tasks, row_hash = shuffle_partitions(rows.sparkSession), F.hash(*map(quoted, rows.columns))
+    balanced = rows.repartitionByRange(tasks, day_column, row_hash)
     balanced.write.parquet(folder, mode="overwrite", partitionBy=day_column)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

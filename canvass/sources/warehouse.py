@@ -1,4 +1,4 @@
-"""Parquet tables in one schema of the Spark catalog.
+"""Parquet tables in the Spark catalog.
 
 A table is never rewritten in place. Its new rows go to a fresh folder, and only then is the catalog
 entry pointed at it: a failed load changes nothing, and running queries keep their files. Folders
@@ -79,26 +79,22 @@ class Definition:
 
 
 class Warehouse(Store):
-    """The tables of a schema, which is created if it is missing.
+    """The tables of a schema, which is created if it is missing; others go by `schema.table`.
 
     Without a schema name, a new one is made in the session's shared folder. A distribution key
     becomes the table's bucketing, with one bucket per shuffle partition, so that later joins on
     that key do not shuffle the table.
     """
 
-    def __init__(self, spark: SparkSession, schema: str | None = None, folder: str | None = None):
-        if schema is None:
-            schema = f"canvass_{uuid.uuid4().hex}"
-            folder = folder or new_folder(spark, "schema")
+    def __init__(self, spark: SparkSession, schema: str | None = None):
         self.spark = spark
-        self.schema = schema
-        location = f" LOCATION {_text(folder)}" if folder else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}{location}")
-        self._folder = folder or spark.catalog.getDatabase(quoted(schema)).locationUri
+        self.schema = schema or f"canvass_{uuid.uuid4().hex}"
+        location = "" if schema else f" LOCATION {_text(new_folder(spark, 'schema'))}"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)}{location}")
 
     def full_name(self, table: str) -> str:
         """The table's name for use in SQL."""
-        return f"{quoted(self.schema)}.{quoted(table)}"
+        return ".".join(map(quoted, self._schema_and_name(table)))
 
     def exists(self, table: str) -> bool:
         if self.spark.catalog.tableExists(self.full_name(table)):
@@ -198,6 +194,10 @@ class Warehouse(Store):
             merged = new.arrange(rows.unionByName(stored.join(rows, key, "left_anti")), layout)
         self._publish(table, self._load(table, merged, new), new != old)
 
+    def _schema_and_name(self, table: str) -> tuple[str, str]:
+        schema, _, name = table.rpartition(".")
+        return schema or self.schema, name
+
     def _lined_up(self, table: str, rows: DataFrame) -> DataFrame:
         return in_column_order(rows, self.read(table).columns, table)
 
@@ -213,7 +213,9 @@ class Warehouse(Store):
 
     def _load(self, table: str, rows: DataFrame, definition: Definition) -> str:
         """Fill the table's successor in a fresh folder, and return the folder."""
-        folder = f"{self._folder}/{table}.versions/{uuid.uuid4().hex}"
+        schema, name = self._schema_and_name(table)
+        schema_folder = self.spark.catalog.getDatabase(quoted(schema)).locationUri
+        folder = f"{schema_folder}/{name}.versions/{uuid.uuid4().hex}"
         self._declare_successor(table, definition.as_sql(), folder)
         self._insert(_successor(table), rows)
         return folder

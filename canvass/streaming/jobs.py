@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.defaults import AS_OF, INACTIVE_MONTHS
 from canvass.functions.times import midnight, shift_months
+from canvass.sources.crm import Crm
 from canvass.sources.files import as_documents, stream_folder
-from canvass.sources.tables import Crm, stream_table
+from canvass.sources.tables import stream_table
 from canvass.streaming.dmarc import ArchiveConversion, FailureAlerts, ReportIngest
 from canvass.streaming.mailings import HourlyOpens, MailingRevenue, OpenToAction
 from canvass.streaming.supporters import LastActivity, Replica
@@ -131,12 +132,12 @@ def stream_mailing_revenue(
     landing_dir: str,
     *,
     state_dir: str,
-    data_dir: str,
+    source: str,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Add new transactions to each mailing's daily revenue, once their orders are synced."""
     transactions = stream_table(spark, landing_dir, "core_transaction", files_per_batch)
-    crm = Crm.in_folder(spark, data_dir)
+    crm = Crm.at(spark, source)
     return MailingRevenue(spark, state_dir).run(transactions, crm.orders, crm.actions)
 
 

@@ -1,12 +1,17 @@
-"""Access to the plan that Spark really ran."""
+"""Spark's physical plans as text."""
 
 import io
 from contextlib import redirect_stdout
 
 
-def executed_plan(result):
-    """Run a DataFrame and return its plan as text, after adaptive execution has changed it."""
-    result.collect()
+def planned(result):
+    """The plan of a DataFrame as it stands."""
     with redirect_stdout(io.StringIO()) as output:
         result.explain("formatted")
     return output.getvalue()
+
+
+def executed_plan(result):
+    """Run a DataFrame and return its plan, with the changes made by adaptive execution."""
+    result.collect()
+    return planned(result)

@@ -8,7 +8,7 @@ import pytest
 
 from canvass.operators.archives import unpack
 from canvass.plans.dmarc import flat, jobs
-from canvass.sources.tables import Crm
+from canvass.sources.crm import Crm
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.folders import read_rows, write_files, write_tables
 from tests.support.reports import (
@@ -172,7 +172,7 @@ def test_archives_are_saved_as_bytes_text_and_json(spark, data_dir, tmp_path):
 
 def test_an_archive_that_expands_beyond_the_limit_is_bad(spark, tmp_path):
     archive = {"path": "a.zip", "content": zipped(("a", "x" * 60), ("b", "x" * 60))}
-    files = Crm.in_folder(spark, write_tables(tmp_path, dmarc_archives=[archive])).attachments
+    files = Crm.at(spark, write_tables(tmp_path, dmarc_archives=[archive])).attachments
     assert tuples(unpack(files, max_bytes=120).select("status")) == [("ok",), ("ok",)]
     assert tuples(unpack(files, max_bytes=119).select("status")) == [("bad_archive",)]
 

@@ -3,9 +3,12 @@ from datetime import datetime
 
 import pytest
 
-from canvass.plans.audiences.sql import INACTIVE_SUBSCRIBERS
+from canvass.plans.audiences.jobs import recent_mailing_actors
+from canvass.plans.audiences.sql import INACTIVE_SUBSCRIBERS, RECENT_MAILING_ACTORS
 from canvass.plans.replication import jobs, sql
 from canvass.plans.replication.audit import width_changes
+from canvass.plans.replication.reserved import rename_reserved
+from canvass.sources.crm import Crm
 from canvass.sources.stores import small_table
 from tests.support.compare import assert_matches_sql, job_name, tuples
 from tests.support.folders import write_tables
@@ -49,6 +52,27 @@ def test_a_clustered_table_keeps_each_user_in_one_file_sorted_by_time(spark, dat
     assert len(times_in_file) != 1 and len(files_of_user[None]) != 1
 
 
+def test_a_report_runs_on_the_synced_tables(spark, awkward_dir, warehouse):
+    jobs.sync_then_inactive_subscribers(spark, awkward_dir, schema=warehouse.schema)
+    actors = recent_mailing_actors(spark, f"warehouse:{warehouse.schema}")
+    assert_matches_sql(actors, awkward_dir, RECENT_MAILING_ACTORS)
+
+
+def test_widening_keeps_the_stored_rows_and_cuts_no_new_value(spark, tmp_path, warehouse):
+    users = [
+        {"id": 1, "tag": "abc", "updated_at": "2020-01-01"},
+        {"id": 2, "tag": "éééé", "updated_at": "2020-01-02"},
+    ]
+    folder = write_tables(tmp_path, core_user=users)
+    first = rename_reserved(Crm.at(spark, folder).users.where("id = 1"))
+    warehouse.replace("core_user", first, widths={"city": 1, "tag_col": 3})
+
+    changes = jobs.widen_columns(spark, folder, schema=warehouse.schema)
+    assert tuples(changes) == [("city", 1, 1, 0), ("tag_col", 3, 8, 1)]
+    assert warehouse.definition("core_user").widths == {"city": 1, "tag_col": 8}
+    assert tuples(warehouse.read("core_user").select("tag_col")) == [("abc",), ("éééé",)]
+
+
 def test_width_changes_count_bytes_and_never_shrink(spark):
     incoming = small_table(spark, [("éé", None), ("abc", "a"), ("abcde", "")], "a string, b string")
     assert tuples(width_changes({"a": 3, "b": 9}, incoming)) == [("a", 3, 5, 2), ("b", 9, 9, 0)]

@@ -111,7 +111,7 @@ def test_mailing_revenue(spark, stream, awkward_dir):
         days[payment.mailing_id, payment.paid_at.date()].append(payment.amount)
     expected = [(*key, len(paid), sum(paid), max(paid)) for key, paid in days.items()]
     job = jobs.stream_mailing_revenue
-    result = stream(job, MailingRevenue, "core_transaction", data_dir=awkward_dir)
+    result = stream(job, MailingRevenue, "core_transaction", source=awkward_dir)
     assert_same_rows(result, expected)
 
 

@@ -290,6 +290,20 @@ def test_reserved_key_and_layout_columns_are_renamed_too(spark, warehouse):
     assert tuples(warehouse.read("t")) == [(1, 2, "b")]
 
 
+def test_tables_in_other_schemas_go_by_their_full_name(spark, warehouse):
+    origin, target = Warehouse(spark), Warehouse(spark)
+    spec = SyncSpec(f"{origin.schema}.people", f"{target.schema}.people", "incremental", **LAYOUT)
+    for rows in ([(1, "a", 1)], [(1, "b", 2)]):
+        seed(origin, rows)
+        Replicator(spark, warehouse, warehouse).sync(spec)
+        assert_holds(target, rows)
+
+
+def test_a_mistyped_source_schema_is_an_error_and_not_an_empty_source(spark):
+    with pytest.raises(ValueError, match="no schema 'crn'"):
+        jobs.replicate_tables(spark, "warehouse:crn", destination="warehouse:crm", config=[DROP])
+
+
 def test_config_entries_are_read_from_text_and_checked():
     entry = {"source": "a", "destination": "b", "type": "append", "distkey": "id", "note": "x"}
     flags = [None, "", "true", "TRUE", True, "false", False]
