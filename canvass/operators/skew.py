@@ -50,7 +50,8 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
-    if crowded is None:
+    # Equal keys of different types hash differently, and would get different salts.
+    if crowded is None or rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         return rows.join(lookup, list(keys), how)
     tasks = shuffle_partitions(rows.sparkSession)
     salts = F.when(crowded, 4 * tasks).otherwise(1)

@@ -48,6 +48,12 @@ class Database(Store):
         self.dialect = dialect_of(url)
         self._options = {**(properties or {}), "url": url}
         self._connections = connections
+        zone = spark._jvm.java.util.TimeZone.getDefault()
+        if zone.getRawOffset() or zone.useDaylightTime():
+            raise RuntimeError(
+                f"JDBC would shift times by the JVM's zone, {zone.getID()}; "
+                "start all of Spark's JVMs with -Duser.timezone=UTC"
+            )
 
     def exists(self, table: str) -> bool:
         try:

@@ -59,6 +59,10 @@ class Definition:
         needed = text_widths(rows, self.widths)
         return replace(self, widths={name: max(self.widths[name], needed[name]) for name in needed})
 
+    def retyped_for(self, stored: DataFrame, rows: DataFrame) -> Definition:
+        """The same definition with text and number types that hold both the stored and new rows."""
+        return replace(self.widened_for(rows), columns=tuple(stored.union(rows).dtypes))
+
     def arrange(self, rows: DataFrame, fallback: Layout = Layout()) -> DataFrame:
         """Put rows in the table's layout, or in `fallback` if it declares none.
 
@@ -110,6 +114,8 @@ class Warehouse(Store):
     def definition(self, table: str) -> Definition:
         """How an existing table is declared."""
         stored, details = self.read(table), self._details(table)
+        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
+            raise ValueError(f"{table} can only be replaced: it is not unpartitioned Parquet")
         widths = {
             field.name: int(match[1])
             for field in stored.schema
@@ -155,26 +161,26 @@ class Warehouse(Store):
         below it. The key it started from is therefore noted first; while that note exists, the next
         run starts there again and adds whatever is still missing.
         """
-        name, details, stored = self.full_name(table), self._details(table), self.read(table)
-        rows = self._lined_up(table, rows)
-        note = details.get("table_properties", {}).get(_APPENDING_ABOVE)
+        self.spark.catalog.refreshTable(self.full_name(table))
+        old, stored, rows = self.definition(table), self.read(table), self._lined_up(table, rows)
+        note = self._details(table).get("table_properties", {}).get(_APPENDING_ABOVE)
         if note is None:
             floor = stored.agg(F.max(quoted(key)).cast("string")).first()[0]
-            new_rows = rows_above(rows, key, floor)
+            rows = rows_above(rows, key, floor)
         else:
             floor = json.loads(note)
-            new_rows = rows_above(rows, key, floor).exceptAll(rows_above(stored, key, floor))
+            rows = rows_above(rows, key, floor).exceptAll(rows_above(stored, key, floor))
 
-        noted = f"TBLPROPERTIES ({_text(_APPENDING_ABOVE)} = {_text(json.dumps(floor))})"
-        old = self.definition(table)
-        new = old.widened_for(new_rows)
-        if new == old:
-            self.spark.sql(f"ALTER TABLE {name} SET {noted}")
-        else:
-            self._declare_successor(table, f"{new.as_sql()} {noted}", details["location"])
+        new = old.retyped_for(stored, rows)
+        if new != old:
+            # A wider column needs a new definition, and with it new files.
+            self._load(table, new.arrange(stored.union(rows), layout), new)
             self._swap_in(table)
-        self._insert(table, new.arrange(new_rows, layout))
-        self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ({_text(_APPENDING_ABOVE)})")
+            return
+        setting = _text(_APPENDING_ABOVE)
+        self._alter(table, f"SET TBLPROPERTIES ({setting} = {_text(json.dumps(floor))})")
+        self._insert(table, old.arrange(rows, layout))
+        self._alter(table, f"UNSET TBLPROPERTIES ({setting})")
 
     def upsert(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
         """Write the merged table to a new folder, widening numbers and text where needed.
@@ -182,9 +188,8 @@ class Warehouse(Store):
         A table that is already distributed by the key is merged bucket by bucket, and only the new
         rows are shuffled.
         """
-        old, rows = self.definition(table), self._lined_up(table, rows)
-        stored = self.read(table)
-        new = replace(old.widened_for(rows), columns=tuple(stored.union(rows).dtypes))
+        old, stored, rows = self.definition(table), self.read(table), self._lined_up(table, rows)
+        new = old.retyped_for(stored, rows)
         if layout.distkey:
             new = replace(new, layout=layout)
         if (new.columns, new.layout) == (old.columns, old.layout) and old.layout.distkey == key:
@@ -227,7 +232,7 @@ class Warehouse(Store):
         if redefined:
             self._swap_in(table)
         else:
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET LOCATION {_text(folder)}")
+            self._alter(table, f"SET LOCATION {_text(folder)}")
             self.spark.sql(f"DROP TABLE {self.full_name(_successor(table))}")
 
     def _swap_in(self, table: str) -> None:
@@ -242,7 +247,10 @@ class Warehouse(Store):
         self.spark.sql(drop_retired)
 
     def _rename(self, table: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.full_name(table)} RENAME TO {self.full_name(new_name)}")
+        self._alter(table, f"RENAME TO {self.full_name(new_name)}")
+
+    def _alter(self, table: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} {change}")
 
 
 def _successor(table: str) -> str:

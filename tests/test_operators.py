@@ -75,6 +75,12 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, how):
     assert largest_share(salted, F.spark_partition_id()) < 0.25
 
 
+def test_a_salted_join_loses_nothing_when_the_key_types_differ(spark, skewed):
+    lookup = spark.range(400).selectExpr("int(id) AS key")
+    salted = salted_join(skewed, lookup, ["key"], crowded_keys(skewed, ["key"]))
+    assert_same_rows(salted, skewed.where("key < 400"))
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(5, True), (4, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed, monkeypatch, limit, broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)

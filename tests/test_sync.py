@@ -146,6 +146,25 @@ def test_declared_widths_grow_by_bytes_and_never_shrink(warehouse, spec):
     assert warehouse.definition("people").widths == {"tag_col": 8}
 
 
+@pytest.mark.parametrize("spec", [UPSERT, APPEND, TRUNCATE], ids=lambda spec: spec.type)
+def test_widening_a_hand_made_managed_table_loses_no_rows(spark, warehouse, spec):
+    name = warehouse.full_name("people")
+    columns = "id int, tag_col varchar(1), updated_at timestamp_ntz"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet")
+    people(spark, [(1, "a", 1)]).write.insertInto(name)
+    rows = [(1, "a", 1), (2, "longer", 2)]
+    sync(warehouse, rows, spec)
+    assert_holds(warehouse, rows)
+
+
+@pytest.mark.parametrize("storage", ["USING orc", "USING parquet PARTITIONED BY (id)"])
+def test_a_table_stored_in_another_way_is_refused(spark, warehouse, storage):
+    columns = "id bigint, tag_col string, updated_at timestamp_ntz"
+    spark.sql(f"CREATE TABLE {warehouse.full_name('people')} ({columns}) {storage}")
+    with pytest.raises(ValueError, match="can only be replaced"):
+        sync(warehouse, [(1, "a", 1)], TRUNCATE)
+
+
 def test_an_upsert_widens_numbers_and_lays_the_table_out(spark, warehouse):
     old = small_table(spark, [(Decimal("1.5"), 1)], "amount decimal(2,1), id int")
     new = small_table(spark, [(2**40, Decimal("1234.56"))], "id bigint, amount decimal(12,2)")
@@ -274,6 +293,17 @@ def test_an_unsupported_database_is_refused_without_showing_its_url(spark):
     assert "made-up" not in str(error.value)
 
 
+def test_a_jvm_whose_zone_would_shift_times_is_refused(spark, url):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/London"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            Database(spark, url)
+    finally:
+        zones.setDefault(before)
+
+
 def test_dialects_quote_names_and_choose_text_types():
     assert DIALECTS["mysql"].table_name("crm.odd`name") == "`crm`.`odd``name`"
     assert DIALECTS["postgresql"].table_name('crm.odd"name') == '"crm"."odd""name"'
