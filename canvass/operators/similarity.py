@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators.skew import crowded_keys, salted_join
-from canvass.session import materialize
+from canvass.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
 
@@ -20,18 +20,14 @@ SMALL_BLOCK = 32
 # Deletion variants grow with the square of the length; longer texts are matched on thirds.
 LONG_TEXT = 96
 
-# Roughly the deletion variants of an e-mail address, for deciding which blocks to spread out.
-_SIGNATURES_PER_TEXT = 500
-
 
 def near_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """The pairs of distinct texts in the same block that are one or two edits apart.
 
     Gives the block columns, `text`, the greater `other_text`, and `edits`.
     """
-    distinct = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
-    texts = materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
-    others = texts.toDF(*block, "other_text", "other_number")
+    texts = _with_company(rows.select(*block, F.col(text).alias("text")).dropna(), block)
+    others = texts.selectExpr(*block, "text AS other_text", "number AS other_number")
     return (
         _candidates(texts, block)
         .join(texts, "number")
@@ -46,11 +42,18 @@ def near_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     )
 
 
+def _with_company(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The distinct texts that are not alone in their block, each with its `size` and a `number`."""
+    distinct = texts.distinct()
+    sizes = distinct.groupBy(*block).agg(F.count("*").alias("size")).where("size > 1")
+    sized = salted_join(distinct, sizes, block, crowded_keys(texts, block))
+    return materialize(sized.withColumn("number", F.monotonically_increasing_id()))
+
+
 def _candidates(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """The numbers of the texts that share a signature. Only numbers and hashes are multiplied."""
-    sizes = texts.groupBy(*block).agg(F.count("*").alias("size")).where("size > 1")
     signed = (
-        salted_join(texts, sizes, block, crowded_keys(texts, block, _SIGNATURES_PER_TEXT))
+        texts.repartition(shuffle_partitions(texts.sparkSession), "number")
         .withColumn("block_hash", F.xxhash64(*block))
         .withColumn("signature", F.explode(_signatures(F.col("text"), F.col("size"))))
         .select(F.xxhash64("block_hash", "signature").alias("signature"), "number")

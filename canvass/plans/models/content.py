@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from canvass.functions.numbers import ratio
 from canvass.functions.times import moment
 from canvass.operators.grouping import stack, top_per_key
+from canvass.operators.skew import lookup_join
 from canvass.plans.audiences.activity import real_actions
 from canvass.plans.mailings.sends import opens_per_mailing
 from canvass.session import materialize
@@ -90,7 +91,7 @@ def page_recommendations(actions: DataFrame, cutoff: datetime, places: int) -> D
     candidates = (
         stack(interests, anything)
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("seen") + places)))
-        .join(_rankings(history), ["source", "rank"])
+        .transform(lookup_join, _rankings(history), ["source", "rank"])
         .groupBy("user_id", "page_id")
         .agg(F.max("relation").alias("relation"), F.max("users").alias("users"))
         .join(history, ["user_id", "page_id"], "left_anti")

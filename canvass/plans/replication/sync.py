@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.plans.replication.config import SyncSpec
 from canvass.plans.replication.reserved import RESERVED_WORDS, rename_reserved, safe_name
 from canvass.session import in_parallel, materialize
-from canvass.sources.stores import Extent, Layout, Source, Store, rows_from, small_table
+from canvass.sources.stores import (
+    Extent,
+    Layout,
+    Source,
+    Store,
+    buckets_for,
+    rows_from,
+    small_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -102,7 +110,7 @@ class Replicator:
         if outcome:
             result = SyncResult(spec, outcome, source.rows, before, 0, before)
         else:
-            outcome, applied, after = self._write(spec, stored)
+            outcome, applied, after = self._write(spec, source, stored)
             result = SyncResult(spec, outcome, source.rows, before, applied, after)
 
         if outcome is Outcome.REPEATED_KEY:
@@ -153,11 +161,14 @@ class Replicator:
             return Outcome.IN_SYNC
         return Outcome.DESTINATION_AHEAD if stored.largest > source.largest else None
 
-    def _write(self, spec: SyncSpec, stored: Extent | None) -> tuple[Outcome, int, int]:
+    def _write(
+        self, spec: SyncSpec, source: Extent, stored: Extent | None
+    ) -> tuple[Outcome, int, int]:
         """Change the destination; return how, the rows applied and the rows it then has."""
         store, table, key = self.destination, spec.destination, self._renamed(spec.key)
         rows = rename_reserved(self.source.read(spec.source), self.reserved_words)
-        layout = Layout(self._renamed(spec.distkey), self._renamed(spec.sortkey))
+        distkey, sortkey = self._renamed(spec.distkey), self._renamed(spec.sortkey)
+        layout = Layout(distkey, sortkey, buckets_for(source.rows))
 
         if stored is None or spec.type == "full_refresh":
             copy = store.refill if stored and spec.if_exists == "truncate" else store.replace
@@ -172,7 +183,7 @@ class Replicator:
 
         # Rows at the newest stored time are taken again: more may have changed in that instant.
         # They are read once, so that a source that keeps changing cannot tear the merge.
-        changed = materialize(rows_from(rows, layout.sortkey, stored.largest))
+        changed = materialize(rows_from(rows, sortkey, stored.largest))
         applied = changed.count()
         if applied:
             store.upsert(table, changed, key, layout)

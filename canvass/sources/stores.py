@@ -12,19 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+_ROWS_PER_BUCKET = 4_000_000
+_FEWEST_BUCKETS = 8
+_MOST_BUCKETS = 65_536
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored: rows of one `distkey` value together, ordered by `sortkey`.
 
-    A crowded value is written by several tasks, to several files, unless `one_file_per_key` is set.
+    The values are hashed into `buckets`. A crowded value is written by several tasks, to several
+    files, unless `one_file_per_key` is set. Layouts with the same two keys count as equal.
     """
 
     distkey: str | None = None
     sortkey: str | None = None
+    buckets: int = field(default=_FEWEST_BUCKETS, compare=False)
     one_file_per_key: bool = field(default=False, compare=False)
 
 
+def buckets_for(rows: int) -> int:
+    """The buckets for a table: a power of two, so that tables of similar size join unshuffled."""
+    needed = 1 << (rows // _ROWS_PER_BUCKET).bit_length()
+    return min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS)
+
+
 @dataclass(frozen=True)
 class Extent:
     """A table's number of rows and the largest value of one column."""

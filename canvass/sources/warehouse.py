@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.session import new_folder, shuffle_partitions
+from canvass.session import new_folder
 from canvass.sources.stores import (
     Layout,
     Store,
@@ -35,12 +35,11 @@ _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 @dataclass(frozen=True)
 class Definition:
-    """A table as the catalog declares it: `(name, type)` columns, text widths and buckets."""
+    """A table as the catalog declares it: `(name, type)` columns, text widths and layout."""
 
     columns: tuple[tuple[str, str], ...]
     widths: Mapping[str, int]
     layout: Layout
-    buckets: int
 
     def as_sql(self) -> str:
         """The part of CREATE TABLE between the name and the location."""
@@ -51,7 +50,7 @@ class Definition:
             sql += f" CLUSTERED BY ({quoted(self.layout.distkey)})"
             if self.layout.sortkey:
                 sql += f" SORTED BY ({quoted(self.layout.sortkey)})"
-            sql += f" INTO {self.buckets} BUCKETS"
+            sql += f" INTO {self.layout.buckets} BUCKETS"
         return sql
 
     def widened_for(self, rows: DataFrame) -> Definition:
@@ -75,9 +74,9 @@ class Definition:
                 # Rows without a key have no place to keep to, and are dealt out evenly.
                 whole_row = F.struct(*map(quoted, rows.columns)).cast("string")
                 spread = F.when(key.isNull(), F.hash(whole_row)).otherwise(F.hash(key))
-                rows = rows.repartitionById(self.buckets, F.pmod(spread, self.buckets))
+                rows = rows.repartitionById(layout.buckets, F.pmod(spread, layout.buckets))
             else:
-                bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), self.buckets))
+                bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), layout.buckets))
                 rows = bucketed.hint("rebalance", "_bucket").drop("_bucket")
         return rows.sortWithinPartitions(quoted(layout.sortkey)) if layout.sortkey else rows
 
@@ -86,8 +85,7 @@ class Warehouse(Store):
     """The tables of a schema, which is created if it is missing; others go by `schema.table`.
 
     Without a schema name, a new one is made in the session's shared folder. A distribution key
-    becomes the table's bucketing, with one bucket per shuffle partition, so that later joins on
-    that key do not shuffle the table.
+    becomes the table's bucketing, so that later joins on that key do not shuffle the table.
     """
 
     def __init__(self, spark: SparkSession, schema: str | None = None):
@@ -114,16 +112,22 @@ class Warehouse(Store):
     def definition(self, table: str) -> Definition:
         """How an existing table is declared."""
         stored, details = self.read(table), self._details(table)
-        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
-            raise ValueError(f"{table} can only be replaced: it is not unpartitioned Parquet")
+        if (
+            details.get("provider", "").lower() != "parquet"
+            or details.get("partition_columns")
+            or len(details.get("bucket_columns", [])) > 1
+        ):
+            raise ValueError(
+                f"{table} can only be replaced: it is not unpartitioned Parquet with one bucket key"
+            )
         widths = {
             field.name: int(match[1])
             for field in stored.schema
             if (match := re.fullmatch(r"varchar\((\d+)\)", field.metadata.get(_DECLARED_TYPE, "")))
         }
         keys = details.get("bucket_columns", [])[:1] + details.get("sort_columns", [])[:1]
-        buckets = details.get("num_buckets", shuffle_partitions(self.spark))
-        return Definition(tuple(stored.dtypes), widths, Layout(*keys), buckets)
+        layout = Layout(*keys, buckets=details["num_buckets"]) if keys else Layout()
+        return Definition(tuple(stored.dtypes), widths, layout)
 
     def save(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Replace a table with the rows, and return it as stored."""
@@ -138,7 +142,7 @@ class Warehouse(Store):
         widths: Mapping[str, int] | None = None,
     ) -> None:
         """Create the table anew from the rows, with the text columns in `widths` bounded."""
-        new = Definition(tuple(rows.dtypes), widths or {}, layout, shuffle_partitions(self.spark))
+        new = Definition(tuple(rows.dtypes), widths or {}, layout)
         self._load(table, new.arrange(rows), new)
         self._swap_in(table)
 
@@ -190,7 +194,7 @@ class Warehouse(Store):
         """
         old, stored, rows = self.definition(table), self.read(table), self._lined_up(table, rows)
         new = old.retyped_for(stored, rows)
-        if layout.distkey:
+        if layout.distkey and layout != old.layout:
             new = replace(new, layout=layout)
         if (new.columns, new.layout) == (old.columns, old.layout) and old.layout.distkey == key:
             kept = stored.join(rows.hint("merge"), key, "left_anti")

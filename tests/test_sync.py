@@ -13,7 +13,7 @@ from canvass.plans.replication.reserved import rename_reserved
 from canvass.plans.replication.sync import Outcome, RepeatedKeyError, Replicator
 from canvass.sources.database import Database
 from canvass.sources.dialects import DIALECTS
-from canvass.sources.stores import Frames, Layout, rows_from, small_table
+from canvass.sources.stores import Frames, Layout, buckets_for, rows_from, small_table
 from canvass.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plans import executed_plan
@@ -157,7 +157,14 @@ def test_widening_a_hand_made_managed_table_loses_no_rows(spark, warehouse, spec
     assert_holds(warehouse, rows)
 
 
-@pytest.mark.parametrize("storage", ["USING orc", "USING parquet PARTITIONED BY (id)"])
+@pytest.mark.parametrize(
+    "storage",
+    [
+        "USING orc",
+        "USING parquet PARTITIONED BY (id)",
+        "USING parquet CLUSTERED BY (id, tag_col) INTO 2 BUCKETS",
+    ],
+)
 def test_a_table_stored_in_another_way_is_refused(spark, warehouse, storage):
     columns = "id bigint, tag_col string, updated_at timestamp_ntz"
     spark.sql(f"CREATE TABLE {warehouse.full_name('people')} ({columns}) {storage}")
@@ -189,7 +196,11 @@ def test_an_upsert_reads_a_distributed_table_bucket_by_bucket(warehouse, monkeyp
         sync(warehouse, rows, UPSERT)
     assert_holds(warehouse, rows)
     assert all("Bucketed: true" in plan for plan in plans)
-    assert len(warehouse.read("people").inputFiles()) <= 2 * warehouse.definition("people").buckets
+    assert len(warehouse.read("people").inputFiles()) <= 2 * buckets_for(len(rows))
+
+
+def test_buckets_follow_the_size_of_the_table():
+    assert [buckets_for(rows) for rows in (0, 10**7, 10**9, 10**13)] == [8, 8, 256, 65_536]
 
 
 def test_rows_with_other_columns_are_refused(store):
