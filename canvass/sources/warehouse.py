@@ -2,7 +2,7 @@
 
 A table is never rewritten in place. Its new rows go to a fresh folder, and only then is the catalog
 entry pointed at it: a failed load changes nothing, and running queries keep their files. Folders
-that a table has left behind are not deleted here.
+that a table has left behind are not deleted here; `unused_folders` lists them.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.session import new_folder
+from canvass.sources import filesystem
 from canvass.sources.stores import (
     Layout,
     Store,
@@ -129,6 +131,12 @@ class Warehouse(Store):
         layout = Layout(*keys, buckets=details["num_buckets"]) if keys else Layout()
         return Definition(tuple(stored.dtypes), widths, layout)
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders of earlier and failed loads, which may be expired while no load runs."""
+        current = self._details(table)["location"].rpartition("/")[2]
+        versions = filesystem.matching(self.spark, f"{self._versions_folder(table)}/*")
+        return [folder for folder in versions if not folder.endswith(current)]
+
     def save(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Replace a table with the rows, and return it as stored."""
         self.replace(table, rows, layout)
@@ -207,6 +215,11 @@ class Warehouse(Store):
         schema, _, name = table.rpartition(".")
         return schema or self.schema, name
 
+    def _versions_folder(self, table: str) -> str:
+        schema, name = self._schema_and_name(table)
+        schema_folder = unquote(self.spark.catalog.getDatabase(quoted(schema)).locationUri)
+        return f"{schema_folder}/{name}.versions"
+
     def _lined_up(self, table: str, rows: DataFrame) -> DataFrame:
         return in_column_order(rows, self.read(table).columns, table)
 
@@ -222,9 +235,7 @@ class Warehouse(Store):
 
     def _load(self, table: str, rows: DataFrame, definition: Definition) -> str:
         """Fill the table's successor in a fresh folder, and return the folder."""
-        schema, name = self._schema_and_name(table)
-        schema_folder = self.spark.catalog.getDatabase(quoted(schema)).locationUri
-        folder = f"{schema_folder}/{name}.versions/{uuid.uuid4().hex}"
+        folder = f"{self._versions_folder(table)}/{uuid.uuid4().hex}"
         self._declare_successor(table, definition.as_sql(), folder)
         self._insert(_successor(table), rows)
         return folder

@@ -128,6 +128,21 @@ def test_a_full_refresh_keeps_the_definition_only_if_it_truncates(store, spec, f
     assert_holds(store, [(2, "new and longer", 1)])
 
 
+def test_a_rewrite_leaves_the_old_files_for_running_queries_and_lists_them(spark, warehouse):
+    seed(warehouse, [(1, "old", 1)])
+    assert warehouse.unused_folders("people") == []
+    sync(warehouse, [(1, "new", 2)], UPSERT)
+    [left_behind] = warehouse.unused_folders("people")
+    assert_same_rows(spark.read.parquet(left_behind), [person(1, "old", 1)])
+
+
+def test_tables_stay_inside_a_schema_folder_with_an_odd_name(spark, tmp_path):
+    folder = tmp_path / "é 100%+"
+    spark.sql(f"CREATE SCHEMA oddly_placed LOCATION '{folder}'")
+    seed(Warehouse(spark, "oddly_placed"), [(1, "a", 1)])
+    assert list(tmp_path.iterdir()) == [folder] and list(folder.glob("people.versions/*/part-*"))
+
+
 def test_views_keep_working_after_a_truncate(spark, warehouse):
     seed(warehouse, [(1, "old", 1)])
     view = warehouse.full_name("tags")
