@@ -60,7 +60,8 @@ def supporter_segments(crm: Crm, segments: int) -> DataFrame:
     points = materialize(weighted.sortWithinPartitions(*_COUNTS))
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    learner = KMeans(k=segments, weightCol="users", maxIter=100, tol=1e-3, seed=1)
+    # Unlike the default, the row solver copes with fewer distinct points than segments.
+    learner = KMeans(k=segments, weightCol="users", solver="row", maxIter=100, tol=1e-3, seed=1)
     model = learner.fit(_with_point(points))
     engagement = [(centre.sum(), index) for index, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(engagement).index(centre) for centre in engagement])

@@ -1,7 +1,5 @@
 """The response to mailings as it comes in: opens, the actions they lead to, and money."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +71,7 @@ class OpenToAction(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = self._events.add(batch, batch_id)
-        nearby = self._events.on_days(day + timedelta(step) for day in days for step in (-1, 0, 1))
+        nearby = self._events.on_days(days, margin=1)
         first_copies = nearby.groupBy("kind", *self._COLUMNS).agg(F.min("batch").alias("batch"))
         new_pairs = _within_an_hour(first_copies).where(F.col("completed_in") == batch_id)
         self._pairs.write(new_pairs.drop("completed_in"), batch_id)

@@ -156,9 +156,10 @@ class EventHistory:
         )
         return [row.day for row in dated.select("day").distinct().collect()]
 
-    def on_days(self, days: Iterable[date]) -> DataFrame:
-        """The events of the given days, each with the `batch` that brought it."""
-        days = sorted(set(days))
+    def on_days(self, days: Iterable[date], margin: int = 0) -> DataFrame:
+        """The events within `margin` days of the given ones, each with the `batch` it came in."""
+        numbers = {day.toordinal() + step for day in days for step in range(-margin, margin + 1)}
+        days = [date.fromordinal(n) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
         months = tuple({f"month={day.replace(day=1)}" for day in days})
         stored = filesystem.matching(self._spark, f"{self._folder}/month=*")
         folders = [folder for folder in stored if folder.endswith(months)]

@@ -114,6 +114,16 @@ def test_segments_are_tight_settled_and_ordered_by_engagement(spark, request, fo
     assert list(means.sum(axis=1)) == sorted(means.sum(axis=1))
 
 
+@pytest.mark.parametrize("points", [1, 2, 5])
+def test_few_distinct_points_still_give_equal_users_one_segment(spark, tmp_path, points):
+    users = [{"id": user} for user in range(2 * points)]
+    readers = [user for user in range(2 * points) for _ in range(user % points)]
+    opens = [{"id": number, "user_id": user} for number, user in enumerate(readers)]
+    folder = write_tables(tmp_path, core_user=users, core_open=opens)
+    segments = jobs.learn_supporter_segments(spark, folder).select("opens", "segment")
+    assert segments.count() == 2 * points and segments.dropna().distinct().count() == points
+
+
 def test_everyone_gets_five_new_pages_or_all_that_are_left(spark, data_dir):
     history, _ = chosen_pages(data_dir)
     catalogue, lists = set().union(*history.values()), recommendations(spark, data_dir)

@@ -212,4 +212,5 @@ def test_the_history_lists_only_the_months_that_are_asked_for(spark, tmp_path):
     february_first = history.on_days([date(2020, 2, 1), date(2021, 1, 1)])
     assert tuples(february_first.select("id")) == [(2,)]
     assert all("month=2020-02-01" in file for file in february_first.inputFiles())
-    assert history.on_days([]).isEmpty()
+    assert history.on_days([date(2020, 1, 31)], margin=1).count() == 3
+    assert history.on_days([date.min, date.max], margin=1).isEmpty()
