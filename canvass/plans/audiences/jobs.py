@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.defaults import AS_OF, INACTIVE_MONTHS, REPORT_YEAR
 from canvass.functions.times import midnight, shift_months
 from canvass.plans.audiences import activity, segments
-from canvass.session import new_folder
 from canvass.sources.crm import Crm
-from canvass.sources.files import write_csv
+from canvass.sources.files import export_folder, write_csv
 
 
 def inactive_subscribers(
@@ -46,7 +45,7 @@ def mailable_audience_export(
     """Export the send list as CSV: subscribed, recently active people, each valid address once."""
     cutoff = shift_months(midnight(as_of), -months)
     recipients = segments.send_list(Crm.at(spark, source), cutoff)
-    return write_csv(recipients, export_dir or new_folder(spark, "send-list"))
+    return write_csv(recipients, export_folder(spark, export_dir, "send_list"))
 
 
 def subscriber_last_activity(

@@ -8,9 +8,9 @@ from canvass.defaults import AS_OF
 from canvass.operators.archives import has_suffix, unpack
 from canvass.operators.skew import use_all_cores
 from canvass.plans.dmarc import attachments, compliance, documents, flat, reporting, reports
-from canvass.session import materialize, new_folder
+from canvass.session import materialize
 from canvass.sources.crm import Crm
-from canvass.sources.files import as_documents, read_folder
+from canvass.sources.files import as_documents, export_folder, read_folder
 from canvass.sources.warehouse import Warehouse
 
 
@@ -32,7 +32,7 @@ def archive_to_json(
 ) -> DataFrame:
     """Unzip a folder of attachments and save every entry unchanged, as text and as JSON."""
     entries = materialize(attachments.convert(read_folder(spark, inbox_dir, attachments.ZIP_NAMES)))
-    folder = export_dir or new_folder(spark, "attachments")
+    folder = export_folder(spark, export_dir, "unpacked")
     attachments.save(entries, f"{folder}/entries", f"{folder}/text", f"{folder}/json")
     return entries.drop("content")
 
@@ -86,7 +86,7 @@ def xml_json_roundtrip(
     spark: SparkSession, source: str, *, export_dir: str | None = None
 ) -> DataFrame:
     """Export all reports as JSON Lines, and summarise each from the stored JSON."""
-    folder = export_dir or new_folder(spark, "reports-json")
+    folder = export_folder(spark, export_dir, "reports_json")
     documents.export_json(_files(spark, source), folder)
     return documents.summarise_json(spark, folder)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from canvass.functions.text import utf8_text
 from canvass.functions.times import from_epoch_seconds
-from canvass.session import shuffle_partitions
+from canvass.session import new_folder, shuffle_partitions
 from canvass.sources import filesystem
 from canvass.sources.stores import quoted
 
@@ -59,6 +59,11 @@ def as_documents(files: DataFrame) -> DataFrame:
     return files.withColumn("body", utf8_text("content")).drop("content")
 
 
+def export_folder(spark: SparkSession, export_dir: str | None, name: str) -> str:
+    """Where an export goes. It has its own sub-folder, so replacing it touches nothing else."""
+    return f"{export_dir or new_folder(spark, 'export')}/{name}"
+
+
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a CSV export and return it as read back. CSV cannot tell null text from empty."""
     rows.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite", quoteAll=True)

@@ -65,10 +65,12 @@ def test_a_recent_event_without_a_user_empties_the_segment(spark, tmp_path, tabl
     assert tuples(jobs.inactive_subscribers(spark, folder)) == inactive
 
 
-def test_the_export_has_a_header_and_replaces_an_earlier_one(spark, sample_dir, tmp_path):
-    export = tmp_path / "send list"
+def test_the_export_has_a_header_and_replaces_only_an_earlier_one(spark, sample_dir, tmp_path):
+    export = tmp_path / "shared exports"
+    write_files(export, {"notes.txt": "keep"})
     everyone = jobs.mailable_audience_export(spark, sample_dir, export_dir=str(export)).count()
     recent = jobs.mailable_audience_export(spark, sample_dir, months=1, export_dir=str(export))
     assert 0 < recent.count() < everyone
-    headers = {file.read_text().splitlines()[0] for file in export.glob("*.csv")}
+    assert (export / "notes.txt").exists()
+    headers = {file.read_text().splitlines()[0] for file in export.glob("send_list/*.csv")}
     assert headers == {'"email","user_id","first_name","last_name"'}

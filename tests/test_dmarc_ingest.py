@@ -144,8 +144,8 @@ def test_attachments_to_flat_table(spark, data_dir, warehouse):
 
 def test_archives_are_saved_as_bytes_text_and_json(spark, data_dir, tmp_path):
     contents = {row["path"]: row["content"] for row in read_rows(data_dir, "dmarc_archives")}
-    inbox, out = write_files(tmp_path / "inbox", contents), str(tmp_path / "out")
-    result = jobs.archive_to_json(spark, inbox, export_dir=out)
+    inbox, out = write_files(tmp_path / "inbox", contents), tmp_path / "unpacked"
+    result = jobs.archive_to_json(spark, inbox, export_dir=str(tmp_path))
 
     expected, saved = [], []
     for path, entries in archives(data_dir, ".zip").items():

@@ -36,7 +36,8 @@ def test_an_export_has_a_folder_per_day_and_replaces_the_last_one(spark, tmp_pat
     for cutoff, rows in [(None, 3), (datetime(2020, 10, 2), 1)]:
         exported = jobs.changed_rows_export(spark, data_dir, cutoff=cutoff, export_dir=str(export))
         assert exported.count() == rows
-    assert [folder.name for folder in export.glob("change_day=*")] == ["change_day=2020-10-02"]
+    days = [folder.name for folder in export.glob("core_action_changes/change_day=*")]
+    assert days == ["change_day=2020-10-02"]
 
 
 def test_a_clustered_table_keeps_each_user_in_one_file_sorted_by_time(spark, data_dir):
