@@ -4,7 +4,7 @@ import pytest
 
 from canvass.plans.audiences import jobs, sql
 from tests.support.compare import assert_matches_sql, job_name, tuples
-from tests.support.folders import write_tables
+from tests.support.folders import write_files, write_tables
 
 OLD_ACTION = {"status": "complete", "source": "website", "updated_at": "2019-01-01"}
 
