@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.operators.skew import crowded_keys, salted_join
+from canvass.operators.skew import crowded_keys, pair_join, salted_join
 from canvass.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
@@ -52,25 +52,28 @@ def _with_company(texts: DataFrame, block: Sequence[str]) -> DataFrame:
 
 def _candidates(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """The numbers of the texts that share a signature. Only numbers and hashes are multiplied."""
-    signed = (
-        texts.repartition(shuffle_partitions(texts.sparkSession), "number")
-        .withColumn("block_hash", F.xxhash64(*block))
-        .withColumn("signature", F.explode(_signatures(F.col("text"), F.col("size"))))
-        .select(F.xxhash64("block_hash", "signature").alias("signature"), "number")
-    )
-    # The estimated size is that of the texts, not of their signatures: rule out a broadcast.
-    matches = signed.join(signed.toDF("signature", "other_number").hint("merge"), "signature")
-    return matches.where("number < other_number").drop("signature").distinct()
 
+    def signed(rows: DataFrame, signatures: Column) -> tuple[DataFrame, DataFrame]:
+        own = (
+            rows.repartition(shuffle_partitions(texts.sparkSession), "number")
+            .withColumn("block_hash", F.xxhash64(*block))
+            .withColumn("signature", F.explode(signatures))
+            .select(F.xxhash64("block_hash", "signature").alias("signature"), "number")
+        )
+        # The estimated size is that of the texts, not of their signatures: rule out a broadcast.
+        return own, own.toDF("signature", "other_number").hint("merge")
 
-def _signatures(text: Column, block_size: Column) -> Column:
-    """Texts just under the long size get both kinds, as their partners may lie on either side."""
-    none = F.array().cast("array<bigint>")
-    length = F.length(text)
-    short = F.when(length <= LONG_TEXT, _deletion_variants(text)).otherwise(none)
-    long = F.when(length > LONG_TEXT - MAX_EDITS, _thirds(text)).otherwise(none)
+    text, in_small_block = F.col("text"), F.col("size") <= SMALL_BLOCK
     direct = F.array(F.lit(0).cast("bigint"))
-    return F.when(block_size <= SMALL_BLOCK, direct).otherwise(F.array_union(short, long))
+    variants = F.when(in_small_block, direct).otherwise(F.array_distinct(_deletion_variants(text)))
+    own, others = signed(texts.where(in_small_block | (F.length(text) <= LONG_TEXT)), variants)
+    matches = own.join(others, "signature")
+    # Texts just under the long size get both kinds, as their partners may lie on either side. Any
+    # number of texts can share a third, so those matches are spread by their number.
+    long = texts.where(~in_small_block & (F.length(text) > LONG_TEXT - MAX_EDITS))
+    if not long.isEmpty():
+        matches = matches.unionByName(pair_join(*signed(long, _thirds(text)), ["signature"]))
+    return matches.where("number < other_number").drop("signature").distinct()
 
 
 def _deletion_variants(text: Column) -> Column:

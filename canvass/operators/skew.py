@@ -2,9 +2,10 @@
 
 Adaptive execution splits a skewed join of two plainly shuffled sides by itself. It does not when
 one side is an aggregate on the join key, or when the skew is in the join's output; those joins go
-through `salted_join`.
+through `salted_join` and `pair_join`.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,42 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Colu
     return F.xxhash64(*keys).isin(crowded) if crowded else None
 
 
+def prolific_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
+    """As `crowded_keys`, for the output of a join, where a key small on both sides can be huge."""
+    spark = left.sparkSession
+    tasks = shuffle_partitions(spark)
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    sides = left.select(key_hash, F.lit(1.0)).union(right.select(key_hash, F.lit(0.0)))
+    pairs = F.expr("sum(is_left) * sum(1 - is_left) AS size")
+    sizes = sides.toDF("key_hash", "is_left").groupBy("key_hash").agg(pairs)
+    smallest = int(spark.conf.get(MIN_CROWD_SETTING, str(DEFAULT_MIN_CROWD)))
+    largest = sizes.where(F.col("size") > smallest).orderBy(F.desc("size")).take(tasks)
+    fair_share = sizes.agg(F.sum("size")).first()[0] / tasks if largest else 0
+    prolific = [key_hash for key_hash, size in largest if size > fair_share]
+    return F.xxhash64(*keys).isin(prolific) if prolific else None
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join in which the pairs of a prolific key are spread over all tasks.
+
+    Such a key becomes a square grid. A left row goes to one line of it and a right row to one
+    column, so each pair meets in exactly one cell, whichever side is the larger.
+    """
+    prolific = prolific_keys(left, right, keys)
+    if prolific is None or left.select(*keys).dtypes != right.select(*keys).dtypes:
+        return left.join(right, list(keys))
+    tasks = shuffle_partitions(left.sparkSession)
+    side = F.when(prolific, 2 * math.isqrt(tasks) + 1).otherwise(1)
+
+    def on_grid(rows: DataFrame, own: str, every: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), side))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), side - 1)))
+
+    on = [*keys, "_line", "_column"]
+    lines = on_grid(left, "_line", "_column").repartition(tasks, *on)
+    return lines.join(on_grid(right, "_column", "_line"), on).drop("_line", "_column")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -80,6 +117,15 @@ def lookup_join(
     return salted_join(rows, lookup, keys, crowded_keys(rows, keys), how)
 
 
+def with_keys_of(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose keys a stored frame has or, with 'left_anti', lacks. Null matches null."""
+    wanted = stored.select(F.struct(*keys).alias("_wanted"))
+    wanted = F.broadcast(wanted) if is_small(wanted) else wanted
+    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), how)
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key; null for a null key."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))

@@ -7,7 +7,7 @@ from canvass.functions.text import normalized
 from canvass.operators.graphs import connected_components
 from canvass.operators.grouping import stack, top_per_key
 from canvass.operators.similarity import near_pairs
-from canvass.operators.skew import crowded_keys, salted_join, with_group_size
+from canvass.operators.skew import crowded_keys, pair_join, salted_join, with_group_size
 from canvass.session import materialize
 
 _NAME_AND_CITY = ["first_name", "last_name", "city"]
@@ -34,15 +34,12 @@ def a_typo_apart(users: DataFrame) -> DataFrame:
     ).dropna()
     one = people.toDF("one_id", *_NAME_AND_CITY, "text")
     another = people.toDF("another_id", *_NAME_AND_CITY, "other_text")
-    return (
-        near_pairs(people, _NAME_AND_CITY, "email")
-        .join(one, [*_NAME_AND_CITY, "text"])
-        .join(another, [*_NAME_AND_CITY, "other_text"])
-        .select(
-            F.least("one_id", "another_id").alias("user_id"),
-            F.greatest("one_id", "another_id").alias("other_id"),
-            "edits",
-        )
+    near = materialize(near_pairs(people, _NAME_AND_CITY, "email"))
+    half_named = pair_join(near, one, [*_NAME_AND_CITY, "text"])
+    return pair_join(half_named, another, [*_NAME_AND_CITY, "other_text"]).select(
+        F.least("one_id", "another_id").alias("user_id"),
+        F.greatest("one_id", "another_id").alias("other_id"),
+        "edits",
     )
 
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Results depend on none of these settings; they only make jobs faster or quieter.
 _START_UP_SETTINGS = {
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -75,6 +77,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for one block. Lost parts are computed again; nothing is left."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable], at_once: int = 4) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -11,7 +11,7 @@ from canvass.operators import numbering, similarity, skew
 from canvass.operators.graphs import connected_components, trace_roots
 from canvass.operators.grouping import keys_in, top_per_key
 from canvass.operators.ordering import Ordering
-from canvass.operators.skew import crowded_keys, salted_join
+from canvass.operators.skew import crowded_keys, pair_join, salted_join
 from canvass.sources.stores import small_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.edits import edit_distance
@@ -166,3 +166,12 @@ def test_near_pairs_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     rows = [(block, text) for block, texts in blocks.items() for text in [*texts, *texts, None]]
     texts = small_table(spark, rows, "block string, word string")
     assert_same_rows(similarity.near_pairs(texts, ["block"], "word"), expected)
+
+
+def test_the_pairs_of_a_prolific_key_are_spread_over_the_tasks(spark, strained):
+    left = spark.range(1_000).selectExpr("IF(id < 60, 0, id) AS key", "id AS a")
+    right = spark.range(1_000).selectExpr("IF(id < 90, 0, id) AS key", "id AS b")
+    pairs = pair_join(left, right, ["key"])
+    assert_same_rows(pairs, left.join(right, "key"))
+    per_task = pairs.where("key = 0").selectExpr("spark_partition_id() AS task").groupBy("task")
+    assert max(count for _, count in per_task.count().collect()) < 60 * 90 / 3
