@@ -8,7 +8,9 @@ from canvass.defaults import AS_OF, RECURRING_ACCOUNT, REPORT_END, REPORT_START,
 from canvass.functions.times import in_year
 from canvass.plans.fundraising import donors, payments, places, recurring, summary, trends
 from canvass.plans.mailings.sends import total_sent
+from canvass.sources.addresses import DEFAULT_LOGIN, Login, open_database
 from canvass.sources.crm import Crm
+from canvass.sources.database import CONNECTIONS
 from canvass.sources.warehouse import Warehouse
 
 
@@ -28,6 +30,26 @@ def donor_summary_table(
     return Warehouse(spark, schema).save("donor_summary", rows)
 
 
+def donor_summary_to_database(
+    spark: SparkSession,
+    source: str,
+    *,
+    url: str,
+    login: Login = DEFAULT_LOGIN,
+    table: str = "donor_summary",
+    connections: int = CONNECTIONS,
+    start: datetime = REPORT_START,
+    end: datetime = REPORT_END,
+    as_of: datetime = AS_OF,
+    recurring_account: str = RECURRING_ACCOUNT,
+) -> DataFrame:
+    """Rebuild the weekly donor summary straight in an outside database."""
+    database = open_database(spark, url, login, connections=connections)
+    crm = Crm.at(spark, source)
+    database.replace(table, summary.donor_summary(crm, start, end, as_of, recurring_account))
+    return database.read(table)
+
+
 def dollars_per_email(
     spark: SparkSession,
     source: str,

@@ -11,7 +11,10 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from canvass.operators.grouping import stack
+from canvass.operators.skew import with_keys_of
 from canvass.plans.replication.config import SyncSpec
 from canvass.plans.replication.reserved import RESERVED_WORDS, rename_reserved, safe_name
 from canvass.session import in_parallel, materialize
@@ -21,6 +24,7 @@ from canvass.sources.stores import (
     Source,
     Store,
     buckets_for,
+    quoted,
     rows_from,
     small_table,
 )
@@ -30,9 +34,14 @@ logger = logging.getLogger(__name__)
 REPORT_SCHEMA = (
     "entry_no int, source string, destination string, sync_type string, status string, "
     "outcome string, source_rows bigint, rows_before bigint, rows_applied bigint, "
-    "rows_after bigint, difference bigint"
+    "rows_after bigint, difference bigint, rows_removed bigint"
 )
 
+# Session setting: a table that is upserted into is cut into key ranges of about so many rows.
+RANGE_ROWS_SETTING = "spark.canvass.sync.rowsPerRange"
+_DEFAULT_RANGE_ROWS = 10_000_000
+_MOST_RANGES = 10_000
+
 
 class Outcome(StrEnum):
     """What a sync did, or why it did nothing."""
@@ -63,10 +72,11 @@ class SyncResult:
     rows_before: int | None = None
     rows_applied: int | None = None
     rows_after: int | None = None
+    rows_removed: int = 0
 
     @property
     def difference(self) -> int | None:
-        """Source rows minus destination rows. Deletes are never copied, and show up here."""
+        """Source rows minus destination rows. Deletes that left no mark show up here."""
         return None if self.source_rows is None else self.source_rows - self.rows_after
 
 
@@ -107,7 +117,12 @@ class Replicator:
         before = stored.rows if stored else 0
 
         outcome = self._reason_to_stop(spec, source, stored)
-        if outcome:
+        if spec.deletes and outcome is not Outcome.REPEATED_KEY:
+            applied, removed = self._merge_with_deletes(spec, source, stored, outcome is None)
+            after = self.destination.extent(spec.destination).rows
+            outcome = Outcome.UPSERTED if removed or not outcome else outcome
+            result = SyncResult(spec, outcome, source.rows, before, applied, after, removed)
+        elif outcome:
             result = SyncResult(spec, outcome, source.rows, before, 0, before)
         else:
             outcome, applied, after = self._write(spec, source, stored)
@@ -167,8 +182,7 @@ class Replicator:
         """Change the destination; return how, the rows applied and the rows it then has."""
         store, table, key = self.destination, spec.destination, self._renamed(spec.key)
         rows = rename_reserved(self.source.read(spec.source), self.reserved_words)
-        distkey, sortkey = self._renamed(spec.distkey), self._renamed(spec.sortkey)
-        layout = Layout(distkey, sortkey, buckets_for(source.rows))
+        layout = self._layout(spec, source)
 
         if stored is None or spec.type == "full_refresh":
             copy = store.refill if stored and spec.if_exists == "truncate" else store.replace
@@ -183,12 +197,60 @@ class Replicator:
 
         # Rows at the newest stored time are taken again: more may have changed in that instant.
         # They are read once, so that a source that keeps changing cannot tear the merge.
-        changed = materialize(rows_from(rows, sortkey, stored.largest))
+        changed = materialize(rows_from(rows, layout.sortkey, stored.largest))
         applied = changed.count()
         if applied:
             store.upsert(table, changed, key, layout)
         return Outcome.UPSERTED, applied, store.extent(table).rows
 
+    def _merge_with_deletes(
+        self, spec: SyncSpec, source: Extent, stored: Extent | None, is_behind: bool
+    ) -> tuple[int, int]:
+        """Apply changes and marks in one write; return the rows applied and the rows removed.
+
+        A key goes if it has a mark that is no older than the version it would otherwise keep.
+        """
+        store, table, key = self.destination, spec.destination, self._renamed(spec.key)
+        rows = rename_reserved(self.source.read(spec.source), self.reserved_words)
+        layout = self._layout(spec, source)
+        due = rows_from(rows, layout.sortkey, stored and stored.largest)
+        changed = materialize(due if is_behind else rows.limit(0))
+        marks = self.source.read(spec.deletes)
+        marks = marks.select(quoted(spec.deleted_key), quoted(spec.deleted_at))
+        marks = materialize(marks.toDF("key", "deleted_at").where("key IS NOT NULL"))
+
+        def marked_versions(frame: DataFrame, is_new: bool) -> DataFrame:
+            version = F.expr(f"struct({is_new} AS is_new, {quoted(layout.sortkey)} AS at)")
+            return with_keys_of(frame.select(quoted(key), version).toDF("key", "v"), marks, ["key"])
+
+        old = store.read(table) if stored else changed.limit(0)
+        gone = materialize(
+            stack(marks, marked_versions(changed, True), marked_versions(old, False))
+            .groupBy("key")
+            .agg(
+                F.expr("max(v) AS kept"),
+                F.expr("max(deleted_at) AS deleted_at"),
+                F.expr("count_if(NOT v.is_new) AS stored_rows"),
+            )
+            .where("kept IS NOT NULL AND (kept.at IS NULL OR kept.at <= deleted_at)")
+        )
+        keys = gone.select("key").toDF(key)
+        living = changed.join(keys, key, "left_anti").select(*map(quoted, changed.columns))
+        applied, removed = living.count(), gone.agg(F.sum("stored_rows")).first()[0] or 0
+        if stored is None:
+            store.replace(table, living, layout)
+        elif applied or removed:
+            store.upsert(table, living, key, layout, removed=keys)
+        return applied, removed
+
+    def _layout(self, spec: SyncSpec, source: Extent) -> Layout:
+        distkey, sortkey, ranges = self._renamed(spec.distkey), self._renamed(spec.sortkey), 1
+        range_rows = int(self.spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
+        if spec.type == "incremental" and source.rows >= 2 * range_rows:
+            distkey = distkey or self._renamed(spec.key)
+            ranges = min(source.rows // range_rows, _MOST_RANGES)
+        return Layout(distkey, sortkey, buckets_for(source.rows // ranges), ranges=ranges)
+
     def _renamed(self, column: str | None) -> str | None:
         return column and safe_name(column, self.reserved_words)
 
@@ -208,6 +270,7 @@ def report(spark: SparkSession, results: Sequence[SyncResult]) -> DataFrame:
             result.rows_applied,
             result.rows_after,
             result.difference,
+            result.rows_removed,
         )
         for entry_no, result in enumerate(results, start=1)
     ]

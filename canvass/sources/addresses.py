@@ -4,10 +4,13 @@
     warehouse:crm               the schema `crm` of the Spark catalog
     anything else               a folder of Parquet tables, which can only be read
 
-A database's user and password come from the environment, so that they stay out of shell history.
+A database's *login* is given apart from its address: as a mapping with `user` and `password`, or as
+a name such as 'CRM', for the environment variables CRM_USER and CRM_PASSWORD. That keeps passwords
+out of shell history, and lets the two sides of a sync have one each.
 """
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -18,32 +21,34 @@ from canvass.sources.warehouse import Warehouse
 
 DATABASE_PREFIX = "jdbc:"
 WAREHOUSE_PREFIX = "warehouse:"
-CREDENTIAL_VARIABLES = {"user": "CANVASS_DB_USER", "password": "CANVASS_DB_PASSWORD"}
+DEFAULT_LOGIN = "CANVASS_DB"
 
+Login = str | Mapping[str, str]
 
-def open_database(spark: SparkSession, url: str) -> Database:
-    """The database at a JDBC URL, with any credentials found in the environment."""
-    credentials = {
-        name: os.environ[variable]
-        for name, variable in CREDENTIAL_VARIABLES.items()
-        if variable in os.environ
-    }
-    return Database(spark, url, credentials)
 
+def open_database(
+    spark: SparkSession, url: str, login: Login = DEFAULT_LOGIN, **tuning
+) -> Database:
+    """The database at a JDBC URL. `tuning` is passed on: `connections` and `split_column`."""
+    if isinstance(login, str):
+        variables = {name: f"{login}_{name.upper()}" for name in ("user", "password")}
+        login = {name: os.environ[v] for name, v in variables.items() if v in os.environ}
+    return Database(spark, url, login, **tuning)
 
-def open_store(spark: SparkSession, address: str) -> Store:
-    """The database or warehouse schema at an address."""
+
+def open_store(spark: SparkSession, address: str, **access) -> Store:
+    """The database or warehouse schema at an address; `access` is for `open_database`."""
     if address.startswith(DATABASE_PREFIX):
-        return open_database(spark, address)
+        return open_database(spark, address, **access)
     if address.startswith(WAREHOUSE_PREFIX):
         return Warehouse(spark, address.removeprefix(WAREHOUSE_PREFIX))
     raise ValueError(f"A destination starts with {DATABASE_PREFIX!r} or {WAREHOUSE_PREFIX!r}")
 
 
-def open_source(spark: SparkSession, address: str) -> Source:
+def open_source(spark: SparkSession, address: str, **access) -> Source:
     """The database, warehouse schema or Parquet folder at an address."""
     if address.startswith(DATABASE_PREFIX):
-        return open_database(spark, address)
+        return open_database(spark, address, **access)
     if address.startswith(WAREHOUSE_PREFIX):
         schema = address.removeprefix(WAREHOUSE_PREFIX)
         if not spark.catalog.databaseExists(quoted(schema)):

@@ -6,12 +6,14 @@ are answered by the database, so no rows leave it for them.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from datetime import date, datetime
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from canvass.session import materialize
 from canvass.sources.dialects import dialect_of
@@ -25,7 +27,11 @@ from canvass.sources.stores import (
     text_widths,
 )
 
+CONNECTIONS = 8
+
 _ROWS_PER_TRIP = 10_000
+_ROWS_PER_PART = 1_000_000
+_MOST_WAVES = 64
 _STAGING_ATTEMPTS = 4
 _PART = "canvass_part"
 
@@ -33,8 +39,9 @@ _PART = "canvass_part"
 class Database(Store):
     """The tables behind a JDBC URL, named `table` or `schema.table` in their exact case.
 
-    `properties` go to the connection, for example its user and password. At most `connections` are
-    open for one table, to spare a database that also serves other work.
+    `properties` go to the connection, for example its user and password, and are tried at once. At
+    most `connections` are open for one table, to spare a database that also serves other work.
+    Reads are divided by `split_column` in the tables that have it.
     """
 
     def __init__(
@@ -42,18 +49,21 @@ class Database(Store):
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
+        split_column: str | None = None,
     ):
         self.spark = spark
         self.dialect = dialect_of(url)
         self._options = {**(properties or {}), "url": url}
         self._connections = connections
+        self._split_column = split_column
         zone = spark._jvm.java.util.TimeZone.getDefault()
         if zone.getRawOffset() or zone.useDaylightTime():
             raise RuntimeError(
                 f"JDBC would shift times by the JVM's zone, {zone.getID()}; "
                 "start all of Spark's JVMs with -Duser.timezone=UTC"
             )
+        self.execute()
 
     def exists(self, table: str) -> bool:
         try:
@@ -65,19 +75,9 @@ class Database(Store):
         return True
 
     def read(self, table: str) -> DataFrame:
-        """Read in parallel ranges of the first integer column. Filters run in the database."""
-        reader = self._reader().option("dbtable", self.dialect.table_name(table))
-        whole = reader.load()
-        split = next((f.name for f in whole.schema if isinstance(f.dataType, IntegralType)), None)
-        if split is None:
-            return whole
-        column = self.dialect.quote(split)
-        low, high = self._select(f"MIN({column}) AS low, MAX({column}) AS high", table).first()
-        if low == high:
-            return whole
-        return reader.load(
-            partitionColumn=split, lowerBound=low, upperBound=high, numPartitions=self._connections
-        )
+        """Read in parallel parts. Filters run in the database."""
+        name, parts = self.dialect.table_name(table), self._parts_of(table)
+        return self._reader().jdbc(self._options["url"], name, predicates=parts)
 
     def extent(self, table: str, column: str | None = None) -> Extent:
         largest = f", MAX({self.dialect.quote(column)}) AS largest" if column else ""
@@ -100,15 +100,31 @@ class Database(Store):
             }
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Fill a new table and rename it, since not every database can roll back a DROP."""
+        successor, retired = f"{table}__loading", f"{table}__retired"
         rows = self._frozen(rows)
         widths = text_widths(rows, text_columns(rows))
         text_types = {name: self.dialect.text_type(width) for name, width in widths.items()}
         with self._staged(table, rows, widths) as staging:
             self.execute(
-                *self._drop_statements(table),
-                self._create_statement(table, rows, text_types, layout),
-                self._copy_statement(staging, table, rows),
+                *self._drop_statements(successor),
+                *self._drop_statements(retired),
+                self._create_statement(successor, rows, text_types, layout),
+                self._copy_statement(staging, successor, rows),
             )
+        if self.exists(table):
+            swap = self.dialect.rename_statements([(table, retired), (successor, table)])
+            self.execute(*swap, f"DROP TABLE {self.dialect.table_name(retired)}")
+        else:
+            self.execute(*self.dialect.rename_statements([(successor, table)]))
+
+    def append(self, table: str, rows: DataFrame, widths: Mapping[str, int] | None = None) -> None:
+        if not self.exists(table):
+            text_types = dict.fromkeys(text_columns(rows), self.dialect.long_text)
+            text_types |= {name: self.dialect.text_type(n) for name, n in (widths or {}).items()}
+            self.execute(self._create_statement(table, rows, text_types))
+        with self._staged_for(table, rows) as staging:
+            self.execute(self._copy_statement(staging, table, rows))
 
     def refill(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         # TRUNCATE commits on its own in most databases, and would expose an empty table.
@@ -119,21 +135,30 @@ class Database(Store):
             )
 
     def append_new(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
-        rows = rows_above(rows, key, self.extent(table, key).largest)
-        with self._staged_for(table, rows) as staging:
-            self.execute(self._copy_statement(staging, table, rows))
+        self.append(table, rows_above(rows, key, self.extent(table, key).largest))
 
-    def upsert(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str,
+        layout: Layout = Layout(),
+        removed: DataFrame | None = None,
+    ) -> None:
         name, column = self.dialect.table_name, self.dialect.quote(key)
-        with self._staged_for(table, rows) as staging:
-            if not self.dialect.distributed:
-                index = self.dialect.quote(f"{staging.rpartition('.')[2]}_key")
-                self.execute(f"CREATE INDEX {index} ON {name(staging)} ({column})")
-            staged_keys = f"SELECT {column} FROM {name(staging)}"
-            self.execute(
-                f"DELETE FROM {name(table)} WHERE {column} IN ({staged_keys})",
-                self._copy_statement(staging, table, rows),
-            )
+        with ExitStack() as held:
+            stagings, deletes = [held.enter_context(self._staged_for(table, rows))], []
+            if removed is not None:
+                keys = self._frozen(removed.toDF(key))
+                widths = text_widths(keys, text_columns(keys))
+                stagings.append(held.enter_context(self._staged(f"{table}__gone", keys, widths)))
+            for staging in stagings:
+                if not self.dialect.distributed:
+                    index = self.dialect.quote(f"{staging.rpartition('.')[2]}_key")
+                    self.execute(f"CREATE INDEX {index} ON {name(staging)} ({column})")
+                staged_keys = f"SELECT {column} FROM {name(staging)}"
+                deletes.append(f"DELETE FROM {name(table)} WHERE {column} IN ({staged_keys})")
+            self.execute(*deletes, self._copy_statement(stagings[0], table, rows))
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in the database, several of them as one transaction."""
@@ -171,6 +196,25 @@ class Database(Store):
         query = f"SELECT {columns} FROM {self.dialect.table_name(table)} {rest}"
         return self._reader().load(query=query)
 
+    def _parts_of(self, table: str) -> list[str] | None:
+        """Conditions that between them hold every row once, one for each connection.
+
+        They are ranges of the split column, or else of the first number or time that varies. A
+        table with nothing but text is divided by the length of its values.
+        """
+        quote = self.dialect.quote
+        whole = self._reader().load(dbtable=self.dialect.table_name(table))
+        ordered = (IntegralType, TimestampNTZType, DateType)
+        names = [field.name for field in whole.schema if isinstance(field.dataType, ordered)]
+        steps = range(1, self._connections)
+        for column in map(quote, sorted(names, key=lambda name: name != self._split_column)):
+            low, high = self._select(f"MIN({column}) AS low, MAX({column}) AS high", table).first()
+            if low != high and steps:
+                cuts = {high - (high - low) * step // self._connections for step in steps}
+                return _ranges(column, [_literal(cut) for cut in sorted(cuts)])
+        size = " + ".join(f"COALESCE(LENGTH({quote(name)}), 0)" for name in text_columns(whole))
+        return [f"MOD({size}, {self._connections}) = {n}" for n in (0, *steps)] if size else None
+
     def _frozen(self, rows: DataFrame) -> DataFrame:
         """Fix the rows and their split over the connections, so that any part can be resent."""
         return materialize(rows.repartition(self._connections))
@@ -198,7 +242,10 @@ class Database(Store):
             name: dialect.long_text if dialect.stages_long_text else dialect.text_type(width)
             for name, width in widths.items()
         }
-        parts = rows.withColumn(_PART, F.spark_partition_id())
+        part_rows = max(_ROWS_PER_PART, rows.count() // (_MOST_WAVES * self._connections))
+        # The low 33 bits of this id count the rows of a partition.
+        wave = F.expr(f"int(monotonically_increasing_id() % {1 << 33} DIV {part_rows})")
+        parts = rows.withColumn(_PART, wave * self._connections + F.spark_partition_id())
         self.execute(
             *self._drop_statements(staging), self._create_statement(staging, parts, text_types)
         )
@@ -209,16 +256,18 @@ class Database(Store):
             self.execute(f"DROP TABLE {dialect.table_name(staging)}")
 
     def _send_exactly_once(self, parts: DataFrame, staging: str) -> None:
-        """Send all parts, then send again those that arrived twice.
+        """Send all parts, in waves of one per connection, then again those that arrived twice.
 
-        A task commits its part in one transaction. If its executor is lost just after, the task is
-        retried and the part is doubled. The counts hold one row per connection.
+        A task commits its part in one transaction, so a retry repeats little. If its executor is
+        lost just after the commit, the part is doubled. The counts hold one row per part.
         """
         part = self.dialect.quote(_PART)
         expected = dict(parts.groupBy(_PART).count().collect())
-        pending = parts
+        wrong = list(expected)
         for _ in range(_STAGING_ATTEMPTS):
-            self._send(pending, staging)
+            for wave in sorted({number // self._connections for number in wrong}):
+                due = [number for number in wrong if number // self._connections == wave]
+                self._send(parts.where(F.col(_PART).isin(due)), staging)
             counted = self._select(f"{part}, COUNT(*) AS row_total", staging, f"GROUP BY {part}")
             arrived = dict(counted.collect())
             wrong = [number for number, size in expected.items() if arrived.get(number) != size]
@@ -228,7 +277,6 @@ class Database(Store):
             self.execute(
                 f"DELETE FROM {self.dialect.table_name(staging)} WHERE {part} IN ({numbers})"
             )
-            pending = parts.where(F.col(_PART).isin(wrong))
         raise RuntimeError(f"{staging} still has wrong counts after {_STAGING_ATTEMPTS} attempts")
 
     def _send(self, rows: DataFrame, table: str) -> None:
@@ -257,3 +305,15 @@ class Database(Store):
     def _copy_statement(self, staging: str, table: str, rows: DataFrame) -> str:
         name, columns = self.dialect.table_name, ", ".join(map(self.dialect.quote, rows.columns))
         return f"INSERT INTO {name(table)} ({columns}) SELECT {columns} FROM {name(staging)}"
+
+
+def _ranges(column: str, cuts: list[str]) -> list[str]:
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
+def _literal(value: int | date) -> str:
+    """A number, or a day or time in the escape syntax that every JDBC library translates."""
+    if isinstance(value, date):
+        return f"{{{'ts' if isinstance(value, datetime) else 'd'} '{value}'}}"
+    return str(value)

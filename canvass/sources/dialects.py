@@ -1,5 +1,6 @@
 """The differences in SQL between the outside databases that tables can be synced with."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DecimalType
@@ -27,6 +28,9 @@ class Dialect:
     timestamp: str = "TIMESTAMP"
     quote_mark: str = '"'
     change_type: str = "ALTER COLUMN {column} TYPE {type}"
+    rename: str = "ALTER TABLE {old} RENAME TO {new}"
+    # Each definition statement commits at once, but one statement can rename several tables.
+    commits_definitions: bool = False
     # Distribution and sort keys take the place of indexes.
     distributed: bool = False
     # Spark binds null text as a large object, which this database refuses for a VARCHAR.
@@ -41,6 +45,17 @@ class Dialect:
         """`table` or `schema.table`, quoted."""
         return ".".join(map(self.quote, table.split(".")))
 
+    def rename_statements(self, moves: Sequence[tuple[str, str]]) -> list[str]:
+        """Statements that, as one transaction, make all the `(old, new)` moves or none."""
+        name = self.table_name
+        if self.commits_definitions:
+            renames = (f"{name(old)} TO {name(new)}" for old, new in moves)
+            return ["RENAME TABLE " + ", ".join(renames)]
+        return [
+            self.rename.format(old=name(old), new=self.quote(new.rpartition(".")[2]))
+            for old, new in moves
+        ]
+
     def text_type(self, width: int) -> str:
         """The narrowest text type that holds `width` bytes."""
         return f"VARCHAR({width})" if width <= self.longest_varchar else self.long_text
@@ -68,6 +83,7 @@ DIALECTS = {
         timestamp="DATETIME(6)",
         quote_mark="`",
         change_type="MODIFY COLUMN {column} {type}",
+        commits_definitions=True,
     ),
     "derby": Dialect(
         ("42X05", "42Y07"),
@@ -75,6 +91,7 @@ DIALECTS = {
         "CLOB",
         "BLOB",
         change_type="ALTER COLUMN {column} SET DATA TYPE {type}",
+        rename="RENAME TABLE {old} TO {new}",
         stages_long_text=True,
     ),
 }

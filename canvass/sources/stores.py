@@ -22,13 +22,15 @@ class Layout:
     """How a table is stored: rows of one `distkey` value together, ordered by `sortkey`.
 
     The values are hashed into `buckets`. A crowded value is written by several tasks, to several
-    files, unless `one_file_per_key` is set. Layouts with the same two keys count as equal.
+    files, unless `one_file_per_key` is set. With several `ranges`, the table is first partitioned
+    by the key, so that a change rewrites only its range. Layouts with the same keys count as equal.
     """
 
     distkey: str | None = None
     sortkey: str | None = None
     buckets: int = field(default=_FEWEST_BUCKETS, compare=False)
     one_file_per_key: bool = field(default=False, compare=False)
+    ranges: int = field(default=1, compare=False)
 
 
 def buckets_for(rows: int) -> int:
@@ -87,8 +89,19 @@ class Store(Source):
         """Add the rows whose key exceeds the table's largest, or all if it has none."""
 
     @abstractmethod
-    def upsert(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
-        """Add the rows, in place of all stored rows that have one of their keys."""
+    def append(self, table: str, rows: DataFrame, widths: Mapping[str, int] | None = None) -> None:
+        """Add rows to a table, creating it with the given text widths if it is missing."""
+
+    @abstractmethod
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str,
+        layout: Layout = Layout(),
+        removed: DataFrame | None = None,
+    ) -> None:
+        """Add the rows, in place of all stored rows with one of their keys or a `removed` key."""
 
 
 class Frames(Source):

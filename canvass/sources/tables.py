@@ -39,6 +39,9 @@ SCHEMAS = {
         "created_at timestamp_ntz"
     ),
     "user_feed": f"seq bigint, kind string, received_at timestamp_ntz, {_USER_COLUMNS}",
+    "user_deletes": (
+        "seq bigint, received_at timestamp_ntz, user_id bigint, deleted_at timestamp_ntz"
+    ),
     "dmarc_files": "path string, modified_at timestamp_ntz, body string",
     "dmarc_archives": "path string, modified_at timestamp_ntz, content binary",
 }

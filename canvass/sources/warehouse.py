@@ -1,8 +1,8 @@
-"""Parquet tables in the Spark catalog.
+"""File tables in the Spark catalog: Parquet unless they already exist in another format.
 
 A table is never rewritten in place. Its new rows go to a fresh folder, and only then is the catalog
-entry pointed at it: a failed load changes nothing, and running queries keep their files. Folders
-that a table has left behind are not deleted here; `unused_folders` lists them.
+entry, or that of each changed partition, pointed at it: a failed load changes nothing, and running
+queries keep their files. `unused_folders` lists the folders that a table has left behind.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from canvass.session import new_folder
 from canvass.sources import filesystem
@@ -31,23 +32,56 @@ from canvass.sources.stores import (
 # Table property that holds, while an append is under way, the key above which it adds rows.
 _APPENDING_ABOVE = "canvass.appendingAbove"
 
+# Table property that holds, while partitions are being repointed, the folder of their new rows.
+_REPOINTING_TO = "canvass.repointingTo"
+
+# The partition column of a table that is laid out in key ranges, and the property with its formula.
+_RANGE_COLUMN = "_key_range"
+_RANGE_FORMULA = "canvass.keyRange"
+
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Spark reads a VARCHAR column as a string, and keeps its declared type under this metadata key.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 
 @dataclass(frozen=True)
 class Definition:
-    """A table as the catalog declares it: `(name, type)` columns, text widths and layout."""
+    """A table as the catalog declares it: `(name, type)` columns, text widths and storage.
+
+    It is partitioned either by some of its columns or, with a `key_range` formula, by one more.
+    """
 
     columns: tuple[tuple[str, str], ...]
     widths: Mapping[str, int]
-    layout: Layout
+    layout: Layout = Layout()
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    partitions: tuple[str, ...] = ()
+    key_range: str | None = None
+
+    @property
+    def is_hand_made(self) -> bool:
+        """Whether someone else chose its format or partitions, which syncs then leave alone."""
+        return self.file_format != "parquet" or bool(self.partitions and not self.key_range)
+
+    def columns_sql(self) -> dict[str, str]:
+        """The declaration of each column, by name."""
+        types = dict(self.columns) | {name: f"varchar({n})" for name, n in self.widths.items()}
+        types |= {_RANGE_COLUMN: "bigint"} if self.key_range else {}
+        return {name: f"{quoted(name)} {kind}" for name, kind in types.items()}
 
     def as_sql(self) -> str:
         """The part of CREATE TABLE between the name and the location."""
-        bounded = {name: f"varchar({width})" for name, width in self.widths.items()}
-        columns = (f"{quoted(name)} {bounded.get(name, kind)}" for name, kind in self.columns)
-        sql = f"({', '.join(columns)}) USING parquet"
+        sql = f"({', '.join(self.columns_sql().values())}) USING {self.file_format}"
+        if self.options:
+            options = (f"{_text(name)} = {_text(value)}" for name, value in self.options.items())
+            sql += f" OPTIONS ({', '.join(options)})"
+        if self.partitions:
+            sql += f" PARTITIONED BY ({', '.join(map(quoted, self.partitions))})"
+        if self.key_range:
+            sql += f" TBLPROPERTIES ({_text(_RANGE_FORMULA)} = {_text(self.key_range)})"
         if self.layout.distkey:
             sql += f" CLUSTERED BY ({quoted(self.layout.distkey)})"
             if self.layout.sortkey:
@@ -55,6 +89,25 @@ class Definition:
             sql += f" INTO {self.layout.buckets} BUCKETS"
         return sql
 
+    def laid_out(self, layout: Layout, rows: DataFrame) -> Definition:
+        """The same definition in another layout, with key ranges that divide the rows evenly.
+
+        Whole numbers are cut into spans, which keeps recent ids together; other keys are hashed.
+        """
+        if layout.ranges == 1 or not layout.distkey:
+            return replace(self, layout=layout, partitions=(), key_range=None)
+        key = quoted(layout.distkey)
+        formula = f"pmod(xxhash64({key}), {layout.ranges})"
+        if isinstance(rows.select(key).schema[0].dataType, IntegralType):
+            low, high = rows.agg(F.min(key), F.max(key)).first()
+            if low is not None:
+                formula = f"{key} DIV {min((high - low) // layout.ranges + 1, 2**62)}"
+        return replace(self, layout=layout, partitions=(_RANGE_COLUMN,), key_range=formula)
+
+    def with_range(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's key range column, if it has one."""
+        return rows.withColumn(_RANGE_COLUMN, F.expr(self.key_range)) if self.key_range else rows
+
     def widened_for(self, rows: DataFrame) -> Definition:
         """The same definition with its text widths raised to fit the rows."""
         needed = text_widths(rows, self.widths)
@@ -67,8 +120,10 @@ class Definition:
     def arrange(self, rows: DataFrame, fallback: Layout = Layout()) -> DataFrame:
         """Put rows in the table's layout, or in `fallback` if it declares none.
 
-        Each bucket's rows are brought together, so that no task writes a file for every bucket.
+        The rows of each partition and bucket are brought together, so that no task writes a file
+        for every one of them.
         """
+        rows, partitions = self.with_range(rows), [F.col(quoted(name)) for name in self.partitions]
         layout = fallback if self.layout == Layout() else self.layout
         if layout.distkey:
             key = F.col(quoted(layout.distkey))
@@ -79,8 +134,12 @@ class Definition:
                 rows = rows.repartitionById(layout.buckets, F.pmod(spread, layout.buckets))
             else:
                 bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), layout.buckets))
-                rows = bucketed.hint("rebalance", "_bucket").drop("_bucket")
-        return rows.sortWithinPartitions(quoted(layout.sortkey)) if layout.sortkey else rows
+                rows = bucketed.hint("rebalance", *partitions, "_bucket").drop("_bucket")
+        elif partitions:
+            rows = rows.hint("rebalance", *partitions)
+        if layout.sortkey:
+            rows = rows.sortWithinPartitions(*partitions, quoted(layout.sortkey))
+        return rows
 
 
 class Warehouse(Store):
@@ -92,6 +151,7 @@ class Warehouse(Store):
 
     def __init__(self, spark: SparkSession, schema: str | None = None):
         self.spark = spark
+        self._own = filesystem.OwnFolders(spark)
         self.schema = schema or f"canvass_{uuid.uuid4().hex}"
         location = "" if schema else f" LOCATION {_text(new_folder(spark, 'schema'))}"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)}{location}")
@@ -102,6 +162,8 @@ class Warehouse(Store):
 
     def exists(self, table: str) -> bool:
         if self.spark.catalog.tableExists(self.full_name(table)):
+            if self.spark.catalog.tableExists(self.full_name(_successor(table))):
+                self._repoint_partitions(table)
             return True
         stopped_in_swap = self.spark.catalog.tableExists(self.full_name(_retired(table)))
         if stopped_in_swap:
@@ -109,18 +171,15 @@ class Warehouse(Store):
         return stopped_in_swap
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.full_name(table))
+        return self.spark.table(self.full_name(table)).drop(_RANGE_COLUMN)
 
     def definition(self, table: str) -> Definition:
         """How an existing table is declared."""
         stored, details = self.read(table), self._details(table)
-        if (
-            details.get("provider", "").lower() != "parquet"
-            or details.get("partition_columns")
-            or len(details.get("bucket_columns", [])) > 1
-        ):
+        file_format = details.get("provider", "").lower()
+        if file_format not in _FILE_FORMATS or len(details.get("bucket_columns", [])) > 1:
             raise ValueError(
-                f"{table} can only be replaced: it is not unpartitioned Parquet with one bucket key"
+                f"{table} can only be replaced: it is not a file table with at most one bucket key"
             )
         widths = {
             field.name: int(match[1])
@@ -129,13 +188,31 @@ class Warehouse(Store):
         }
         keys = details.get("bucket_columns", [])[:1] + details.get("sort_columns", [])[:1]
         layout = Layout(*keys, buckets=details["num_buckets"]) if keys else Layout()
-        return Definition(tuple(stored.dtypes), widths, layout)
+        return Definition(
+            tuple(stored.dtypes),
+            widths,
+            layout,
+            file_format,
+            details.get("storage_properties", {}),
+            tuple(details.get("partition_columns", ())),
+            details.get("table_properties", {}).get(_RANGE_FORMULA),
+        )
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of earlier and failed loads, which may be expired while no load runs."""
-        current = self._details(table)["location"].rpartition("/")[2]
-        versions = filesystem.matching(self.spark, f"{self._versions_folder(table)}/*")
-        return [folder for folder in versions if not folder.endswith(current)]
+        details, home = self._details(table), self._home_folder(table)
+        in_use = [details["location"] + "/"]
+        if details.get("partition_columns"):
+            in_use += self.read(table).inputFiles()
+        folders = filesystem.matching(self.spark, f"{home}{{,.versions/*}}")
+        names = {folder: f"/{folder.rpartition('/')[2]}/" for folder in folders}
+        return [folder for folder in folders if not any(names[folder] in path for path in in_use)]
+
+    def discard_own_versions(self, table: str) -> list[str]:
+        """Remove the unused folders that this object wrote, and return those that remain."""
+        for folder in self.unused_folders(table):
+            self._own.discard(f"{self._home_folder(table)}.versions/{folder.rpartition('/')[2]}")
+        return self.unused_folders(table)
 
     def save(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Replace a table with the rows, and return it as stored."""
@@ -150,12 +227,11 @@ class Warehouse(Store):
         widths: Mapping[str, int] | None = None,
     ) -> None:
         """Create the table anew from the rows, with the text columns in `widths` bounded."""
-        new = Definition(tuple(rows.dtypes), widths or {}, layout)
+        new = Definition(tuple(rows.dtypes), widths or {}).laid_out(layout, rows)
         self._load(table, new.arrange(rows), new)
         self._swap_in(table)
 
     def append(self, table: str, rows: DataFrame, widths: Mapping[str, int] | None = None) -> None:
-        """Add rows to a table, creating it with the given text widths if it is missing."""
         if self.exists(table):
             self._insert(table, self.definition(table).arrange(self._lined_up(table, rows)))
         else:
@@ -164,7 +240,7 @@ class Warehouse(Store):
     def refill(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         old, rows = self.definition(table), self._lined_up(table, rows)
         new = old.widened_for(rows)
-        self._publish(table, self._load(table, new.arrange(rows, layout), new), new != old)
+        self._publish(table, self._load(table, new.arrange(rows, layout), new), old, new)
 
     def append_new(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
         """Add the rows above the largest key as new files.
@@ -184,41 +260,110 @@ class Warehouse(Store):
             rows = rows_above(rows, key, floor).exceptAll(rows_above(stored, key, floor))
 
         new = old.retyped_for(stored, rows)
-        if new != old:
-            # A wider column needs a new definition, and with it new files.
+        if new.columns != old.columns:
+            # A wider kind of number needs new files.
             self._load(table, new.arrange(stored.union(rows), layout), new)
             self._swap_in(table)
             return
+        self._widen(table, old, new)
         setting = _text(_APPENDING_ABOVE)
         self._alter(table, f"SET TBLPROPERTIES ({setting} = {_text(json.dumps(floor))})")
         self._insert(table, old.arrange(rows, layout))
         self._alter(table, f"UNSET TBLPROPERTIES ({setting})")
 
-    def upsert(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
-        """Write the merged table to a new folder, widening numbers and text where needed.
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str,
+        layout: Layout = Layout(),
+        removed: DataFrame | None = None,
+    ) -> None:
+        """Write what changes to a new folder, widening numbers and text where needed.
 
-        A table that is already distributed by the key is merged bucket by bucket, and only the new
-        rows are shuffled.
+        Of a partitioned table, only the partitions that gain or lose a row are rewritten. A table
+        is cut into key ranges once `layout` asks for several, so only small ones are rewritten
+        whole. Those distributed by the key are merged bucket by bucket, without being shuffled.
         """
         old, stored, rows = self.definition(table), self.read(table), self._lined_up(table, rows)
         new = old.retyped_for(stored, rows)
-        if layout.distkey and layout != old.layout:
-            new = replace(new, layout=layout)
-        if (new.columns, new.layout) == (old.columns, old.layout) and old.layout.distkey == key:
-            kept = stored.join(rows.hint("merge"), key, "left_anti")
+        outgrown = layout.ranges > 1 and not old.partitions
+        if layout.distkey and not old.is_hand_made and (layout != old.layout or outgrown):
+            new = new.laid_out(layout, stored.union(rows))
+        outgoing = rows.select(quoted(key))
+        if removed is not None:
+            outgoing = outgoing.union(removed)
+
+        same_storage = replace(new, widths=old.widths) == old
+        if same_storage and old.partitions:
+            self._widen(table, old, new)
+            self._rewrite_partitions(table, new, rows, outgoing)
+            return
+        if same_storage and old.layout.distkey == key:
+            kept = stored.join(outgoing.hint("merge"), key, "left_anti")
             merged = new.arrange(rows).unionByName(kept)
         else:
-            merged = new.arrange(rows.unionByName(stored.join(rows, key, "left_anti")), layout)
-        self._publish(table, self._load(table, merged, new), new != old)
+            merged = new.arrange(rows.unionByName(stored.join(outgoing, key, "left_anti")), layout)
+        self._publish(table, self._load(table, merged, new), old, new)
+
+    def _rewrite_partitions(
+        self, table: str, definition: Definition, rows: DataFrame, outgoing: DataFrame
+    ) -> None:
+        """Merge into just the partitions that get `rows` or hold one of the `outgoing` keys."""
+        [key], stored = outgoing.columns, self.spark.table(self.full_name(table))
+        if definition.key_range and definition.layout.distkey == key:
+            losing = definition.with_range(outgoing)
+        else:
+            losing = stored.join(outgoing, key, "left_semi")
+        values = [F.expr(f"nullif(string({quoted(name)}), '')") for name in definition.partitions]
+        label = F.to_json(F.array(*values))
+        # One row per partition, as the catalog itself holds.
+        labels = losing.select(label).union(definition.with_range(rows).select(label)).distinct()
+        touched = [text for (text,) in labels.collect()]
+        if not touched:
+            return
+        kept = stored.where(label.isin(touched)).join(outgoing, key, "left_anti")
+        merged = definition.arrange(rows.unionByName(kept.drop(_RANGE_COLUMN)))
+        folder = self._load(table, merged, definition)
+        # A partition that lost all its rows gets an empty folder.
+        specs = (_partition_sql(zip(definition.partitions, json.loads(text))) for text in touched)
+        self._alter(_successor(table), f"ADD IF NOT EXISTS {' '.join(specs)}")
+        self._alter(table, f"SET TBLPROPERTIES ({_text(_REPOINTING_TO)} = {_text(folder)})")
+        self._repoint_partitions(table)
+
+    def _repoint_partitions(self, table: str) -> None:
+        """Hand a complete successor's partitions to the table; after a stop, `exists` goes on."""
+        folder = self._details(table).get("table_properties", {}).get(_REPOINTING_TO)
+        if folder is None:
+            return
+        successor = self.full_name(_successor(table))
+        for (path,) in self.spark.sql(f"SHOW PARTITIONS {successor}").collect():
+            spec = _partition_sql(map(unquote, part.split("=")) for part in path.split("/"))
+            location = _text(f"{folder}/{path}")
+            self._alter(table, f"ADD IF NOT EXISTS {spec} LOCATION {location}")
+            self._alter(table, f"{spec} SET LOCATION {location}")
+        self._alter(table, f"UNSET TBLPROPERTIES ({_text(_REPOINTING_TO)})")
+        self.spark.sql(f"DROP TABLE {successor}")
+
+    def _widen(self, table: str, old: Definition, new: Definition) -> None:
+        """Declare wider text columns over the same files, for which Spark has no SQL."""
+        if new.widths != old.widths:
+            state = self.spark._jsparkSession.sessionState()
+            columns = [sql for name, sql in new.columns_sql().items() if name not in new.partitions]
+            state.catalog().alterTableDataSchema(
+                state.sqlParser().parseTableIdentifier(self.full_name(table)),
+                state.sqlParser().parseTableSchema(", ".join(columns)),
+            )
+            self.spark.catalog.refreshTable(self.full_name(table))
 
     def _schema_and_name(self, table: str) -> tuple[str, str]:
         schema, _, name = table.rpartition(".")
         return schema or self.schema, name
 
-    def _versions_folder(self, table: str) -> str:
+    def _home_folder(self, table: str) -> str:
         schema, name = self._schema_and_name(table)
         schema_folder = unquote(self.spark.catalog.getDatabase(quoted(schema)).locationUri)
-        return f"{schema_folder}/{name}.versions"
+        return f"{schema_folder}/{name}"
 
     def _lined_up(self, table: str, rows: DataFrame) -> DataFrame:
         return in_column_order(rows, self.read(table).columns, table)
@@ -235,7 +380,8 @@ class Warehouse(Store):
 
     def _load(self, table: str, rows: DataFrame, definition: Definition) -> str:
         """Fill the table's successor in a fresh folder, and return the folder."""
-        folder = f"{self._versions_folder(table)}/{uuid.uuid4().hex}"
+        folder = f"{self._home_folder(table)}.versions/{uuid.uuid4().hex}"
+        self._own.add(folder)
         self._declare_successor(table, definition.as_sql(), folder)
         self._insert(_successor(table), rows)
         return folder
@@ -243,8 +389,8 @@ class Warehouse(Store):
     def _insert(self, table: str, rows: DataFrame) -> None:
         rows.write.insertInto(self.full_name(table))
 
-    def _publish(self, table: str, folder: str, redefined: bool) -> None:
-        if redefined:
+    def _publish(self, table: str, folder: str, old: Definition, new: Definition) -> None:
+        if new != old or new.partitions:
             self._swap_in(table)
         else:
             self._alter(table, f"SET LOCATION {_text(folder)}")
@@ -276,6 +422,15 @@ def _retired(table: str) -> str:
     return f"{table}__retired"
 
 
+def _partition_sql(values: Iterable[Iterable[str | None]]) -> str:
+    """The PARTITION clause for pairs of a column and its value as text."""
+    terms = (
+        f"{quoted(name)} = {'NULL' if value in (None, _NULL_PARTITION) else _text(value)}"
+        for name, value in values
+    )
+    return f"PARTITION ({', '.join(terms)})"
+
+
 def _text(value: str) -> str:
     """A SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

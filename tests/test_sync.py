@@ -1,21 +1,24 @@
 """Every kind of sync, into the warehouse and into an embedded database."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from canvass.plans.replication import jobs
+from canvass.plans.replication import erasure, jobs
 from canvass.plans.replication.config import SyncSpec, read_config
 from canvass.plans.replication.reserved import rename_reserved
-from canvass.plans.replication.sync import Outcome, RepeatedKeyError, Replicator
+from canvass.plans.replication.sync import RANGE_ROWS_SETTING, Outcome, RepeatedKeyError, Replicator
 from canvass.sources.database import Database
 from canvass.sources.dialects import DIALECTS
 from canvass.sources.stores import Frames, Layout, buckets_for, rows_from, small_table
 from canvass.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.folders import settings
 from tests.support.plans import executed_plan
 
 LAYOUT = {"distkey": "id", "sortkey": "updated_at"}
@@ -172,19 +175,120 @@ def test_widening_a_hand_made_managed_table_loses_no_rows(spark, warehouse, spec
     assert_holds(warehouse, rows)
 
 
+def hand_made(warehouse, storage, rows, tag_type="string"):
+    name, spark = warehouse.full_name("people"), warehouse.spark
+    columns = f"id bigint, tag_col {tag_type}, updated_at timestamp_ntz"
+    spark.sql(f"CREATE TABLE {name} ({columns}) {storage}")
+    rename_reserved(people(spark, rows)).select(spark.table(name).columns).write.insertInto(name)
+
+
+def files_of(warehouse):
+    return set(warehouse.read("people").inputFiles())
+
+
+def test_a_table_with_several_bucket_keys_is_refused(warehouse):
+    hand_made(warehouse, "USING parquet CLUSTERED BY (id, tag_col) INTO 2 BUCKETS", [])
+    with pytest.raises(ValueError, match="can only be replaced"):
+        sync(warehouse, [(1, "a", 1)], TRUNCATE)
+
+
+@pytest.mark.parametrize("spec", [UPSERT, APPEND, TRUNCATE], ids=lambda spec: spec.type)
 @pytest.mark.parametrize(
     "storage",
     [
-        "USING orc",
-        "USING parquet PARTITIONED BY (id)",
-        "USING parquet CLUSTERED BY (id, tag_col) INTO 2 BUCKETS",
+        "USING orc OPTIONS (compression 'zlib')",
+        "USING parquet PARTITIONED BY (tag_col, updated_at)",
     ],
 )
-def test_a_table_stored_in_another_way_is_refused(spark, warehouse, storage):
-    columns = "id bigint, tag_col string, updated_at timestamp_ntz"
-    spark.sql(f"CREATE TABLE {warehouse.full_name('people')} ({columns}) {storage}")
-    with pytest.raises(ValueError, match="can only be replaced"):
-        sync(warehouse, [(1, "a", 1)], TRUNCATE)
+def test_a_hand_made_table_keeps_its_format_and_partitions(warehouse, storage, spec):
+    hand_made(warehouse, storage, [(1, "a", 1)])
+    declared = warehouse.definition("people")
+    rows = [(1, "a", 1), (2, "it's 100% a/b=c", 2), (3, None, 2)]
+    sync(warehouse, rows, spec)
+    assert_holds(warehouse, rows)
+    assert warehouse.definition("people") == declared
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_rows(warehouse):
+    stored = [(1, "calm", 1), (2, "emptied", 1), (3, None, 1), (4, None, 2)]
+    hand_made(warehouse, "USING parquet PARTITIONED BY (tag_col)", stored)
+    before, rows = files_of(warehouse), [(1, "calm", 1), (2, "new", 3), (3, None, 1), (4, "new", 3)]
+    sync(warehouse, rows, UPSERT)
+    assert_holds(warehouse, rows)
+    assert files_of(warehouse) & before == {file for file in before if "calm" in file}
+    assert warehouse.unused_folders("people") == []
+
+
+def test_a_large_table_is_cut_into_key_ranges_and_a_change_rewrites_only_its_own(spark, warehouse):
+    rows = [(number, "a", 1) for number in range(99)] + [(99, "a", 2)]
+    seed(warehouse, rows[:-1])
+    with settings(spark, {RANGE_ROWS_SETTING: "20"}):
+        sync(warehouse, rows, UPSERT)
+        before, rows[90] = files_of(warehouse), (90, "changed", 3)
+        sync(warehouse, rows, UPSERT)
+    assert_holds(warehouse, rows)
+    assert warehouse.read("people").columns == ["id", "tag_col", "updated_at"]
+    replaced = before - files_of(warehouse)
+    assert replaced and replaced == {file for file in before if "_key_range=4" in file}
+
+
+@pytest.mark.parametrize("changes_made", [1, 2, 4, 7])
+def test_a_partitioned_upsert_that_stopped_ends_the_same(warehouse, monkeypatch, changes_made):
+    hand_made(warehouse, "USING parquet PARTITIONED BY (tag_col)", [(1, "old", 1), (2, "old", 2)])
+    rows, alter, changes = [(1, "moved", 3), (2, "old", 2)], Warehouse._alter, []
+
+    def stop_in_time(*arguments):
+        changes.append(alter(*arguments))
+        if len(changes) == changes_made:
+            raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Warehouse, "_alter", stop_in_time)
+        sync(warehouse, rows, UPSERT)
+    sync(warehouse, rows, UPSERT)
+    assert_holds(warehouse, rows)
+
+
+@pytest.mark.parametrize(("spec", "partitions"), [(APPEND, ""), (UPSERT, "PARTITIONED BY (id)")])
+def test_widening_a_text_column_rewrites_nothing(warehouse, spec, partitions):
+    hand_made(warehouse, f"USING parquet {partitions}", [(1, "a", 1)], tag_type="varchar(1)")
+    before = files_of(warehouse)
+    sync(warehouse, [(2, "longer", 2)], spec)
+    assert_holds(warehouse, [(1, "a", 1), (2, "longer", 2)])
+    assert before < files_of(warehouse) and warehouse.definition("people").widths == {"tag_col": 6}
+
+
+def test_marks_remove_the_rows_that_were_not_edited_since(spark, store):
+    def sync_with(rows, marks):
+        marked = people(spark, [(number, "", day) for number, day in marks])
+        source = Frames({"people": people(spark, rows), "marks": marked})
+        spec = replace(UPSERT, deletes="marks", deleted_at="updated_at")
+        result = Replicator(spark, source, store).sync(spec)
+        return result.rows_applied, result.rows_removed
+
+    rows = [(1, "stays", 5), (2, "same instant", 2), (3, "no time", None), (4, "restored", 1)]
+    assert sync_with([*rows, (9, "never copied", 1)], [(9, 1)]) == (4, 0)
+    rows[3:] = [(4, "restored", 7), (5, "came and went", 6)]
+    marks = [(1, 4), (2, 1), (2, 2), (2, 2), (3, 1), (4, 6), (5, 8), (None, 9), (77, 9)]
+    assert sync_with(rows, marks) == (2, 2)
+    assert sync_with(rows, marks) == (0, 0)
+    assert_holds(store, [(1, "stays", 5), (4, "restored", 7)])
+    assert sync_with(rows, [*marks, (1, 5)]) == (0, 1)
+    assert_holds(store, [(4, "restored", 7)])
+
+
+def test_a_purge_removes_rows_clears_references_and_accounts_for_old_versions(spark, warehouse):
+    actions = [(1, 2), (1, None), (2, 1), (2, 2), (2, 2), (None, 1)]
+    rows = small_table(spark, actions, "user_id bigint, referrer bigint")
+    Warehouse(spark, warehouse.schema).replace("actions", rows)
+    warehouse.replace("actions", rows)
+    from_another_run = warehouse.unused_folders("actions")
+    accounts = small_table(spark, [(1,)], "user_id bigint")
+    copies = [erasure.PersonalData("actions", references=["referrer"])]
+    for counts in [(2, 2), (0, 0)]:
+        report = erasure.purge(warehouse, accounts, copies)
+        assert tuples(report) == [("actions", *counts, from_another_run)]
+        assert_same_rows(warehouse.read("actions"), [(2, None), (2, 2), (2, 2), (None, None)])
 
 
 def test_an_upsert_widens_numbers_and_lays_the_table_out(spark, warehouse):
@@ -312,6 +416,75 @@ def test_a_database_as_the_source_filters_and_checks_by_itself(spark, url, datab
         Replicator(spark, database, warehouse).sync(UPSERT)
 
 
+@pytest.mark.parametrize("columns", [["id", "updated_at"], ["updated_at", "tag"], ["tag"]])
+def test_a_table_without_a_varying_number_is_still_read_in_parts(spark, database, columns):
+    rows = people(spark, [(7, "x" * day, day) for day in range(1, 10)] + [(7, None, None)])
+    database.replace("people", rows.select(columns))
+    assert_same_rows(database.read("people"), rows.select(columns))
+    assert database.read("people").selectExpr("spark_partition_id()").distinct().count() == 3
+
+
+def test_reads_are_divided_by_the_split_column(spark, url, database):
+    seed(database, [(1, "a", 9), (2, "b", 1)])
+    by_time = Database(spark, url, connections=2, split_column="updated_at").read("people")
+    assert tuples(by_time.selectExpr("spark_partition_id()", "id")) == [(0, 2), (1, 1)]
+
+
+def test_many_rows_are_sent_in_waves_of_small_parts(database, monkeypatch):
+    rows, send, waves = [(number, "a", 1) for number in range(36)], Database._send, []
+
+    def note_wave(self, parts, table):
+        waves.append(parts.count())
+        send(self, parts, table)
+
+    monkeypatch.setattr("canvass.sources.database._ROWS_PER_PART", 5)
+    monkeypatch.setattr(Database, "_send", note_wave)
+    seed(database, rows)
+    assert len(waves) >= 3 and max(waves) <= 15
+    assert_holds(database, rows)
+
+
+def test_a_failed_replace_keeps_the_table_even_if_definitions_commit_at_once(database, monkeypatch):
+    seed(database, [(1, "old", 1)])
+    execute = Database.execute
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        patch.setattr(Database, "execute", lambda self, *many: [execute(self, one) for one in many])
+        patch.setattr(Database, "_copy_statement", lambda *_: "a copy that fails")
+        seed(database, [(2, "new", 2)])
+    assert_holds(database, [(1, "old", 1)])
+    seed(database, [(2, "new", 2)])
+    assert_holds(database, [(2, "new", 2)])
+    moves = [("s.a", "s.b"), ("s.c", "s.a")]
+    assert DIALECTS["mysql"].rename_statements(moves) == [
+        "RENAME TABLE `s`.`a` TO `s`.`b`, `s`.`c` TO `s`.`a`"
+    ]
+
+
+def test_each_side_has_its_own_login_and_a_refused_one_stops_the_run(spark, tmp_path, monkeypatch):
+    # The users and passwords are made up for the test.
+    logins = {user: {"user": user, "password": f"made-up-{user}"} for user in ("ann", "bo")}
+    urls = {user: f"jdbc:derby:memory:{tmp_path}/{user}" for user in logins}
+    for user, login in logins.items():
+        creation = f"CALL SYSCS_UTIL.SYSCS_CREATE_USER('{user}', '{login['password']}')"
+        Database(spark, f"{urls[user]};create=true", login).execute(creation)
+        with pytest.raises(Exception, match="shutdown"):
+            Database(spark, f"{urls[user]};shutdown=true", login)
+    origin, copy = (Database(spark, urls[user], login) for user, login in logins.items())
+    seed(origin, [(1, "a", 1)])
+    monkeypatch.setenv("CRM_USER", "ann")
+    monkeypatch.setenv("CRM_PASSWORD", logins["ann"]["password"])
+    options = {"destination": urls["bo"], "config": [UPSERT], "source_login": "CRM"}
+    run = partial(jobs.replicate_tables, spark, urls["ann"], connections=2, **options)
+
+    with pytest.raises(Exception, match="authentication failure"):
+        run(destination_login="CRM")
+    assert not copy.exists("people")
+    run(destination_login=logins["bo"])
+    sync(copy, [(2, "b", 2)], APPEND)
+    run(destination_login=logins["bo"], reverse=True)
+    assert_holds(origin, [(1, "a", 1), (2, "b", 2)])
+
+
 def test_an_unsupported_database_is_refused_without_showing_its_url(spark):
     # The password is made up for the test.
     with pytest.raises(ValueError, match="Unsupported kind of database 'sqlserver'") as error:
@@ -367,7 +540,8 @@ def test_config_entries_are_read_from_text_and_checked():
     assert [spec.distinct_check for spec in specs] == [True] * 5 + [False] * 2
     assert specs[0].key == "id"
     assert read_config([{**entry, "primary_key": "code"}])[0].key == "code"
-    for fault in ({"type": "merge"}, {"distkey": None}, {"type": "incremental"}):
+    faults = [{"type": "merge"}, {"distkey": None}, {"type": "incremental"}, {"deletes": "marks"}]
+    for fault in faults + [{"distinct_check": flag} for flag in (1, "yes", "ture")]:
         with pytest.raises(ValueError):
             read_config([{**entry, **fault}])
 
