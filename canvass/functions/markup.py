@@ -4,15 +4,16 @@ Spark's `from_xml` cannot decide which files to quarantine: it accepts anything
 element and finds no fields in a document with a namespace prefix. These functions only turn text
 into a tree; all typing, filtering and aggregation stays in Spark SQL.
 
-A document may start with a byte-order mark and white space, namespaces are ignored, and anything
-that is not well-formed gives null.
+A document may start with a byte-order mark and white space, namespace prefixes are ignored whether
+or not they are declared, and anything that is not well-formed gives null.
 """
 
 import json
 import sys
 from collections import Counter
 from collections.abc import Callable
-from xml.etree.ElementTree import Element, ParseError, fromstring
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, fromstring
+from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WHITE_SPACE = " \t\r\n"
 PREAMBLE = "\N{BYTE ORDER MARK}" + WHITE_SPACE
 TEXT_KEY = "#text"
+JSON_FIELDS = "root_name string, json_text string"
 
 
 def parse_xml(text: str | Column, schema: str) -> Column:
@@ -47,8 +49,13 @@ def xml_to_json(text: str | Column) -> Column:
     children in one array per name. The shape is the same for one child as for many, so a single
     schema reads all documents back.
     """
-    result = StructType.fromDDL("root_name string, json_text string")
-    return _per_document(lambda root: (_name(root), _render_json(root)), result, text)
+    return _per_document(_json_fields, StructType.fromDDL(JSON_FIELDS), text)
+
+
+def json_of(document: str) -> dict[str, str]:
+    """The fields of `xml_to_json` for a text that a task already holds; none if it is not XML."""
+    root = _root(document)
+    return {} if root is None else _json_fields(root)
 
 
 def element_counts(text: str | Column) -> Column:
@@ -70,10 +77,30 @@ def _per_document(
 
 
 def _root(document: str | None) -> Element | None:
+    document = (document or "").lstrip(PREAMBLE)
     try:
-        return fromstring((document or "").lstrip(PREAMBLE))
+        return fromstring(document)
     except ParseError:
+        return _root_without_namespaces(document)
+
+
+def _root_without_namespaces(document: str) -> Element | None:
+    """A slower parse by the rules of XML alone, under which a prefix needs no declaration."""
+    tree, parser = TreeBuilder(), ParserCreate()
+    parser.StartElementHandler = lambda tag, values: tree.start(tag.rpartition(":")[2], values)
+    parser.EndElementHandler = lambda tag: tree.end(tag.rpartition(":")[2])
+    parser.CharacterDataHandler = tree.data
+    undefined_entities = []
+    parser.SkippedEntityHandler = lambda name, _: undefined_entities.append(name)
+    try:
+        parser.Parse(document, True)
+    except ExpatError:
         return None
+    return None if undefined_entities else tree.close()
+
+
+def _json_fields(root: Element) -> dict[str, str]:
+    return {"root_name": _name(root), "json_text": _render_json(root)}
 
 
 def _name(element: Element) -> str:

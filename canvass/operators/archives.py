@@ -7,7 +7,7 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,11 +21,11 @@ from canvass.functions.text import utf8_text
 # Tasks carry these few functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Anyone can send an attachment. One that expands beyond this is reported as a bad archive.
-MAX_UNPACKED_BYTES = 1 << 30
+# No Spark value can be larger. An archive as a whole may expand to any size.
+MAX_ENTRY_BYTES = (1 << 31) - (1 << 20)
 
 _BATCH_BYTES = 32 << 20
-_ENTRY_SCHEMA = "path string, entry_no int, entry string, content binary"
+_ENTRY_SCHEMA = "path string, entry_no int, entry string, content binary, status string"
 
 # What the standard decoders raise on cut, corrupt, encrypted or unsupported input.
 _DAMAGE = (
@@ -46,52 +46,58 @@ def has_suffix(suffix: str) -> Column:
     return F.lower("path").endswith(suffix)
 
 
-def unpack(archives: DataFrame, max_bytes: int = MAX_UNPACKED_BYTES) -> DataFrame:
+def unpack(
+    archives: DataFrame,
+    derived: tuple[str, Callable[[str], dict]] | None = None,
+    max_entry_bytes: int = MAX_ENTRY_BYTES,
+) -> DataFrame:
     """Expand `(path, content)` rows: gzip if the path ends in '.gz', otherwise ZIP.
 
     Gives `path`, `entry_no`, `entry`, the unpacked `content`, its UTF-8 text as `body`, and a
-    `status` of 'ok' or 'bad_encoding'. An archive that cannot be unpacked completely gives only one
-    row, with entry_no 0 and status 'bad_archive'.
+    `status` of 'ok', 'bad_encoding' or, for an entry that no row could hold, 'too_large'. An
+    archive that cannot be unpacked completely gives only one row, with entry_no 0 and status
+    'bad_archive'. `derived` declares more columns, and the function that makes them from a text.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_ENTRY_SCHEMA))
+    more_columns, derive = derived or ("", lambda text: {})
+    declared = ", ".join(filter(None, [_ENTRY_SCHEMA, more_columns]))
+    schema = to_arrow_schema(StructType.fromDDL(declared))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
             for archive in batch.to_pylist():
-                for row in _entry_rows(archive["path"], archive["content"], max_bytes):
+                for row in _entry_rows(*archive.values(), max_entry_bytes, derive):
                     rows.append(row)
-                    size += len(row.get("content", b""))
+                    size += len(row.get("content") or b"")
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    status = (
-        F.when(F.isnull("content"), "bad_archive")
-        .when(F.isnull("body"), "bad_encoding")
-        .otherwise("ok")
-    )
-    return (
-        archives.select("path", "content")
-        .mapInArrow(expand, _ENTRY_SCHEMA)
-        .withColumn("body", utf8_text("content"))
-        .withColumn("status", status)
-    )
-
-
-def _entry_rows(path: str, packed: bytes, room: int) -> list[dict]:
-    rows = []
+    entries = archives.select("path", "content").mapInArrow(expand, declared)
+    return entries.withColumn("body", utf8_text("content"))
+
+
+def _entry_rows(path: str, packed: bytes, max_bytes: int, derive: Callable) -> Iterator[dict]:
+    """Check the whole archive in one pass that keeps nothing, then take one entry at a time."""
     try:
-        for entry_no, (name, stream) in enumerate(_open_entries(path, packed), start=1):
-            content = stream.read(room + 1)
-            room -= len(content)
-            if room < 0:
-                raise ValueError("archive expands beyond the size limit")
-            rows.append({"path": path, "entry_no": entry_no, "entry": name, "content": content})
+        sizes = [_drain(stream) for _, stream in _open_entries(path, packed)]
     except _DAMAGE:
-        return [{"path": path, "entry_no": 0}]
-    return rows
+        yield {"path": path, "entry_no": 0, "status": "bad_archive"}
+        return
+    for entry_no, (name, stream) in enumerate(_open_entries(path, packed), start=1):
+        row = {"path": path, "entry_no": entry_no, "entry": name, "status": "too_large"}
+        if sizes[entry_no - 1] <= max_bytes:
+            row["content"] = stream.read()
+            try:
+                row |= {"status": "ok", **derive(row["content"].decode())}
+            except UnicodeDecodeError:
+                row["status"] = "bad_encoding"
+        yield row
+
+
+def _drain(stream: io.BufferedIOBase) -> int:
+    return sum(map(len, iter(lambda: stream.read(1 << 20), b"")))
 
 
 def _open_entries(path: str, packed: bytes) -> Iterator[tuple[str | None, io.BufferedIOBase]]:

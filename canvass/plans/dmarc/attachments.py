@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.markup import xml_to_json
+from canvass.functions.markup import JSON_FIELDS, json_of
 from canvass.functions.numbers import total
 from canvass.functions.text import utf8_text
 from canvass.operators.archives import has_suffix, unpack
@@ -27,20 +27,17 @@ def convert(archives: DataFrame) -> DataFrame:
     """One row per entry with its `status`, size, digest, JSON if it is XML, and `content`."""
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.isnull("json"), "bad_xml")
+        .when(F.isnull("json_text"), "bad_xml")
         .otherwise("converted")
     )
-    return (
-        unpack(archives)
-        .withColumn("json", xml_to_json("body"))
-        .select(
-            *_LABELS,
-            status.alias("status"),
-            F.octet_length("content").cast("bigint").alias("size_bytes"),
-            F.sha2("content", 256).alias("sha256"),
-            "json.*",
-            "content",
-        )
+    return unpack(archives, (JSON_FIELDS, json_of)).select(
+        *_LABELS,
+        status.alias("status"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+        "root_name",
+        "json_text",
+        "content",
     )
 
 

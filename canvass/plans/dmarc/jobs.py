@@ -1,4 +1,4 @@
-"""DMARC jobs. The first three read a folder of raw files, the others the tables at `source`."""
+"""DMARC jobs. The first four read a folder of raw files, the others the tables at `source`."""
 
 from datetime import datetime, timedelta
 
@@ -9,8 +9,11 @@ from canvass.operators.archives import has_suffix, unpack
 from canvass.operators.skew import use_all_cores
 from canvass.plans.dmarc import attachments, compliance, documents, flat, reporting, reports
 from canvass.session import materialize
+from canvass.sources.addresses import DEFAULT_LOGIN, Login, open_database
 from canvass.sources.crm import Crm
-from canvass.sources.files import as_documents, export_folder, read_folder
+from canvass.sources.database import CONNECTIONS
+from canvass.sources.files import export_folder
+from canvass.sources.folders import as_documents, read_folder
 from canvass.sources.warehouse import Warehouse
 
 
@@ -22,6 +25,20 @@ def dmarc_ingest(
     return flat.load(files, Warehouse(spark, schema), table)
 
 
+def dmarc_ingest_to_database(
+    spark: SparkSession,
+    report_dir: str,
+    *,
+    url: str,
+    login: Login = DEFAULT_LOGIN,
+    table: str = "dmarc_reports",
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Append a folder of report files straight to the flat report table of an outside database."""
+    database = open_database(spark, url, login, connections=connections)
+    return flat.load(as_documents(read_folder(spark, report_dir)), database, table)
+
+
 def report_folder_scan(spark: SparkSession, report_dir: str) -> DataFrame:
     """List a nested folder of report files, with each one's size, line feeds and digest."""
     return documents.inventory(read_folder(spark, report_dir))

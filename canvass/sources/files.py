@@ -1,20 +1,15 @@
-"""Folders of whole files, and exports as CSV, JSON Lines and day-partitioned Parquet."""
+"""Exports as CSV, JSON Lines and day-partitioned Parquet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canvass.functions.text import utf8_text
-from canvass.functions.times import from_epoch_seconds
 from canvass.session import new_folder, shuffle_partitions
-from canvass.sources import filesystem
 from canvass.sources.stores import quoted
 
 # By default a file stream skips files that arrive with a time more than a week behind the others.
 ANY_FILE_AGE = "36500d"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 # RFC 4180 quoting, with nothing trimmed, so that any text survives a write and a read.
 _CSV_OPTIONS = {
     "header": True,
@@ -26,39 +21,6 @@ _CSV_OPTIONS = {
 }
 
 
-def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """Every file under a folder whose name matches: relative `path`, `modified_at` and `content`.
-
-    Names that start with '_' or '.' mark unfinished uploads and bookkeeping, and are left out.
-    Spark lists empty files but does not read them; they are added back, without a time.
-    """
-    scan = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
-    files = _as_files(scan, folder)
-    listed = filesystem.listed_files(scan).select(_relative_path(spark, "uri", folder))
-    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The non-empty files of `read_folder` as a stream."""
-    scan = spark.readStream.load(
-        folder,
-        "binaryFile",
-        _BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
-    )
-    return _as_files(scan, folder)
-
-
-def as_documents(files: DataFrame) -> DataFrame:
-    """Replace `content` by its text, `body`, which is null if the bytes are not valid UTF-8."""
-    return files.withColumn("body", utf8_text("content")).drop("content")
-
-
 def export_folder(spark: SparkSession, export_dir: str | None, name: str) -> str:
     """Where an export goes. It has its own sub-folder, so replacing it touches nothing else."""
     return f"{export_dir or new_folder(spark, 'export')}/{name}"
@@ -80,8 +42,9 @@ def write_json_lines(rows: DataFrame, json_column: str, folder: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """Read a JSON Lines export with a declared schema."""
-    return spark.read.json(folder, schema, lineSep="\n")
+    """Read a JSON Lines export with a declared schema, at any depth. A bad line is an error."""
+    unlimited = dict.fromkeys(("maxNestingDepth", "maxStringLen"), 2**31 - 1)
+    return spark.read.options(**unlimited).json(folder, schema, lineSep="\n", mode="FAILFAST")
 
 
 def write_by_day(rows: DataFrame, day_column: str, folder: str) -> DataFrame:
@@ -93,21 +56,3 @@ def write_by_day(rows: DataFrame, day_column: str, folder: str) -> DataFrame:
     balanced = rows.repartitionByRange(tasks, day_column, row_hash)
     balanced.write.parquet(folder, mode="overwrite", partitionBy=day_column)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    """Spark gives every few dozen small files a task, and so an output file; use fewer, longer."""
-    spark = scan.sparkSession
-    files = scan.select(
-        _relative_path(spark, "_metadata.file_path", folder),
-        from_epoch_seconds(F.unix_seconds("modificationTime")).alias("modified_at"),
-        "content",
-    )
-    return files.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
-
-
-def _relative_path(spark: SparkSession, uri: str, folder: str) -> Column:
-    root = filesystem.absolute_path(spark, folder).rstrip("/") + "/"
-    encoded = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 1)).alias("path")

@@ -1,6 +1,6 @@
 """The few file system calls that the DataFrame API lacks, for any storage that Spark can read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -9,10 +9,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, host and absolute path that Spark takes a path to mean."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    uri = system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
 def size_bytes(spark: SparkSession, folder: str) -> int:
@@ -46,15 +47,6 @@ class OwnFolders:
             self._written.remove(folder)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark listed when it planned a scan, empty files included."""
-    spark = scan.sparkSession
-    jvm = spark._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

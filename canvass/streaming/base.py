@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from canvass.sources.folders import Inbox
+
 
 class StreamJob(ABC):
     """A stream that keeps its result in `folder`. Started again on that folder, it resumes."""
@@ -39,7 +41,20 @@ class StreamJob(ABC):
             .start()
         )
 
-    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
-        """Run until the stream ends or is stopped, and return the result."""
-        self.start(*streams, every=every).awaitTermination()
+    def run(
+        self, *streams: DataFrame, every: str | None = None, inbox: Inbox | None = None
+    ) -> DataFrame:
+        """Run until the stream ends or is stopped, and return the result.
+
+        An `inbox` that feeds the stream is looked through again at every interval.
+        """
+        query = self.start(*streams, every=every)
+        if inbox and every:
+            interval = self.spark.sql(f"SELECT INTERVAL '{every}'").first()[0]
+            try:
+                while not query.awaitTermination(interval.total_seconds()):
+                    inbox.note_arrivals()
+            finally:
+                query.stop()
+        query.awaitTermination()
         return self.result()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.functions.times import day_of
 from canvass.operators.grouping import last_per_key, stack
 from canvass.plans.dmarc import attachments, flat, reports
-from canvass.session import in_parallel, materialize
+from canvass.session import cached, in_parallel
 from canvass.streaming.base import StreamJob
 from canvass.streaming.storage import BatchFolders, KeyedTable
 
@@ -28,12 +28,9 @@ class ReportIngest(StreamJob):
         return flat.assess(files, ["path"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        assessed = materialize(batch)
-        writes = [
-            partial(self._reports.write, flat.accepted(assessed, ["path"]), batch_id),
-            partial(self._rejects.write, flat.rejected(assessed, ["path"]), batch_id),
-        ]
-        in_parallel(self.spark, writes)
+        with cached(batch) as assessed:
+            self._reports.write(flat.accepted(assessed, ["path"]), batch_id)
+            self._rejects.write(flat.rejected(assessed, ["path"]), batch_id)
 
     def result(self) -> DataFrame:
         return self._reports.read()
@@ -56,10 +53,10 @@ class ArchiveConversion(StreamJob):
         return attachments.zip_files(files)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(attachments.convert(batch))
         folders = (f"{self.folder}/{name}/batch={batch_id}" for name in ("entries", "text", "json"))
-        attachments.save(entries, *folders)
-        self._outcomes.write(attachments.outcome_per_archive(batch, entries), batch_id)
+        with cached(attachments.convert(batch)) as entries:
+            attachments.save(entries, *folders)
+            self._outcomes.write(attachments.outcome_per_archive(batch, entries), batch_id)
 
     def result(self) -> DataFrame:
         return self._outcomes.read()
@@ -104,15 +101,15 @@ class FailureAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(last_per_key(batch, ["report_key"], reports.COPY_ORDER))
-        replaced = self._copies.look_up(arrived, before=batch_id)
-        current = last_per_key(stack(replaced, arrived), ["report_key"], reports.COPY_ORDER)
-        signed = stack(current.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
-        writes = [
-            partial(self._copies.merge, arrived, batch_id),
-            partial(self._totals.merge, self._failures(signed), batch_id),
-        ]
-        in_parallel(self.spark, writes)
+        with cached(last_per_key(batch, ["report_key"], reports.COPY_ORDER)) as arrived:
+            old = self._copies.look_up(arrived, before=batch_id)
+            new = last_per_key(stack(old, arrived), ["report_key"], reports.COPY_ORDER)
+            signed = stack(new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1)))
+            writes = [
+                partial(self._copies.merge, arrived, batch_id),
+                partial(self._totals.merge, self._failures(signed), batch_id),
+            ]
+            in_parallel(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self._totals.read().where("alert").drop("alert")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.defaults import AS_OF, INACTIVE_MONTHS
 from canvass.functions.times import midnight, shift_months
 from canvass.sources.crm import Crm
-from canvass.sources.files import as_documents, stream_folder
+from canvass.sources.folders import Inbox, as_documents
 from canvass.sources.tables import stream_table
 from canvass.streaming.dmarc import ArchiveConversion, FailureAlerts, ReportIngest
 from canvass.streaming.mailings import HourlyOpens, MailingRevenue, OpenToAction
@@ -30,8 +30,9 @@ def stream_dmarc_ingest(
     every: str | None = None,
 ) -> DataFrame:
     """Load reports into the flat table as they arrive, as table rows or raw files, each once."""
-    files = _report_files(spark, landing_dir, raw_files, files_per_batch)
-    return ReportIngest(spark, state_dir).run(files, every=every)
+    inbox = _inbox(spark, landing_dir, state_dir, files_per_batch) if raw_files else None
+    files = _report_files(spark, landing_dir, inbox, files_per_batch)
+    return ReportIngest(spark, state_dir).run(files, every=every, inbox=inbox)
 
 
 def stream_dmarc_failure_alerts(
@@ -45,8 +46,9 @@ def stream_dmarc_failure_alerts(
     every: str | None = None,
 ) -> DataFrame:
     """Raise an alert when one address sends much unauthenticated mail for a domain in a day."""
-    files = _report_files(spark, landing_dir, raw_files, files_per_batch)
-    return FailureAlerts(spark, state_dir, threshold).run(files, every=every)
+    inbox = _inbox(spark, landing_dir, state_dir, files_per_batch) if raw_files else None
+    files = _report_files(spark, landing_dir, inbox, files_per_batch)
+    return FailureAlerts(spark, state_dir, threshold).run(files, every=every, inbox=inbox)
 
 
 def stream_archive_to_json(
@@ -59,11 +61,12 @@ def stream_archive_to_json(
     every: str | None = None,
 ) -> DataFrame:
     """Unzip and convert attachments as they arrive, as table rows or raw files, each once."""
-    if raw_files:
-        files = stream_folder(spark, landing_dir, files_per_batch)
+    inbox = _inbox(spark, landing_dir, state_dir, files_per_batch) if raw_files else None
+    if inbox:
+        files = inbox.stream()
     else:
         files = stream_table(spark, landing_dir, "dmarc_archives", files_per_batch)
-    return ArchiveConversion(spark, state_dir).run(files, every=every)
+    return ArchiveConversion(spark, state_dir).run(files, every=every, inbox=inbox)
 
 
 def stream_user_upsert(
@@ -141,9 +144,13 @@ def stream_mailing_revenue(
     return MailingRevenue(spark, state_dir).run(transactions, crm.orders, crm.actions)
 
 
+def _inbox(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int) -> Inbox:
+    return Inbox(spark, landing_dir, f"{state_dir}/arrivals", files_per_batch)
+
+
 def _report_files(
-    spark: SparkSession, landing_dir: str, raw_files: bool, files_per_batch: int
+    spark: SparkSession, landing_dir: str, inbox: Inbox | None, files_per_batch: int
 ) -> DataFrame:
-    if raw_files:
-        return as_documents(stream_folder(spark, landing_dir, files_per_batch))
+    if inbox:
+        return as_documents(inbox.stream())
     return stream_table(spark, landing_dir, "dmarc_files", files_per_batch)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from canvass.functions.numbers import money_total
 from canvass.functions.times import day_of, hour_start, seconds_between
 from canvass.operators.grouping import stack
+from canvass.operators.skew import pair_join, with_keys_of
 from canvass.plans.fundraising.payments import completed, dated, paid_orders, with_mailing
 from canvass.plans.mailings.sends import open_counts
-from canvass.session import materialize
+from canvass.session import cached, materialize
 from canvass.sources.tables import SCHEMAS
 from canvass.streaming.base import StreamJob
 from canvass.streaming.storage import BatchFolders, EventHistory, KeyedTable
@@ -17,8 +18,8 @@ from canvass.streaming.storage import BatchFolders, EventHistory, KeyedTable
 class HourlyOpens(StreamJob):
     """Distinct opens and openers per mailing and hour.
 
-    Copies of an open share its time, so recounting the days that a batch touches is exact, however
-    far apart the copies arrive.
+    Copies of an open share its time, so recounting just the mailings and hours that a batch touches
+    is exact, however far apart the copies arrive.
     """
 
     _SCHEMA = "mailing_id bigint, hour_start timestamp_ntz, opens bigint, openers bigint"
@@ -34,12 +35,10 @@ class HourlyOpens(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = self._opens.add(batch, batch_id)
-        counts = (
-            self._opens.on_days(days)
-            .groupBy("mailing_id", hour_start("created_at").alias("hour_start"))
-            .agg(*open_counts())
-        )
-        self._table.merge(counts, batch_id)
+        keys, hour = ["mailing_id", "hour_start"], hour_start("created_at").alias("hour_start")
+        with cached(batch.select("mailing_id", hour).distinct()) as touched:
+            opens = with_keys_of(self._opens.on_days(days).select("*", hour), touched, keys)
+            self._table.merge(opens.groupBy(keys).agg(*open_counts()), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -48,7 +47,8 @@ class HourlyOpens(StreamJob):
 class OpenToAction(StreamJob):
     """Pairs of an open and a completed action by its reader, on its mailing, within an hour.
 
-    A pair is appended by the batch that brings the later of its two events, whichever that is.
+    A pair is appended by the batch that brings the later of its two events, whichever that is. Only
+    the readers and mailings in a batch are looked up, and two old events are never joined again.
     """
 
     _COLUMNS = ("id", "user_id", "mailing_id", "created_at")
@@ -72,9 +72,10 @@ class OpenToAction(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = self._events.add(batch, batch_id)
         nearby = self._events.on_days(days, margin=1)
-        first_copies = nearby.groupBy("kind", *self._COLUMNS).agg(F.min("batch").alias("batch"))
-        new_pairs = _within_an_hour(first_copies).where(F.col("completed_in") == batch_id)
-        self._pairs.write(new_pairs.drop("completed_in"), batch_id)
+        nearby = with_keys_of(nearby, batch, ["user_id", "mailing_id"])
+        is_new = (F.min("batch") == batch_id).alias("is_new")
+        with cached(nearby.groupBy("kind", *self._COLUMNS).agg(is_new)) as events:
+            self._pairs.write(_new_within_an_hour(events), batch_id)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
@@ -116,26 +117,26 @@ class MailingRevenue(StreamJob):
         return self._table.read()
 
 
-def _within_an_hour(events: DataFrame) -> DataFrame:
-    """Each pair, with the batch by which both of its events had arrived.
+def _new_within_an_hour(events: DataFrame) -> DataFrame:
+    """The pairs of which at least one event `is_new`.
 
     The clock hour is part of the join key, so a busy reader's opens meet only the actions of the
-    same hour and the next, not all of them.
+    same hour and the next. So is the open's age: an old action asks only for new opens.
     """
-    keys = ["user_id", "mailing_id", "hour"]
+    keys = ["user_id", "mailing_id", "hour", "is_new"]
     hour = F.expr("INTERVAL 1 HOUR")
-    event = F.struct("id", "created_at", "batch")
+    event = F.struct("id", "created_at")
     timed = events.withColumn("hour", hour_start("created_at"))
     opens = timed.where("kind = 'open'").select(*keys, event.alias("open"))
-    actions = timed.where("kind = 'action'").select(
-        "user_id",
-        "mailing_id",
-        F.explode(F.array("hour", F.col("hour") - hour)).alias("hour"),
-        event.alias("action"),
+    actions = (
+        timed.where("kind = 'action'")
+        .withColumn("hour", F.explode(F.array("hour", F.col("hour") - hour)))
+        .withColumn("is_new", F.expr("explode(IF(is_new, array(true, false), array(true)))"))
+        .select(*keys, event.alias("action"))
     )
     opened_at, acted_at = F.col("open.created_at"), F.col("action.created_at")
     return (
-        opens.join(actions, keys)
+        pair_join(opens, actions, keys)
         .where(acted_at.between(opened_at, opened_at + hour))
         .select(
             F.col("open.id").alias("open_id"),
@@ -143,6 +144,5 @@ def _within_an_hour(events: DataFrame) -> DataFrame:
             "user_id",
             "mailing_id",
             seconds_between(opened_at, acted_at).alias("seconds_between"),
-            F.greatest("open.batch", "action.batch").alias("completed_in"),
         )
     )

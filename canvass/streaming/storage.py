@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.times import day_of, month_start
 from canvass.operators.grouping import last_per_key, stack
-from canvass.operators.skew import is_small
+from canvass.operators.skew import with_keys_of
 from canvass.sources import filesystem
 from canvass.sources.stores import small_table
 
@@ -105,17 +105,20 @@ class KeyedTable:
             self._changes.discard_own(before=previous)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. Only the keys that have changes are grouped."""
         full, changes = self._parts()
-        stored = self._stored(full, changes)
-        return self._one_per_key(stored) if changes else stored.drop("batch")
+        copy = self._full.read_batches(full)
+        if not changes:
+            return copy.drop("batch")
+        changed = self._changes.read_batches(changes)
+        untouched = with_keys_of(copy, changed, self._keys, "left_anti").drop("batch")
+        touched = stack(with_keys_of(copy, changed, self._keys), changed)
+        return untouched.unionByName(self._one_per_key(touched))
 
     def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows of a stored frame's keys as they were before a batch, even a replayed one."""
-        keys = wanted.select(self._keys)
-        keys = F.broadcast(keys) if is_small(keys) else keys
         stored = self._stored(*self._parts(before))
-        return self._one_per_key(stored.join(keys, self._keys, "left_semi"))
+        return self._one_per_key(with_keys_of(stored, wanted, self._keys))
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The batch of the latest full copy, if there is one, and the batches of changes since."""

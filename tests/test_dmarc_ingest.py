@@ -170,11 +170,26 @@ def test_archives_are_saved_as_bytes_text_and_json(spark, data_dir, tmp_path):
     assert all(list(json.loads(row.json_text)) == [row.root_name] for row in converted)
 
 
-def test_an_archive_that_expands_beyond_the_limit_is_bad(spark, tmp_path):
-    archive = {"path": "a.zip", "content": zipped(("a", "x" * 60), ("b", "x" * 60))}
+def test_only_an_entry_too_large_for_a_row_is_refused_not_its_archive(spark, tmp_path):
+    content = zipped(("a", "x" * 60), ("b", "x" * 61), ("c", "x" * 60))
+    archive = {"path": "a.zip", "content": content}
     files = Crm.at(spark, write_tables(tmp_path, dmarc_archives=[archive])).attachments
-    assert tuples(unpack(files, max_bytes=120).select("status")) == [("ok",), ("ok",)]
-    assert tuples(unpack(files, max_bytes=119).select("status")) == [("bad_archive",)]
+    entries = unpack(files, max_entry_bytes=60).selectExpr("entry", "status", "length(body)")
+    assert tuples(entries) == [("a", "ok", 60), ("b", "too_large", None), ("c", "ok", 60)]
+
+
+def test_deep_reports_and_undeclared_prefixes_survive_the_round_trip(spark, tmp_path):
+    name = "<report_metadata><org_name>Example</org_name></report_metadata>"
+    bodies = {
+        "deep": f"<feedback>{'<a>' * 5_000}{'</a>' * 5_000}{name}</feedback>",
+        "attribute": f'<feedback xsi:schemaLocation="a b">{name}</feedback>',
+        "element": f"<d:feedback>{name.replace('org_name', 'd:org_name')}</d:feedback>",
+        "malformed": f"<d:feedback>{name}</e:feedback>",
+    }
+    files = [{"path": path, "body": body} for path, body in bodies.items()]
+    result = jobs.xml_json_roundtrip(spark, write_tables(tmp_path, dmarc_files=files))
+    expected = [(path, "feedback", "Example") for path in bodies if path != "malformed"]
+    assert_same_rows(result.select("path", "root_name", "org_name"), expected)
 
 
 def test_no_damage_to_an_archive_stops_the_run(spark, tmp_path):

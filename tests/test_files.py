@@ -1,9 +1,11 @@
 from itertools import product
 
-from canvass.sources.files import read_folder, write_csv
+from canvass.sources.files import write_csv
+from canvass.sources.folders import read_folder
 from canvass.sources.stores import small_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.folders import write_files
+from tests.support.plans import planned
 
 TRICKY = ["", "null", *' ,"\\\n\r\t\0#é\N{BYTE ORDER MARK}\N{LINE SEPARATOR}']
 
@@ -15,7 +17,18 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     assert_same_rows(write_csv(table, str(tmp_path / "export")), rows)
 
 
-def test_a_folder_is_read_with_its_empty_files_but_not_its_unfinished_ones(spark, tmp_path):
-    files = {"a=1/b.ZIP": b"\xff", "a=1/c/empty.zip": b"", "d.txt": b"x", ".uploading.zip": b"x"}
-    found = read_folder(spark, write_files(tmp_path, files) + "/", "*.{zip,ZIP}")
-    assert tuples(found.drop("modified_at")) == [("a=1/b.ZIP", b"\xff"), ("a=1/c/empty.zip", b"")]
+def test_every_file_is_read_whatever_its_name_or_size(spark, tmp_path):
+    names = ["d/_x.xml", "d/.y.xml", "_late/z.xml", "12:30 é 100%+[1]*.xml", "a=1/b.ZIP"]
+    files = {name: name.encode() for name in names} | {"a=1/c/empty.zip": b"", "d.gz": b"\xff"}
+    folder = write_files(tmp_path / "in 100%", files) + "/"
+    found = read_folder(spark, folder)
+    assert_same_rows(found.drop("modified_at"), files.items())
+    assert "LocalTableScan" not in planned(found)
+    zips = read_folder(spark, folder, "*.[zZ][iI][pP]").where("modified_at IS NOT NULL")
+    assert tuples(zips.select("path")) == [("a=1/b.ZIP",), ("a=1/c/empty.zip",)]
+
+
+def test_a_tree_too_large_for_one_task_is_listed_in_rounds(spark, tmp_path):
+    files = {f"{number % 400}/{number}/report.xml": b"x" for number in range(800)}
+    found = read_folder(spark, write_files(tmp_path, files))
+    assert_same_rows(found.drop("modified_at"), files.items())

@@ -165,6 +165,32 @@ def test_a_revised_report_file_lifts_the_alert_of_its_first_copy(spark, tmp_path
     assert alerts_after({"day 3/c.xml": "no report"}) == [(date(2020, 10, 2), 150)]
 
 
+def test_a_raw_stream_loads_or_rejects_every_file_once(spark, tmp_path):
+    good, state = reports.report(reports.record()), str(tmp_path / "state")
+    deliveries = [{"_x.xml": good, ".y.xml": good, "empty": ""}, {"_late/z.xml": good, "a:b": good}]
+    for files in [*deliveries, {}]:
+        folder = write_files(tmp_path / "inbox", files)
+        options = {"state_dir": state, "raw_files": True, "files_per_batch": 2}
+        loaded = jobs.stream_dmarc_ingest(spark, folder, **options)
+    assert tuples(loaded.select("path")) == [(".y.xml",), ("_late/z.xml",), ("_x.xml",), ("a:b",)]
+    assert tuples(ReportIngest(spark, state).rejects()) == [("empty", "empty", 0, "")]
+
+
+def test_a_running_raw_stream_picks_up_later_files(spark, tmp_path, monkeypatch):
+    folder, state = write_files(tmp_path / "inbox", {"first": ""}), str(tmp_path / "state")
+    store = ReportIngest.store
+
+    def deliver_one_more_then_stop(self, batch, batch_id):
+        store(self, batch, batch_id)
+        write_files(folder, {"_second": ""})
+        assert batch_id == 0, "stopped"
+
+    monkeypatch.setattr(ReportIngest, "store", deliver_one_more_then_stop)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        jobs.stream_dmarc_ingest(spark, folder, state_dir=state, raw_files=True, every="1 second")
+    assert tuples(ReportIngest(spark, state).rejects().select("path")) == [("_second",), ("first",)]
+
+
 @pytest.fixture
 def large_tables(monkeypatch):
     """Treat every keyed table as large, and fold its changes every second batch."""
