@@ -1,24 +1,21 @@
-"""Which subject lines get opened, and which pages to show someone next."""
+"""Which subject lines get opened."""
 
 from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.numbers import ratio
 from canvass.functions.times import moment
-from canvass.operators.grouping import stack, top_per_key
-from canvass.operators.skew import lookup_join
-from canvass.plans.audiences.activity import real_actions
 from canvass.plans.mailings.sends import opens_per_mailing
 from canvass.session import materialize
 
 # A word, a single sign such as '?' or an emoji, or the end, so that no subject is without tokens.
 _TOKEN = r"(?U)\w+|[^\w\s]|\z"
-_VOCABULARY = 2_000
+_EVERY_WORD = 2**31 - 1
 _WORD_RIDGE = 0.005
 
 # A mailing with this many opens counts half as much as one whose rate is known exactly.
@@ -27,12 +24,6 @@ _HALF_TRUST_OPENS = 10
 # The rate to expect when there is no mailing to learn from.
 _UNINFORMED_RATE = 0.2
 
-# Two pages are related when someone acted on them at most this many pages apart.
-_RELATED_WITHIN = 2
-
-# Someone's interests are read from this many of their latest pages.
-_INTEREST_PAGES = 3
-
 
 def subject_open_rates(mailings: DataFrame, opens: DataFrame, cutoff: datetime) -> DataFrame:
     """For the mailings from the cutoff on, the open rate and the rate their words predict.
@@ -57,78 +48,9 @@ def subject_open_rates(mailings: DataFrame, opens: DataFrame, cutoff: datetime)
         predicted = later.withColumn("prediction", F.ln(F.lit(_UNINFORMED_RATE)))
     else:
         words = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=_VOCABULARY, binary=True
+            inputCol="words", outputCol="features", vocabSize=_EVERY_WORD, binary=True
         )
         ridge = LinearRegression(weightCol="trust", regParam=_WORD_RIDGE, standardization=False)
         model = Pipeline(stages=[words, ridge]).fit(earlier.withColumn("label", F.ln("open_rate")))
         predicted = model.transform(later)
     return predicted.select("mailing_id", "open_rate", F.exp("prediction").alias("predicted_rate"))
-
-
-def page_recommendations(actions: DataFrame, cutoff: datetime, places: int) -> DataFrame:
-    """For each user who chose a page before the cutoff, the best pages they have not acted on.
-
-    A page scores by its strongest relation to one of the user's latest pages, and popular pages
-    fill what is left. Actions prompted by a mailing say little about taste, and are not used.
-
-    Pages are ranked once per source page. A user who has seen n pages finds their best new ones in
-    the first n + `places` of each ranking, so no user is scored against the whole catalogue.
-    """
-    history = materialize(
-        real_actions(actions)
-        .where("mailing_id IS NULL AND user_id IS NOT NULL AND page_id IS NOT NULL")
-        .where(F.col("created_at") < moment(cutoff))
-        .groupBy("user_id", "page_id")
-        .agg(F.max("created_at").alias("acted_at"))
-        .transform(_with_neighbours)
-    )
-    interests = history.where(F.col("age") <= _INTEREST_PAGES).selectExpr(
-        "user_id", "seen", "named_struct('page', page_id) AS source"
-    )
-    anything = history.where("age = 1").selectExpr(
-        "user_id", "seen", "named_struct('page', bigint(NULL)) AS source"
-    )
-    candidates = (
-        stack(interests, anything)
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("seen") + places)))
-        .transform(lookup_join, _rankings(history), ["source", "rank"])
-        .groupBy("user_id", "page_id")
-        .agg(F.max("relation").alias("relation"), F.max("users").alias("users"))
-        .join(history, ["user_id", "page_id"], "left_anti")
-    )
-    order = [F.desc("relation"), F.desc("users"), "page_id"]
-    return top_per_key(candidates, ["user_id"], order, places).select("user_id", "place", "page_id")
-
-
-def _with_neighbours(pages: DataFrame) -> DataFrame:
-    """Number each user's distinct pages from the latest, each with the few before it."""
-    latest_first = Window.partitionBy("user_id").orderBy(F.desc("acted_at"), "page_id")
-    earlier = (F.lead("page_id", n + 1).over(latest_first) for n in range(_RELATED_WITHIN))
-    return pages.select(
-        "user_id",
-        "page_id",
-        F.row_number().over(latest_first).alias("age"),
-        F.count("*").over(Window.partitionBy("user_id")).cast("int").alias("seen"),
-        F.array(*earlier).alias("neighbours"),
-    )
-
-
-def _rankings(history: DataFrame) -> DataFrame:
-    """Pages by their share of each source page's links, and by popularity under a null source."""
-    links = history.select("page_id", F.explode("neighbours").alias("page")).dropna()
-    source_links = F.sum("links").over(Window.partitionBy("page"))
-    related = (
-        stack(links, links.toDF("page", "page_id"))
-        .groupBy("page", "page_id")
-        .agg(F.count("*").alias("links"))
-        .select("page", "page_id", ratio("links", source_links).alias("relation"))
-    )
-    popular = history.groupBy("page_id").agg(F.count("*").alias("users"))
-    best_first = Window.partitionBy("page").orderBy(F.desc("relation"), F.desc("users"), "page_id")
-    return stack(related, popular).select(
-        F.struct("page").alias("source"),
-        F.row_number().over(best_first).alias("rank"),
-        "page_id",
-        "relation",
-        "users",
-    )

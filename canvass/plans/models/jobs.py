@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.defaults import INACTIVE_MONTHS, REPORT_YEAR
 from canvass.operators.skew import use_all_cores
 from canvass.plans.dmarc.reports import WITH_CHECKS, counted_records
-from canvass.plans.models import content, engagement, giving, senders
+from canvass.plans.models import content, engagement, giving, pages, senders
 from canvass.sources.crm import Crm
 
 
@@ -61,7 +61,7 @@ def learn_page_recommendations(
     top: int = 5,
 ) -> DataFrame:
     """Recommend campaign pages to each supporter, from what people with the same pages did."""
-    return content.page_recommendations(Crm.at(spark, source).actions, cutoff, top)
+    return pages.page_recommendations(Crm.at(spark, source).actions, cutoff, top)
 
 
 def learn_suspicious_senders(spark: SparkSession, source: str) -> DataFrame:

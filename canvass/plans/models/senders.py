@@ -21,11 +21,12 @@ _OWN_SIGN_SHARE = 0.85
 _SIGNS = [f"{kind}_signs" for kind in KINDS]
 
 
-def classify_senders(records: DataFrame, passes: int = 5) -> DataFrame:
+def classify_senders(records: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """One row per address in `counted_records` with checks: its volume, kind and oddness.
 
     `kind` is the likeliest one, with its `confidence`. `anomaly_score` is how surprising the
-    address's records would be from an authorised sender, in bits per record.
+    address's records would be from an authorised sender, in bits per record. The fit goes on until
+    no share changes by more than `tolerance` in a pass.
     """
     senders = materialize(
         records.where("source_ip IS NOT NULL")
@@ -38,7 +39,7 @@ def classify_senders(records: DataFrame, passes: int = 5) -> DataFrame:
             *(F.count_if(F.col("sign") == kind).alias(name) for kind, name in zip(KINDS, _SIGNS)),
         )
     )
-    kind_shares, sign_shares = _fit_mixture(senders, passes)
+    kind_shares, sign_shares = _fit_mixture(senders, tolerance)
     surprise = F.expr(f"({_weighted_signs(-np.log2(sign_shares[0]))}) / records")
     confidence = F.greatest(*KINDS)
     return _with_chances(senders, kind_shares, sign_shares).select(
@@ -63,18 +64,21 @@ def _sign() -> Column:
     )
 
 
-def _fit_mixture(senders: DataFrame, passes: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit_mixture(senders: DataFrame, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The share of each kind and, per kind, of each sign. A pass fetches twenty sums."""
     size = len(KINDS)
     guess = np.where(np.eye(size), _OWN_SIGN_SHARE, (1 - _OWN_SIGN_SHARE) / (size - 1))
     kind_shares, sign_shares = np.full(size, 1 / size), guess
     sums = [f"coalesce(sum({kind} * {count}), 0)" for kind in KINDS for count in ["1", *_SIGNS]]
-    for _ in range(passes):
+    change = 1.0
+    while change > tolerance:
+        before = np.append(kind_shares, sign_shares)
         expected = _with_chances(senders, kind_shares, sign_shares).selectExpr(*sums).first()
         members, signs = np.split(np.array(expected).reshape(size, -1), [1], axis=1)
         # One imagined sender per kind keeps every share above zero.
         kind_shares = (members[:, 0] + 1) / (members.sum() + size)
         sign_shares = (signs + guess) / (signs.sum(axis=1, keepdims=True) + 1)
+        change = np.abs(np.append(kind_shares, sign_shares) - before).max()
     return kind_shares, sign_shares
 
 

@@ -34,9 +34,9 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
 
 
 def fit_correction(examples: DataFrame, features: Sequence[str], label: str) -> Column:
-    """A least-squares estimate of the label; 0 with fewer than ten examples per feature."""
+    """A least-squares estimate of the label; 0 without any example."""
     examples = materialize(examples.select(*features, label))
-    if examples.count() < 10 * len(features):
+    if examples.isEmpty():
         return F.lit(0.0)
     learner = LinearRegression(labelCol=label, regParam=RIDGE, solver="normal")
     return _linear(learner.fit(with_vector(examples, features)), features)

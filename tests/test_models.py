@@ -145,6 +145,20 @@ def test_recommendations_beat_the_most_popular_pages(spark, large_dir):
     assert hits(recommendations(spark, large_dir)) > 1.8 * hits(baseline)
 
 
+def test_even_the_oldest_page_of_a_history_shapes_the_list(spark, tmp_path, monkeypatch):
+    """Everyone chose pages 1 to 3 last. Before that, some chose 10 and 11, and others 20 and 21."""
+    monkeypatch.setattr("canvass.plans.models.pages.PAGES_PER_BLOCK", 3)
+    beginnings = [[10], [20], *[[10, 11], [20, 21]] * 30]
+    chosen = {"status": "complete", "source": "website"}
+    actions = [
+        {**chosen, "user_id": 2**40 + user, "page_id": page, "created_at": f"2020-01-0{day}"}
+        for user, pages in enumerate(beginnings)
+        for day, page in enumerate([*pages, 1, 2, 3], start=1)
+    ]
+    lists = recommendations(spark, write_tables(tmp_path, core_action=actions))
+    assert (lists[2**40][0], lists[2**40 + 1][0]) == (11, 21)
+
+
 def test_senders_are_told_apart_despite_the_odd_bad_record(spark, tmp_path):
     signs = {
         "authorised": {"dkim": "pass", "spf": "pass"},
