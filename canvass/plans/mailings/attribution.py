@@ -1,20 +1,23 @@
 """Credit for donations, given to the mailings that the donor opened beforehand."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.numbers import total
-from canvass.functions.times import day_of, days_between, seconds_between
+from canvass.functions.times import day_of, epoch_micros, seconds_between
 from canvass.operators.as_of import as_of_join
 from canvass.operators.grouping import stack
+from canvass.operators.ordering import Ordering
 from canvass.plans.fundraising.payments import completed, paid_orders
 from canvass.session import materialize
 
-# A mailing's effect is estimated as if this many more people had opened it, with average results.
-PRIOR_OPENERS = 50
+# A mailing's effect is estimated as if it had had this many more opens, with average results.
+PRIOR_OPENS = 50
 
-# Opens that have faded further than e**-600 count as equally faded, which keeps weights above 0.
-_DEEPEST_FADE = 600
+# Time is cut into eras of so many fading times. Two eras fit in the range of a double, and an open
+# that is a whole era older than another is, beside it, less than a double can tell from nothing.
+_ERA = 200
+_MICROS_PER_DAY = 86_400 * 10**6
 
 
 def last_open(orders: DataFrame, opens: DataFrame, days: int) -> DataFrame:
@@ -36,34 +39,39 @@ def last_open(orders: DataFrame, opens: DataFrame, days: int) -> DataFrame:
 
 
 def multi_touch_credit(
-    orders: DataFrame, transactions: DataFrame, opens: DataFrame, fade_days: float, passes: int
+    orders: DataFrame, transactions: DataFrame, opens: DataFrame, fade_days: float, tolerance: float
 ) -> DataFrame:
-    """Split each paid order among all mailings its donor had opened by then, and add up by mailing.
+    """Split each paid order among all opens of its donor up to then, and add up by mailing.
 
-    The model: once someone has opened a mailing, it prompts gifts at a rate that fades over
-    `fade_days`, and that adds up to the mailing's effect, `gifts_per_opener`. A gift is shared in
-    proportion to those rates. Each pass shares out the gifts by the current effects, and then
-    re-estimates every effect from its shares (expectation-maximisation).
+    The model: every open, also a repeated one, prompts gifts at a rate that fades over `fade_days`
+    and adds up to its mailing's effect, `gifts_per_open`. A gift is shared in proportion to those
+    rates. Each pass shares out the gifts by the current effects and then re-estimates the effects
+    (expectation-maximisation), until less than the share `tolerance` of the credit still moves.
 
     The credit adds up to all revenue. Gifts with no open before them go to a null mailing.
     """
-    first_opens = materialize(
+    if fade_days <= 0 or not 0 < tolerance <= 1:
+        raise ValueError("fade_days must be positive, and tolerance within 0 to 1")
+    opens = materialize(
         opens.dropna(subset=["user_id", "mailing_id", "created_at"])
-        .groupBy("user_id", "mailing_id")
-        .agg(F.min("created_at").alias("created_at"))
+        .groupBy("user_id", "mailing_id", "created_at")
+        .agg(F.count_distinct(F.struct("id")).alias("opens"))
     )
-    touches = _touches(paid_orders(orders, transactions), first_opens)
-    audiences = first_opens.groupBy("mailing_id").agg(F.count("*").alias("openers"))
-    results = audiences.withColumn("gifts_per_opener", F.lit(1.0))
-    for _ in range(max(passes, 1)):
-        results = _reestimated(results, _shared_out(touches, results, fade_days))
-    unprompted = (
-        touches.where("mailing_id IS NULL")
-        .groupBy("mailing_id")
-        .agg(
-            F.sum("gifts").cast("double").alias("credited_donations"),
-            F.sum("revenue").alias("credited_revenue"),
-        )
+    touches = _touches(paid_orders(orders, transactions), opens)
+    timeline = materialize(_by_era(touches.where("mailing_id IS NOT NULL"), fade_days))
+    ordering = Ordering.fit(timeline, ["user_id", "era"], ["created_at", "mailing_id"])
+    results = opens.groupBy("mailing_id").agg(
+        F.count_distinct("user_id").alias("openers"),
+        F.sum("opens").alias("opens"),
+        F.lit(0.0).alias("credited_donations"),
+        F.lit(1.0).alias("gifts_per_open"),
+    )
+    moved = 1.0
+    while moved >= tolerance:
+        results, moved = _reestimated(results, _shared_out(timeline, ordering, results))
+    unprompted = touches.where("mailing_id IS NULL").select(
+        F.col("gifts").cast("double").alias("credited_donations"),
+        F.col("revenue").alias("credited_revenue"),
     )
     return stack(results, unprompted)
 
@@ -81,56 +89,74 @@ def _opens_shortly_before(orders: DataFrame, opens: DataFrame, days: int) -> Dat
     )
 
 
-def _touches(gifts: DataFrame, first_opens: DataFrame) -> DataFrame:
-    """Each donor's first open of each mailing, with the gifts made before their next new one."""
-    donors_opens = first_opens.join(gifts.select("user_id").distinct(), "user_id")
-    placed = as_of_join(gifts, donors_opens, "user_id", "created_at", "mailing_id")
+def _touches(gifts: DataFrame, opens: DataFrame) -> DataFrame:
+    """Each open by a donor, with the gifts made before their next; one row has all other gifts."""
+    key = ["created_at", "mailing_id", "user_id"]
+    donors_opens = opens.join(gifts.select("user_id").distinct(), "user_id")
+    events = donors_opens.withColumn("open", F.struct(*key))
+    placed = as_of_join(gifts, events, "user_id", "created_at", "open")
     return materialize(
-        stack(donors_opens, placed.select("user_id", "mailing_id", "revenue"))
-        .groupBy("user_id", "mailing_id")
+        stack(donors_opens, placed.select("open.*", "revenue"))
+        .groupBy(*key)
         .agg(
-            F.min("created_at").alias("opened_at"),
+            F.sum("opens").alias("opens"),
             F.count("revenue").alias("gifts"),
             total("revenue").cast("double").alias("revenue"),
         )
     )
 
 
-def _shared_out(touches: DataFrame, effects: DataFrame, fade_days: float) -> DataFrame:
-    """Each touch's credit from all later gifts of its donor.
+def _by_era(touches: DataFrame, fade_days: float) -> DataFrame:
+    """Each touch in its own era and, without its gifts, in the next, with its `freshness` there.
 
-    All opens fade at the same pace, so their proportions change only when another is added. Two
-    running sums over a donor's mailings therefore do the work of pairing each gift with each open.
+    Freshness is measured from the start of the era, so no later open has any bearing on it.
     """
-    donor = Window.partitionBy("user_id")
-    up_to_here = donor.orderBy("opened_at", "mailing_id")
-    from_here_on = donor.orderBy(F.desc("opened_at"), F.desc("mailing_id"))
-    fade = days_between("opened_at", F.max("opened_at").over(donor)) / fade_days
-    pull = F.col("gifts_per_opener") * F.exp(-F.least(fade, F.lit(_DEEPEST_FADE)))
-    credits = [
-        (F.col("pull") * F.sum(F.col(amount) / F.col("all_pull")).over(from_here_on)).alias(amount)
-        for amount in ("gifts", "revenue")
-    ]
-    return (
-        touches.join(effects, "mailing_id")
-        .withColumn("pull", pull)
-        .withColumn("all_pull", F.sum("pull").over(up_to_here))
-        .select("mailing_id", *credits)
+    age = epoch_micros("created_at") / (fade_days * _MICROS_PER_DAY)
+    own_era = F.floor(age / _ERA)
+
+    def in_own_era(amount: str) -> Column:
+        return F.when(F.col("era") == own_era, F.col(amount)).otherwise(0)
+
+    return touches.withColumn("era", F.explode(F.array(own_era, own_era + 1))).withColumns(
+        {
+            "freshness": F.col("opens") * F.exp(age - _ERA * F.col("era")),
+            "gifts": in_own_era("gifts"),
+            "revenue": in_own_era("revenue"),
+        }
     )
 
 
-def _reestimated(effects: DataFrame, credits: DataFrame) -> DataFrame:
+def _shared_out(timeline: DataFrame, ordering: Ordering, effects: DataFrame) -> DataFrame:
+    """Each touch's credit from all later gifts of its donor.
+
+    All opens fade at the same pace, so their proportions change only when another is added. Running
+    sums in both directions therefore do the work of pairing each gift with each open.
+    """
+    rows = timeline.join(effects.select("mailing_id", "gifts_per_open"), "mailing_id")
+    pull = F.col("gifts_per_open") * F.col("freshness")
+    rows = ordering.with_total_before(rows, pull, "earlier_pull")
+    credits = []
+    for amount in ("gifts", "revenue"):
+        per_pull = F.col(amount) / (pull + F.col("earlier_pull"))
+        rows = ordering.with_total_after(rows, per_pull, f"later_{amount}")
+        credits.append((pull * (per_pull + F.col(f"later_{amount}"))).alias(amount))
+    return rows.select("mailing_id", *credits)
+
+
+def _reestimated(effects: DataFrame, credits: DataFrame) -> tuple[DataFrame, float]:
+    """The effects that the credits imply, and the share of all credit that has moved."""
+    earlier = effects.selectExpr("mailing_id", "openers", "opens", "credited_donations AS earlier")
     results = materialize(
-        stack(effects.select("mailing_id", "openers"), credits)
+        stack(earlier, credits)
         .groupBy("mailing_id")
         .agg(
-            F.sum("openers").alias("openers"),
+            *(F.sum(name).alias(name) for name in ("openers", "opens", "earlier")),
             total("gifts").alias("credited_donations"),
             total("revenue").alias("credited_revenue"),
         )
     )
-    gifts, openers = F.col("credited_donations"), F.col("openers")
-    average = results.agg(F.sum(gifts) / F.sum(openers)).scalar()
-    effect = (gifts + average * PRIOR_OPENERS) / (openers + PRIOR_OPENERS)
-    # Where no gift followed any open, all effects would be 0 and shares undefined.
-    return results.withColumn("gifts_per_opener", F.greatest(effect, F.lit(1e-12)))
+    gifts, opens = F.col("credited_donations"), F.col("opens")
+    sums = map(total, (gifts, opens, F.abs(gifts - F.col("earlier"))))
+    all_gifts, all_opens, moved = results.agg(*sums).first()
+    effect = (gifts + PRIOR_OPENS * all_gifts / max(all_opens, 1)) / (opens + PRIOR_OPENS)
+    return results.drop("earlier").withColumn("gifts_per_open", effect), moved / (all_gifts or 1)

@@ -49,12 +49,12 @@ def last_open_attribution(spark: SparkSession, source: str, *, days: int = 7) ->
 
 
 def mailing_multi_touch_credit(
-    spark: SparkSession, source: str, *, fade_days: float = 7.0, passes: int = 3
+    spark: SparkSession, source: str, *, fade_days: float = 7.0, tolerance: float = 0.01
 ) -> DataFrame:
     """Share each donation among all mailings opened before it, by their estimated effect."""
     crm = Crm.at(spark, source)
     credit = attribution.multi_touch_credit(
-        crm.orders, crm.transactions, crm.opens, fade_days, passes
+        crm.orders, crm.transactions, crm.opens, fade_days, tolerance
     )
     return credit.join(crm.mailings.selectExpr("id AS mailing_id", "subject"), "mailing_id", "left")
 
