@@ -47,7 +47,8 @@ def contact_rule_failures(
 
 def email_domain_repairs(spark: SparkSession, source: str, *, times_rarer: int = 10) -> DataFrame:
     """Suggest the domain that was meant for addresses that end in a typo such as '.con'."""
-    return repairs.mistyped_domains(Crm.at(spark, source).users, times_rarer)
+    crm = Crm.at(spark, source)
+    return repairs.mistyped_domains(crm.users, crm.opens, times_rarer)
 
 
 def duplicate_contacts(spark: SparkSession, source: str) -> DataFrame:

@@ -7,27 +7,42 @@ from canvass.functions.text import normalized
 from canvass.operators.grouping import first_per_key, stack
 from canvass.operators.similarity import near_pairs
 from canvass.operators.skew import lookup_join
+from canvass.plans.contacts.validity import MISTYPED_EMAIL_ENDING
 from canvass.session import materialize
 
+# One edit is believable per so many characters; short domains are close to each other by chance.
+_CHARACTERS_PER_EDIT = 4
 
-def mistyped_domains(users: DataFrame, times_rarer: int) -> DataFrame:
+
+def mistyped_domains(users: DataFrame, opens: DataFrame, times_rarer: int) -> DataFrame:
     """The users whose domain is a typo away from one that is `times_rarer` times as common.
 
-    Of several such domains, the nearest is suggested, and then the most common.
+    A domain at which someone opened mail is real and left alone, unless its ending cannot be. Of
+    the domains that do not look mistyped themselves, the nearest is suggested, then the commonest.
     """
     domain = normalized(F.substring_index("email", "@", -1))
     addresses = users.where(F.col("email").contains("@")).select(
         F.col("id").alias("user_id"), "email", domain.alias("domain")
     )
-    domains = materialize(addresses.groupBy("domain").agg(F.count("*").alias("users")))
+    readers = opens.select("user_id").distinct().withColumn("reads", F.lit(True))
+    domains = materialize(
+        addresses.join(readers, "user_id", "left")
+        .groupBy("domain")
+        .agg(F.count("*").alias("users"), F.count("reads").alias("readers"))
+    )
     near = near_pairs(domains.withColumn("all", F.lit(0)), ["all"], "domain").drop("all")
-    candidates = (
+    candidates = materialize(
         stack(near.toDF("domain", "meant", "edits"), near.toDF("meant", "domain", "edits"))
+        .where(F.col("edits") * _CHARACTERS_PER_EDIT <= F.length("domain"))
         .join(domains, "domain")
-        .join(domains.toDF("meant", "meant_users"), "meant")
+        .where((F.col("readers") == 0) | F.col("domain").endswith(MISTYPED_EMAIL_ENDING))
+        .join(domains.selectExpr("domain AS meant", "users AS meant_users"), "meant")
         .where(F.col("meant_users") >= F.col("users") * times_rarer)
     )
-    best = first_per_key(candidates, ["domain"], ["edits", -F.col("meant_users"), "meant"])
+    sound = candidates.where(~F.col("meant").endswith(MISTYPED_EMAIL_ENDING)).join(
+        candidates.selectExpr("domain AS meant"), "meant", "left_anti"
+    )
+    best = first_per_key(sound, ["domain"], ["edits", -F.col("meant_users"), "meant"])
     return lookup_join(addresses, best, ["domain"]).selectExpr(
         "user_id", "email", "meant AS suggested_domain", "edits"
     )

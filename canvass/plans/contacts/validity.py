@@ -61,6 +61,10 @@ def count_valid(
     """One row, `user_count`: the users who break no rule, and changed since `last_run` if given."""
     if last_run is not None:
         users = users.where(between("updated_at", last_run, as_of))
+    # The rules imply these conditions, but only in this plain form do they reach the scan.
+    users = users.where(between("created_at", first_signup, as_of))
+    for column in ("subscription_status", "email", "first_name", "last_name"):
+        users = users.where(F.isnotnull(column))
     broken = F.greatest(*faults(first_signup, as_of).values())
     return users.where(~broken).agg(F.count("*").alias("user_count"))
 

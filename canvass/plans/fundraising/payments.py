@@ -122,8 +122,12 @@ def mismatches(orders: DataFrame, transactions: DataFrame, profiles: DataFrame)
 
 
 def monthly_losses(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per month, for one-off and recurring orders: charges tried, those declined, and refunds."""
-    declined = F.expr(f"{_INCOMING} AND status = 'failed'")
+    """Per month, for one-off and recurring orders: charges tried, those declined, and refunds.
+
+    A charge that is marked completed but did not succeed brought no money, and counts as declined.
+    """
+    unsuccessful = "status = 'failed' OR status = 'completed' AND success IS DISTINCT FROM 1"
+    declined = F.expr(f"{_INCOMING} AND ({unsuccessful})")
     per_order = (
         dated(transactions)
         .groupBy("order_id", month_start("created_at").alias("month_start"))

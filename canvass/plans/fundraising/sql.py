@@ -102,14 +102,15 @@ HAVING difference IS DISTINCT FROM 0
 PAYMENT_FAILURES_MONTHLY = """
 WITH marked AS (
     SELECT *, type IN ('sale', 'credit') AND amount > 0 AS tried,
+           status = 'failed' OR status = 'completed' AND coalesce(success, 0) <> 1 AS failed,
            type = 'refund' AND status = 'completed' AND success = 1 AS returned,
            EXISTS (FROM core_orderrecurring r WHERE r.order_id = t.order_id) AS recurring
     FROM core_transaction t WHERE created_at IS NOT NULL
 )
 SELECT date_trunc('month', created_at)::DATE AS month_start, recurring,
        count(*) FILTER (tried) AS attempts,
-       count(*) FILTER (tried AND status = 'failed') AS declined,
-       sum(if(tried AND status = 'failed', amount, 0))::DECIMAL(22,2) AS declined_amount,
+       count(*) FILTER (tried AND failed) AS declined,
+       sum(if(tried AND failed, amount, 0))::DECIMAL(22,2) AS declined_amount,
        coalesce(sum(abs(amount)) FILTER (returned), 0)::DECIMAL(22,2) AS refunded,
        declined / nullif(attempts, 0) AS decline_rate
 FROM marked GROUP BY month_start, recurring

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.operators.numbering import number_rows
 from canvass.plans.quality.constraints import Constraints
+from canvass.session import materialize
 from canvass.sources.warehouse import Warehouse
 
 
@@ -32,7 +33,7 @@ def load_checked(
     Both tables are created if they are missing.
     """
     broken = [F.when(test, " ".join(rule)) for rule, test in constraints.row_rules().items()]
-    checked = rows.withColumn("reason", F.concat_ws(", ", *broken))
+    checked = materialize(rows.withColumn("reason", F.concat_ws(", ", *broken)))
     warehouse.append(f"{table}_quarantine", checked.where("reason <> ''"))
     fitting = checked.where("reason = ''").drop("reason")
     if constraints.primary_key:

@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -44,21 +44,29 @@ def test_similar_contacts_match_a_comparison_of_all_pairs(spark, data_dir):
     assert_same_rows(jobs.similar_contacts(spark, data_dir), expected)
 
 
-def test_domain_repairs_match_a_comparison_of_all_domains(spark, data_dir):
-    addresses = [
-        (user["id"], user["email"], user["email"].rpartition("@")[2].strip(" ").lower())
-        for user in read_rows(data_dir, "core_user")
-        if "@" in (user["email"] or "")
+def test_domain_repairs_lead_only_from_dead_domains_to_sound_ones(spark, strained, tmp_path):
+    # All addresses are made up for the test.
+    sizes = {"gmail.com": 200, "gmail.con": 10, "gmaill.com": 10, "msn.com": 20, "": 3}
+    sizes |= dict.fromkeys(["gmal.con", "gmailll.com", "me.com", "ymail.com", "MSM.com "], 1)
+    domains = [domain for domain, size in sizes.items() for _ in range(size)]
+    users = [{"id": user, "email": f"u{user}@{domain}"} for user, domain in enumerate(domains)]
+    opens = [{"user_id": domains.index(domain)} for domain in ("ymail.com", "gmail.con")]
+    folder = write_tables(tmp_path, core_user=[*users, {"id": -1}], core_open=opens)
+    repairs = jobs.email_domain_repairs(spark, folder)
+    assert tuples(repairs.selectExpr("split(email, '@')[1]", "suggested_domain", "edits")) == [
+        ("MSM.com ", "msn.com", 1),
+        *[("gmail.con", "gmail.com", 1)] * 10,
+        *[("gmaill.com", "gmail.com", 1)] * 10,
+        ("gmailll.com", "gmail.com", 2),
+        ("gmal.con", "gmail.com", 2),
     ]
-    users = Counter(domain for *_, domain in addresses if domain)
-    expected = []
-    for user_id, email, domain in addresses:
-        common = (other for other in users if domain and users[other] >= 10 * users[domain])
-        options = [(edit_distance(domain, other), -users[other], other) for other in common]
-        edits, _, meant = min(options, default=(3, 0, None))
-        if edits <= 2:
-            expected.append((user_id, email, meant, edits))
-    assert_same_rows(jobs.email_domain_repairs(spark, data_dir), expected)
+
+
+def test_no_suggested_domain_needs_repair_itself(spark, data_dir):
+    repairs = tuples(jobs.email_domain_repairs(spark, data_dir))
+    mistyped = {email.rpartition("@")[2].strip(" ").lower(): rest for _, email, *rest in repairs}
+    for domain, (meant, edits) in mistyped.items():
+        assert meant not in mistyped and edit_distance(domain, meant) == edits
 
 
 def test_each_validity_rule_on_its_own(spark, tmp_path):

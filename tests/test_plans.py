@@ -21,6 +21,7 @@ pytestmark = pytest.mark.usefixtures("strained")
     [
         (audiences.inactive_subscribers, "GreaterThanOrEqual(created_at,2020-04-15T00:00)"),
         (audiences.recent_mailing_actors, "GreaterThan(updated_at,2020-10-15T12:00)"),
+        (contacts.valid_user_count, "GreaterThanOrEqual(created_at,2005-01-01T00:00)"),
         (contacts.valid_user_count_partial, "GreaterThanOrEqual(updated_at,2021-01-01T00:00)"),
         (fundraising.weekly_fundraising, "LessThan(created_at,2021-01-07T00:00)"),
         (fundraising.top_donors_by_state, "LessThan(created_at,2021-01-01T00:00)"),
