@@ -1,6 +1,7 @@
 """The Spark session and the table folders that the tests run on.
 
 TEST_DATA_DIR names the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1.
+Without it, the tests on those tables are skipped.
 """
 
 import os
@@ -49,14 +50,20 @@ def warehouse(spark):
     return Warehouse(spark)
 
 
+def _samples(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
