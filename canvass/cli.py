@@ -3,9 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args
 
 from canvass.plans.audiences import jobs as audiences
@@ -19,21 +19,27 @@ from canvass.plans.replication import jobs as replication
 from canvass.session import build_session
 from canvass.streaming import jobs as streams
 
-_MODULES = fundraising, mailings, audiences, contacts, replication, quality, dmarc, streams, models
 
-JOBS: dict[str, Callable] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser for all jobs."""
+JOBS = jobs_in(
+    fundraising, mailings, audiences, contacts, replication, quality, dmarc, streams, models
+)
+
+
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    """A parser for the jobs."""
     parser = argparse.ArgumentParser(prog="canvass", description="Run one analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         _spark, source, *options = inspect.signature(job).parameters.values()
         command.add_argument(source.name)
@@ -43,13 +49,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run a job, and write its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("canvass").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"canvass {name}"), **options)
+    result = jobs[name](build_session(f"canvass {name}"), **options)
     if output:
         result.write.parquet(output)
     else:
