@@ -129,9 +129,8 @@ class BytePairCoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids, offsets = self._cache.encode(
-            pieces.dictionary, pieces.indices.to_numpy(), lambda new: map(self._encode_piece, new)
-        )
+        codes = pieces.indices.to_numpy()
+        ids, offsets = self._cache.encode(pieces.dictionary, codes, self._encode_pieces)
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
@@ -170,6 +169,9 @@ class BytePairCoder:
                 heappush(queue, (rank, place))
         return [symbol for symbol in symbols if symbol is not None]
 
+    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
+        return pa.array(map(self._encode_piece, pieces), pa.binary())
+
     def _encode_piece(self, piece: bytes) -> bytes:
         ids = array("I")
         for part in self._special_pattern.split(piece.decode()):

@@ -11,7 +11,6 @@ Each range of ids is a *shard*, tokenised and written by one task. The folder ho
 """
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,6 +31,10 @@ _MAGIC = int.from_bytes(b"S8BIDS01", "little")
 _SECTIONS = 3 + len(Packed._fields)
 _HEADER_WORDS = 3 + _SECTIONS
 
+# New words are encoded so many to a call, each followed by a rare word whose id marks its end.
+_WORDS_PER_CALL = 128
+_END_MARK = "~"
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, frames_per_file: int = 8
@@ -155,19 +158,35 @@ class _Encoder:
         whole, *by_word = self._ids([probe, *probe.split()])
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._by_word = whole == sum(by_word, []) and all([t] == t.split() for t in added)
+        [self._end_mark] = self._ids([_END_MARK])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them."""
         if not self._by_word:
-            lists = [np.array(ids, np.uint32) for ids in self._ids(texts.to_pylist())]
-            return np.concatenate(lists), offsets_of([len(ids) for ids in lists])
+            return self._one_by_one(texts.to_pylist())
         words = split_words(texts)
         ids, offsets = self._cache.encode(words.distinct, words.codes, self._packed_ids)
         return ids, offsets[row_offsets(words.rows, len(texts))]
 
-    def _packed_ids(self, words: list[bytes]) -> Iterator[bytes]:
-        return (array("I", ids).tobytes() for ids in self._ids([word.decode() for word in words]))
+    def _packed_ids(self, words: list[bytes]) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            ids, offsets = self._together(words[first : first + _WORDS_PER_CALL])
+            parts.append(cut_bytes(ids, 4 * offsets))
+        return pa.concat_arrays(parts)
+
+    def _together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = self._one_by_one([f" {_END_MARK} ".encode().join([*words, b""]).decode()])
+        marks = np.flatnonzero(ids == self._end_mark) if len(self._end_mark) == 1 else []
+        if len(marks) != len(words):
+            return self._one_by_one([word.decode() for word in words])
+        return np.delete(ids, marks), np.append(0, marks - np.arange(len(marks)))
+
+    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [np.array(ids, np.uint32) for ids in self._ids(texts)]
+        return np.concatenate(lists), offsets_of([len(ids) for ids in lists])
 
     def _ids(self, texts: list[str]) -> Iterator[list[int]]:
         # One text per call keeps the library on the task's own thread.
-        return (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        for text in texts:
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

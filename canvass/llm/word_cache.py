@@ -1,38 +1,79 @@
 """Tokenising each distinct word once, since a corpus repeats most of its words very often."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from canvass.llm.arrays import as_bytes, flat_bytes
-
-# What a Python dictionary and two bytes objects cost beyond their contents.
-_ENTRY_BYTES = 120
+from canvass.llm.arrays import as_bytes, cut_bytes, flat_bytes, hash_all
 
 
 class WordCache:
-    """The ids of recently seen words, as packed 32-bit numbers. It starts over when it is full."""
+    """The ids of words seen before, in about 56 bytes for each of `capacity` words.
+
+    A word's hash picks one slot, which names the entry last stored there; that entry counts only if
+    its bytes equal the word. Everything is flat arrays, so a whole batch is looked up at once. They
+    are allocated on first use, and again when they are full.
+    """
 
-    def __init__(self, max_bytes: int = 100 << 20):
-        self._max_bytes = max_bytes
-        self._bytes = 0
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, capacity: int = 2_500_000):
+        self._capacity = capacity
+        self._slots = self._words = self._ids = None
 
     def encode(
-        self,
-        distinct: pa.Array,
-        codes: np.ndarray,
-        encode_new: Callable[[list[bytes]], Iterable[bytes]],
+        self, distinct: pa.Array, codes: np.ndarray, encode_new: Callable[[list[bytes]], pa.Array]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words `distinct[codes]` end to end, and each word's offset in them."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        words = as_bytes(distinct)
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, encode_new([words[place] for place in missing])):
-            packed[place] = self._known[words[place]] = ids
-            self._bytes += _ENTRY_BYTES + len(words[place]) + len(ids)
-        data, offsets = flat_bytes(pa.array(packed, pa.binary()).take(codes))
+        """The ids of the words `distinct[codes]` end to end, and each word's offset in them.
+
+        `encode_new` gives the ids of unknown words, each as the bytes of 32-bit numbers.
+        """
+        if self._slots is None:
+            self._start_over()
+        words = distinct.cast(pa.binary())
+        slots = hash_all(as_bytes(words)) % len(self._slots)
+        entries = self._slots[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(entries), words)).to_numpy()
+        new_words = words.take(missing)
+        new_ids = encode_new(as_bytes(new_words))
+        ids, places = pa.concat_arrays([self._ids.take(entries), new_ids]), np.arange(len(words))
+        places[missing] = len(words) + np.arange(len(missing))
+        if self._words.has_room(new_words) and self._ids.has_room(new_ids):
+            self._slots[slots[missing]] = self._words.add(new_words)
+            self._ids.add(new_ids)
+        else:
+            self._start_over()
+        data, offsets = flat_bytes(ids.take(places[codes]))
         return data.view(np.uint32), offsets // 4
+
+    def _start_over(self) -> None:
+        self._slots = np.zeros(3 * self._capacity, np.int32)
+        self._words, self._ids = _Shelf(self._capacity, 14), _Shelf(self._capacity, 22)
+
+
+class _Shelf:
+    """Numbered byte strings in a fixed space. Number 0 is the empty one."""
+
+    def __init__(self, capacity: int, mean_bytes: int):
+        self._data = np.empty(capacity * mean_bytes, np.uint8)
+        self._offsets = np.zeros(capacity + 2, np.int32)
+        self._count = 1
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """The strings with the given numbers."""
+        return cut_bytes(self._data, self._offsets[: self._count + 1]).take(numbers)
+
+    def has_room(self, values: pa.Array) -> bool:
+        """Whether the strings can still be added."""
+        free_bytes = len(self._data) - self._offsets[self._count]
+        free_numbers = len(self._offsets) - 1 - self._count
+        return len(values) <= free_numbers and len(flat_bytes(values)[0]) <= free_bytes
+
+    def add(self, values: pa.Array) -> np.ndarray:
+        """Store the strings, and give their numbers."""
+        data, offsets = flat_bytes(values)
+        start, numbers = self._offsets[self._count], self._count + np.arange(len(values))
+        self._data[start : start + len(data)] = data
+        self._offsets[numbers + 1] = start + offsets[1:]
+        self._count += len(values)
+        return numbers

@@ -78,11 +78,11 @@ def test_another_kind_of_tokenizer_is_refused(word_tokenizer):
 
 
 def test_a_full_word_cache_starts_over():
-    asked, cache = [], WordCache(max_bytes=300)
+    asked, cache = [], WordCache(capacity=2)
 
     def encode_new(words):
         asked.extend(words)
-        return [word * 4 for word in words]
+        return pa.array([word * 4 for word in words], pa.binary())
 
     for word in "aabca":
         ids, _ = cache.encode(pa.array([word]), np.array([0, 0]), encode_new)

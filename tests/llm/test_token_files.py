@@ -56,7 +56,7 @@ def test_the_sample_corpus_is_stored_as_the_library_encodes_it(spark, sample_dir
 @pytest.mark.parametrize("tokenizer", ["word_tokenizer", "byte_tokenizer"])
 def test_odd_rows_are_stored_without_gaps_in_the_order_of_their_ids(spark, tmp_path, request, tokenizer):
     file, folder = request.getfixturevalue(tokenizer), str(tmp_path / "tokens")
-    rows = [*ODD_ROWS, (20, "ΟΔΟΣ <|endoftext|> a<|startoftext|>b \N{COMBINING ACUTE ACCENT}")]
+    rows = [*ODD_ROWS, (20, "ΟΔΟΣ ~ a~b <|endoftext|> a<|startoftext|>b \N{COMBINING ACUTE ACCENT}")]
     write_token_files(documents(spark, rows), folder, file, end_id=-100, frames_per_file=1)
     stored = sorted(tuples(read_token_files(spark, folder)), key=lambda row: row[1])
     library = Tokenizer.from_file(file)
