@@ -71,4 +71,5 @@ class BlockMaxIndex:
         cells = np.repeat(places[wanted] * self._block_size, lengths) + self._slots[postings]
         sums = np.bincount(cells, np.repeat(factors[wanted], lengths) * self._weights[postings])
         hit = np.flatnonzero(sums)
-        return chosen[hit // self._block_size] * self._block_size + hit % self._block_size, sums[hit]
+        rows, slots = np.divmod(hit, self._block_size)
+        return chosen[rows] * self._block_size + slots, sums[hit]

@@ -114,7 +114,7 @@ class BytePairCoder:
             or any(" " in token["content"] for token in added)
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         return cls(model["vocab"], merges, {token["content"]: token["id"] for token in added})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +138,8 @@ class BytePairCoder:
         unknown = len(self._strings) - 1
         known = np.where((ids < 0) | (ids > unknown), unknown, ids)
         data, starts = flat_bytes(self._strings.take(known))
-        return [text.decode(errors="replace") for text in as_bytes(cut_bytes(data, starts[offsets]))]
+        joined = cut_bytes(data, starts[offsets])
+        return [text.decode(errors="replace") for text in as_bytes(joined)]
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply merges to a word's ids, lowest rank first and then leftmost, in O(n log n).

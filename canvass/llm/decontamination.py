@@ -46,7 +46,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     A leak has the `item_id`, the fewest `edits`, and that passage's `first_word` and `end_word`.
     Every reported leak is real and every unedited one is found; of those with the most edits
     allowed, the share `recall` (0.98) is. The benchmark is broadcast in blocks of at most
-    `block_bytes` (2 MiB), with one scan of the corpus for each.
+    `block_bytes` (8 MiB), with one scan of the corpus for each.
 
     A null or empty document has no leaks, and an item without words leaks nowhere. Repeated items
     count once. Null ids are carried along, repeated rows get equal results, other columns are
@@ -67,7 +67,7 @@ def _with_leaks(
     name: str,
     max_edit_rate: float = 0.2,
     recall: float = 0.98,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     if not (0 <= max_edit_rate <= 0.4 and 0 < recall <= 1):
         raise ValueError("max_edit_rate must be within 0 to 0.4, and recall within 0 to 1")

@@ -9,14 +9,15 @@ No split can divide the rows of one key, so a key with very many copies is dealt
 pages* with owners of their own, and only the first text of each link is compared across pages.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from canvass.llm.corpus import identified, keep_rows
 from canvass.llm.storage import Scratch, store
+from canvass.operators.skew import lookup_join
 from canvass.session import new_folder, shuffle_partitions
 
-# The directory and the list of overflowing keys are broadcast; each has at most 2 ** MAX_DEPTH rows.
+# The directory and the overflowing keys are broadcast; each has at most 2 ** MAX_DEPTH rows.
 MAX_DEPTH = 20
 
 _ROW_BYTES = 64
@@ -68,6 +69,7 @@ class HashIndex:
             keys = keys.withColumn("page_count", F.ceil(2 * F.col("load") / capacity))
             depth = max(0, (total // capacity).bit_length() - 1)
             directory = _grow_directory(keys.where("page_count = 1"), depth, capacity, scratch)
+            directory = directory.withColumn("key_bits", F.lit(key_bits))
             directory = store(directory, f"{folder}/directory")
             overflow = keys.where("page_count > 1").select("key", "page_count")
             page = F.pmod(F.xxhash64("identity", F.spark_partition_id()), F.col("page_count")) + 1
@@ -76,7 +78,8 @@ class HashIndex:
                 .join(F.broadcast(overflow), "key", "left")
                 .withColumn("page", F.coalesce(page, F.lit(0)))
             )
-            store(_chained(routed), f"{folder}/pages")
+            owners = max(shuffle_partitions(spark), total // max(4 * bucket_bytes, capacity))
+            store(_chained(routed, owners), f"{folder}/pages")
         return cls(spark, folder)
 
     def members(self) -> DataFrame:
@@ -99,23 +102,21 @@ class HashIndex:
 
         The index does not hold the texts, so a chain's links are told apart by their SHA-256 here.
         """
-        slots, key_bits = self.directory.count(), self.pages.select("key_bits").head()
-        probes = _routed(_keyed(docs, key_bits[0] if key_bits else 0), self.directory, slots)
+        slots, key_bits = self.directory.agg(F.count("*"), F.max("key_bits")).first()
         on = ["bucket", "key", "text_sha256"]
-        links = self.pages.where("kept").groupBy(*on).agg(F.min("keep_id").alias("keep_id"))
-        return (
-            probes.withColumn("text_sha256", F.sha2("text", 256))
-            .join(links.withColumn("indexed", F.lit(True)), on, "left")
-            .select("identity.doc_id", F.isnotnull("indexed").alias("indexed"), "keep_id")
+        probes = _routed(_keyed(docs, key_bits), self.directory, slots).selectExpr(
+            "identity.doc_id", "bucket", "key", "sha2(text, 256) AS text_sha256"
         )
+        links = self.pages.where("kept").groupBy(*on).agg(F.min("keep_id").alias("keep_id"))
+        found = lookup_join(probes, links.withColumn("indexed", F.lit(True)), on, "left")
+        return found.select("doc_id", F.isnotnull("indexed").alias("indexed"), "keep_id")
 
 
 def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
     # A lone space, by far the commonest run, needs no replacing.
     normalised = F.regexp_replace("text", r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))", " ")
     key = F.xxhash64("text").bitwiseAND((1 << key_bits) - 1)
-    rows = identified(docs).withColumn("text", normalised)
-    return rows.withColumns({"key": key, "key_bits": F.lit(key_bits)})
+    return identified(docs).withColumn("text", normalised).withColumn("key", key)
 
 
 def _routed(rows: DataFrame, directory: DataFrame, slots: int) -> DataFrame:
@@ -133,7 +134,8 @@ def _grow_directory(keys: DataFrame, depth: int, capacity: int, scratch: Scratch
     slots = keys.sparkSession.range(1 << depth).toDF("slot")
     directory = slots.withColumn("local_depth", F.lit(depth)).withColumn("bucket", bucket)
     while depth < MAX_DEPTH:
-        loads = _routed(keys, directory, 1 << depth).groupBy("bucket").agg(F.sum("load").alias("load"))
+        buckets = _routed(keys, directory, 1 << depth).groupBy("bucket")
+        loads = buckets.agg(F.sum("load").alias("load"))
         overfull = scratch.store(loads.where(F.col("load") > capacity))
         if overfull.isEmpty():
             break
@@ -145,13 +147,14 @@ def _grow_directory(keys: DataFrame, depth: int, capacity: int, scratch: Scratch
     return directory
 
 
-def _chained(routed: DataFrame) -> DataFrame:
+def _chained(routed: DataFrame, owners: int) -> DataFrame:
     """The owner tasks' work: one index entry per row, naming its link in its key's chain."""
-    same_text = Window.partitionBy("bucket", "page", "key", "text").orderBy("identity")
-    chain = Window.partitionBy("bucket", "page", "key").orderBy("text")
+    same_text = Window.partitionBy("owner", "bucket", "page", "key", "text").orderBy("identity")
+    chain = Window.partitionBy("owner", "bucket", "page", "key").orderBy("text")
     return (
         routed.drop("page_count")
-        .repartition("bucket", "page")
+        .withColumn("owner", ((F.col("bucket") + F.col("page")) % owners).cast("int"))
+        .repartitionById(owners, F.col("owner"))
         .select("*", *_group_columns(same_text, F.lit(1), "kept"))
         .withColumn("link", F.dense_rank().over(chain))
         .withColumn("text_sha256", F.sha2("text", 256))
@@ -159,7 +162,7 @@ def _chained(routed: DataFrame) -> DataFrame:
     )
 
 
-def _group_columns(group: Window, size: Column, first: str) -> list[Column]:
+def _group_columns(group: WindowSpec, size: Column, first: str) -> list[Column]:
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return [
         F.min("identity.doc_id").over(whole).alias("keep_id"),

@@ -32,7 +32,8 @@ from canvass.operators.grouping import stack
 from canvass.operators.skew import crowded_keys, is_small, salted_join
 from canvass.session import materialize, shuffle_partitions
 
-_SHINGLES_PER_STRIPE = 2_000_000
+# A task holds one stripe at a time.
+_SHINGLES_PER_STRIPE = 3_000_000
 _SURELY_SHARED = 0
 # More visits than so many per row are worth a round that connects the large groups first.
 _CHEAP_VISITS = 3
@@ -115,7 +116,7 @@ class _SelfJoin:
         self._crowded = crowded_keys(self._prefixes, ["shingle"])
 
     def members(self, classes: DataFrame) -> DataFrame:
-        """Every row's `identity`, `n_shingles`, and the `component` that `classes` gives its set."""
+        """Every row's `identity`, `n_shingles`, and the `component` of its set in `classes`."""
         rows = self._profiles.withColumnRenamed("size", "n_shingles")
         filled = rows.where("n_shingles > 0").join(classes.select("digest", "component"), "digest")
         blank = rows.where("n_shingles = 0").withColumn("component", F.col("identity"))
@@ -146,10 +147,9 @@ class _SelfJoin:
         """The distinct sets with enough shared shingles: `node`, `identity`, `size`, `shingles`."""
         width = self._width
         total = self._profiles.agg(F.sum("size")).first()[0] or 0
-        stripes = max(shuffle_partitions(self._docs.sparkSession), total // _SHINGLES_PER_STRIPE)
         candidates = self._store(
             self.classes.withColumn("holder", F.coalesce("first.doc_id", F.lit(0)))
-            .join(_shared_counts(self._docs, width, stripes), "holder")
+            .join(_shared_counts(self._docs, width, total), "holder")
             .where(100 * F.col("shared") >= self._percent * F.col("size"))
             .select(F.col("first").alias("identity"))
         )
@@ -233,7 +233,8 @@ class _SelfJoin:
     def _cost(self, guests: DataFrame, pieces: DataFrame) -> tuple[int, int]:
         """The number of guest entries, and of their meetings with pieces."""
         both = stack(
-            guests.selectExpr("shingle", "1D AS guests"), pieces.selectExpr("shingle", "1D AS pieces")
+            guests.selectExpr("shingle", "1D AS guests"),
+            pieces.selectExpr("shingle", "1D AS pieces"),
         )
         counts = both.groupBy("shingle").agg(*(F.sum(n).alias(n) for n in ("guests", "pieces")))
         rows, visits = counts.selectExpr("sum(guests)", "sum(guests * pieces)").first()
@@ -300,13 +301,15 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
     return map_slices(identified(docs), profile, f"identity {IDENTITY}, size bigint, digest binary")
 
 
-def _shared_counts(docs: DataFrame, width: int, stripes: int) -> DataFrame:
+def _shared_counts(docs: DataFrame, width: int, all_shingles: int) -> DataFrame:
     """For each `holder`, a doc_id, a count of `shared` shingles that is never too low.
 
     This is the only shuffle of every shingle, so each travels as a 32-bit tag, packed by stripe of
     columns. Equal tags of different shingles, like rows that share an id, only raise the counts.
     A common shingle leaves a slice of rows just twice; its other holders are told so directly.
     """
+    tasks = shuffle_partitions(docs.sparkSession)
+    stripes = tasks * (1 + all_shingles // (tasks * _SHINGLES_PER_STRIPE))
 
     def scatter(batch: pa.RecordBatch) -> list:
         shingles, offsets = shingle_sets(batch["text"], width)
@@ -331,9 +334,11 @@ def _shared_counts(docs: DataFrame, width: int, stripes: int) -> DataFrame:
         shared[order[repeats]] = shared[order[repeats + 1]] = True
         yield pa.record_batch({"holder": holders[shared]})
 
-    packets = map_slices(texts(docs), scatter, "stripe int, tags binary, holders binary")
+    # A fixed order gives a retried task the same slices, so it sends each entry the same way.
+    ordered = texts(docs).sortWithinPartitions("doc_id", "text")
+    packets = map_slices(ordered, scatter, "stripe int, tags binary, holders binary")
     return (
-        packets.repartitionById(stripes, F.col("stripe"))
+        packets.repartitionById(tasks, F.col("stripe"))
         .groupBy("stripe")
         .applyInArrow(gather, "holder bigint")
         .groupBy("holder")

@@ -13,7 +13,13 @@ from canvass.llm.jaccard import find_near_duplicates
 from canvass.llm.licenses import find_licenses
 from canvass.llm.line_dedup import drop_repeated_lines
 from canvass.llm.secrets import RULES, find_secrets
-from canvass.llm.settings import BYTE_TOKENIZER, TOXIC_FROM, WORD_TOKENIZER, held_out, tokenizer_path
+from canvass.llm.settings import (
+    BYTE_TOKENIZER,
+    TOXIC_FROM,
+    WORD_TOKENIZER,
+    held_out,
+    tokenizer_path,
+)
 from canvass.llm.storage import store
 from canvass.llm.token_files import read_token_files, write_token_files
 from canvass.llm.toxicity import fit_toxicity, score_toxicity
@@ -25,7 +31,7 @@ from canvass.sources.tables import ParquetFolder
 def repeated_lines(spark: SparkSession, source: str, min_length: int = 10) -> DataFrame:
     """Drop the lines that an earlier document also holds, and report what is left of each text."""
     cleaned = drop_repeated_lines(_documents(spark, source), min_length)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
 def archive_pages(
@@ -77,7 +83,9 @@ def benchmark_leaks(spark: SparkSession, source: str, max_edit_rate: float = 0.2
     )
 
 
-def bpe_round_trip(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, source: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
     tokenizer_file = tokenizer_file or tokenizer_path(BYTE_TOKENIZER)
     return encode_documents(_documents(spark, source), tokenizer_file, verify=True).drop("ids")

@@ -19,7 +19,8 @@ from xxhash import xxh3_128_digest
 _ESCAPE_START = re.compile(r"[%\\&\x00\xad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]")
 _ESCAPE = re.compile(
     r"""
-      (?P<percent> %[0-7][0-9a-f] | (?:%[89a-f][0-9a-f])+ )
+      (?P<nested> %(?:25){8,} | &(?:amp;){8,} )
+    | (?P<percent> %[0-7][0-9a-f] | (?:%[89a-f][0-9a-f])+ )
     | (?P<code> (?-i:\\U)[0-9a-f]{8} | [%\\]u[0-9a-f]{4} | \\u\{[0-9a-f]{1,6}\} | \\x[0-9a-f]{2} )
     | (?P<entity> &(?:\#[0-9]{1,7} | \#x[0-9a-f]{1,6} | amp | apos | colon | equals | quot); )
     | (?P<quoted> \\["'/\\] )
@@ -29,6 +30,8 @@ _ESCAPE = re.compile(
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
 _UNESCAPE = {
+    # A sign that was escaped over and over comes back in one step, not in as many layers.
+    "nested": lambda escapes: escapes[0],
     "percent": unquote,
     "code": lambda escape: chr(min(int(escape[2:].strip("{}"), 16), 0x10FFFF)),
     "entity": html.unescape,
@@ -125,7 +128,7 @@ def _unescaped_lines(layer: Layer) -> Iterator[Layer]:
         for escape in _ESCAPE.finditer(text, found.start(), end):
             parts += [text[sources[-1] : escape.start()], _UNESCAPE[escape.lastgroup](escape[0])]
             sources += escape.span()
-            kinds.add("url" if escape.lastgroup == "percent" else "unicode")
+            kinds.add("url" if escape[0].startswith("%") else "unicode")
         if parts:
             marks = [0]
             for part in parts:

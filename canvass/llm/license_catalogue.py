@@ -38,6 +38,9 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment",
     r"\b(?:released|distributed|published|provided|(?:made )?available) under\b": "licensed under",
     r"\bunder the terms (?:and conditions )?of\b": "under",
+    r"\b(?:modify it under|subject to the terms of|spdx license identifier)\b": "licensed under",
+    r"\b(?:not|never|no longer|t) licensed under\b": "license denied",
+    r"\blicensed under (?:the|an?)\b": "licensed under",
     r"\b(?:gnu )?affero general public license\b": "agpl",
     r"\b(?:gnu )?(?:lesser|library) general public license\b": "lgpl",
     r"\b(?:gnu )?general public license\b": "gpl",
@@ -53,12 +56,6 @@ SPELLINGS = {
     r"\bno ?deriv(?:s|atives|ative works)\b": "nd",
 }
 
-_GRANT = (
-    r"(?<!\bnot )(?<!\bnever )(?<!\bno longer )(?<!n t )"
-    r"(?:(?:licensed|modify it) under|subject to the terms of|governed by|spdx license identifier)"
-    r" (?:the |an? )?"
-)
-
 # Licences that one sentence can grant by name: the name's pattern and the licence's family. A name
 # stands before any shorter one that it starts with.
 _NAMED = {
@@ -74,6 +71,10 @@ _NAMED = {
     "MPL-2.0": ("mpl 2", "copyleft"),
     "EPL-2.0": ("epl 2", "copyleft"),
     "EPL-1.0": ("epl 1", "copyleft"),
+    "CDDL": ("(?:cddl|common development and distribution license)", "copyleft"),
+    "EUPL": ("(?:eupl|european union public license)", "copyleft"),
+    "GFDL": ("(?:gfdl|gnu free documentation license)", "copyleft"),
+    "ODbL-1.0": ("(?:odbl|open database license)", "copyleft"),
     **{
         f"{name}-{version}-{scope}": (f"{name.lower()} {number}{ending}", "copyleft")
         for name, version, number in [
@@ -150,21 +151,22 @@ SENTENCES = {
     "gnu-warranty": "distributed in the hope that it will be useful but without any warranty",
     "gnu-copy": "you should have received a copy of the [al]?gpl",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
-    "public-domain": r"(?<!\bnot )(?:dedicated to|released into|placed in(?:to)?) the public domain",
+    "public-domain": r"(?<!\bnot )(?:dedicated to|released into|placed in) the public domain",
     "all-rights-reserved": "all rights reserved",
     "copyright": r"copyright (?:c )?\d{4}",
-    **{f"names-{license}": _GRANT + name for license, (name, _) in _NAMED.items()},
+    **{f"names-{license}": f"licensed under {name}" for license, (name, _) in _NAMED.items()},
 }
 
 _HOLDER = "copyright? all-rights-reserved?"
+_BSD_START = f"{_HOLDER} bsd-grant bsd-source bsd-binary"
 
 # Earlier rules take their sentences first, so a longer text stands before those it contains.
 RULES = [
     Rule("MIT", "permissive", f"{_HOLDER} mit-grant mit-notice"),
     Rule("MIT-0", "permissive", f"{_HOLDER} mit-grant mit-warranty"),
-    Rule("BSD-4-Clause", "permissive", f"{_HOLDER} bsd-grant bsd-source bsd-binary bsd-advertising"),
-    Rule("BSD-3-Clause", "permissive", f"{_HOLDER} bsd-grant bsd-source bsd-binary bsd-endorsement"),
-    Rule("BSD-2-Clause", "permissive", f"{_HOLDER} bsd-grant bsd-source bsd-binary bsd-warranty"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD_START} bsd-advertising"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD_START} bsd-endorsement"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD_START} bsd-warranty"),
     Rule("ISC", "permissive", f"{_HOLDER} isc-grant isc-notice"),
     Rule("0BSD", "permissive", f"{_HOLDER} isc-grant"),
     Rule("Zlib", "permissive", f"{_HOLDER} zlib-warranty unknown? zlib-grant"),

@@ -68,7 +68,9 @@ def find_licenses(
 
 def _normalised(sentence: Column) -> Column:
     words = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
-    return reduce(lambda text, spelling: F.regexp_replace(text, *spelling), SPELLINGS.items(), words)
+    for spelling, replacement in SPELLINGS.items():
+        words = F.regexp_replace(words, spelling, replacement)
+    return words
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:

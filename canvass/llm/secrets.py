@@ -20,7 +20,8 @@ from canvass.llm.layers import unwrap
 # Each kind of secret: its pattern, the group that holds the secret, and that group's least length.
 RULES = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         8,
     ),

@@ -51,7 +51,7 @@ def pack(numbers: np.ndarray) -> Packed:
 
 
 def unpack(packed: Packed, first_block: int = 0, end_block: int = -1) -> np.ndarray:
-    """The numbers of a range of blocks, or of all; the words of one selector are opened together."""
+    """The numbers of some blocks, or of all. The words of one selector are opened together."""
     words = packed.words[packed.word_offsets[first_block] : packed.word_offsets[end_block]]
     words = words.view(np.uint64)
     selectors = (words >> 60).astype(np.uint8)

@@ -11,7 +11,7 @@ Each range of ids is a *shard*, tokenised and written by one task. The folder ho
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +54,8 @@ def write_token_files(
             for part in slices(batch["text"]):
                 ids, offsets = shared.value.encode(batch["text"][part])
                 ids = np.insert(ids.astype(np.int64), offsets[1:], end_id)
-                frame = Frame(shard, written, batch["doc_id"][part], np.diff(offsets) + 1, pack(ids))
+                lengths = np.diff(offsets) + 1
+                frame = Frame(shard, written, batch["doc_id"][part], lengths, pack(ids))
                 written += len(ids)
                 yield pa.record_batch({"blob": [frame.to_bytes()]})
 
@@ -85,11 +86,12 @@ def read_token_files(spark: SparkSession, folder: str, as_uint32: bool = False)
 
     def decode(frame: Frame) -> dict:
         ids, offsets = unpack(frame.packed), offsets_of(frame.lengths)
+        lists = cut_bytes(ids.astype("<u4"), 4 * offsets) if as_uint32 else cut_lists(ids, offsets)
         return {
             "shard": np.full(len(frame.lengths), frame.shard),
             "doc_id": frame.doc_ids,
             "start": frame.start + offsets[:-1],
-            "ids": cut_bytes(ids.astype("<u4"), 4 * offsets) if as_uint32 else cut_lists(ids, offsets),
+            "ids": lists,
         }
 
     id_type = "binary" if as_uint32 else "array<bigint>"
@@ -135,7 +137,9 @@ def read_frames(content: bytes | pa.Buffer) -> Iterator[Frame]:
         words = words[end + 1 :]
 
 
-def _map_frames(spark: SparkSession, folder: str, columns_of, schema: str) -> DataFrame:
+def _map_frames(
+    spark: SparkSession, folder: str, columns_of: Callable[[Frame], dict], schema: str
+) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:

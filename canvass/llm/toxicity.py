@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 Over all words, a text's neighbours share its topic rather than its tone. So vectors span only the
-words whose link with the label is significant; their document frequencies come from the whole
-corpus. The nearest examples vote, closer ones with more weight, and a logistic curve fitted to
-out-of-fold votes turns the vote into a probability.
+words whose link with the label is both strong and significant; their document frequencies come from
+the whole corpus. The nearest examples vote, closer ones with more weight, and a logistic curve
+fitted to out-of-fold votes turns the vote into a probability.
 """
 
 import math
@@ -24,15 +24,19 @@ from canvass.llm.arrays import (
     places_in,
     plain_words,
     row_offsets,
+    run_starts,
 )
 from canvass.llm.block_max import BlockMaxIndex
 from canvass.llm.corpus import identified, texts, whole_text
+from canvass.llm.overlaps import shingle_sets
 from canvass.llm.storage import Scratch, broadcast
+from canvass.operators.grouping import first_per_key
 
+# A telling word multiplies or divides the odds that a text is toxic by at least this.
+_MIN_ODDS_RATIO = 4
 _FOLDS = 4
-_CALIBRATION_EXAMPLES_PER_FOLD = 2_500
 # The weight of the base rate in a vote; an example with the text's own vector weighs 1.
-_BASE_WEIGHT = 1.0
+_BASE_WEIGHT = 0.4
 _VERDICT = """struct<
     score: double, terms: array<string>,
     evidence: array<struct<example_id: bigint, similarity: double, toxic: int>>
@@ -43,9 +47,9 @@ def score_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
     """Give each row's `doc_id`, its `score` from 0 to 1, and the reasons for it.
 
     `terms` are the text's telling words, and `evidence` its closest examples, equally close ones
-    in the order of a hash of their texts. A score depends on the text alone, so null ids, repeated
-    rows and other columns do not matter. A null or empty text, like any without a telling word,
-    gets the base rate of such texts. An empty table gives no rows.
+    in a fixed order. A score depends on the text alone, so null ids, repeated rows and other
+    columns do not matter. A null or empty text, like any without a telling word, gets the base rate
+    of such texts. An empty table gives no rows.
     """
     verdict = _verdict(docs, model, F.col("text")).alias("verdict")
     return texts(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -72,7 +76,7 @@ def fit_toxicity(
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(_sample(docs, labels, max_examples, max_example_bytes))
-        terms, chosen = _telling_terms(examples)
+        terms, chosen = _telling_terms(_independent(examples, scratch))
         idf = _inverse_frequencies(docs, terms)
 
         def vectorise(batch: pa.RecordBatch) -> list:
@@ -81,7 +85,8 @@ def fit_toxicity(
             lists = [cut_lists(part.astype(np.int32), offsets) for part in counts[1:]]
             return [*batch.drop_columns("text").columns, *lists]
 
-        schema = "doc_id long, text_hash long, fold int, toxic int, terms array<int>, counts array<int>"
+        labelled = "doc_id bigint, text_hash bigint, fold int, toxic int"
+        schema = f"{labelled}, terms array<int>, counts array<int>"
         table = map_slices(examples, vectorise, schema).toArrow().sort_by("text_hash")
 
     places, offsets = flat_lists(table["terms"])
@@ -91,12 +96,12 @@ def fit_toxicity(
     votes, outcomes = [], []
     for fold in range(_FOLDS):
         voters = _Voters(counts, toxic, folds != fold, idf * chosen[:, fold], neighbours)
-        tested = np.flatnonzero(folds == fold)[:_CALIBRATION_EXAMPLES_PER_FOLD]
+        tested = np.flatnonzero(folds == fold)
         votes += [ballot.log_odds for ballot in voters.poll(counts.only(tested), len(tested))]
         outcomes += toxic[tested].tolist()
     voters = _Voters(counts, toxic, np.ones(len(table), bool), idf * chosen[:, _FOLDS], neighbours)
-    curve = _calibrate(np.array(votes), np.array(outcomes))
-    return ToxicityModel(terms, table["doc_id"].to_numpy(), voters, *curve)
+    slopes = _calibrate(np.array(votes), np.array(outcomes))
+    return ToxicityModel(terms, table["doc_id"].to_numpy(), voters, slopes)
 
 
 class ToxicityModel(NamedTuple):
@@ -105,19 +110,19 @@ class ToxicityModel(NamedTuple):
     terms: pa.Array
     example_ids: np.ndarray
     voters: "_Voters"
-    slope: float
-    intercept: float
+    slopes: tuple[float, float]
 
     def judge(self, texts: pa.Array, shown: int = 3) -> list[tuple]:
         """Each text's score, its `shown` weightiest terms and as many closest examples."""
         verdicts = []
         for ballot in self.voters.poll(_count_terms(texts, self.terms), len(texts)):
-            score = 0.5 + 0.5 * math.tanh((self.slope * ballot.log_odds + self.intercept) / 2)
+            score = 0.5 + 0.5 * math.tanh(self.slopes[ballot.log_odds > 0] * ballot.log_odds / 2)
             evidence = [
                 (self.example_ids[example], similarity, self.voters.toxic[example])
                 for example, similarity in zip(ballot.examples[:shown], ballot.similarities)
             ]
-            verdicts.append((score, [self.terms[t].as_py() for t in ballot.terms[:shown]], evidence))
+            terms = [self.terms[term].as_py() for term in ballot.terms[:shown]]
+            verdicts.append((score, terms, evidence))
         return verdicts
 
 
@@ -157,7 +162,13 @@ class _Voters:
         self.toxic, self._idf, self._k = toxic, idf, k
         rows, terms, weights = counts.unit_vectors(idf)
         used = admitted[rows]
-        self._index = BlockMaxIndex(rows[used], terms[used], weights[used], len(idf))
+        rows, terms, weights = rows[used], terms[used], weights[used]
+        # Examples with the same weightiest term share blocks, which keeps the blocks' bounds tight.
+        weightiest = np.lexsort((-weights, rows))[run_starts(rows)]
+        self._members = rows[weightiest][np.argsort(terms[weightiest], kind="stable")]
+        numbers = np.zeros(len(toxic), np.int64)
+        numbers[self._members] = np.arange(len(self._members))
+        self._index = BlockMaxIndex(numbers[rows], terms, weights, len(idf))
         termless = toxic[admitted & (np.bincount(rows, minlength=len(toxic)) == 0)]
         self._base_rate = (termless.sum() + 0.5) / (len(termless) + 1)
 
@@ -170,7 +181,8 @@ class _Voters:
                 yield _Ballot(math.log(ayes / noes))
                 continue
             own_terms, own_weights = terms[start:end], weights[start:end]
-            examples, similarities = self._index.nearest(own_terms, own_weights, self._k)
+            numbers, similarities = self._index.nearest(own_terms, own_weights, self._k)
+            examples = self._members[numbers]
             clean, toxic = np.bincount(self.toxic[examples], similarities**2, 2)
             weightiest = own_terms[np.argsort(-own_weights, kind="stable")]
             log_odds = math.log((ayes + toxic) / (noes + clean))
@@ -210,11 +222,29 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     )
 
 
+def _independent(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """The examples without most near copies, which would make all their own words look telling.
+
+    Near copies very likely share their smallest shingle hash or their largest.
+    """
+
+    def extremes(batch: pa.RecordBatch) -> list:
+        shingles, offsets = shingle_sets(batch["text"], 5)
+        shingles = np.append(shingles, 0)
+        ends = [shingles[at] * (np.diff(offsets) > 0) for at in (offsets[:-1], offsets[1:] - 1)]
+        return [batch["text_hash"], *ends]
+
+    firsts = map_slices(examples, extremes, "text_hash bigint, low bigint, high bigint")
+    for end in ("low", "high"):
+        firsts = first_per_key(firsts, [end], ["text_hash"])
+    return examples.join(F.broadcast(scratch.store(firsts)), "text_hash", "left_semi")
+
+
 def _telling_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The words that a G-test links with the label, and for each the selections that chose it.
+    """The words that are closely linked with the label, and for each the selections that chose it.
 
-    There is one selection without each fold, and a last one on all examples. The bar rises with
-    the number of examples, as does the number of rare words that could pass by chance.
+    There is one selection without each fold, and a last one on all examples. The bar of the
+    G-test rises with their number, as does the number of rare words that could pass by chance.
     """
 
     def count_holders(batch: pa.RecordBatch) -> list:
@@ -228,7 +258,7 @@ def _telling_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
 
     cells = [(fold, toxic) for fold in range(_FOLDS) for toxic in (0, 1)]
     names = {cell: "fold{}_label{}".format(*cell) for cell in cells}
-    sizes = {(fold, toxic): n for fold, toxic, n in examples.groupBy("fold", "toxic").count().collect()}
+    sizes = dict(examples.groupBy(F.struct("fold", "toxic")).count().collect())
     schema = ", ".join(["term string", *(f"{name} bigint" for name in names.values())])
     holders = map_slices(examples, count_holders, schema).groupBy("term")
     holders = holders.agg(*(F.sum(name).alias(name) for name in names.values()))
@@ -237,7 +267,10 @@ def _telling_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
         folds = [fold for fold in range(_FOLDS) if fold != left_out]
         totals = [sum(sizes.get((fold, toxic), 0) for fold in folds) for toxic in (0, 1)]
         having = [sum(F.col(names[fold, toxic]) for fold in folds) for toxic in (0, 1)]
-        selections.append(_g_statistic(having, totals) > 2 * math.log(sum(totals) + 1))
+        # One imagined holder, split as all examples are, keeps the ratio finite.
+        clean, toxic = (n * (sum(totals) + 2) / (total + 1) + 1 for n, total in zip(having, totals))
+        strong = F.greatest(toxic / clean, clean / toxic) >= _MIN_ODDS_RATIO
+        selections.append(strong & (_g_statistic(having, totals) > 2 * math.log(sum(totals) + 1)))
     selected = holders.select("term", F.array(*selections).alias("chosen"))
     table = selected.where(F.array_contains("chosen", True)).toArrow().sort_by("term")
     chosen = np.array(table["chosen"].to_pylist(), bool).reshape(-1, _FOLDS + 1)
@@ -281,8 +314,11 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt scaling, drawn towards leaving the votes as they are."""
-    features, neutral = np.column_stack([votes, np.ones(len(votes))]), np.array([1.0, 0.0])
+    """Platt scaling's slope for clean and for toxic majorities, each drawn towards 1.
+
+    There is no intercept, so a score never contradicts the neighbours that are its evidence.
+    """
+    features, neutral = np.column_stack([np.minimum(votes, 0), np.maximum(votes, 0)]), np.ones(2)
     ayes, noes = toxic.sum(), len(toxic) - toxic.sum()
     targets = np.where(toxic, (ayes + 1) / (ayes + 2), 1 / (noes + 2))
     # Steps under the largest possible curvature never overshoot, however well the votes separate.

@@ -23,7 +23,9 @@ from canvass.llm.warc_records import Gap, Record, gzip_member, labelled_sha1, re
 from canvass.operators.skew import crowded_keys, salted_join
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"^content-length: *(\d{1,18})\r?$", re.IGNORECASE | re.MULTILINE)
 _ROW_BYTES = 512
 _SCHEMA = """
@@ -83,8 +85,9 @@ def read_warc(
     `payloads` is off), `payload_bytes` and the hex SHA-1 `payload_digest`. For a revisit these two
     describe the payload of the page it `refers_to`. Headers that a record lacks give null.
 
-    Spark reads the files, and passes over uncommitted ones, named '_...' or '....'. A file larger
-    than `stream_above` is instead opened by its task, which holds one record of it at a time.
+    Spark lists the files, and so takes names that start with an underscore or a dot for a writer's
+    markers and uncommitted output. It also reads them, except that a file larger than
+    `stream_above` is opened by its task, which holds one gzip member or record at a time.
     """
     schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
 

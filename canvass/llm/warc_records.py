@@ -129,7 +129,8 @@ def _record_at(file: BinaryIO, start: int, size: int) -> Record:
     _check_digest(payload, fields.get("warc-block-digest", ""))
     if fields.get("content-type", "").startswith("application/http"):
         http_head, payload = [*re.split(rb"\r?\n\r?\n", payload, maxsplit=1), b""][:2]
-    if fields["warc-type"] == "response" and not {"warc-block-digest", "warc-truncated"} & {*fields}:
+    unchecked = "warc-block-digest" not in fields and "warc-truncated" not in fields
+    if unchecked and fields["warc-type"] == "response":
         _check_digest(payload, fields.get("warc-payload-digest", ""))
     return Record(start, end, fields, http_head, payload)
 
@@ -139,7 +140,7 @@ def _header_at(file: BinaryIO, start: int) -> tuple[dict[str, str], int]:
     head = _read(file, start, _READ_BYTES)
     if not _VERSION_LINE.match(head):
         raise _Damage("no_version_line")
-    while _BLANK_LINE not in head and len(head) < _MAX_HEADER_BYTES:
+    while _BLANK_LINE not in head and b"\nWARC/" not in head and len(head) < _MAX_HEADER_BYTES:
         if not (more := file.read(len(head))):
             raise _Damage("truncated_record")
         head += more

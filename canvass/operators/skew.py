@@ -99,8 +99,8 @@ def salted_join(
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Count a stored, narrow frame, and say whether it may be broadcast."""
-    return stored.count() <= MAX_BROADCAST_ROWS
+    """Whether a stored, narrow frame may be broadcast. A large one is not read to its end."""
+    return stored.offset(MAX_BROADCAST_ROWS).isEmpty()
 
 
 def lookup_join(

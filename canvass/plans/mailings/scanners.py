@@ -102,10 +102,14 @@ def heavy_openers(opens: DataFrame, share: float) -> DataFrame:
     sketch = readers.coalesce(cores).freqItems(["user_id"], share / 2)
     # The sketch holds at most 2 / share users, which bounds the broadcast.
     candidates = F.broadcast(sketch.select(F.explode(sketch.columns[0]).alias("user_id")))
-    everyone = readers.agg(F.count("*")).scalar()
+    # All other readers are counted together, under a null id.
+    everyone = F.sum("estimated_rows").over(Window.partitionBy())
     return (
-        readers.join(candidates, "user_id", "left_semi")
+        readers.toDF("reader")
+        .join(candidates, F.col("reader") == F.col("user_id"), "left")
         .groupBy("user_id")
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") / everyone >= share)
+        .withColumn("share", F.col("estimated_rows") / everyone)
+        .where(F.isnotnull("user_id") & (F.col("share") >= share))
+        .drop("share")
     )

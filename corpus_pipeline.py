@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each reading what the last one wrote to the shared folder."""
+    """Apply the stages to `documents`, each reading the Parquet that the one before wrote."""
     docs, own, previous = ParquetFolder(spark, sf_dir).read("documents"), OwnFolders(spark), ""
     for name, stage in STAGES:
         folder = new_folder(spark, name)

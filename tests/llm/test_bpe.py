@@ -48,7 +48,8 @@ def test_the_sample_corpus_has_the_digests_of_the_library(spark, sample_dir, lib
     for row in read_rows(sample_dir, "documents"):
         ids = ids_of(library, row["text"])
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        digests = [sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), decoded)]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = sha256(packed).hexdigest(), sha256(decoded).hexdigest()
         expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(jobs.bpe_round_trip(spark, sample_dir), expected)
 
@@ -64,7 +65,8 @@ def test_odd_rows_make_an_exact_round_trip(spark, byte_tokenizer, library):
 def test_odd_ids_decode_as_the_library_has_it(spark, byte_tokenizer, library):
     broken = ids_of(library, "a📣")[:-1]
     rows = [(1, None), (2, []), (3, [None, -1, 10**6, *ids_of(library, "b")]), (4, broken)]
-    decoded = decode_documents(small_table(spark, rows, "doc_id int, ids array<int>"), byte_tokenizer)
+    encoded = small_table(spark, rows, "doc_id int, ids array<int>")
+    decoded = decode_documents(encoded, byte_tokenizer)
     assert tuples(decoded) == [(1, ""), (2, ""), (3, "b"), (4, library.decode(broken))]
 
 

@@ -99,13 +99,15 @@ def test_odd_rows_and_odd_items_have_defined_results(spark):
     item = prose("item", 30)
     items = [(None, item), (None, item), (2, None), (3, ""), (4, " ?! ")]
     rows = [*ODD_ROWS, (None, item), (None, item), (1, f"{LONG_TEXT} {item}")]
-    assert leaks(spark, rows, items) == [(1, None, 0, 480_000, 480_030), *[(None, None, 0, 0, 30)] * 2]
+    expected = [(1, None, 0, 480_000, 480_030), (None, None, 0, 0, 30), (None, None, 0, 0, 30)]
+    assert leaks(spark, rows, items) == expected
     assert_keeps(drop_contaminated(documents(spark, rows), benchmark(spark, items)), ODD_ROWS)
 
 
 def test_empty_tables_give_no_leaks_and_bad_options_are_refused(spark):
     assert leaks(spark, [], [(1, "a b")]) == []
     for items in ([], [(1, None)]):
-        assert tuples(find_leaks(documents(spark, [(1, "a")]), benchmark(spark, items))) == [(1, [])]
+        found = find_leaks(documents(spark, [(1, "a")]), benchmark(spark, items))
+        assert tuples(found) == [(1, [])]
     with pytest.raises(ValueError, match="max_edit_rate"):
         leaks(spark, [], [], max_edit_rate=0.9)

@@ -50,7 +50,8 @@ def test_overfull_buckets_split_and_a_crowded_key_overflows(spark, tmp_path):
     sizes = tuples(index.pages.groupBy("bucket", "page").count())
     assert max(size for *_, size in sizes) < 40 and sum(page > 0 for _, page, _ in sizes) > 20
 
-    later = documents(spark, [(1, SKEWED[3][1]), (2, SKEWED[502][1].replace(" ", "\n")), (3, "new")])
+    respaced = SKEWED[502][1].replace(" ", "\n")
+    later = documents(spark, [(1, SKEWED[3][1]), (2, respaced), (3, "new")])
     assert tuples(index.look_up(later)) == [(1, True, 0), (2, True, 2), (3, False, None)]
 
 

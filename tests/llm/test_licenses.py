@@ -12,7 +12,9 @@ from tests.support.plans import planned
 
 HOLDER = "Copyright (c) 2019 Example, Inc. and others. All rights reserved."
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it."
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = (
+    "The above copyright notice and this permission notice shall be included in all copies."
+)
 MIT_WARRANTY = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 BSD_START = (
     f"{HOLDER} Redistribution and use in source and binary forms, with or without modification, "
@@ -57,7 +59,7 @@ CASES = {
     "option) any later version.": ["GPL-2.0-or-later"],
     "Distributed under the GNU Lesser General Public Licence (LGPL), v2.1.": ["LGPL-2.1-only"],
     "Available under GPLv3 or later": ["GPL-3.0-or-later"],
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+    "It is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "SPDX-License-Identifier: AGPL-3.0-only": ["AGPL-3.0-only"],
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": [
         "CC-BY-NC-SA-4.0"
@@ -70,7 +72,8 @@ CASES = {
 
 
 def licenses_of(spark, texts, **options):
-    found = dict(tuples(find_licenses(documents(spark, enumerate(texts)), **options).select("doc_id", "licenses")))
+    result = find_licenses(documents(spark, enumerate(texts)), **options)
+    found = dict(tuples(result.select("doc_id", "licenses")))
     return [found[number] for number in range(len(texts))]
 
 
@@ -81,7 +84,10 @@ def test_sentence_sequences_name_licences_however_they_are_laid_out(spark):
 
 
 def test_full_texts_are_known_by_their_headings(spark):
-    texts = [GNU_TEXT.format("", "3, 29 June 2007"), GNU_TEXT.format("LESSER ", "2.1, February 1999")]
+    texts = [
+        GNU_TEXT.format("", "3, 29 June 2007"),
+        GNU_TEXT.format("LESSER ", "2.1, February 1999"),
+    ]
     assert licenses_of(spark, texts) == [["GPL-3.0-only"], ["LGPL-2.1-only"]]
 
 

@@ -59,7 +59,8 @@ def test_odd_rows_have_defined_results(spark):
 
 
 def test_rows_that_share_only_their_id_keep_a_line_once(spark):
-    result = drop_repeated_lines(documents(spark, [(1, "a shared line\na"), (1, "a shared line\nb")]))
+    rows = [(1, "a shared line\na"), (1, "a shared line\nb")]
+    result = drop_repeated_lines(documents(spark, rows))
     assert tuples(result.select("n_dropped")) == [(0,), (1,)]
 
 

@@ -16,7 +16,8 @@ ITEM, ARTICLE = prose("item", 25), prose("article", 200)
 def write_inputs(spark, folder, rows, labels, items):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

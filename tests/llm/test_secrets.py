@@ -36,7 +36,7 @@ def plain_report(doc_id, text):
         [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16],
         [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32],
     ]
-    ordered = sorted((m.start(), rank, m.end()) for rank, found in enumerate(matches) for m in found)
+    ordered = sorted((m.start(), rank, m.end()) for rank, own in enumerate(matches) for m in own)
     spans = ",".join(f"{('assign', 'access', 'hex')[rank]}:{a}:{b}" for a, rank, b in ordered)
     return doc_id, *map(len, matches), sha256(spans.encode()).hexdigest(), spans
 
@@ -44,7 +44,7 @@ def plain_report(doc_id, text):
 def test_plain_secrets_match_their_patterns(spark, sample_dir, tmp_path):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")] + [
         (-1, f"📣 API_KEY':  '{'ab' * 16} AKIAMADEUP123456 AKIAMADEUP12345 {'c' * 31}"),
-        (-2, "token=1234567 token=token=12 ſecret=12345678 token\t=12345678 token=secret: 12345678"),
+        (-2, "token=1234567 token=token=12 ſecret=12345678 token\t=12345678 token=token: 12345678"),
         (-3, None),
     ]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
@@ -100,7 +100,8 @@ def test_a_layer_that_decodes_to_itself_ends_the_worklist(monkeypatch):
 
 
 def test_odd_rows_and_broken_encodings_have_defined_results(spark):
-    broken = ["%", "%ff%fe %u", "\\ud800 \\UFFFFFFFF &#0; &#9999999;", "A" * 99, base64(b"BZh9" * 9)]
+    broken = ["%", "%ff%fe %u", "\\ud800 \\UFFFFFFFF &#0; &#9999999;", "%" + "25" * 100_000]
+    broken += ["A" * 99, base64(b"BZh9" * 9)]
     rows = [*ODD_ROWS, *enumerate(broken), (1, base64(gzip.compress(b"x" * 99)[:-12]))]
     result = find_secrets(documents(spark, [*rows, (None, f"{LONG_TEXT} {SECRET}")]))
     expected = [(doc_id, []) for doc_id, _ in rows] + [(None, [len(LONG_TEXT) + 1])]

@@ -47,22 +47,24 @@ def test_the_sample_corpus_is_stored_as_the_library_encodes_it(spark, sample_dir
     library, start, expected = Tokenizer.from_file(word_tokenizer), 0, []
     for row in sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"]):
         ids = [*library.encode(row["text"], add_special_tokens=False).ids, 1]
-        expected.append((row["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append((row["doc_id"], start, len(ids), checksum))
         start += len(ids)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(jobs.token_export(spark, sample_dir), expected)
 
 
 @pytest.mark.parametrize("tokenizer", ["word_tokenizer", "byte_tokenizer"])
-def test_odd_rows_are_stored_without_gaps_in_the_order_of_their_ids(spark, tmp_path, request, tokenizer):
+def test_odd_rows_are_stored_in_order_and_without_gaps(spark, tmp_path, request, tokenizer):
     file, folder = request.getfixturevalue(tokenizer), str(tmp_path / "tokens")
-    rows = [*ODD_ROWS, (20, "ΟΔΟΣ ~ a~b <|endoftext|> a<|startoftext|>b \N{COMBINING ACUTE ACCENT}")]
+    tricky = "ΟΔΟΣ ~ a~b <|endoftext|> a<|startoftext|>b \N{COMBINING ACUTE ACCENT}"
+    rows = [*ODD_ROWS, (20, tricky)]
     write_token_files(documents(spark, rows), folder, file, end_id=-100, frames_per_file=1)
     stored = sorted(tuples(read_token_files(spark, folder)), key=lambda row: row[1])
     library = Tokenizer.from_file(file)
     assert_same_rows(
         [(doc_id, ids) for doc_id, _, ids in stored],
-        [(i, [*library.encode(text or "", add_special_tokens=False).ids, -100]) for i, text in rows],
+        [(doc_id, [*library.encode(text or "").ids, -100]) for doc_id, text in rows],
     )
     doc_ids, starts, lists = zip(*stored)
     assert list(doc_ids) == sorted(doc_ids, key=id_order)

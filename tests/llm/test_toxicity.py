@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -65,12 +66,12 @@ def test_held_out_documents_are_ranked_and_calibrated(spark, large_dir):
 
 
 def test_held_out_labels_are_not_learned_from(spark, sample_dir, tmp_path):
-    spark.read.parquet(f"{sample_dir}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
     flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     truth = spark.read.parquet(f"{sample_dir}/labels.parquet")
     truth.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(
-        *(jobs.toxicity_scores(spark, str(d)).select("doc_id", "score") for d in (sample_dir, tmp_path))
+        jobs.toxicity_scores(spark, sample_dir), jobs.toxicity_scores(spark, str(tmp_path))
     )
 
 
