@@ -11,7 +11,9 @@ Each range of ids is a *shard*, tokenised and written by one task. The folder ho
 """
 
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from canvass.llm.arrays import cut_bytes, cut_lists, offsets_of, row_offsets, slices, split_words
-from canvass.llm.corpus import identified
+from canvass.llm.corpus import identity, whole_text
 from canvass.llm.simple8b import Packed, pack, unpack
 from canvass.llm.storage import broadcast, write_blobs
 from canvass.llm.word_cache import WordCache
@@ -31,9 +33,8 @@ _MAGIC = int.from_bytes(b"S8BIDS01", "little")
 _SECTIONS = 3 + len(Packed._fields)
 _HEADER_WORDS = 3 + _SECTIONS
 
-# New words are encoded so many to a call, each followed by a rare word whose id marks its end.
-_WORDS_PER_CALL = 128
-_END_MARK = "~"
+# A call to the tokenizer costs as much as several words, so new words are encoded together.
+_WORDS_PER_CALL = 256
 
 
 def write_token_files(
@@ -46,7 +47,7 @@ def write_token_files(
     empty table gives a folder that reads back as no rows.
     """
     spark = docs.sparkSession
-    shared = broadcast(spark, _Encoder(tokenizer_file))
+    shared = broadcast(spark, TextEncoder(tokenizer_file))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
@@ -60,11 +61,10 @@ def write_token_files(
                 yield pa.record_batch({"blob": [frame.to_bytes()]})
 
     ordered = (
-        identified(docs)
-        .withColumn("origin", F.spark_partition_id())
+        docs.select(identity().alias("identity"), F.spark_partition_id().alias("origin"), "text")
         .repartitionByRange("identity", "origin")
         .sortWithinPartitions("identity")
-        .select("identity.doc_id", "text")
+        .select("identity.doc_id", whole_text().alias("text"))
     )
     write_blobs(ordered.mapInArrow(write_shard, "blob binary"), f"{folder}/data", frames_per_file)
 
@@ -150,8 +150,8 @@ def _map_frames(
     return files.select("content").mapInArrow(read, schema)
 
 
-class _Encoder:
-    """Any tokenizer file. If it drops white space, each distinct word is encoded only once."""
+class TextEncoder:
+    """Any tokenizer file. If it marks word ends, each distinct word is encoded only once."""
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -159,10 +159,16 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._cache = WordCache()
         probe = " Of the  2 .\n\nit's\t\v\f\r\N{COMBINING ACUTE ACCENT}e "
-        whole, *by_word = self._ids([probe, *probe.split()])
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._by_word = whole == sum(by_word, []) and all([t] == t.split() for t in added)
-        [self._end_mark] = self._ids([_END_MARK])
+        whole, *by_word = (_ids(self._tokenizer, text).tolist() for text in [probe, *probe.split()])
+        self._added = [one.content for one in self._tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        single_words = all([token] == token.split() for token in self._added)
+        self._by_word = bool(suffix) and single_words and whole == sum(by_word, [])
+        vocabulary = self._tokenizer.get_vocab()
+        self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._widths[list(vocabulary.values())] = [
+            len(token.removesuffix(suffix or "")) for token in vocabulary
+        ]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them."""
@@ -172,25 +178,44 @@ class _Encoder:
         ids, offsets = self._cache.encode(words.distinct, words.codes, self._packed_ids)
         return ids, offsets[row_offsets(words.rows, len(texts))]
 
+    @cached_property
+    def _after_normalising(self) -> Tokenizer:
+        """The tokenizer's later steps, sharing its model."""
+        later = Tokenizer(self._tokenizer.model)
+        later.pre_tokenizer = self._tokenizer.pre_tokenizer
+        return later
+
     def _packed_ids(self, words: list[bytes]) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            ids, offsets = self._together(words[first : first + _WORDS_PER_CALL])
+            text = b" ".join(words[first : first + _WORDS_PER_CALL]).decode()
+            ids, offsets = self._together(text) or self._one_by_one(text.split(" "))
             parts.append(cut_bytes(ids, 4 * offsets))
         return pa.concat_arrays(parts)
 
-    def _together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, _ = self._one_by_one([f" {_END_MARK} ".encode().join([*words, b""]).decode()])
-        marks = np.flatnonzero(ids == self._end_mark) if len(self._end_mark) == 1 else []
-        if len(marks) != len(words):
-            return self._one_by_one([word.decode() for word in words])
-        return np.delete(ids, marks), np.append(0, marks - np.arange(len(marks)))
+    def _together(self, words: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Encode words in one call, and part their ids by the bytes that each token spells.
+
+        None where that is unsafe: if a word holds a special token, normalising changes more than
+        its case, or its tokens do not spell all of it.
+        """
+        normaliser = self._tokenizer.normalizer
+        normal = normaliser.normalize_str(words) if normaliser is not None else words
+        if normal.lower() != words.lower() or any(token in words for token in self._added):
+            return None
+        ids = _ids(self._after_normalising, normal)
+        token_ends = offsets_of(self._widths[ids])
+        word_ends = offsets_of(np.fromiter(map(len, normal.encode().split(b" ")), np.int64))
+        offsets = np.searchsorted(token_ends, word_ends)
+        parted = offsets[-1] == len(ids) and np.array_equal(token_ends[offsets], word_ends)
+        return (ids, offsets) if parted else None
 
     def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [np.array(ids, np.uint32) for ids in self._ids(texts)]
+        lists = [_ids(self._tokenizer, text) for text in texts]
         return np.concatenate(lists), offsets_of([len(ids) for ids in lists])
 
-    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
-        # One text per call keeps the library on the task's own thread.
-        for text in texts:
-            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    # One text per call keeps the library on the task's own thread.
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.frombuffer(array("I", encoding.ids), np.uint32)

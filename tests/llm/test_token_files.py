@@ -1,7 +1,9 @@
+import random
 import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 
 from canvass.llm import jobs
 from canvass.llm.simple8b import BLOCK, COUNTS, WIDTHS, pack, unpack
-from canvass.llm.token_files import read_frames, read_token_files, write_token_files
+from canvass.llm.token_files import TextEncoder, read_frames, read_token_files, write_token_files
 from tests.llm.corpus import ODD_ROWS, documents, id_order
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.folders import read_rows
@@ -43,6 +45,19 @@ def test_the_layout_of_words_and_escapes():
     assert packed.escapes.tolist() == [-100]
 
 
+def test_words_encoded_together_get_the_ids_that_they_have_alone(word_tokenizer):
+    library, encoder = Tokenizer.from_file(word_tokenizer), TextEncoder(word_tokenizer)
+    plain = [*"abJT19.,'s   \n", "é", "Ж", "語", "🙂", "\0", "\x1f"]
+    marks = ["\N{COMBINING CARON}", "\N{COMBINING LONG SOLIDUS OVERLAY}"]
+    altered = [*"İΣȺẞ\xa0\x85\u2003\u212a", *marks, "<|endoftext|>", "<|ENDOFTEXT|>"]
+    draw = random.Random(1)
+    for alphabet in [plain, plain + altered] * 500:
+        texts = ["".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(3)]
+        ids, offsets = encoder.encode(pa.array(texts))
+        found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert found == [library.encode(text).ids for text in texts], texts
+
+
 def test_the_sample_corpus_is_stored_as_the_library_encodes_it(spark, sample_dir, word_tokenizer):
     library, start, expected = Tokenizer.from_file(word_tokenizer), 0, []
     for row in sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"]):
