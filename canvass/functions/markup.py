@@ -90,6 +90,8 @@ def _root_without_namespaces(document: str) -> Element | None:
     parser.StartElementHandler = lambda tag, values: tree.start(tag.rpartition(":")[2], values)
     parser.EndElementHandler = lambda tag: tree.end(tag.rpartition(":")[2])
     parser.CharacterDataHandler = tree.data
+    # Left alone, the parser passes over external and undefined entities and so loses their text.
+    parser.ExternalEntityRefHandler = lambda *_: False
     undefined_entities = []
     parser.SkippedEntityHandler = lambda name, _: undefined_entities.append(name)
     try:
