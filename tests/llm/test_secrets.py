@@ -100,10 +100,11 @@ def test_a_layer_that_decodes_to_itself_ends_the_worklist(monkeypatch):
 
 
 def test_odd_rows_and_broken_encodings_have_defined_results(spark):
-    broken = ["%", "%ff%fe %u", "\\ud800 \\UFFFFFFFF &#0; &#9999999;", "%" + "25" * 100_000]
-    broken += ["A" * 99, base64(b"BZh9" * 9)]
+    broken = ["%", "%ff%fe %u", "\\ud800 \\UFFFFFFFF &#0; &#9999999;", "A" * 99, base64(b"BZh9" * 9)]
     rows = [*ODD_ROWS, *enumerate(broken), (1, base64(gzip.compress(b"x" * 99)[:-12]))]
-    result = find_secrets(documents(spark, [*rows, (None, f"{LONG_TEXT} {SECRET}")]))
-    expected = [(doc_id, []) for doc_id, _ in rows] + [(None, [len(LONG_TEXT) + 1])]
+    # The digits of a sign that was escaped over and over are themselves a long hex run.
+    with_secrets = [(None, f"{LONG_TEXT} {SECRET}"), (8, "%" + "25" * 100_000)]
+    result = find_secrets(documents(spark, rows + with_secrets))
+    expected = [(doc_id, []) for doc_id, _ in rows] + [(None, [len(LONG_TEXT) + 1]), (8, [1])]
     assert_same_rows(result.select("doc_id", "findings.start"), expected)
     assert tuples(find_secrets(documents(spark, []))) == []
