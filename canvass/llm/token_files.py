@@ -18,12 +18,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from canvass.llm.arrays import cut_bytes, cut_lists, offsets_of, row_offsets, slices, split_words
+from canvass.llm.arrays import (
+    cut_bytes,
+    cut_lists,
+    flat_bytes,
+    offsets_of,
+    row_offsets,
+    slices,
+    split_words,
+)
 from canvass.llm.corpus import identity, whole_text
 from canvass.llm.simple8b import Packed, pack, unpack
 from canvass.llm.storage import broadcast, write_blobs
@@ -36,6 +45,9 @@ _HEADER_WORDS = 3 + _SECTIONS
 # A call to the tokenizer costs as much as several words, so new words are encoded together.
 _WORDS_PER_CALL = 256
 
+# Letters that every Unicode version classes and lower-cases alike, and perhaps a closing stop.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+[.,]?$"
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, frames_per_file: int = 8
@@ -151,15 +163,16 @@ def _map_frames(
 
 
 class TextEncoder:
-    """Any tokenizer file. If it marks word ends, each distinct word is encoded only once."""
+    """Any tokenizer file. If it marks word ends and drops case, each word is encoded only once."""
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = WordCache()
-        probe = " Of the  2 .\n\nit's\t\v\f\r\N{COMBINING ACUTE ACCENT}e "
-        whole, *by_word = (_ids(self._tokenizer, text).tolist() for text in [probe, *probe.split()])
+        probe = " Of the  2 .\n\nit's\t\v\f\r\N{COMBINING ACUTE ACCENT}e ÉTÉ, Да. "
+        parts = [part.as_py() for pair in zip(*_stems(pa.array(probe.split()))) for part in pair]
+        whole, *by_word = (_ids(self._tokenizer, text).tolist() for text in [probe, *parts])
         self._added = [one.content for one in self._tokenizer.get_added_tokens_decoder().values()]
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         single_words = all([token] == token.split() for token in self._added)
@@ -175,8 +188,15 @@ class TextEncoder:
         if not self._by_word:
             return self._one_by_one(texts.to_pylist())
         words = split_words(texts)
-        ids, offsets = self._cache.encode(words.distinct, words.codes, self._packed_ids)
-        return ids, offsets[row_offsets(words.rows, len(texts))]
+        packed = pc.binary_join_element_wise(*map(self._looked_up, _stems(words.distinct)), b"")
+        data, offsets = flat_bytes(packed.take(words.codes))
+        return data.view(np.uint32), offsets[row_offsets(words.rows, len(texts))] // 4
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        ids, offsets = self._cache.encode(coded.dictionary, codes, self._packed_ids)
+        return cut_bytes(ids, 4 * offsets)
 
     @cached_property
     def _after_normalising(self) -> Tokenizer:
@@ -215,6 +235,14 @@ class TextEncoder:
         return np.concatenate(lists), offsets_of([len(ids) for ids in lists])
 
 
+def _stems(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Plain words in lower case and their stops apart, so that a word's forms are encoded once."""
+    plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    bare = pc.if_else(plain, pc.ascii_rtrim(words, ".,"), words)
+    stops = pc.if_else(pc.equal(bare, words), "", pc.utf8_slice_codeunits(words, -1))
+    return pc.if_else(plain, pc.utf8_lower(bare), words), stops
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     # One text per call keeps the library on the task's own thread.
     [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)

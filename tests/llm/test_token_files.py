@@ -58,6 +58,12 @@ def test_words_encoded_together_get_the_ids_that_they_have_alone(word_tokenizer)
         assert found == [library.encode(text).ids for text in texts], texts
 
 
+def test_no_letter_gets_other_ids_for_being_parted_from_its_stop(word_tokenizer):
+    text = " ".join(f"{letter}. a{letter}, {letter}A" for letter in map(chr, range(0x530)))
+    ids, _ = TextEncoder(word_tokenizer).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(word_tokenizer).encode(text).ids
+
+
 def test_the_sample_corpus_is_stored_as_the_library_encodes_it(spark, sample_dir, word_tokenizer):
     library, start, expected = Tokenizer.from_file(word_tokenizer), 0, []
     for row in sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"]):
