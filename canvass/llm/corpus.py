@@ -18,13 +18,14 @@ def whole_text(column: str = "text") -> Column:
 def identity() -> Column:
     """A key that sorts like `doc_id`, nulls last, and is itself never null.
 
-    It also tells apart rows that share an id but not a text, so joins on it multiply nothing.
+    It also tells apart rows that share an id but not a text, so joins on it multiply nothing. Its
+    type is that of a stored identity: a cast within a join would shuffle the rows a second time.
     """
     return F.struct(
         F.isnull("doc_id").alias("anonymous"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash"),
-    )
+    ).cast(IDENTITY)
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from canvass.llm import jobs, sql
 from canvass.llm.exact_dedup import HashIndex, drop_exact_duplicates, find_exact_duplicates
 from tests.llm.corpus import ODD_ROWS, assert_keeps, assert_matches_sql, documents, id_order, prose
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.plans import planned
 
 # A third of the rows are copies of one text.
 SKEWED = [(number, prose(number % 500 if number % 3 else 0, 100)) for number in range(1_500)]
@@ -62,5 +63,13 @@ def test_odd_rows_have_defined_results(spark):
     assert_keeps(drop_exact_duplicates(docs), set(ODD_ROWS) - dropped)
 
 
+def test_dropping_the_copies_shuffles_whole_rows_once_and_needs_no_python(
+    spark, sample_dir, strained
+):
+    plan = planned(drop_exact_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    assert len(re.findall(r"\) Exchange\nInput .*n_chars", plan)) == 1
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(find_exact_duplicates(documents(spark, []))) == []
