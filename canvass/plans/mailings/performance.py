@@ -12,14 +12,19 @@ from canvass.functions.text import normalized
 from canvass.functions.times import day_of
 from canvass.plans.audiences.activity import real_actions
 from canvass.plans.fundraising.payments import paid_orders, with_mailing
-from canvass.plans.mailings.sends import FULL_SEND, deployment_type, opens_per_mailing
+from canvass.plans.mailings.sends import (
+    FULL_SEND,
+    deployment_type,
+    opens_and_openers,
+    opens_per_mailing,
+)
 from canvass.sources.crm import Crm
 
 
 def by_mailing(crm: Crm) -> DataFrame:
     """Each mailing's opens, actions and the revenue of the orders that it led to."""
     return (
-        _results(crm)
+        _results(crm, opens_and_openers(crm.opens, ["mailing_id"]))
         .withColumn("open_rate", ratio("opens", "emails_sent"))
         .withColumn("dollars_per_email", ratio("revenue", "emails_sent"))
         .drop("emails_sent")
@@ -32,7 +37,7 @@ def by_team(crm: Crm) -> DataFrame:
         F.col("campaigner_id").alias("mailing_id"), normalized("team").alias("team")
     ).distinct()
     return (
-        teams.join(_results(crm), "mailing_id")
+        teams.join(_results(crm, opens_per_mailing(crm.opens)), "mailing_id")
         .groupBy("team", "mail_deployment_type")
         .agg(
             F.count("*").alias("mailings"),
@@ -61,7 +66,7 @@ def subject_tests(mailings: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
-def _results(crm: Crm) -> DataFrame:
+def _results(crm: Crm, opened: DataFrame) -> DataFrame:
     actions = real_actions(crm.actions).groupBy("mailing_id").agg(F.count("*").alias("actions"))
     prompted_orders = with_mailing(crm.orders, crm.actions).where("mailing_id IS NOT NULL")
     money = (
@@ -75,7 +80,7 @@ def _results(crm: Crm) -> DataFrame:
             deployment_type().alias("mail_deployment_type"),
             F.col("expected_send_count").alias("emails_sent"),
         )
-        .join(opens_per_mailing(crm.opens), "mailing_id", "left")
+        .join(opened, "mailing_id", "left")
         .join(actions, "mailing_id", "left")
         .join(money, "mailing_id", "left")
         .fillna(0, ["opens", "openers", "actions", "payments"])

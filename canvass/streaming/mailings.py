@@ -8,7 +8,7 @@ from canvass.functions.times import day_of, hour_start, seconds_between
 from canvass.operators.grouping import stack
 from canvass.operators.skew import pair_join, with_keys_of
 from canvass.plans.fundraising.payments import completed, dated, paid_orders, with_mailing
-from canvass.plans.mailings.sends import open_counts
+from canvass.plans.mailings.sends import opens_and_openers
 from canvass.session import cached, materialize
 from canvass.sources.tables import SCHEMAS
 from canvass.streaming.base import StreamJob
@@ -38,7 +38,7 @@ class HourlyOpens(StreamJob):
         keys, hour = ["mailing_id", "hour_start"], hour_start("created_at").alias("hour_start")
         with cached(batch.select("mailing_id", hour).distinct()) as touched:
             opens = with_keys_of(self._opens.on_days(days).select("*", hour), touched, keys)
-            self._table.merge(opens.groupBy(keys).agg(*open_counts()), batch_id)
+            self._table.merge(opens_and_openers(opens, keys), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -73,3 +73,12 @@ def test_each_report_is_parsed_once(spark, sample_dir, job):
 def test_a_page_is_found_without_sorting_the_table(spark, sample_dir):
     plan = planned(replication.page_rows(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [mailings.mailing_performance, mailings.team_results, mailings.subject_test_winners],
+    ids=job_name,
+)
+def test_opens_are_not_doubled_to_be_counted(spark, sample_dir, job):
+    assert "Expand" not in planned(job(spark, sample_dir))
