@@ -47,10 +47,14 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
 
     A file that is removed between listing and reading has null content.
     """
-    listing = list_folder(spark, folder, name_pattern)
+    return _with_content(spread_by_size(list_folder(spark, folder, name_pattern)), folder)
+
+
+def spread_by_size(listing: DataFrame) -> DataFrame:
+    """Deal a listing over as many tasks as its bytes call for, and at least over all cores."""
     load = listing.agg(F.sum(F.col("size") + _OPEN_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, load // _TASK_BYTES)
-    return _with_content(listing.repartition(tasks, "path"), folder)
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, load // _TASK_BYTES)
+    return listing.repartition(tasks, "path")
 
 
 def list_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
