@@ -23,7 +23,7 @@ from canvass.llm.settings import (
 from canvass.llm.storage import store
 from canvass.llm.token_files import read_token_files, write_token_files
 from canvass.llm.toxicity import fit_toxicity, score_toxicity
-from canvass.llm.warc import read_warc, write_warc
+from canvass.llm.warc import read_warc, salvage_warc, write_warc
 from canvass.sources.files import export_folder
 from canvass.sources.tables import ParquetFolder
 
@@ -50,7 +50,7 @@ def archive_pages(
 
 def salvage_archives(spark: SparkSession, source: str, export_dir: str | None = None) -> DataFrame:
     """Store every sound record of a folder of WARC files, and list the quarantined byte gaps."""
-    pieces = store(read_warc(spark, source), export_folder(spark, export_dir, "salvaged"))
+    pieces = store(salvage_warc(spark, source), export_folder(spark, export_dir, "salvaged"))
     return pieces.where("problem IS NOT NULL").select("path", "start", "end", "problem")
 
 

@@ -21,12 +21,15 @@ from canvass.llm.arrays import SLICE_BYTES, map_slices
 from canvass.llm.storage import Scratch, write_blobs
 from canvass.llm.warc_records import Gap, Record, gzip_member, labelled_sha1, read_digest, salvage
 from canvass.operators.skew import crowded_keys, salted_join
+from canvass.sources.filesystem import qualified
+from canvass.sources.folders import list_folder, spread_by_size
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _HTTP_LENGTH = re.compile(rb"^content-length: *(\d{1,18})\r?$", re.IGNORECASE | re.MULTILINE)
+_CHECKSUM_FILE = r"(^|/)\.[^/]+\.crc\z"
 _ROW_BYTES = 512
 _SCHEMA = """
     path string, start bigint, end bigint, problem string, record_type string, record_id string,
@@ -85,10 +88,37 @@ def read_warc(
     `payloads` is off), `payload_bytes` and the hex SHA-1 `payload_digest`. For a revisit these two
     describe the payload of the page it `refers_to`. Headers that a record lacks give null.
 
-    Spark lists the files, and so takes names that start with an underscore or a dot for a writer's
-    markers and uncommitted output. It also reads them, except that a file larger than
-    `stream_above` is opened by its task, which holds one gzip member or record at a time.
+    This is for what a Spark job wrote: Spark lists the files, and takes names that start with an
+    underscore or a dot for markers and uncommitted output. It also reads them, except that a file
+    larger than `stream_above` is opened by its task, which holds one member or record at a time.
     """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = files.select(F.col("_metadata.file_path").alias("path"), "length", "content")
+    small = files.where(F.col("length") <= stream_above)
+    large = files.where(F.col("length") > stream_above).withColumn("content", F.lit(None))
+    return _pieces(small.union(large), payloads)
+
+
+def salvage_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """The rows of `read_warc` for every file under a folder, whatever its name.
+
+    A crawler that crashed leaves its last archives under hidden or temporary names, so only
+    Hadoop's checksum files are passed over. The executors list the folder and stream the files.
+    """
+    scheme, host, path = qualified(spark, folder)
+    root = f"{scheme}:{host and '//'}{host}{quote(path.rstrip('/'))}/"
+
+    def locate(batch: pa.RecordBatch) -> list:
+        uris = [root + quote(name) for name in batch["path"].to_pylist()]
+        return [uris, batch["size"], pa.nulls(len(batch), pa.binary())]
+
+    listing = list_folder(spark, folder).where(~F.col("path").rlike(_CHECKSUM_FILE))
+    schema = "path string, length bigint, content binary"
+    return _pieces(map_slices(spread_by_size(listing), locate, schema, "path"), payloads)
+
+
+def _pieces(files: DataFrame, payloads: bool) -> DataFrame:
+    """The records and gaps of `(path, length, content)` rows; a file without content is opened."""
     schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +132,7 @@ def read_warc(
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    files = files.select(F.col("_metadata.file_path").alias("path"), "length", "content")
-    small = files.where(F.col("length") <= stream_above)
-    large = files.where(F.col("length") > stream_above).withColumn("content", F.lit(None))
-    return small.union(large).mapInArrow(read, _SCHEMA)
+    return files.mapInArrow(read, _SCHEMA)
 
 
 def _member(page: dict, date: str, level: int) -> bytes:
