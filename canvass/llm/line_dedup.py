@@ -1,7 +1,8 @@
 """Removal of lines that several documents share, with Bloom filters deciding what is shuffled.
 
 1. Line hashes pass through two Bloom filters: one not yet in *once* enters it, and one already
-   there enters *twice*. Tasks build both in slices; only *twice* is kept.
+   there enters *twice*. Tasks build both in slices; a small *twice* is then broadcast, while a
+   large one stays in its slices, which send the numbers of their suspected lines to the documents.
 2. Lines that *twice* suspects are grouped by their full key, and each key is awarded to the first
    document that holds it. A false alarm is awarded to its only holder, and so changes nothing.
 3. Every document drops the suspects that it was not awarded.
@@ -9,22 +10,23 @@
 Nothing is joined on the line key, so a line that most documents hold costs one row per task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from canvass.llm.arrays import as_bytes, hash_all, map_slices
 from canvass.llm.corpus import IDENTITY, identified
 from canvass.llm.storage import Scratch, broadcast
-from canvass.session import shuffle_partitions
+from canvass.session import materialize, shuffle_partitions
 
 _ONCE_BITS_PER_LINE = 24
 _TWICE_BITS_PER_LINE = 6
-_LINES_PER_SLICE = 8_000_000
-_SLICE_SHIFT = 44
+# A task holds one slice at a time, in about 40 bytes a line.
+_LINES_PER_SLICE = 2_000_000
+_SLICE_SHIFT = 38
 
 
 class BloomFilter:
@@ -67,24 +69,16 @@ def drop_repeated_lines(
     one document and get the same result; rows equal only in id are separate documents, in the
     order of a hash of their texts. An empty table gives no rows.
 
-    `max_filter_bytes` bounds the broadcast filter. A corpus that overfills it has more lines
-    checked exactly, and the same result.
+    The filters grow with the corpus, so false alarms stay as rare at every size. One that is larger
+    than `max_filter_bytes` is not broadcast; that changes the plan and never the result.
     """
-    rows = identified(docs)
-    twice = broadcast(docs.sparkSession, _twice_seen(rows, min_length, max_filter_bytes))
+    rows, suspects_of = _screened(identified(docs), min_length, max_filter_bytes)
 
     def list_suspects(batch: pa.RecordBatch) -> list:
-        found = _suspects(as_bytes(batch["text"]), min_length, twice.value)
-        holders = np.repeat(np.arange(len(batch)), [len(keys) for keys in found])
-        return [
-            batch["identity"].take(holders),
-            [key for keys in found for key in keys],
-            [line_no for keys in found for line_no in keys.values()],
-        ]
+        return _flattened(batch, suspects_of(batch))
 
     def rewrite(batch: pa.RecordBatch) -> list:
-        texts, line_counts, dropped = as_bytes(batch["text"]), [], []
-        found = _suspects(texts, min_length, twice.value)
+        texts, found, line_counts, dropped = as_bytes(batch["text"]), suspects_of(batch), [], []
         for row, line_numbers in enumerate(batch["awarded"].to_pylist()):
             won = set(line_numbers or ())
             lost = {key for key, line_no in found[row].items() if line_no not in won}
@@ -106,43 +100,88 @@ def drop_repeated_lines(
     return map_slices(rows.join(awards, "identity", "left"), rewrite, result)
 
 
-def _twice_seen(rows: DataFrame, min_length: int, max_bytes: int) -> BloomFilter:
-    """A filter of at most `max_bytes` that holds every key found in two or more rows."""
+def _screened(rows: DataFrame, min_length: int, max_bytes: int) -> tuple[DataFrame, Callable]:
+    """The rows, and a function that gives the suspected `_keys` of each row in a batch of them."""
+    with Scratch(rows.sparkSession) as scratch:
+        hashed = scratch.store(_hashed_lines(rows, min_length))
+        if _TWICE_BITS_PER_LINE * hashed.count() <= 8 * max_bytes:
+            twice = broadcast(rows.sparkSession, _twice_seen(hashed))
+            return rows, lambda batch: _held_by(twice.value, batch, min_length)
+        marks = _suspected_lines(hashed).groupBy("identity")
+        marks = materialize(marks.agg(F.collect_set("line_no").alias("suspected")))
+    return rows.join(marks, "identity", "left"), lambda batch: _marked(batch, min_length)
+
+
+def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
+    """The `hash` and a `line_no` of each row's keys.
+
+    Within a batch of rows, `repeated` says that a hash has several holders and `first` marks one of
+    them. Only that one goes to the filters, so a very common line crowds no slice.
+    """
 
     def hash_keys(batch: pa.RecordBatch) -> list:
-        keys = (key for text in as_bytes(batch["text"]) for key in _keys(text, min_length))
-        hashes, counts = np.unique(hash_all(keys), return_counts=True)
-        return [hashes.view(np.int64), counts > 1]
+        found = [_keys(text, min_length) for text in as_bytes(batch["text"])]
+        holders, keys, line_numbers = _flattened(batch, found)
+        hashes = hash_all(keys).view(np.int64)
+        distinct = np.unique_all(hashes)
+        repeated = distinct.counts[distinct.inverse_indices] > 1
+        first = distinct.indices[distinct.inverse_indices] == np.arange(len(hashes))
+        return [holders, line_numbers, hashes, repeated, first]
 
-    with Scratch(rows.sparkSession) as scratch:
-        hashed = map_slices(rows.select("text"), hash_keys, "hash bigint, repeated boolean")
-        hashed = scratch.store(hashed)
-        lines = hashed.count()
-        slices = max(8 * shuffle_partitions(rows.sparkSession), lines // _LINES_PER_SLICE)
-        slices = max(1, min(slices, max_bytes // 8, 1 << (64 - _SLICE_SHIFT)))
-        once_bits = _ONCE_BITS_PER_LINE * lines // slices
-        twice_bits = min(_TWICE_BITS_PER_LINE * lines, 8 * max_bytes) // slices
-
-        def build(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            once, twice = BloomFilter.of_bits(once_bits), BloomFilter.of_bits(twice_bits)
-            for batch in batches:
-                hashes = batch["hash"].to_numpy().view(np.uint64)
-                distinct, counts = np.unique(hashes, return_counts=True)
-                twice.add(hashes[batch["repeated"].to_numpy(zero_copy_only=False)])
-                twice.add(distinct[once.contains(distinct) | (counts > 1)])
-                once.add(distinct)
-            yield pa.record_batch({"slice": [key[0].as_py()], "words": [twice.words.tobytes()]})
-
-        sliced = hashed.withColumn("slice", F.shiftrightunsigned("hash", _SLICE_SHIFT) % slices)
-        built = sliced.groupBy("slice").applyInArrow(build, "slice bigint, words binary")
-        words = np.repeat(BloomFilter.of_bits(twice_bits).words, slices, axis=0)
-        for number, slice_words in built.collect():
-            words[number] = np.frombuffer(slice_words, np.uint64)
+    schema = f"identity {IDENTITY}, line_no int, hash bigint, repeated boolean, first boolean"
+    return map_slices(rows, hash_keys, schema)
+
+
+def _twice_seen(hashed: DataFrame) -> BloomFilter:
+    """One filter that holds every key found in two or more rows."""
+    by_slice, slices, lines = _sliced(hashed.drop("identity", "line_no"))
+
+    def build(entries: pa.Table) -> pa.Table:
+        words = _twice_in(entries, lines).words.tobytes()
+        return pa.table({"slice": entries["slice"][:1], "words": [words]})
+
+    words = np.repeat(BloomFilter.of_bits(_TWICE_BITS_PER_LINE * lines).words, slices, axis=0)
+    for number, slice_words in by_slice.applyInArrow(build, "slice long, words binary").collect():
+        words[number] = np.frombuffer(slice_words, np.uint64)
     return BloomFilter(words)
 
 
+def _suspected_lines(hashed: DataFrame) -> DataFrame:
+    """The `identity` and `line_no` of each suspect, found by the task that built its slice."""
+    by_slice, _, lines = _sliced(hashed)
+    place = ["identity", "line_no"]
+
+    def probe(entries: pa.Table) -> pa.Table:
+        held = _twice_in(entries, lines).contains(entries["hash"].to_numpy().view(np.uint64))
+        return entries.select(place).filter(held & ~entries["repeated"].to_numpy())
+
+    probed = by_slice.applyInArrow(probe, f"identity {IDENTITY}, line_no int")
+    return probed.union(hashed.where("repeated").select(place))
+
+
+def _sliced(hashed: DataFrame) -> tuple[GroupedData, int, int]:
+    """The entries grouped by their `slice` of the filters, how many there are, and their lines."""
+    lines = hashed.count()
+    slices = max(8 * shuffle_partitions(hashed.sparkSession), lines // _LINES_PER_SLICE)
+    slices = max(1, min(slices, _TWICE_BITS_PER_LINE * lines // 64, 1 << (64 - _SLICE_SHIFT)))
+    number = F.shiftrightunsigned("hash", _SLICE_SHIFT) % slices
+    entries = hashed.where("first").drop("first").withColumn("slice", number)
+    return entries.groupBy("slice"), slices, lines // slices
+
+
+def _twice_in(entries: pa.Table, lines: int) -> BloomFilter:
+    """Pass the entries of one slice through both filters, sized for so many lines."""
+    once = BloomFilter.of_bits(_ONCE_BITS_PER_LINE * lines)
+    twice = BloomFilter.of_bits(_TWICE_BITS_PER_LINE * lines)
+    for batch in entries.to_batches():
+        hashes = batch["hash"].to_numpy().view(np.uint64)
+        distinct, counts = np.unique(hashes, return_counts=True)
+        twice.add(hashes[batch["repeated"].to_numpy(zero_copy_only=False)])
+        twice.add(distinct[once.contains(distinct) | (counts > 1)])
+        once.add(distinct)
+    return twice
+
+
 def _keys(text: bytes, min_length: int) -> dict[bytes, int]:
     """The distinct keys of a text that are long enough, each with the number of one line."""
     stripped = map(bytes.strip, text.lower().split(b"\n"))
@@ -153,8 +192,27 @@ def _keys(text: bytes, min_length: int) -> dict[bytes, int]:
     }
 
 
-def _suspects(texts: list[bytes], min_length: int, twice: BloomFilter) -> list[dict[bytes, int]]:
-    """For each text, those of its `_keys` that the filter holds."""
-    found = [_keys(text, min_length) for text in texts]
+def _flattened(batch: pa.RecordBatch, found: list[dict[bytes, int]]) -> list:
+    """The holder's identity, the key and the line number of all keys found in a batch's rows."""
+    holders = np.repeat(np.arange(len(batch)), [len(keys) for keys in found])
+    return [
+        batch["identity"].take(holders),
+        [key for keys in found for key in keys],
+        [line_no for keys in found for line_no in keys.values()],
+    ]
+
+
+def _held_by(twice: BloomFilter, batch: pa.RecordBatch, min_length: int) -> list[dict[bytes, int]]:
+    """For each row, those of its `_keys` that the filter holds."""
+    found = [_keys(text, min_length) for text in as_bytes(batch["text"])]
     suspected = iter(twice.contains(hash_all(key for keys in found for key in keys)).tolist())
     return [{key: line_no for key, line_no in keys.items() if next(suspected)} for keys in found]
+
+
+def _marked(batch: pa.RecordBatch, min_length: int) -> list[dict[bytes, int]]:
+    """For each row, those of its `_keys` whose lines it lists as `suspected`."""
+    marks = (set(line_numbers or ()) for line_numbers in batch["suspected"].to_pylist())
+    return [
+        {key: line_no for key, line_no in _keys(text, min_length).items() if line_no in suspected}
+        for text, suspected in zip(as_bytes(batch["text"]), marks)
+    ]

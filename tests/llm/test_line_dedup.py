@@ -6,10 +6,12 @@ import pytest
 from canvass.llm import jobs, sql
 from canvass.llm.arrays import hash_all
 from canvass.llm.corpus import identified
-from canvass.llm.line_dedup import _twice_seen, drop_repeated_lines
+from canvass.llm.line_dedup import _hashed_lines, _suspected_lines, _twice_seen, drop_repeated_lines
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_matches_sql, documents
 from tests.support.compare import assert_same_rows, tuples
 
+both_plans = pytest.mark.parametrize("max_filter_bytes", [8, 1 << 20], ids=["sliced", "broadcast"])
+
 
 def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
     assert_matches_sql(jobs.repeated_lines(spark, sample_dir), sample_dir, sql.REPEATED_LINES)
@@ -28,7 +30,7 @@ def test_a_shared_line_stays_only_in_its_first_document(spark):
     ]
 
 
-@pytest.mark.parametrize("max_filter_bytes", [8, 1 << 20], ids=["overfull", "roomy"])
+@both_plans
 def test_false_alarms_of_the_filter_change_nothing(spark, max_filter_bytes):
     choose = random.Random(1)
     pages = [[f"line number {choose.randrange(4000)}" for _ in range(9)] for _ in range(300)]
@@ -45,17 +47,21 @@ def test_false_alarms_of_the_filter_change_nothing(spark, max_filter_bytes):
 def test_the_filter_suspects_all_repeats_and_few_other_lines(spark):
     lines = [f"line number {number}" for number in range(20_000)]
     rows = enumerate(lines + lines[:1_000])
-    twice = _twice_seen(identified(documents(spark, rows)), 10, 1 << 20)
-    suspected = twice.contains(hash_all(map(str.encode, lines)))
+    hashed = _hashed_lines(identified(documents(spark, rows)), 10)
+    suspected = _twice_seen(hashed).contains(hash_all(map(str.encode, lines)))
     assert suspected[:1_000].all() and np.mean(suspected[1_000:]) < 0.01
+    holders = [*np.flatnonzero(suspected).tolist(), *range(20_000, 21_000)]
+    assert_same_rows(_suspected_lines(hashed).select("identity.doc_id"), list(zip(holders)))
 
 
-def test_odd_rows_have_defined_results(spark):
+@both_plans
+def test_odd_rows_have_defined_results(spark, max_filter_bytes):
     expected = [(doc_id, text or "", (text or "").count("\n") + 1, 0) for doc_id, text in ODD_ROWS]
     expected[3] = (None, "", 1, 1)
     rows = [*ODD_ROWS, (None, LONG_TEXT + "\nits own last line")]
     expected.append((None, "its own last line", 12_001, 12_000))
-    assert_same_rows(drop_repeated_lines(documents(spark, rows)), expected)
+    docs = documents(spark, rows)
+    assert_same_rows(drop_repeated_lines(docs, max_filter_bytes=max_filter_bytes), expected)
 
 
 def test_rows_that_share_only_their_id_keep_a_line_once(spark):
