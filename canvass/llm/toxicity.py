@@ -2,8 +2,9 @@
 
 Over all words, a text's neighbours share its topic rather than its tone. So vectors span only the
 words whose link with the label is both strong and significant; their document frequencies come from
-the whole corpus. The nearest examples vote, closer ones with more weight, and a logistic curve
-fitted to out-of-fold votes turns the vote into a probability.
+the whole corpus. The forms of an inflected word may each be too rare to tell, so a stem that several
+words share can stand for them all. The nearest examples vote, closer ones with more weight, and a
+logistic curve fitted to out-of-fold votes turns the vote into a probability.
 """
 
 import math
@@ -13,15 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.llm.arrays import (
+    as_bytes,
     cut_lists,
     flat_lists,
+    hash_all,
     map_slices,
     per_text,
-    places_in,
     plain_words,
     row_offsets,
     run_starts,
@@ -35,8 +38,11 @@ from canvass.operators.grouping import first_per_key
 # A telling word multiplies or divides the odds that a text is toxic by at least this.
 _MIN_ODDS_RATIO = 4
 _FOLDS = 4
-# The weight of the base rate in a vote; an example with the text's own vector weighs 1.
-_BASE_WEIGHT = 0.4
+# The lengths of a word's stems in order of preference, and the sign that ends a stem.
+_STEM_LETTERS = 7, 5
+_STEM_END = "-"
+# The weight of the base rate in a vote; a copy of the text weighs 1 for each of its telling words.
+_BASE_WEIGHT = 1.2
 _VERDICT = """struct<
     score: double, terms: array<string>,
     evidence: array<struct<example_id: bigint, similarity: double, toxic: int>>
@@ -46,10 +52,10 @@ _VERDICT = """struct<
 def score_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
     """Give each row's `doc_id`, its `score` from 0 to 1, and the reasons for it.
 
-    `terms` are the text's telling words, and `evidence` its closest examples, equally close ones
-    in a fixed order. A score depends on the text alone, so null ids, repeated rows and other
-    columns do not matter. A null or empty text, like any without a telling word, gets the base rate
-    of such texts. An empty table gives no rows.
+    `terms` are the text's telling words, or stems ending in '-', and `evidence` its closest
+    examples, equally close ones in a fixed order. A score depends on the text alone, so null ids,
+    repeated rows and other columns do not matter. A null or empty text, like any without a telling
+    word, gets the base rate of such texts. An empty table gives no rows.
     """
     verdict = _verdict(docs, model, F.col("text")).alias("verdict")
     return texts(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -139,6 +145,10 @@ class _TermCounts(NamedTuple):
         rows = np.searchsorted(sorted_rows, self.rows[wanted])
         return _TermCounts(rows, self.terms[wanted], self.counts[wanted])
 
+    def totals(self, idf: np.ndarray, row_count: int) -> np.ndarray:
+        """How often each row holds a term whose `idf` is not 0."""
+        return np.bincount(self.rows, self.counts * (idf[self.terms] > 0), row_count)
+
     def unit_vectors(self, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, terms and TF-IDF weights of length 1, leaving out terms whose `idf` is 0."""
         rows, terms, counts = (part[idf[self.terms] > 0] for part in self)
@@ -169,12 +179,18 @@ class _Voters:
         numbers = np.zeros(len(toxic), np.int64)
         numbers[self._members] = np.arange(len(self._members))
         self._index = BlockMaxIndex(numbers[rows], terms, weights, len(idf))
-        termless = toxic[admitted & (np.bincount(rows, minlength=len(toxic)) == 0)]
+        self._totals = counts.totals(idf, len(toxic))
+        termless = toxic[admitted & (self._totals == 0)]
         self._base_rate = (termless.sum() + 0.5) / (len(termless) + 1)
 
     def poll(self, counts: _TermCounts, text_count: int) -> Iterator[_Ballot]:
-        """Let each text's neighbours vote, with the square of their similarity as weight."""
+        """Let each text's neighbours vote, with the square of their similarity as weight.
+
+        A cosine is as high for one stray word as for a tirade, so the weight is multiplied by the
+        number of telling words in the text or in the example, whichever has fewer.
+        """
         rows, terms, weights = counts.unit_vectors(self._idf)
+        totals = counts.totals(self._idf, text_count)
         ayes, noes = _BASE_WEIGHT * self._base_rate, _BASE_WEIGHT * (1 - self._base_rate)
         for start, end in pairwise(row_offsets(rows, text_count).tolist()):
             if start == end:
@@ -183,7 +199,8 @@ class _Voters:
             own_terms, own_weights = terms[start:end], weights[start:end]
             numbers, similarities = self._index.nearest(own_terms, own_weights, self._k)
             examples = self._members[numbers]
-            clean, toxic = np.bincount(self.toxic[examples], similarities**2, 2)
+            support = np.minimum(totals[rows[start]], self._totals[examples])
+            clean, toxic = np.bincount(self.toxic[examples], support * similarities**2, 2)
             weightiest = own_terms[np.argsort(-own_weights, kind="stable")]
             log_odds = math.log((ayes + toxic) / (noes + clean))
             yield _Ballot(log_odds, weightiest, examples, similarities)
@@ -241,7 +258,7 @@ def _independent(examples: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The words that are closely linked with the label, and for each the selections that chose it.
+    """The words and stems closely linked with the label, and for each the selections that chose it.
 
     There is one selection without each fold, and a last one on all examples. The bar of the
     G-test rises with their number, as does the number of rare words that could pass by chance.
@@ -250,18 +267,28 @@ def _telling_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
     def count_holders(batch: pa.RecordBatch) -> list:
         words = plain_words(batch["text"])
         codes, rows = np.divmod(_distinct(words.codes.astype(np.int64) << 32 | words.rows), 1 << 32)
+        forms = _forms(words.distinct)
+        coded = pa.concat_arrays(forms).dictionary_encode()
+        term_count, numbers = len(coded.dictionary), coded.indices.fill_null(-1).to_numpy()
+        numbers = numbers.astype(np.int64).reshape(len(forms), len(words.distinct))
+        held = numbers[:, codes] << 32 | rows
+        terms, rows = np.divmod(_distinct(held[held >= 0]), 1 << 32)
         cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        holders = np.bincount(
-            cells[rows] * len(words.distinct) + codes, minlength=2 * _FOLDS * len(words.distinct)
-        )
-        return [words.distinct, *holders.reshape(2 * _FOLDS, -1)]
+        holders = np.bincount(cells[rows] * term_count + terms, minlength=2 * _FOLDS * term_count)
+        # Each word sets one bit, so a stem with several bits has several words.
+        bits = np.broadcast_to(1 << hash_all(as_bytes(words.distinct)) % 63, numbers.shape)
+        variants = np.zeros(term_count, np.uint64)
+        np.bitwise_or.at(variants, numbers[numbers >= 0], bits[numbers >= 0])
+        return [coded.dictionary, variants.view(np.int64), *holders.reshape(2 * _FOLDS, -1)]
 
     cells = [(fold, toxic) for fold in range(_FOLDS) for toxic in (0, 1)]
     names = {cell: "fold{}_label{}".format(*cell) for cell in cells}
     sizes = dict(examples.groupBy(F.struct("fold", "toxic")).count().collect())
-    schema = ", ".join(["term string", *(f"{name} bigint" for name in names.values())])
+    schema = ", ".join(["term string", *(f"{name} long" for name in ["variants", *names.values()])])
     holders = map_slices(examples, count_holders, schema).groupBy("term")
-    holders = holders.agg(*(F.sum(name).alias(name) for name in names.values()))
+    several = (F.bit_count(F.bit_or("variants")) > 1).alias("several")
+    holders = holders.agg(several, *(F.sum(name).alias(name) for name in names.values()))
+    holders = holders.where(F.col("several") | ~F.col("term").endswith(_STEM_END))
     selections = []
     for left_out in range(_FOLDS + 1):
         folds = [fold for fold in range(_FOLDS) if fold != left_out]
@@ -303,12 +330,25 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
 
 
 def _count_terms(texts: pa.Array, terms: pa.Array) -> _TermCounts:
+    """Count each word once, as the first of its `_forms` that is a term."""
     words = plain_words(texts)
-    places = places_in(words, terms)
+    found = pc.coalesce(*(pc.index_in(form, terms) for form in _forms(words.distinct)))
+    places = found.fill_null(-1).to_numpy()[words.codes]
     cells, counts = np.unique((words.rows << 32 | places)[places >= 0], return_counts=True)
     return _TermCounts(*np.divmod(cells, 1 << 32), counts)
 
 
+def _forms(words: pa.Array) -> list[pa.Array]:
+    """The terms that may stand for each word: its stems, null if it is too short, and itself."""
+    lengths = pc.utf8_length(words)
+    end = pc.max(lengths).as_py() or 0
+    stems = [
+        pc.if_else(pc.greater(lengths, n), pc.utf8_replace_slice(words, n, end, _STEM_END), None)
+        for n in _STEM_LETTERS
+    ]
+    return [*stems, words]
+
+
 def _distinct(numbers: np.ndarray) -> np.ndarray:
     return np.unique(numbers, return_counts=True)[0]
 

@@ -61,7 +61,7 @@ def test_held_out_documents_are_ranked_and_calibrated(spark, large_dir):
     score, predicted, toxic = np.array(tuples(scored.select("score", "predicted", "toxic"))).T
     wins = np.sign(score[toxic == 1, None] - score[toxic == 0])
     assert (wins.mean() + 1) / 2 > 0.93
-    assert predicted[toxic == 1].mean() > 0.75 and predicted[toxic == 0].mean() < 0.02
+    assert predicted[toxic == 1].mean() > 0.85 and predicted[toxic == 0].mean() < 0.01
     assert abs(score.mean() - toxic.mean()) < 0.02
 
 
@@ -105,6 +105,31 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     assert_keeps(drop_toxic(docs, model, 0.7), ODD_ROWS)
 
 
+def test_a_stem_stands_for_forms_that_are_each_too_rare_or_unseen(spark):
+    corpus = [
+        (doc_id, f"{prose(doc_id, 30)} {f'schnörk{doc_id}e schnörk{doc_id}en' * toxic}")
+        for doc_id, toxic in LABELS
+    ]
+    inflected = fit_toxicity(documents(spark, corpus), labels(spark, LABELS))
+    docs = documents(spark, [(1, "Schnörkung, schnörkig!"), (2, "schnell schön")])
+    insult, harmless = score_toxicity(docs, inflected).orderBy("doc_id").collect()
+    assert insult.terms == ["schnörk-"] and insult.score > 0.9
+    assert harmless.terms == [] and harmless.score < 0.1
+
+
+def test_a_tirade_scores_above_a_stray_word_with_the_same_neighbours(spark, model):
+    docs = documents(spark, [(1, "grobnik"), (2, "grobnik grobnik grobnik")])
+    stray, tirade = score_toxicity(docs, model).orderBy("doc_id").collect()
+    assert stray.evidence == tirade.evidence and stray.score < tirade.score
+
+
+def test_examples_without_any_word_give_their_base_rate(spark):
+    docs = documents(spark, [(1, None), (2, "?!")])
+    wordless = fit_toxicity(docs, labels(spark, [(1, 0), (2, 0)]))
+    [verdict] = score_toxicity(documents(spark, [(3, "")]), wordless).collect()
+    assert verdict.score < 0.5 and verdict.terms == []
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 50}, {"max_example_bytes": 9_000}])
 def test_the_sample_of_examples_is_bounded(spark, bound):
     bounded = fit_toxicity(documents(spark, EXAMPLES), labels(spark, LABELS), **bound)
