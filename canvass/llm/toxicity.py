@@ -2,9 +2,9 @@
 
 Over all words, a text's neighbours share its topic rather than its tone. So vectors span only the
 words whose link with the label is both strong and significant; their document frequencies come from
-the whole corpus. The forms of an inflected word may each be too rare to tell, so a stem that several
-words share can stand for them all. The nearest examples vote, closer ones with more weight, and a
-logistic curve fitted to out-of-fold votes turns the vote into a probability.
+the whole corpus. The forms of an inflected word may each be too rare to tell, so a stem that
+several words share can stand for them all. The nearest examples vote, closer ones with more weight,
+and a logistic curve fitted to out-of-fold votes turns the vote into a probability.
 """
 
 import math
