@@ -11,17 +11,19 @@ or not they are declared, and anything that is not well-formed gives null.
 import json
 import sys
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, fromstring
 from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from canvass.session import limit_python_batches
+
 # Tasks carry these few functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,6 +32,9 @@ PREAMBLE = "\N{BYTE ORDER MARK}" + WHITE_SPACE
 TEXT_KEY = "#text"
 JSON_FIELDS = "root_name string, json_text string"
 
+# Results are several times larger as Python objects, so they are packed after so much text.
+_PIECE_CHARACTERS = 1 << 18
+
 
 def parse_xml(text: str | Column, schema: str) -> Column:
     """The children of the root element as a struct of the given DDL schema.
@@ -67,15 +72,30 @@ def _per_document(
     read: Callable[[Element], object], result: DataType, text: str | Column
 ) -> Column:
     arrow_type = to_arrow_type(result)
+    limit_python_batches(SparkSession.active())
 
     def read_xml(documents: pa.Array) -> pa.Array:
-        roots = map(_root, documents.to_pylist())
-        return pa.array([None if root is None else read(root) for root in roots], arrow_type)
+        pieces = _read_in_pieces(read, documents)
+        return pa.concat_arrays([pa.array(piece, arrow_type) for piece in pieces])
 
     # Without the flag, a filter on the result is pushed down and parses each document again.
     return F.arrow_udf(read_xml, result).asNondeterministic()(text)
 
 
+def _read_in_pieces(read: Callable[[Element], object], documents: pa.Array) -> Iterator[list]:
+    """All results in order, a few at a time. Only one document is decoded at once."""
+    piece, characters = [], 0
+    for encoded in documents:
+        document = encoded.as_py()
+        root = _root(document)
+        piece.append(None if root is None else read(root))
+        characters += len(document or "")
+        if characters >= _PIECE_CHARACTERS:
+            yield piece
+            piece, characters = [], 0
+    yield piece
+
+
 def _root(document: str | None) -> Element | None:
     document = (document or "").lstrip(PREAMBLE)
     try:

@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 8 << 20
 
 # Results depend on none of these settings; they only make jobs faster or quieter.
 _START_UP_SETTINGS = {
@@ -49,6 +51,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python a few megabytes at a time, unless it names its own size.
+
+    A worker holds several batches and their results at once, outside the memory that Spark manages.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
