@@ -70,3 +70,9 @@ def test_a_chosen_batch_size_is_kept(spark):
     with settings(spark, {BATCH_BYTES: "50000000"}):
         markup.xml_to_json("body")
         assert spark.conf.get(BATCH_BYTES) == "50000000"
+
+
+def test_the_records_of_a_batch_are_parsed_in_pieces(read_by):
+    records = read_by(jobs.dmarc_daily_compliance).field("record").flatten()
+    counts = records.field("row").field("count").to_pylist()
+    assert counts == [str(number) for number in range(len(REPORTS)) for _ in range(20)]
