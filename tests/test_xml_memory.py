@@ -3,12 +3,15 @@
 import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from canvass.functions import markup
 from canvass.plans.dmarc import jobs
-from tests.support.folders import settings
+from canvass.streaming.dmarc import FailureAlerts
+from canvass.streaming.jobs import stream_dmarc_failure_alerts
+from tests.support.folders import arrow_table, settings
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -76,3 +79,19 @@ def test_the_records_of_a_batch_are_parsed_in_pieces(read_by):
     records = read_by(jobs.dmarc_daily_compliance).field("record").flatten()
     counts = records.field("row").field("count").to_pylist()
     assert counts == [str(number) for number in range(len(REPORTS)) for _ in range(20)]
+
+
+@pytest.mark.usefixtures("unset_batch_size")
+def test_the_alert_stream_parses_in_small_batches_too(spark, tmp_path, monkeypatch):
+    """A stream copies the session's settings when it starts, and sees no later change."""
+    file = {"path": "a.xml", "modified_at": "2021-01-01", "body": REPORTS[0]}
+    (tmp_path / "dmarc_files").mkdir()
+    pq.write_table(arrow_table("dmarc_files", [file]), tmp_path / "dmarc_files" / "0.parquet")
+    seen = []
+
+    def store(self, batch, batch_id):
+        seen.append((batch.count(), batch.sparkSession.conf.get(BATCH_BYTES, None)))
+
+    monkeypatch.setattr(FailureAlerts, "store", store)
+    stream_dmarc_failure_alerts(spark, str(tmp_path), state_dir=str(tmp_path / "state"))
+    assert seen == [(1, str(8 << 20))]
