@@ -95,3 +95,10 @@ def test_the_alert_stream_parses_in_small_batches_too(spark, tmp_path, monkeypat
     monkeypatch.setattr(FailureAlerts, "store", store)
     stream_dmarc_failure_alerts(spark, str(tmp_path), state_dir=str(tmp_path / "state"))
     assert seen == [(1, str(8 << 20))]
+
+
+def test_the_elements_of_a_batch_are_counted_in_pieces(read_by):
+    inner = ["record", "record/row", "record/row/source_ip", "record/row/count"]
+    expected = {"feedback": 1} | {f"feedback/{path}": 20 for path in inner}
+    counts = read_by(jobs.xml_element_profile).to_pylist()
+    assert list(map(dict, counts)) == [expected] * len(REPORTS)
