@@ -8,6 +8,7 @@ from canvass.functions.times import day_of, epoch_micros, seconds_between
 from canvass.operators.as_of import as_of_join
 from canvass.operators.grouping import stack
 from canvass.operators.ordering import Ordering
+from canvass.operators.skew import lookup_join
 from canvass.plans.fundraising.payments import completed, paid_orders
 from canvass.session import materialize
 
@@ -19,6 +20,8 @@ PRIOR_OPENS = 50
 _ERA = 200
 _MICROS_PER_DAY = 86_400 * 10**6
 
+_TOUCH = ["created_at", "mailing_id", "user_id"]
+
 
 def last_open(orders: DataFrame, opens: DataFrame, days: int) -> DataFrame:
     """Each completed order with its user's latest open of a mailing in the `days` before it."""
@@ -52,19 +55,13 @@ def multi_touch_credit(
     """
     if fade_days <= 0 or not 0 < tolerance <= 1:
         raise ValueError("fade_days must be positive, and tolerance within 0 to 1")
-    opens = materialize(
-        opens.dropna(subset=["user_id", "mailing_id", "created_at"])
-        .groupBy("user_id", "mailing_id", "created_at")
-        .agg(F.count_distinct(F.struct("id")).alias("opens"))
-    )
+    opens = opens.select("id", *_TOUCH).dropna(subset=_TOUCH)
     touches = _touches(paid_orders(orders, transactions), opens)
-    timeline = materialize(_by_era(touches.where("mailing_id IS NOT NULL"), fade_days))
-    ordering = Ordering.fit(timeline, ["user_id", "era"], ["created_at", "mailing_id"])
-    results = opens.groupBy("mailing_id").agg(
-        F.count_distinct("user_id").alias("openers"),
-        F.sum("opens").alias("opens"),
-        F.lit(0.0).alias("credited_donations"),
-        F.lit(1.0).alias("gifts_per_open"),
+    in_eras = _by_era(touches.where("mailing_id IS NOT NULL"), fade_days)
+    timeline = materialize(_merged_between_gifts(in_eras))
+    ordering = _in_time_order(timeline)
+    results = materialize(_audiences(opens)).withColumns(
+        {"credited_donations": F.lit(0.0), "gifts_per_open": F.lit(1.0)}
     )
     moved = 1.0
     while moved >= tolerance:
@@ -89,15 +86,32 @@ def _opens_shortly_before(orders: DataFrame, opens: DataFrame, days: int) -> Dat
     )
 
 
+def _audiences(opens: DataFrame) -> DataFrame:
+    """Each mailing's openers and opens, counted separately so that no task holds both sets."""
+    openers = opens.groupBy("mailing_id").agg(F.count_distinct("user_id").alias("openers"))
+    counts = opens.distinct().groupBy("mailing_id").agg(F.count("*").alias("opens"))
+    return openers.join(counts, "mailing_id")
+
+
 def _touches(gifts: DataFrame, opens: DataFrame) -> DataFrame:
-    """Each open by a donor, with the gifts made before their next; one row has all other gifts."""
-    key = ["created_at", "mailing_id", "user_id"]
-    donors_opens = opens.join(gifts.select("user_id").distinct(), "user_id")
-    events = donors_opens.withColumn("open", F.struct(*key))
+    """Each open up to its user's last gift, with the gifts made before their next open.
+
+    One more row has all gifts that follow no open.
+    """
+    gifts = materialize(gifts.select("user_id", "created_at", "revenue"))
+    donors = gifts.groupBy("user_id").agg(F.max("created_at").alias("last_gift_at"))
+    donors_opens = materialize(
+        lookup_join(opens, donors, ["user_id"])
+        .where("created_at <= last_gift_at")
+        .select("id", *_TOUCH)
+        .distinct()
+        .drop("id")
+    )
+    events = donors_opens.withColumn("open", F.struct(*_TOUCH))
     placed = as_of_join(gifts, events, "user_id", "created_at", "open")
     return materialize(
-        stack(donors_opens, placed.select("open.*", "revenue"))
-        .groupBy(*key)
+        stack(donors_opens.withColumn("opens", F.lit(1)), placed.select("open.*", "revenue"))
+        .groupBy(*_TOUCH)
         .agg(
             F.sum("opens").alias("opens"),
             F.count("revenue").alias("gifts"),
@@ -126,14 +140,40 @@ def _by_era(touches: DataFrame, fade_days: float) -> DataFrame:
     )
 
 
+def _in_time_order(timeline: DataFrame) -> Ordering:
+    return Ordering.fit(timeline, ["user_id", "era"], ["created_at", "mailing_id"])
+
+
+def _merged_between_gifts(touches: DataFrame) -> DataFrame:
+    """One touch for all opens of a mailing between two gifts of a donor, at the time of the last.
+
+    Such opens share in the same gifts with the same effect, so only the sum of their freshness
+    matters. Touches that no gift follows in their era earn nothing there, and are left out.
+    """
+    gift_here = F.when(F.col("gifts") > 0, F.col("created_at"))
+    return (
+        _in_time_order(touches)
+        .with_next(touches, gift_here, "next_gift")
+        .withColumn("next_gift", F.coalesce(gift_here, "next_gift"))
+        .where("next_gift IS NOT NULL")
+        .groupBy("user_id", "era", "next_gift", "mailing_id")
+        .agg(
+            F.max("created_at").alias("created_at"),
+            *(F.sum(name).alias(name) for name in ("freshness", "gifts", "revenue")),
+        )
+        .drop("next_gift")
+    )
+
+
 def _shared_out(timeline: DataFrame, ordering: Ordering, effects: DataFrame) -> DataFrame:
     """Each touch's credit from all later gifts of its donor.
 
     All opens fade at the same pace, so their proportions change only when another is added. Running
     sums in both directions therefore do the work of pairing each gift with each open.
     """
-    rows = timeline.join(effects.select("mailing_id", "gifts_per_open"), "mailing_id")
-    pull = F.col("gifts_per_open") * F.col("freshness")
+    rows = lookup_join(timeline, effects.select("mailing_id", "gifts_per_open"), ["mailing_id"])
+    rows = rows.withColumn("pull", F.col("gifts_per_open") * F.col("freshness"))
+    pull = F.col("pull")
     rows = ordering.with_total_before(rows, pull, "earlier_pull")
     credits = []
     for amount in ("gifts", "revenue"):
