@@ -74,14 +74,19 @@ def multi_touch_credit(
 
 
 def _opens_shortly_before(orders: DataFrame, opens: DataFrame, days: int) -> DataFrame:
-    """The few opens on a date close enough to an order by the same user, each as a struct."""
-    order_days = orders.select("user_id", day_of("created_at").alias("ordered_on")).distinct()
-    lookback = F.sequence(F.date_sub("ordered_on", days), "ordered_on")
-    wanted = order_days.select("user_id", F.explode(lookback).alias("day"))
+    """The few opens on a date close enough to an order by the same user, each as a struct.
+
+    With time cut into periods of `days`, they lie in the order's period or in the one before.
+    """
+    period = F.floor(F.unix_date(day_of("created_at")) / max(days, 1))
+    ordered = orders.select("user_id", period.alias("ordered_in")).distinct()
+    lookback = F.array(F.col("ordered_in") - 1, "ordered_in")
+    # Spark takes the size of these keys from the compressed orders, and would broadcast millions.
+    wanted = ordered.select("user_id", F.explode(lookback).alias("period")).hint("shuffle_hash")
     return (
         opens.where("mailing_id IS NOT NULL")
-        .withColumn("day", day_of("created_at"))
-        .join(wanted, ["user_id", "day"], "left_semi")
+        .withColumn("period", period)
+        .join(wanted, ["user_id", "period"], "left_semi")
         .select("user_id", "created_at", F.struct("created_at", "id", "mailing_id").alias("open"))
     )
 
