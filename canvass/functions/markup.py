@@ -11,8 +11,10 @@ or not they are declared, and anything that is not well-formed gives null.
 import json
 import sys
 from collections import Counter
-from collections.abc import Callable, Iterator
-from xml.etree.ElementTree import Element, ParseError, TreeBuilder, fromstring
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from itertools import chain
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
@@ -34,6 +36,10 @@ JSON_FIELDS = "root_name string, json_text string"
 
 # Results are several times larger as Python objects, so they are packed after so much text.
 _PIECE_CHARACTERS = 1 << 18
+# A tree is about ten times larger than its text, so a long document is read after so much of it.
+_PART_CHARACTERS = 1 << 15
+
+_Reader = Callable[[Iterator[Element]], object]
 
 
 def parse_xml(text: str | Column, schema: str) -> Column:
@@ -44,7 +50,9 @@ def parse_xml(text: str | Column, schema: str) -> Column:
     """
     struct = StructType.fromDDL(schema)
     shape = _shape(struct)
-    return _per_document(lambda root: _read_fields(root, shape, {}), struct, text)
+    return _per_document(
+        lambda parts: _read_fields(chain.from_iterable(parts), shape, {}), struct, text
+    )
 
 
 def xml_to_json(text: str | Column) -> Column:
@@ -59,8 +67,7 @@ def xml_to_json(text: str | Column) -> Column:
 
 def json_of(document: str) -> dict[str, str]:
     """The fields of `xml_to_json` for a text that a task already holds; none if it is not XML."""
-    root = _root(document)
-    return {} if root is None else _json_fields(root)
+    return _read_document(_json_fields, document) or {}
 
 
 def element_counts(text: str | Column) -> Column:
@@ -68,10 +75,9 @@ def element_counts(text: str | Column) -> Column:
     return _per_document(_count_paths, DataType.fromDDL("map<string, bigint>"), text)
 
 
-def _per_document(
-    read: Callable[[Element], object], result: DataType, text: str | Column
-) -> Column:
+def _per_document(read: _Reader, result: DataType, text: str | Column) -> Column:
     arrow_type = to_arrow_type(result)
+    # A column belongs to no session, so a caller whose rows are in another one limits that itself.
     limit_python_batches(SparkSession.active())
 
     def read_xml(documents: pa.Array) -> pa.Array:
@@ -82,13 +88,12 @@ def _per_document(
     return F.arrow_udf(read_xml, result).asNondeterministic()(text)
 
 
-def _read_in_pieces(read: Callable[[Element], object], documents: pa.Array) -> Iterator[list]:
+def _read_in_pieces(read: _Reader, documents: pa.Array) -> Iterator[list]:
     """All results in order, a few at a time. Only one document is decoded at once."""
     piece, characters = [], 0
     for encoded in documents:
         document = encoded.as_py()
-        root = _root(document)
-        piece.append(None if root is None else read(root))
+        piece.append(_read_document(read, document))
         characters += len(document or "")
         if characters >= _PIECE_CHARACTERS:
             yield piece
@@ -96,32 +101,64 @@ def _read_in_pieces(read: Callable[[Element], object], documents: pa.Array) -> I
     yield piece
 
 
-def _root(document: str | None) -> Element | None:
+def _read_document(read: _Reader, document: str | None) -> object:
+    """What `read` makes of all the parts of a document; None if it is not well-formed."""
     document = (document or "").lstrip(PREAMBLE)
-    try:
-        return fromstring(document)
-    except ParseError:
-        return _root_without_namespaces(document)
-
-
-def _root_without_namespaces(document: str) -> Element | None:
-    """A slower parse by the rules of XML alone, under which a prefix needs no declaration."""
-    tree, parser = TreeBuilder(), ParserCreate()
-    parser.StartElementHandler = lambda tag, values: tree.start(tag.rpartition(":")[2], values)
-    parser.EndElementHandler = lambda tag: tree.end(tag.rpartition(":")[2])
-    parser.CharacterDataHandler = tree.data
-    # Left alone, the parser passes over external and undefined entities and so loses their text.
-    parser.ExternalEntityRefHandler = lambda *_: False
-    undefined_entities = []
-    parser.SkippedEntityHandler = lambda name, _: undefined_entities.append(name)
-    try:
-        parser.Parse(document, True)
-    except ExpatError:
-        return None
-    return None if undefined_entities else tree.close()
-
-
-def _json_fields(root: Element) -> dict[str, str]:
+    for new_parser in (XMLParser, _ParserWithoutNamespaces):
+        with suppress(ParseError, ExpatError):
+            return read(_parts(document, new_parser))
+    return None
+
+
+def _parts(document: str, new_parser: Callable) -> Iterator[Element]:
+    """Elements named like the root that hold its children between them, in order.
+
+    The last is the root itself, with its text and attributes. A short document has no other.
+    """
+    tree = TreeBuilder()
+    # A builder gives its root only at the end; inside an open element it can be seen as it grows.
+    outer, parser = tree.start("outer", {}), new_parser(target=tree)
+    for start in range(0, len(document), _PART_CHARACTERS):
+        for root in outer:
+            finished = Element(root.tag)
+            finished.extend(root[:-1])
+            del root[:-1]
+            yield finished
+        parser.feed(document[start : start + _PART_CHARACTERS])
+    parser.close()
+    yield outer[0]
+
+
+class _ParserWithoutNamespaces:
+    """A slower parser by the rules of XML alone, under which a prefix needs no declaration."""
+
+    def __init__(self, target: TreeBuilder):
+        parser, undefined_entities = ParserCreate(), []
+        parser.StartElementHandler = lambda tag, given: target.start(tag.rpartition(":")[2], given)
+        parser.EndElementHandler = lambda tag: target.end(tag.rpartition(":")[2])
+        parser.CharacterDataHandler = target.data
+        # Left alone, the parser passes over external and undefined entities and loses their text.
+        parser.ExternalEntityRefHandler = lambda *_: False
+        parser.SkippedEntityHandler = lambda name, _: undefined_entities.append(name)
+        self._parser, self._undefined_entities = parser, undefined_entities
+
+    def feed(self, text: str) -> None:
+        self._parser.Parse(text, False)
+
+    def close(self) -> None:
+        self._parser.Parse("", True)
+        if self._undefined_entities:
+            raise ParseError(f"undefined entity {self._undefined_entities[0]}")
+
+
+def _whole(parts: Iterator[Element]) -> Element:
+    *earlier, root = parts
+    root[:0] = list(chain.from_iterable(earlier))
+    return root
+
+
+def _json_fields(parts: Iterator[Element]) -> dict[str, str]:
+    root = _whole(parts)
     return {"root_name": _name(root), "json_text": _render_json(root)}
 
 
@@ -139,8 +176,8 @@ def _shape(struct: StructType) -> dict:
     return shape
 
 
-def _read_fields(element: Element, shape: dict, fields: dict) -> dict:
-    for child in element:
+def _read_fields(children: Iterable[Element], shape: dict, fields: dict) -> dict:
+    for child in children:
         name = child.tag if child.tag in shape else _name(child)
         if name not in shape:
             continue
@@ -176,8 +213,8 @@ def _render_json(root: Element) -> str:
     return f"{{{quote(_name(root))}:{rendered[root]}}}"
 
 
-def _count_paths(root: Element) -> list[tuple[str, int]]:
-    counts = Counter()
+def _count_paths(parts: Iterator[Element]) -> list[tuple[str, int]]:
+    root, counts = _whole(parts), Counter()
     pending = [(_name(root), root)]
     while pending:
         path, element = pending.pop()

@@ -1,5 +1,6 @@
 """Reading XML takes little memory in Python, however many documents a task has."""
 
+import json
 import tracemalloc
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # These reports are made up for the test.
 RECORD = "<record><row><source_ip>192.0.2.1</source_ip><count>{}</count></row></record>"
 REPORTS = [f"<feedback>{RECORD.format(number) * 20}</feedback>" for number in range(4_000)]
+CHECKS = "<spf><domain>a.example</domain><result>pass</result></spf>" * 10
+LONG_RECORD = RECORD.replace("</record>", f"<auth_results>{CHECKS}</auth_results></record>")
+MANY_RECORDS = "".join(map(LONG_RECORD.format, range(3_000)))
 
 
 @pytest.fixture
@@ -53,6 +57,36 @@ def read_by(spark, empty_dir, monkeypatch):
     return run
 
 
+@pytest.fixture
+def other_session(spark):
+    """A session with no batch size of its own, and not the active one."""
+    return spark.newSession()
+
+
+@pytest.fixture
+def read_alone(spark, empty_dir, monkeypatch):
+    """What a job's Python function makes of one document, and its peak bytes per character."""
+    functions, arrow_udf = [], F.arrow_udf
+
+    def noted(function, result):
+        functions.append(function)
+        return arrow_udf(function, result)
+
+    def run(job, document):
+        monkeypatch.setattr(F, "arrow_udf", noted)
+        job(spark, empty_dir)
+        batch = pa.array([document])
+        tracemalloc.start()
+        try:
+            [result] = functions[-1](batch)
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        return result.as_py(), peak / len(document)
+
+    return run
+
+
 def test_a_batch_is_converted_to_json_in_pieces(read_by):
     converted = read_by(jobs.xml_json_roundtrip)
     assert converted.to_pylist() == [markup.json_of(report) for report in REPORTS]
@@ -102,3 +136,34 @@ def test_the_elements_of_a_batch_are_counted_in_pieces(read_by):
     expected = {"feedback": 1} | {f"feedback/{path}": 20 for path in inner}
     counts = read_by(jobs.xml_element_profile).to_pylist()
     assert list(map(dict, counts)) == [expected] * len(REPORTS)
+
+
+def test_reports_are_parsed_in_small_batches_in_any_session(other_session, empty_dir):
+    jobs.dmarc_daily_compliance(other_session, empty_dir)
+    assert other_session.conf.get(BATCH_BYTES, None) == str(8 << 20)
+
+
+@pytest.mark.parametrize("root", ["feedback", "undeclared:feedback"])
+def test_a_long_report_is_read_without_its_whole_tree(read_alone, root):
+    report, memory = read_alone(jobs.dmarc_daily_compliance, f"<{root}>{MANY_RECORDS}</{root}>")
+    assert [record["row"]["count"] for record in report["record"]] == list(map(str, range(3_000)))
+    assert memory < 2
+
+
+@pytest.mark.parametrize("end", ["", "&nothing;</feedback>", "</feedback><feedback/>"])
+def test_a_long_report_that_breaks_at_its_end_gives_nothing(read_alone, end):
+    # This damage is made up for the test.
+    report, memory = read_alone(jobs.dmarc_daily_compliance, f"<feedback>{MANY_RECORDS}{end}")
+    assert report is None
+    assert memory < 2
+
+
+@pytest.mark.parametrize("root", ["r", "undeclared:r"])
+def test_a_document_reads_the_same_wherever_its_parts_end(monkeypatch, root):
+    content = "x<a>é\r\n&amp;</a>y<b><c/><c/></b><!-- note --><a><![CDATA[<𝄞>]]></a>z"
+    document = f'<?xml version="1.0" encoding="ISO-8859-1"?><{root} v="1">{content}</{root}>'
+    children = {"a": [{"#text": "é\n&"}, {"#text": "<𝄞>"}], "b": [{"c": [{"#text": ""}] * 2}]}
+    for characters in range(1, len(document) + 1):
+        monkeypatch.setattr(markup, "_PART_CHARACTERS", characters)
+        converted = json.loads(markup.json_of(document)["json_text"])
+        assert converted == {"r": {"@v": "1", "#text": "xyz", **children}}
