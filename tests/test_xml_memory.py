@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from canvass.functions import markup
 from canvass.plans.dmarc import jobs
-from canvass.streaming.dmarc import FailureAlerts
-from canvass.streaming.jobs import stream_dmarc_failure_alerts
+from canvass.streaming.dmarc import FailureAlerts, ReportIngest
+from canvass.streaming.jobs import stream_dmarc_failure_alerts, stream_dmarc_ingest
 from tests.support.folders import arrow_table, settings
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -167,3 +167,23 @@ def test_a_document_reads_the_same_wherever_its_parts_end(monkeypatch, root):
         monkeypatch.setattr(markup, "_PART_CHARACTERS", characters)
         converted = json.loads(markup.json_of(document)["json_text"])
         assert converted == {"r": {"@v": "1", "#text": "xyz", **children}}
+
+
+@pytest.mark.parametrize(
+    ("job", "stream"),
+    [(stream_dmarc_failure_alerts, FailureAlerts), (stream_dmarc_ingest, ReportIngest)],
+)
+def test_streams_parse_in_small_batches_in_any_session(
+    other_session, tmp_path, monkeypatch, job, stream
+):
+    file = {"path": "a.xml", "modified_at": "2021-01-01", "body": REPORTS[0]}
+    (tmp_path / "dmarc_files").mkdir()
+    pq.write_table(arrow_table("dmarc_files", [file]), tmp_path / "dmarc_files" / "0.parquet")
+    seen = []
+
+    def store(self, batch, batch_id):
+        seen.append((batch.count(), batch.sparkSession.conf.get(BATCH_BYTES, None)))
+
+    monkeypatch.setattr(stream, "store", store)
+    job(other_session, str(tmp_path), state_dir=str(tmp_path / "state"))
+    assert seen == [(1, str(8 << 20))]
