@@ -214,10 +214,15 @@ def _render_json(root: Element) -> str:
 
 
 def _count_paths(parts: Iterator[Element]) -> list[tuple[str, int]]:
-    root, counts = _whole(parts), Counter()
-    pending = [(_name(root), root)]
-    while pending:
-        path, element = pending.pop()
-        counts[path] += 1
-        pending += [(f"{path}/{_name(child)}", child) for child in element]
+    counts = Counter()
+    for part in parts:
+        counts[_name(part)] = 1
+        pending = [(_name(part), part)]
+        while pending:
+            parent_path, parent = pending.pop()
+            for child in parent:
+                path = f"{parent_path}/{_name(child)}"
+                counts[path] += 1
+                if len(child):
+                    pending.append((path, child))
     return list(counts.items())

@@ -187,3 +187,21 @@ def test_streams_parse_in_small_batches_in_any_session(
     monkeypatch.setattr(stream, "store", store)
     job(other_session, str(tmp_path), state_dir=str(tmp_path / "state"))
     assert seen == [(1, str(8 << 20))]
+
+
+@pytest.mark.parametrize("job", [jobs.xml_element_profile, jobs.xml_json_roundtrip])
+def test_documents_are_parsed_in_small_batches_in_any_session(other_session, empty_dir, job):
+    job(other_session, empty_dir)
+    assert other_session.conf.get(BATCH_BYTES, None) == str(8 << 20)
+
+
+def test_a_long_document_is_counted_without_its_whole_tree(read_alone):
+    counts, memory = read_alone(jobs.xml_element_profile, f"<feedback>{MANY_RECORDS}</feedback>")
+    once = ["", "/row", "/row/source_ip", "/row/count", "/auth_results"]
+    ten_times = [f"/auth_results/spf{path}" for path in ("", "/domain", "/result")]
+    assert dict(counts) == {
+        "feedback": 1,
+        **{f"feedback/record{path}": 3_000 for path in once},
+        **{f"feedback/record{path}": 30_000 for path in ten_times},
+    }
+    assert memory < 2
