Read each batch of stream_open_to_action once

Symptom: stream_open_to_action scanned every batch four times, then shuffled, cached and joined all its opens, though most readers have no action to pair with.
Evidence: On 4.9 million opens and actions it read 33,112,348 rows in 32 file scans and 52 stages, and shuffled 552 MB. Listing the batch's days, sizing its keys and collecting them each read the batch again.
Fix: The write now reports the days it stored. Look-up keys come from the stored batch, and only from events that can start a pair: its actions, and its opens near a month stored before. Stored files and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1382 -> 1002 s, shuffle 5.82 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 4.93 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 5782 -> 3509 s, shuffle 34.00 -> 19.91 GB, spill 2.32 -> 2.32 GB, read 66.59 -> 27.65 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1625 -> 1162 s, shuffle 6.41 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 13.66 -> 5.80 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 377 MB.

@@ -70,9 +70,10 @@ class OpenToAction(StreamJob):
         ).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._events.add(batch, batch_id)
-        nearby = self._events.on_days(days, margin=1)
-        nearby = with_keys_of(nearby, batch, ["user_id", "mailing_id"])
+        nearby, in_overlap = self._events.take_in(batch, batch_id, margin=1)
+        # A new pair has a new action, or else a new open close to an earlier batch's action.
+        may_pair = (F.col("batch") == batch_id) & ((F.col("kind") == "action") | in_overlap)
+        nearby = with_keys_of(nearby, nearby.where(may_pair), ["user_id", "mailing_id"])
         is_new = (F.min("batch") == batch_id).alias("is_new")
         with cached(nearby.groupBy("kind", *self._COLUMNS).agg(is_new)) as events:
             self._pairs.write(_new_within_an_hour(events), batch_id)

@@ -5,12 +5,12 @@ id with the same rows, so a replay overwrites its own half-written output and no
 """
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.functions.times import day_of, month_start
+from canvass.functions.times import EPOCH, day_of, month_start
 from canvass.operators.grouping import last_per_key, stack
 from canvass.operators.skew import with_keys_of
 from canvass.sources import filesystem
@@ -148,26 +148,56 @@ class EventHistory:
         self._folder = folder
         self._schema = f"{schema}, day date, month date, batch bigint"
 
+    def take_in(
+        self, events: DataFrame, batch_id: int, margin: int = 0
+    ) -> tuple[DataFrame, Column]:
+        """Store a batch. Return all events within `margin` days of it, and a test for its overlap.
+
+        The overlap is those days of the batch that can have an earlier batch's events within the
+        margin. The months stored before tell which, without a scan. A replayed batch finds its own
+        months among them, which only widens the overlap.
+        """
+        stored_before = self._month_folders()
+        days = self.add(events, batch_id)
+        overlap = [day for day in days if _holding(_around([day], margin), stored_before)]
+        return self.on_days(days, margin), _is_on(overlap)
+
     def add(self, events: DataFrame, batch_id: int) -> list[date]:
         """Store a batch of events that all have a time, and return the days that they fall on."""
-        dated = events.withColumn("day", day_of("created_at"))
+        written = Observation()
         (
-            dated.withColumns({"month": month_start("day"), "batch": F.lit(batch_id)})
+            events.withColumn("day", day_of("created_at"))
+            .observe(written, F.collect_set(F.unix_date("day")).alias("days"))
+            .withColumns({"month": month_start("day"), "batch": F.lit(batch_id)})
             .sortWithinPartitions("month", "batch", "day")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._folder, "overwrite", partitionBy=["month", "batch"])
         )
-        return [row.day for row in dated.select("day").distinct().collect()]
+        return [EPOCH.date() + timedelta(days=number) for number in written.get["days"]]
 
     def on_days(self, days: Iterable[date], margin: int = 0) -> DataFrame:
         """The events within `margin` days of the given ones, each with the `batch` it came in."""
-        numbers = {day.toordinal() + step for day in days for step in range(-margin, margin + 1)}
-        days = [date.fromordinal(n) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
-        months = tuple({f"month={day.replace(day=1)}" for day in days})
-        stored = filesystem.matching(self._spark, f"{self._folder}/month=*")
-        folders = [folder for folder in stored if folder.endswith(months)]
+        days = _around(days, margin)
+        folders = _holding(days, self._month_folders())
         if not folders:
             return small_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        return reader.parquet(*folders).where(f"day IN ({listed})")
+        return reader.parquet(*folders).where(_is_on(days))
+
+    def _month_folders(self) -> list[str]:
+        return filesystem.matching(self._spark, f"{self._folder}/month=*")
+
+
+def _around(days: Iterable[date], margin: int) -> list[date]:
+    numbers = {day.toordinal() + step for day in days for step in range(-margin, margin + 1)}
+    return [date.fromordinal(n) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
+
+
+def _holding(days: Iterable[date], month_folders: Iterable[str]) -> list[str]:
+    months = tuple({f"month={day.replace(day=1)}" for day in days})
+    return [folder for folder in month_folders if folder.endswith(months)]
+
+
+def _is_on(days: Iterable[date]) -> Column:
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"day IN ({listed})") if listed else F.lit(False)

@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from canvass.operators import skew
 from canvass.plans.fundraising.jobs import payment_ledger
 from canvass.sources.stores import small_table
-from canvass.streaming import jobs, storage
+from canvass.sources.tables import SCHEMAS
+from canvass.streaming import jobs, mailings, storage
 from canvass.streaming.dmarc import ArchiveConversion, FailureAlerts, ReportIngest
 from canvass.streaming.mailings import HourlyOpens, MailingRevenue, OpenToAction
 from canvass.streaming.storage import EventHistory, KeyedTable
@@ -105,6 +107,69 @@ def test_open_to_action(stream, awkward_dir):
     assert_same_rows(result, expected)
 
 
+def events_of(spark, table, *rows, **constants):
+    """Events given as (id, user, mailing, time)."""
+    fields = ("id", "user_id", "mailing_id", "created_at")
+    events = [dict(zip(fields, row), **constants) for row in rows]
+    return spark.createDataFrame(arrow_table(table, events), SCHEMAS[table])
+
+
+def counting_reads(rows):
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    counted = rows.rdd.map(lambda row: reads.add(1) or row)
+    return rows.sparkSession.createDataFrame(counted, rows.schema), reads
+
+
+def opens_and_actions(job, opens=(), actions=()):
+    return job.prepare(
+        events_of(job.spark, "core_open", *opens),
+        events_of(job.spark, "core_action", *actions, status="complete"),
+    )
+
+
+def test_pairing_reads_a_batch_once_and_keeps_only_readers_who_can_pair(
+    spark, tmp_path, monkeypatch
+):
+    join, joined = mailings.pair_join, []
+
+    def noting_the_opens(opens, actions, keys):
+        joined.append(tuples(opens.select("open.id")))
+        return join(opens, actions, keys)
+
+    monkeypatch.setattr(mailings, "pair_join", noting_the_opens)
+    job = OpenToAction(spark, str(tmp_path))
+    for batch_id, month in enumerate(["2020-01", "2020-02"]):
+        opens = [(10 * batch_id + user, user, 7, f"{month}-15 10:00") for user in range(5)]
+        actions = [(batch_id, 3, 7, f"{month}-15 10:01")]
+        batch, reads = counting_reads(opens_and_actions(job, opens, actions))
+        job.store(batch, batch_id)
+        assert reads.value == 6
+    assert joined == [[(3,)], [(13,)]]
+    assert_same_rows(job.result(), [(3, 0, 3, 7, 60), (13, 1, 3, 7, 60)])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, skew.MAX_BROADCAST_ROWS])
+def test_pairs_cross_months_and_batches_once_despite_odd_rows(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
+    late_open, its_action = (1, 1, 7, "2020-01-31 23:30"), (11, 1, 7, "2020-02-01 00:30")
+    early_open, late_action = (2, 2, 7, "2020-02-29 23:59"), (12, 2, 7, "2020-03-01 00:00")
+    noon = "2020-02-10 12:00"
+    with_nulls = [(3, None, 7, noon), (4, 1, None, noon), (5, 1, 7, None)]
+    deliveries = [
+        ([early_open, *with_nulls], [its_action, *with_nulls]),
+        ([], []),
+        ([late_open, late_open], [late_action]),
+        ([late_open, early_open], [its_action]),
+    ]
+    job = OpenToAction(spark, str(tmp_path))
+    for batch_id, (opens, actions) in enumerate(deliveries):
+        job.store(opens_and_actions(job, opens, actions), batch_id)
+    assert_same_rows(job.result(), [(1, 11, 1, 7, 3600), (2, 12, 2, 7, 60)])
+
+
 def test_mailing_revenue(spark, stream, awkward_dir):
     days = defaultdict(list)
     for payment in payment_ledger(spark, awkward_dir).where("paid_at IS NOT NULL").collect():
@@ -240,3 +305,22 @@ def test_the_history_lists_only_the_months_that_are_asked_for(spark, tmp_path):
     assert all("month=2020-02-01" in file for file in february_first.inputFiles())
     assert history.on_days([date(2020, 1, 31)], margin=1).count() == 3
     assert history.on_days([date.min, date.max], margin=1).isEmpty()
+
+
+def test_the_overlap_is_the_days_near_a_month_stored_before(spark, tmp_path):
+    history = EventHistory(spark, str(tmp_path), SCHEMAS["core_open"])
+
+    def overlap_of(batch_id, *days):
+        opens = events_of(spark, "core_open", *[(batch_id, 1, 7, day) for day in days])
+        nearby, in_overlap = history.take_in(opens, batch_id, margin=1)
+        return [str(day) for (day,) in tuples(nearby.where(in_overlap).select("day"))]
+
+    assert overlap_of(0, "2020-02-15", "1582-10-10", "9999-12-31") == []
+    assert overlap_of(1) == []
+    near, far = ["2020-01-31", "2020-02-20", "2020-03-01"], ["2020-01-30", "2020-03-02"]
+    assert overlap_of(2, *near, *far) == near
+
+
+def test_the_history_accepts_a_batch_without_partitions(spark, tmp_path):
+    history = EventHistory(spark, str(tmp_path), SCHEMAS["core_open"])
+    assert history.add(spark.createDataFrame([], SCHEMAS["core_open"]).limit(0), 0) == []
