Look up only earlier opens in stream_hourly_opens

Symptom: stream_hourly_opens scanned every batch again to list its mailings and hours, then joined the batch's own opens to that list, which all of them match.
Evidence: On 4,040,000 opens it read 24,467,170 rows in 17 file scans and 42 stages. Listing the hours took one full pass over the opens, and listing the days another.
Fix: New opens go straight to the count. Only earlier opens are looked up, by the hours that the batch has in months stored before. Stored files and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 560 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.13 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2064 -> 1878 s, shuffle 10.44 -> 10.43 GB, spill 0.46 -> 0.46 GB, read 19.87 -> 12.73 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 1111 -> 1107 MB; with hot keys, at 1 GB of input CPU 619 -> 524 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.11 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 304 -> 268 MB.

@@ -34,10 +34,13 @@ class HourlyOpens(StreamJob):
         return opens.where("created_at IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._opens.add(batch, batch_id)
-        keys, hour = ["mailing_id", "hour_start"], hour_start("created_at").alias("hour_start")
-        with cached(batch.select("mailing_id", hour).distinct()) as touched:
-            opens = with_keys_of(self._opens.on_days(days).select("*", hour), touched, keys)
+        nearby, in_overlap = self._opens.take_in(batch, batch_id)
+        keys, is_new = ["mailing_id", "hour_start"], F.col("batch") == batch_id
+        timed = nearby.withColumn("hour_start", hour_start("created_at"))
+        new, earlier = timed.where(is_new), timed.where(~is_new)
+        # Every new open counts, so only the earlier ones need looking up.
+        with cached(new.where(in_overlap).select(keys).distinct()) as touched:
+            opens = stack(new, with_keys_of(earlier, touched, keys))
             self._table.merge(opens_and_openers(opens, keys), batch_id)
 
     def result(self) -> DataFrame:

@@ -121,6 +121,49 @@ def counting_reads(rows):
     return rows.sparkSession.createDataFrame(counted, rows.schema), reads
 
 
+def test_hourly_counts_read_a_batch_once_and_look_up_only_its_overlap(spark, tmp_path, monkeypatch):
+    look_up, wanted = mailings.with_keys_of, []
+
+    def noting_the_keys(rows, stored, keys):
+        wanted.append(tuples(stored))
+        return look_up(rows, stored, keys)
+
+    monkeypatch.setattr(mailings, "with_keys_of", noting_the_keys)
+    january, february = datetime(2020, 1, 15, 10), datetime(2020, 2, 15, 10)
+    job = HourlyOpens(spark, str(tmp_path))
+    for batch_id, times in enumerate([[january, january], [january, february]]):
+        opens = [(10 * batch_id + user, user, 7, time) for user, time in enumerate(times)]
+        batch, reads = counting_reads(events_of(spark, "core_open", *opens))
+        job.store(batch, batch_id)
+        assert reads.value == 2
+    assert wanted == [[], [(7, january)]]
+    assert_same_rows(job.result(), [(7, january, 3, 2), (7, february, 1, 1)])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, skew.MAX_BROADCAST_ROWS])
+def test_hourly_counts_survive_late_copies_nulls_and_empty_batches(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
+    last_hour, next_hour = datetime(2020, 1, 31, 23), datetime(2020, 2, 1)
+    copied, no_mailing = (1, 1, 7, last_hour), (2, 1, None, last_hour)
+    deliveries = [
+        [copied, copied, no_mailing, (3, None, 7, last_hour), (4, 1, 8, last_hour)],
+        [(5, 1, 7, None)],
+        [copied, no_mailing, (6, 2, None, last_hour), (7, None, 7, next_hour)],
+    ]
+    job = HourlyOpens(spark, str(tmp_path))
+    for batch_id, opens in enumerate(deliveries):
+        job.store(job.prepare(events_of(spark, "core_open", *opens)), batch_id)
+    expected = [
+        (7, last_hour, 2, 1),
+        (8, last_hour, 1, 1),
+        (None, last_hour, 2, 2),
+        (7, next_hour, 1, 0),
+    ]
+    assert_same_rows(job.result(), expected)
+
+
 def opens_and_actions(job, opens=(), actions=()):
     return job.prepare(
         events_of(job.spark, "core_open", *opens),
